@@ -7,8 +7,9 @@ an empty list, and so is everything in a document that is not valid JSON as a wh
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,26 +66,31 @@ class Json:
         return F.transform(elements, lambda element: read(Json(element)))
 
 
+@cache
 def document() -> Json:
     """The root of the document that `with_json_fields` parses for each row."""
     return Json(F.col(_DOCUMENT), "$[0]")
 
 
-def with_json_fields(
-    rows: DataFrame, text: Column | str, fields: Mapping[str, Column]
-) -> DataFrame:
-    """Parse `text` once per row and add `fields`, which are expressions over `document()`.
+@cache
+def text_of(key: str) -> Column:
+    """The text under one key at the root of the `document()`, as a label is stored."""
+    return document().key(key).text()
+
+
+def with_json_fields(rows: DataFrame, column: str, fields: dict[str, Column]) -> DataFrame:
+    """Parse a text column once per row and add `fields`, which are expressions over `document()`.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as the first
     element of a list and accepted only if the end mark is the second. The result then passes
     through a one-element `explode`: Catalyst would otherwise copy the parse into every filter on
     a field. Filters on the other columns still reach the scan, and unused fields are pruned.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = Json(F.col(_WRAPPED), "$[1]").equals(_END_MARK)
+    wrapped = f"""try_parse_json(concat('[', {column}, ',"{_END_MARK}"]'))"""
+    complete = f"try_variant_get({_WRAPPED}, '$[1]', 'string') = '{_END_MARK}'"
     return (
-        rows.withColumn(_WRAPPED, wrapped)
-        .withColumn(_DOCUMENT, F.explode(F.array(F.when(complete, F.col(_WRAPPED)))))
-        .withColumns(dict(fields))
+        rows.selectExpr("*", f"{wrapped} AS {_WRAPPED}")
+        .selectExpr("*", f"explode(array(if({complete}, {_WRAPPED}, NULL))) AS {_DOCUMENT}")
+        .withColumns(fields)
         .drop(_WRAPPED, _DOCUMENT)
     )

@@ -1,5 +1,6 @@
 """The assistant's API calls as typed rows. All knowledge of their payload is kept here."""
 
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -23,22 +24,48 @@ TEXT_COLUMNS = ("query_text", "question_text", "answer_text")
 
 _ENVELOPE = ("log_name", "timestamp", "insert_id", "receive_timestamp", "severity", "trace", "day")
 
+_REPLIES = "response.answer.replies"
+_PAGE = "request.userEvent.agentspaceInfo"
+
+_READERS: dict[str, Callable[[Json], Column]] = {
+    "readable": lambda call: call.in_valid_document(),
+    "user_id": lambda call: call.at("userIamPrincipal").text(),
+    "method": lambda call: call.at("logMetadata.methodName").text(),
+    "engine_id": lambda call: _engine(call),
+    "state": lambda call: call.at("response.answer.state").text(),
+    "query_text": lambda call: call.at("request.query").text(),
+    "question_text": lambda call: _question(call.at("request.query.parts")),
+    "answer_text": lambda call: _answer(call.at(_REPLIES)),
+    "agent_ids": lambda call: call.at("request.agentsSpec.agentSpecs").each(_agent_id),
+    "sources": lambda call: F.flatten(call.at(_REPLIES).each(_sources)),
+    "source_count": lambda call: _citation_count(call.at(_REPLIES)),
+    "page_engine_id": lambda call: _page_engine(call),
+    "page_agent_id": lambda call: call.at(_PAGE).at("agentInfo.agentId").text(),
+    "page_type": lambda call: call.at(_PAGE).at("agentspacePageType").text(),
+}
+
+PAYLOAD_COLUMNS = tuple(_READERS)
 
+
+@cache
 def is_query() -> Column:
     """Whether a typed call is a keyword search or an assistant turn."""
     return F.col("method").isin(SEARCH, ASSISTANT_TURN)
 
 
+@cache
 def is_search() -> Column:
     """Whether a typed call is a keyword search."""
     return F.col("method") == SEARCH
 
 
+@cache
 def is_turn() -> Column:
     """Whether a typed call is an assistant turn."""
     return F.col("method") == ASSISTANT_TURN
 
 
+@cache
 def is_grounded() -> Column:
     """Whether a typed call's answer cites at least one source."""
     return F.col("source_count") > 0
@@ -46,15 +73,17 @@ def is_grounded() -> Column:
 
 def api_calls(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
     """The activity entries with `day` and `failed`, for metrics that need no payload."""
-    failed = F.coalesce(F.col("severity").isin(*FAILURE_SEVERITIES), F.lit(False))
+    failed = f"(severity IN {FAILURE_SEVERITIES}) IS TRUE AS failed"
     calls = with_day(logs.where(in_log(naming.activity_log)))
-    return calls.select(*_ENVELOPE, failed.alias("failed"), "json_payload")
+    return calls.selectExpr(*_ENVELOPE, failed, "json_payload")
 
 
-def typed_activity(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
+def typed_activity(
+    logs: DataFrame, naming: LogNaming = DEFAULT_NAMING, columns: Sequence[str] = PAYLOAD_COLUMNS
+) -> DataFrame:
     """One row per API call, with its payload as columns; unreadable payloads give nulls.
 
-    Beside the columns of `api_calls`:
+    Beside the columns of `api_calls`, these are:
 
     - `readable`: the payload is valid JSON.
     - `user_id`, `method`, `engine_id` (the app) and `state` (of the answer).
@@ -63,47 +92,40 @@ def typed_activity(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataF
     - `sources` and `source_count`: one element per citation, repeats included.
     - `page_engine_id`, `page_agent_id` and `page_type` of a page view.
 
-    Nothing is shuffled, and columns that a query does not use are not computed.
+    Nothing is shuffled, and what a query does not use is not computed. Asking for fewer `columns`
+    only saves the time to plan them.
     """
-    calls = api_calls(logs, naming)
-    return with_json_fields(calls, "json_payload", _payload_fields()).drop("json_payload")
+    fields = {name: payload_column(name) for name in columns}
+    return with_json_fields(api_calls(logs, naming), "json_payload", fields).drop("json_payload")
+
 
+@cache
+def payload_column(name: str) -> Column:
+    """One of `PAYLOAD_COLUMNS`, as an expression for `with_json_fields`."""
+    return _READERS[name](document())
 
-def method_of(payload: Json) -> Column:
-    """The API method that a payload records."""
-    return payload.at("logMetadata.methodName").text()
 
+def _page_engine(payload: Json) -> Column:
+    return engine_of(payload.at("request.userEvent.engine").text())
 
-@cache
-def _payload_fields() -> dict[str, Column]:
-    payload = document()
-    query = payload.at("request.query")
-    replies = payload.at("response.answer.replies")
-    page = payload.at("request.userEvent.agentspaceInfo")
-    page_engine = engine_of(payload.at("request.userEvent.engine").text())
-    chosen_agents = payload.at("request.agentsSpec.agentSpecs")
-    return {
-        "readable": payload.in_valid_document(),
-        "user_id": payload.at("userIamPrincipal").text(),
-        "method": method_of(payload),
-        "engine_id": F.coalesce(engine_of(payload.at("logMetadata.name").text()), page_engine),
-        "state": payload.at("response.answer.state").text(),
-        "query_text": query.text(),
-        "question_text": join_present(query.at("parts").each(_text_member), "\n"),
-        "answer_text": _answer(replies),
-        "agent_ids": chosen_agents.each(lambda agent: agent.at("agentId").text()),
-        "sources": F.flatten(replies.each(lambda reply: _citations(reply).each(_source))),
-        "source_count": _citation_count(replies),
-        "page_engine_id": page_engine,
-        "page_agent_id": page.at("agentInfo.agentId").text(),
-        "page_type": page.at("agentspacePageType").text(),
-    }
+
+def _engine(payload: Json) -> Column:
+    """Page events are logged against the project, and name their app only in the request."""
+    return F.coalesce(engine_of(payload.at("logMetadata.name").text()), _page_engine(payload))
+
+
+def _agent_id(agent: Json) -> Column:
+    return agent.at("agentId").text()
 
 
 def _text_member(fragment: Json) -> Column:
     return fragment.at("text").text()
 
 
+def _question(parts: Json) -> Column:
+    return join_present(parts.each(_text_member), "\n")
+
+
 def _answer(replies: Json) -> Column:
     """A grounded answer is streamed as unordered segments; a plain one as growing drafts."""
     segments = F.flatten(replies.each(_segments))
@@ -136,6 +158,10 @@ def _citation_count(replies: Json) -> Column:
     return F.aggregate(per_reply, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
 
 
+def _sources(reply: Json) -> Column:
+    return _citations(reply).each(_source)
+
+
 def _source(citation: Json) -> Column:
     cited = citation.at("documentMetadata")
     return F.coalesce(

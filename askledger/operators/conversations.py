@@ -1,4 +1,4 @@
-"""Row-level views of who asked what. The input is typed activity.
+"""Row-level views of who asked what. The input is typed activity, texts included.
 
 Most of these expose users' identities and their own words; share them accordingly.
 """

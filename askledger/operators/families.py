@@ -4,10 +4,12 @@ Families are told apart by the end of `log_name`. `endswith` reaches the Parquet
 skips the row groups of other families in an archive clustered by log name.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askledger.functions.json_values import Json, document, with_json_fields
+from askledger.functions.json_values import text_of, with_json_fields
 from askledger.functions.times import midnight_of, utc_day
 from askledger.schemas import LOG_DATE
 from askledger.vocabulary import DEFAULT_NAMING, REQUEST_EVENT, RESPONSE_EVENT, LogNaming
@@ -16,11 +18,13 @@ from askledger.vocabulary import DEFAULT_NAMING, REQUEST_EVENT, RESPONSE_EVENT,
 _MODEL_EVENT_MARK = "2Fgen_ai"
 
 
+@cache
 def in_log(suffix: str) -> Column:
     """Whether the entry's log name ends with `suffix`."""
     return F.col("log_name").endswith(suffix)
 
 
+@cache
 def is_turn_event() -> Column:
     """Whether the entry is in the request log or the response log."""
     return in_log(REQUEST_EVENT) | in_log(RESPONSE_EVENT)
@@ -42,21 +46,23 @@ def with_day(logs: DataFrame) -> DataFrame:
     return logs.withColumn("day", midnight_of(LOG_DATE) if partitioned else utc_day("timestamp"))
 
 
-def client_of(labels: Json, naming: LogNaming = DEFAULT_NAMING) -> Column:
-    """The guardrail client that an entry's labels name."""
-    return labels.key(naming.client_label).text()
-
-
 def with_client(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
     """Add who called the guardrail (`client_name`) and whether that was a user (`user_traffic`).
 
     The guardrail also inspects the labelling job's own model calls, which can outnumber users'
     by orders of magnitude. Only the client label tells the two apart.
     """
+    labels, fields = _client_columns(naming)
+    return with_json_fields(logs.withColumn("_labels", labels), "_labels", fields).drop("_labels")
+
+
+@cache
+def _client_columns(naming: LogNaming) -> tuple[Column, dict[str, Column]]:
+    """The labels worth parsing, and what to read from them."""
     labels = F.when(in_log(naming.guardrail_log), F.col("labels"))
-    client = client_of(document(), naming)
+    client = text_of(naming.client_label)
     from_user = F.coalesce(client.startswith(naming.user_client_prefix), F.lit(False))
-    return with_json_fields(logs, labels, {"client_name": client, "user_traffic": from_user})
+    return labels, {"client_name": client, "user_traffic": from_user}
 
 
 def self_traffic(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:

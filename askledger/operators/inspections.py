@@ -4,7 +4,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 
-from askledger.functions.json_values import document, with_json_fields
+from askledger.functions.json_values import document, text_of, with_json_fields
 from askledger.operators.families import in_log, with_client, with_day
 from askledger.schemas import IDENTITY
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
@@ -45,8 +45,7 @@ def typed_inspections(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> Da
 
 def with_template(inspections: DataFrame) -> DataFrame:
     """Add `template_id`, the policy applied. It costs another parse, so it is added on demand."""
-    template = document().key("template_id").text()
-    return with_json_fields(inspections, "resource.labels", {"template_id": template})
+    return with_json_fields(inspections, "resource.labels", {"template_id": text_of("template_id")})
 
 
 @cache

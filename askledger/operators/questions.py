@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askledger.functions.json_values import document, with_json_fields
+from askledger.functions.json_values import text_of, with_json_fields
 from askledger.functions.times import utc_day
-from askledger.operators.activity import is_query
+from askledger.operators.activity import is_query, typed_activity
 from askledger.operators.reshaping import first_per_key
 from askledger.schemas import IDENTITY, LABEL, LABEL_FIELDS
-from askledger.vocabulary import INTENTS, MASK, SENTIMENTS
+from askledger.vocabulary import DEFAULT_NAMING, INTENTS, MASK, SENTIMENTS, LogNaming
 
 INSTRUCTION = (
     "Below is a message that an employee sent to a workplace assistant. Reply with one JSON "
@@ -25,7 +25,7 @@ _OPENING_FENCE = r"\A\s*+(?:```(?i:json)?\s*+)?"
 _CLOSING_FENCE = r"(?<!\s)\s*+(?:```\s*+)?\z"
 
 
-def readable_questions(activity: DataFrame) -> DataFrame:
+def readable_questions(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
     """Searches and turns that have an unmasked `question`; an empty one counts.
 
     Questions come from the activity, never from the guardrail's log, which holds many fragments
@@ -34,7 +34,8 @@ def readable_questions(activity: DataFrame) -> DataFrame:
     # The one-element explode keeps the filter from assembling each question a second time.
     question = F.explode(F.array(F.coalesce("query_text", "question_text")))
     return (
-        activity.where(is_query())
+        typed_activity(logs, naming, ["method", "query_text", "question_text"])
+        .where(is_query())
         .select(*IDENTITY, "receive_timestamp", question.alias("question"))
         .where(F.col("question") != MASK)
     )
@@ -67,8 +68,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     Code fences are tolerated. Anything else but exactly one JSON object gives three nulls.
     """
     bare = F.regexp_replace(F.regexp_replace("reply", _OPENING_FENCE, ""), _CLOSING_FENCE, "")
-    fields = {name: document().key(name).text() for name in LABEL_FIELDS}
-    return with_json_fields(replies, bare, fields).drop("reply")
+    fields = {name: text_of(name) for name in LABEL_FIELDS}
+    return with_json_fields(replies.withColumn("reply", bare), "reply", fields).drop("reply")
 
 
 def label_rows(labelled: DataFrame) -> DataFrame:

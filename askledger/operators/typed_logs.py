@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from askledger.operators import activity, families, inspections, traces
+from askledger.operators import activity, families, inspections, questions, traces
+from askledger.operators.activity import PAYLOAD_COLUMNS, TEXT_COLUMNS
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
 
@@ -23,8 +24,18 @@ class TypedLogs:
 
     @cached_property
     def activity(self) -> DataFrame:
+        """Typed API calls without anything that people wrote or read."""
+        columns = [name for name in PAYLOAD_COLUMNS if name not in TEXT_COLUMNS]
+        return activity.typed_activity(self.entries, self.naming, columns)
+
+    @cached_property
+    def activity_with_texts(self) -> DataFrame:
         return activity.typed_activity(self.entries, self.naming)
 
+    @cached_property
+    def questions(self) -> DataFrame:
+        return questions.readable_questions(self.entries, self.naming)
+
     @cached_property
     def inspections(self) -> DataFrame:
         return inspections.typed_inspections(self.entries, self.naming)

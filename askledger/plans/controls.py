@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from askledger.functions.ratios import total
 from askledger.operators import agents, content, conversations, grounding, safety, usage
-from askledger.operators.activity import TEXT_COLUMNS
 from askledger.operators.reshaping import stacked
 from askledger.operators.typed_logs import TypedLogs
 from askledger.periods import ALL_TIME, Period
@@ -63,8 +62,7 @@ def controlled_views(
     The activity is parsed once for all the views that do not show texts.
     """
     logs = TypedLogs(read_archive(spark, archive_path, controls.days), naming)
-    unused = ("log_name", "insert_id", "receive_timestamp", "trace", *TEXT_COLUMNS)
-    activity = staged(logs.activity.drop(*unused))
+    activity = staged(logs.activity.drop("log_name", "insert_id", "receive_timestamp", "trace"))
     views = {
         "daily_queries": usage.daily_queries(activity),
         "daily_failure_rate": usage.daily_failure_rate(activity),
@@ -72,7 +70,7 @@ def controlled_views(
         "agent_page_views": agents.page_views(activity),
         "guardrail_block_daily": safety.block_daily(logs.user_inspections),
         "user_activity_detail": conversations.activity_detail(activity),
-        "user_questions": conversations.user_questions(logs.activity),
+        "user_questions": conversations.user_questions(logs.activity_with_texts),
         "topic_distribution": content.distribution(read_labels(spark, labels_path), "topic"),
         "queries_per_user": usage.queries_per_user(activity),
         "hourly_heatmap": usage.hourly_heatmap(activity),

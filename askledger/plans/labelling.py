@@ -16,7 +16,7 @@ from askledger.models.generation import (
     LanguageModel,
     generate_replies,
 )
-from askledger.operators.activity import api_calls, typed_activity
+from askledger.operators.families import in_log
 from askledger.operators.label_audits import review_labels
 from askledger.operators.questions import (
     MAX_QUESTION_CHARS,
@@ -65,10 +65,9 @@ def label_questions(
     """
     table = Table(logs.sparkSession, labels_path, LABELS)
     table.create()
-    period = Period.covering(api_calls(logs, naming))
-    pending = pending_questions(
-        readable_questions(typed_activity(logs, naming)), period.restrict(table.read(period))
-    )
+    period = Period.covering(logs.where(in_log(naming.activity_log)))
+    labelled_before = period.restrict(table.read(period))
+    pending = pending_questions(readable_questions(logs, naming), labelled_before)
     with staging(labeller.label(pending)) as labelled:
         table.reload()
         insert_missing(table, labelled, ["timestamp"], period)
@@ -108,7 +107,7 @@ def repair_labels(
     `logs` must reach as far back as the labels do: the archive together with the live logs.
     """
     table = Table(logs.sparkSession, labels_path, LABELS)
-    questions = readable_questions(typed_activity(logs, naming))
+    questions = readable_questions(logs, naming)
     orphan, copies = F.col("orphan"), F.col("copies")
     with staging(review_labels(table.read(), questions)) as reviewed:
         [counts] = reviewed.agg(

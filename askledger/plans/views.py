@@ -21,8 +21,8 @@ LOG_VIEWS: dict[str, Callable[[TypedLogs], DataFrame]] = {
     "answer_state_daily": lambda logs: usage.answer_state_daily(logs.activity),
     "hourly_heatmap": lambda logs: usage.hourly_heatmap(logs.activity),
     "user_activity_detail": lambda logs: conversations.activity_detail(logs.activity),
-    "search_queries": lambda logs: conversations.search_queries(logs.activity),
-    "user_questions": lambda logs: conversations.user_questions(logs.activity),
+    "search_queries": lambda logs: conversations.search_queries(logs.activity_with_texts),
+    "user_questions": lambda logs: conversations.user_questions(logs.activity_with_texts),
     "guardrail_block_daily": lambda logs: safety.block_daily(logs.user_inspections),
     "guardrail_threats_daily": lambda logs: safety.threats_daily(logs.user_inspections),
     "guardrail_threats_long": lambda logs: safety.threats_long(logs.user_inspections),

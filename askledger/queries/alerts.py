@@ -31,7 +31,7 @@ def negative_spike_alerts(
 def negative_day_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative questions of days with a sentiment alert, with their answers."""
     snapshot = Snapshot(spark, data_dir)
-    questions = conversations.user_questions(snapshot.window().activity)
+    questions = conversations.user_questions(snapshot.window().activity_with_texts)
     return alerts.negative_day_questions(questions, snapshot.labels())
 
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from askledger.operators import label_audits, log_audits
-from askledger.operators.questions import readable_questions
 from askledger.plans.archiving import audit_gaps
 from askledger.queries.snapshot import Snapshot
 
@@ -27,7 +26,7 @@ def self_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived day, the calls that are unreadable and the turns that lack an answer."""
-    return log_audits.extraction_coverage(Snapshot(spark, data_dir).history().activity)
+    return log_audits.extraction_coverage(Snapshot(spark, data_dir).history().activity_with_texts)
 
 
 def archive_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,5 +45,4 @@ def lookback_sizing(
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled and missed questions per day, with orphaned and doubled labels."""
     snapshot = Snapshot(spark, data_dir)
-    questions = readable_questions(snapshot.all_logs().activity)
-    return label_audits.label_coverage(questions, snapshot.labels())
+    return label_audits.label_coverage(snapshot.all_logs().questions, snapshot.labels())

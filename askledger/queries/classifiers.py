@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askledger.operators.questions import pending_questions, readable_questions
+from askledger.operators.questions import pending_questions
 from askledger.plans.training import Evaluation, predict_labels, train_classifiers
 from askledger.queries.snapshot import Snapshot
 from askledger.schemas import LABEL_FIELDS
@@ -17,7 +17,7 @@ _log = logging.getLogger(__name__)
 
 
 def _train(snapshot: Snapshot, fields: Sequence[str], hold_out_from: datetime) -> Evaluation:
-    questions = readable_questions(snapshot.history().activity)
+    questions = snapshot.history().questions
     models = snapshot.new_path("classifiers")
     return train_classifiers(questions, snapshot.labels(), fields, hold_out_from, models)
 
@@ -55,5 +55,5 @@ def provisional_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted labels for the live questions that the language model has not seen yet."""
     snapshot = Snapshot(spark, data_dir)
     classifiers = _train(snapshot, LABEL_FIELDS, snapshot.as_of).classifiers
-    pending = pending_questions(readable_questions(snapshot.live().activity), snapshot.labels())
+    pending = pending_questions(snapshot.live().questions, snapshot.labels())
     return predict_labels(pending, classifiers).drop("question")

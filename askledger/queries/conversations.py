@@ -20,7 +20,7 @@ def activity_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived API call as typed columns."""
     call = ("severity", "trace", "user_id", "method", "engine_id", "state")
     mentions = ("agent_ids", "sources", "page_agent_id", "page_type")
-    activity = Snapshot(spark, data_dir).history().activity
+    activity = Snapshot(spark, data_dir).history().activity_with_texts
     return activity.select(*IDENTITY, *call, *TEXT_COLUMNS, *mentions)
 
 
@@ -36,12 +36,12 @@ def user_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword search of the dashboard window with its text."""
-    return conversations.search_queries(Snapshot(spark, data_dir).window().activity)
+    return conversations.search_queries(Snapshot(spark, data_dir).window().activity_with_texts)
 
 
 def user_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each assistant turn of the dashboard window with its whole question and answer."""
-    return conversations.user_questions(Snapshot(spark, data_dir).window().activity)
+    return conversations.user_questions(Snapshot(spark, data_dir).window().activity_with_texts)
 
 
 def question_search(

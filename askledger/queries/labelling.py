@@ -17,8 +17,8 @@ _log = logging.getLogger(__name__)
 def pending_question_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompts that the next labelling run would send, without sending any."""
     snapshot = Snapshot(spark, data_dir)
-    asked = questions.readable_questions(snapshot.live().activity)
-    return questions.build_prompts(questions.pending_questions(asked, snapshot.labels()))
+    pending = questions.pending_questions(snapshot.live().questions, snapshot.labels())
+    return questions.build_prompts(pending)
 
 
 def model_replies_parse(spark: SparkSession, data_dir: str) -> DataFrame:

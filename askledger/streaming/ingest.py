@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askledger.functions.json_values import document, with_json_fields
-from askledger.operators.activity import method_of
-from askledger.operators.families import client_of
+from askledger.functions.json_values import text_of, with_json_fields
+from askledger.operators.activity import payload_column
 from askledger.schemas import LOADED_ENTRY, REJECTED_LINE
 from askledger.sources.log_lines import ACCEPTED, parse_lines, stream_lines
 from askledger.sources.merge import insert_missing
@@ -53,8 +52,8 @@ def ingest_report(
 ) -> DataFrame:
     """One row per loaded line: the reason and text of a rejected one, the gist of an accepted one."""
     entries = Table(spark, entries_path, ENTRIES_TABLE).read()
-    entries = with_json_fields(entries, "json_payload", {"method": method_of(document())})
-    entries = with_json_fields(entries, "labels", {"client_name": client_of(document(), naming)})
+    entries = with_json_fields(entries, "json_payload", {"method": payload_column("method")})
+    entries = with_json_fields(entries, "labels", {"client_name": text_of(naming.client_label)})
     gist = ("timestamp", "receive_timestamp", "log_name", "insert_id", "severity", "trace")
     accepted = entries.select(
         "file_name", F.lit(ACCEPTED).alias("status"), *gist, "method", "client_name"

@@ -33,7 +33,7 @@ def start_daily_usage(
     proportion to its own size. A row of any age updates its day. The table and the checkpoint
     belong together: to start over, use a new path for both.
     """
-    queries = typed_activity(logs, naming).where(is_query())
+    queries = typed_activity(logs, naming, ["method", "engine_id", "user_id"]).where(is_query())
     changes = (
         queries.withColumns({"batch_time": F.current_timestamp(), "is_turn": is_turn()})
         .groupingSets([_KEY, (*_KEY, "user_id")], *_KEY, "user_id")
