@@ -7,9 +7,9 @@ an empty list, and so is everything in a document that is not valid JSON as a wh
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,14 +56,27 @@ class Json:
         """Whether the text that this value was read from is valid JSON."""
         return self.variant.isNotNull()
 
-    def length(self) -> Column:
-        """The number of elements of a list; 0 for anything else."""
-        return F.coalesce(F.array_size(self.cast("array<struct<>>")), F.lit(0))
-
-    def each(self, read: Callable[[Json], Column]) -> Column:
-        """An array of `read(element)` in list order; empty for anything but a list."""
-        elements = F.coalesce(self.cast("array<variant>"), F.array())
-        return F.transform(elements, lambda element: read(Json(element)))
+    def elements(self, list_path: str, members: str = "") -> Column:
+        """All elements at a path such as `replies[].content.parts[]`, as one array in order.
+
+        Each is a struct of the `members`, which are given as in a schema, or null if it is no
+        object. Where a list is expected, anything else counts as an empty one. All levels are read
+        in a single cast, so that no nested document is copied on the way.
+        """
+        outer, *inner = (step.split(".") for step in list_path.removesuffix("[]").split("[]."))
+        data_type = f"array<struct<{members}>>"
+        for names in reversed(inner):
+            opening = "".join(f"struct<{name}: " for name in names)
+            data_type = f"array<{opening}{data_type}{'>' * len(names)}>"
+        found = self.at(".".join(outer)).cast(data_type)
+        for names in inner:
+            found = F.flatten(F.array_compact(reduce(getitem, names, found)))
+        return F.coalesce(found, F.array())
+
+    def texts(self, list_path: str, member: str) -> Column:
+        """The `text` of one member of each of the `elements`."""
+        elements = self.elements(list_path, f"{member}: variant")
+        return F.transform(elements, lambda element: Json(element[member]).text())
 
 
 @cache

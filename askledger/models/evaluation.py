@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askledger.operators.content import join_on_timestamp
+from askledger.operators.reshaping import join_on_timestamp
 from askledger.schemas import IDENTITY
 from askledger.vocabulary import INTENTS, SENTIMENTS
 

@@ -24,22 +24,64 @@ TEXT_COLUMNS = ("query_text", "question_text", "answer_text")
 
 _ENVELOPE = ("log_name", "timestamp", "insert_id", "receive_timestamp", "severity", "trace", "day")
 
-_REPLIES = "response.answer.replies"
+_REPLIES = "response.answer.replies[]"
+_SEGMENTS = f"{_REPLIES}.groundedContent.textGroundingMetadata.segments[]"
+_CITATIONS = f"{_REPLIES}.groundedContent.textGroundingMetadata.references[]"
 _PAGE = "request.userEvent.agentspaceInfo"
 
+
+def _page_engine(call: Json) -> Column:
+    return engine_of(call.at("request.userEvent.engine").text())
+
+
+def _engine(call: Json) -> Column:
+    """Page events are logged against the project, and name their app only in the request."""
+    return F.coalesce(engine_of(call.at("logMetadata.name").text()), _page_engine(call))
+
+
+def _answer(call: Json) -> Column:
+    """A grounded answer is streamed as unordered segments; a plain one as growing drafts."""
+    # Structs sort by their fields in turn, nulls first; the position keeps ties in list order.
+    segments = F.transform(
+        call.elements(_SEGMENTS, "startIndex: string, text: variant"),
+        lambda segment, position: F.struct(
+            segment.startIndex.try_cast("long").alias("start"),
+            position.alias("position"),
+            Json(segment.text).text().alias("text"),
+        ),
+    )
+    drafts = F.transform(
+        call.elements(_REPLIES, "groundedContent: struct<content: struct<text: variant>>"),
+        lambda reply: Json(reply.groundedContent.content.text).text(),
+    )
+    return F.coalesce(join_present(F.sort_array(segments).text, ""), F.array_max(drafts))
+
+
+def _sources(call: Json) -> Column:
+    citations = call.elements(_CITATIONS, "documentMetadata: struct<domain: variant, uri: variant>")
+    return F.transform(
+        citations.documentMetadata,
+        lambda cited: F.coalesce(
+            non_empty(Json(cited.domain).text()),
+            host_of(Json(cited.uri).text()),
+            F.lit(UNKNOWN_SOURCE),
+        ),
+    )
+
+
 _READERS: dict[str, Callable[[Json], Column]] = {
     "readable": lambda call: call.in_valid_document(),
     "user_id": lambda call: call.at("userIamPrincipal").text(),
     "method": lambda call: call.at("logMetadata.methodName").text(),
-    "engine_id": lambda call: _engine(call),
+    "engine_id": _engine,
     "state": lambda call: call.at("response.answer.state").text(),
     "query_text": lambda call: call.at("request.query").text(),
-    "question_text": lambda call: _question(call.at("request.query.parts")),
-    "answer_text": lambda call: _answer(call.at(_REPLIES)),
-    "agent_ids": lambda call: call.at("request.agentsSpec.agentSpecs").each(_agent_id),
-    "sources": lambda call: F.flatten(call.at(_REPLIES).each(_sources)),
-    "source_count": lambda call: _citation_count(call.at(_REPLIES)),
-    "page_engine_id": lambda call: _page_engine(call),
+    "question_text": lambda call: join_present(call.texts("request.query.parts[]", "text"), "\n"),
+    "answer_text": _answer,
+    "agent_ids": lambda call: call.texts("request.agentsSpec.agentSpecs[]", "agentId"),
+    "sources": _sources,
+    "source_count": lambda call: F.size(call.elements(_CITATIONS)).cast("long"),
+    "page_engine_id": _page_engine,
     "page_agent_id": lambda call: call.at(_PAGE).at("agentInfo.agentId").text(),
     "page_type": lambda call: call.at(_PAGE).at("agentspacePageType").text(),
 }
@@ -103,69 +145,3 @@ def typed_activity(
 def payload_column(name: str) -> Column:
     """One of `PAYLOAD_COLUMNS`, as an expression for `with_json_fields`."""
     return _READERS[name](document())
-
-
-def _page_engine(payload: Json) -> Column:
-    return engine_of(payload.at("request.userEvent.engine").text())
-
-
-def _engine(payload: Json) -> Column:
-    """Page events are logged against the project, and name their app only in the request."""
-    return F.coalesce(engine_of(payload.at("logMetadata.name").text()), _page_engine(payload))
-
-
-def _agent_id(agent: Json) -> Column:
-    return agent.at("agentId").text()
-
-
-def _text_member(fragment: Json) -> Column:
-    return fragment.at("text").text()
-
-
-def _question(parts: Json) -> Column:
-    return join_present(parts.each(_text_member), "\n")
-
-
-def _answer(replies: Json) -> Column:
-    """A grounded answer is streamed as unordered segments; a plain one as growing drafts."""
-    segments = F.flatten(replies.each(_segments))
-    # Structs sort by their fields in turn, nulls first; the position keeps ties in list order.
-    placed = F.transform(
-        segments,
-        lambda segment, position: F.struct(
-            segment.start.alias("start"), position.alias("position"), segment.text.alias("text")
-        ),
-    )
-    drafts = replies.each(lambda reply: _text_member(reply.at("groundedContent.content")))
-    return F.coalesce(join_present(F.sort_array(placed).text, ""), F.array_max(drafts))
-
-
-def _segments(reply: Json) -> Column:
-    return reply.at("groundedContent.textGroundingMetadata.segments").each(
-        lambda segment: F.struct(
-            segment.at("startIndex").cast("string").try_cast("long").alias("start"),
-            _text_member(segment).alias("text"),
-        )
-    )
-
-
-def _citations(reply: Json) -> Json:
-    return reply.at("groundedContent.textGroundingMetadata.references")
-
-
-def _citation_count(replies: Json) -> Column:
-    per_reply = replies.each(lambda reply: _citations(reply).length())
-    return F.aggregate(per_reply, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-
-
-def _sources(reply: Json) -> Column:
-    return _citations(reply).each(_source)
-
-
-def _source(citation: Json) -> Column:
-    cited = citation.at("documentMetadata")
-    return F.coalesce(
-        non_empty(cited.at("domain").text()),
-        host_of(cited.at("uri").text()),
-        F.lit(UNKNOWN_SOURCE),
-    )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from askledger.functions.ratios import percentage
 from askledger.functions.times import utc_day
-from askledger.operators.content import join_on_timestamp, sentiment_daily
-from askledger.operators.reshaping import over_trailing_days, stacked, with_share
+from askledger.operators.content import sentiment_daily
+from askledger.operators.reshaping import join_on_timestamp, over_trailing_days, stacked, with_share
 from askledger.vocabulary import NEGATIVE
 
 
@@ -84,17 +84,32 @@ def _product(first: str, second: str, constant: int) -> Column:
 def negative_day_questions(
     questions: DataFrame, labels: DataFrame, limit: float = DEFAULT_LIMITS.negative_pct
 ) -> DataFrame:
-    """The rows of `user_questions` that were labelled negative on days above the limit."""
+    """The rows of `user_questions` that were labelled negative on days above the limit.
+
+    The bad days are found first, so that no other day's payloads are parsed or shuffled. The
+    calendar bounds how many there are.
+    """
+    day_number = F.unix_micros("day")
     bad_days = sentiment_daily(labels).where(F.col("negative_pct") > limit)
+    shares = dict(bad_days.select(day_number, "negative_pct").collect())
     negative_times = (
         labels.where(F.col("sentiment") == NEGATIVE)
-        .select("timestamp", utc_day("timestamp").alias("day"))
+        .where(F.unix_micros(utc_day("timestamp")).isin(list(shares)))
+        .select("timestamp")
         .distinct()
-        .join(bad_days, "day")
-        .select("timestamp", "negative_pct")
     )
-    return join_on_timestamp(questions, negative_times, "inner").select(
-        "timestamp", "day", "negative_pct", "engine_id", "user_id", "question_text", "answer_text"
+    share_by_day = F.map_from_arrays(
+        F.lit(list(shares)).cast("array<long>"), F.lit(list(shares.values())).cast("array<double>")
+    )
+    turns = questions.where(day_number.isin(list(shares)))
+    return join_on_timestamp(turns, negative_times, "left_semi").select(
+        "timestamp",
+        "day",
+        share_by_day[day_number].alias("negative_pct"),
+        "engine_id",
+        "user_id",
+        "question_text",
+        "answer_text",
     )
 
 

@@ -30,32 +30,24 @@ def recent_label_counts(labels: DataFrame, days: int = 10) -> DataFrame:
     return per_day.orderBy(F.desc("day")).limit(days)
 
 
-def join_on_timestamp(rows: DataFrame, per_timestamp: DataFrame, how: str) -> DataFrame:
-    """Look rows up in an aggregate of the labels that has one row per `timestamp`.
-
-    The join is on the microseconds, not on the column that the aggregate was shuffled by. Both
-    sides then come straight from a shuffle, which is what lets adaptive execution split a
-    timestamp that very many rows share.
-    """
-    micros = F.unix_micros("timestamp")
-    lookup = per_timestamp.withColumn("_micros", micros).drop("timestamp")
-    return rows.withColumn("_micros", micros).join(lookup, "_micros", how).drop("_micros")
-
-
 def topic_answer_quality(activity: DataFrame, labels: DataFrame) -> DataFrame:
     """Failed and grounded turns per topic, pointing to gaps in the knowledge base.
 
     Of several topics stored for a turn the smallest counts; unlabelled turns have a null topic.
     """
-    turns = activity.where(is_turn()).select("timestamp", "failed", is_grounded().alias("cites"))
+    counts = {
+        "turns": F.count("*"),
+        "failures": F.count_if("failed"),
+        "grounded": F.count_if(is_grounded()),
+    }
     topics = labels.groupBy("timestamp").agg(F.min("topic").alias("topic"))
+    # Both sides have one row per timestamp, however many turns or labels share it.
     return (
-        join_on_timestamp(turns, topics, "left")
+        activity.where(is_turn())
+        .groupBy("timestamp")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(topics, "timestamp", "left")
         .groupBy("topic")
-        .agg(
-            F.count("*").alias("turns"),
-            F.count_if("failed").alias("failures"),
-            F.count_if("cites").alias("grounded"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("grounded_rate", F.try_divide("grounded", "turns"))
     )

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from askledger.functions.ratios import rounded_ratio, rounded_seconds
 from askledger.functions.times import utc_day
-from askledger.operators.traces import turn_aggregates, with_latency
+from askledger.operators.reshaping import stacked
+from askledger.operators.traces import per_trace, turn_aggregates, with_latency
 
-# Percentiles are off by at most 1/1000 of a group's ranks.
-_PERCENTILE_ACCURACY = 1000
+# Percentiles are off by at most 1/10,000 of a group's ranks.
+_PERCENTILE_ACCURACY = 10_000
 
 
 def response_latency_daily(timed_turns: DataFrame) -> DataFrame:
@@ -65,17 +66,12 @@ def user_latency_daily(activity: DataFrame, events: DataFrame) -> DataFrame:
     callers = activity.where(F.col("trace").isNotNull()).select(
         "trace", "user_id", F.lit(True).alias("is_call")
     )
-    turns = (
-        events.withColumn("is_call", F.lit(False))
-        .unionByName(callers, allowMissingColumns=True)
-        .groupBy("trace")
-        .agg(
-            *turn_aggregates(),
-            F.max("user_id").alias("user_id"),
-            (F.bool_or("is_call") & ~F.bool_and("is_call")).alias("in_both"),
-        )
-        .where("in_both")
-    )
+    turns = per_trace(
+        stacked([events.withColumn("is_call", F.lit(False)), callers]),
+        *turn_aggregates(),
+        F.max("user_id").alias("user_id"),
+        (F.bool_or("is_call") & ~F.bool_and("is_call")).alias("in_both"),
+    ).where("in_both")
     day = utc_day(F.coalesce("request_ts", "response_ts")).alias("day")
     mean_seconds = rounded_ratio(F.sum("latency_ms"), F.count("latency_ms") * 1000)
     return (

@@ -48,7 +48,8 @@ def pending_questions(questions: DataFrame, labels: DataFrame) -> DataFrame:
     """
     candidates = questions.select("timestamp", "receive_timestamp", "question")
     chosen = first_per_key(candidates, ["timestamp"], ["receive_timestamp", "question"])
-    return chosen.join(labels, "timestamp", "left_anti").select("timestamp", "question")
+    labelled = labels.select("timestamp").distinct()
+    return chosen.join(labelled, "timestamp", "left_anti").select("timestamp", "question")
 
 
 def build_prompts(pending: DataFrame, max_chars: int | None = MAX_QUESTION_CHARS) -> DataFrame:

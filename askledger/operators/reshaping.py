@@ -30,6 +30,18 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def join_on_timestamp(rows: DataFrame, per_timestamp: DataFrame, how: str) -> DataFrame:
+    """Look rows up in an aggregate that has one row per `timestamp`.
+
+    The join is on the microseconds, not on the column that the aggregate was shuffled by. Both
+    sides then come straight from a shuffle, which is what lets adaptive execution split a
+    timestamp that very many rows share.
+    """
+    micros = F.unix_micros("timestamp")
+    lookup = per_timestamp.withColumn("_micros", micros).drop("timestamp")
+    return rows.withColumn("_micros", micros).join(lookup, "_micros", how).drop("_micros")
+
+
 def top_n(view: DataFrame, item: str, measure: str, n: int) -> DataFrame:
     """The `n` rows with the greatest measure, in order; ties go to the smaller item, null last."""
     return view.orderBy(F.desc(measure), F.asc_nulls_last(item)).limit(n)

@@ -33,6 +33,15 @@ def _typed_events(entries: DataFrame) -> DataFrame:
     return served.select("trace", "timestamp", "event", "agent_id")
 
 
+def per_trace(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate by `trace`.
+
+    The maximum of a text is found by sorting, and traces share a long prefix. Grouping by their
+    hash first lets that sort compare numbers.
+    """
+    return rows.groupBy(F.xxhash64("trace").alias("_hash"), "trace").agg(*aggregates).drop("_hash")
+
+
 def turn_aggregates() -> list[Column]:
     """What a trace's events reduce to: its assistant, latest request and latest response."""
     return [
@@ -55,7 +64,8 @@ def is_timed() -> Column:
 def trace_turns(events: DataFrame) -> DataFrame:
     """One row per trace, incomplete and backward ones included."""
     agent, request, response = turn_aggregates()
-    turns = events.groupBy("trace").agg(
+    turns = per_trace(
+        events,
         agent,
         F.count_if(F.col("event") == REQUEST_EVENT).alias("requests"),
         F.count_if(F.col("event") == RESPONSE_EVENT).alias("responses"),

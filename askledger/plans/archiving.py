@@ -37,7 +37,6 @@ def archive_logs(
     check_lookback(lookback)
     archive = Table(source.sparkSession, archive_path, ARCHIVE)
     due = Period(start=_newest_timestamp(archive) - lookback) if archive.exists else ALL_TIME
-    archive.create(source.schema)
     if run_time is not None:
         source = source.where(F.col("receive_timestamp") <= as_utc(run_time))
     insert_entries(archive, due.restrict(source), due, naming)

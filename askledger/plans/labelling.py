@@ -61,10 +61,10 @@ def label_questions(
 ) -> DataFrame:
     """Label each question in `logs` that has no label yet, and return the added rows.
 
-    An unreadable reply is stored as three nulls, so no question is paid for twice.
+    The table is created if absent. An unreadable reply is stored as three nulls, so no question
+    is paid for twice.
     """
     table = Table(logs.sparkSession, labels_path, LABELS)
-    table.create()
     period = Period.covering(logs.where(in_log(naming.activity_log)))
     labelled_before = period.restrict(table.read(period))
     pending = pending_questions(readable_questions(logs, naming), labelled_before)

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from askledger.operators import questions
+from askledger.operators.reshaping import join_on_timestamp
 from askledger.plans.labelling import commit_runs, label_questions, repair_labels
 from askledger.queries.snapshot import Snapshot
 from askledger.sources.logs import read_labels
@@ -41,7 +42,8 @@ def question_labelling_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot.read("live_logs"),
         lambda stream, checkpoint: start_labelling(stream, labels, checkpoint, labeller),
     )
-    return read_labels(spark, labels).join(snapshot.labels(), "timestamp", "left_anti")
+    labelled_before = snapshot.labels().select("timestamp").distinct()
+    return join_on_timestamp(read_labels(spark, labels), labelled_before, "left_anti")
 
 
 def label_merge_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def insert_missing(
     if prefer:
         candidates = first_per_key(candidates, names, prefer)
     for attempts_left in reversed(range(_ATTEMPTS)):
-        stored, _ = _with_key(table.read(partitions), key)
+        stored = _with_key(table.read(partitions), key)[0].select(names).distinct()
         try:
             table.append(candidates.join(stored, names, "left_anti").select(rows.columns))
             return

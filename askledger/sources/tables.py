@@ -8,7 +8,7 @@ writes to a hidden folder, which one rename then publishes under the next number
     <table>/write=00000007/_table.json      the schema, and which writes make up each date
 
 A run that stops earlier has changed nothing, and of two overlapping runs one finds the number
-taken. Replaced rows are no longer read but their files stay; see `Table.unused_folders`.
+taken. Replaced rows are no longer read but their files stay; see `unused_folders`.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ class Table:
         self._schema = self.spec.schema
         self._writes: dict[str, list[str]] = {}
         if latest:
-            contents = json.loads((self.root / f"{latest}/{_CONTENTS}").read_text())
+            contents = _contents(self.root, latest)
             self._schema = StructType.fromJson(contents["schema"])
             self._writes = contents["writes"]
 
@@ -148,17 +148,6 @@ class Table:
         """Put the rows in the place of the given partitions."""
         self._write(rows, _REPLACE, self._stored(partitions))
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced rows, for a retention policy to expire once no reader is left."""
-        return [
-            self._folder(f"{write}/{kind}", _value_of(partition))
-            for write in self.root.names("write=*")
-            if int(_value_of(write)) < self._next_write
-            for kind in (self.root / write).names("kind=*")
-            for partition in (self.root / f"{write}/{kind}").names("*=*")
-            if f"{write}/{kind}" not in self._writes.get(_value_of(partition), ())
-        ]
-
     def _stored(self, partitions: Partitions) -> list[str]:
         if isinstance(partitions, Period) and self.spec.monthly:
             first, last = partitions.first_day.replace(day=1), partitions.last_day
@@ -227,6 +216,24 @@ class Table:
         return f"_files_{sha256(self.root.uri().encode()).hexdigest()[:16]}"
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's folders of replaced rows, for a retention policy to expire once no one reads them."""
+    root = Location(spark, path)
+    names = root.names("write=*")
+    current = _contents(root, names[-1])["writes"] if names else {}
+    writes = [f"{name}/{kind}" for name in names for kind in (root / name).names("kind=*")]
+    return [
+        f"{root.path}/{write}/{partition}"
+        for write in writes
+        for partition in (root / write).names("*=*")
+        if write not in current.get(_value_of(partition), ())
+    ]
+
+
+def _contents(root: Location, write: str) -> dict:
+    return json.loads((root / f"{write}/{_CONTENTS}").read_text())
+
+
 def _value_of(folder: str) -> str:
     """The value in the first `name=value` of a relative path."""
     return folder.split("/")[0].split("=")[1]
