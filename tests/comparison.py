@@ -16,6 +16,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _plain(value):
+    if isinstance(value, dict):
+        return tuple(value.items())
     if isinstance(value, list):
         return tuple(value)
     # Sums of doubles depend on the order of addition in their last digits.
