@@ -26,6 +26,7 @@ from askledger.streaming.guardrail import start_guardrail_counts
 from askledger.streaming.ingest import start_file_ingest
 from askledger.streaming.labelling import start_labelling
 from askledger.streaming.latency import start_trace_latency
+from askledger.streaming.typed_tables import start_typed_tables
 from askledger.streaming.usage import start_daily_usage
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
@@ -46,6 +47,7 @@ _OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "see `askledger list`"},
     "data_dir": {"help": "folder of a snapshot's tables"},
     "--labels": {"help": "folder of the label table"},
+    "--typed": {"help": "folder of the typed tables, to read instead of parsing payloads"},
     "--format": {"default": "parquet", "help": "parquet (default), orc, json or table"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to act as of; default: now"},
     "--window-days": {"type": int, "default": DEFAULT_WINDOW_DAYS, "help": "0 is unbounded"},
@@ -126,10 +128,12 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     _deliver(refresh_dashboard(read_logs(spark, args.logs, args.format), settings), args)
 
 
-@_command(f"archive statement --labels --as-of --window-days --naming {_RESULT}")
+@_command(f"archive statement --labels --typed --as-of --window-days --naming {_RESULT}")
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the dashboard's views."""
-    publish_views(spark, args.archive, args.labels, args.as_of, args.window_days, args.naming)
+    publish_views(
+        spark, args.archive, args.labels, args.as_of, args.window_days, args.naming, args.typed
+    )
     _deliver(spark.sql(args.statement), args)
 
 
@@ -205,6 +209,14 @@ def watch_labels(spark: SparkSession, args: Namespace) -> None:
     stream.awaitTermination()
 
 
+@_command(f"archive table {_STREAM} --naming")
+def watch_typed(spark: SparkSession, args: Namespace) -> None:
+    """Parse archived entries once into typed tables, for `sql --typed` to read."""
+    logs = stream_archive(spark, args.archive)
+    stream = start_typed_tables(logs, args.table, args.checkpoint, args.every, args.naming)
+    stream.awaitTermination()
+
+
 @_command(f"archive table {_STREAM} --naming")
 def watch_usage(spark: SparkSession, args: Namespace) -> None:
     """Keep daily usage per app current as the archive grows."""

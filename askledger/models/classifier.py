@@ -76,5 +76,7 @@ class QuestionClassifier:
 
 def _with_words(questions: DataFrame) -> DataFrame:
     tokens = F.regexp_extract_all(F.lower("question"), F.lit(_TOKEN), 0)
-    hashing = HashingTF(inputCol="_tokens", outputCol="_words", numFeatures=WORD_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="_tokens", outputCol="_words", numFeatures=WORD_BUCKETS, binary=True
+    )
     return hashing.transform(questions.withColumn("_tokens", tokens)).drop("_tokens")

@@ -8,7 +8,7 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def send_with_tasks(module_name: str) -> None:
@@ -54,7 +54,8 @@ def generate_replies(
             replies = model.complete(batch.column("prompt").to_pylist(), options)
             if len(replies) != batch.num_rows:
                 raise ValueError(f"{len(replies)} replies came back for {batch.num_rows} prompts")
-            yield batch.append_column("reply", pa.array(replies, pa.string())).drop_columns("prompt")
+            answered = batch.append_column("reply", pa.array(replies, pa.string()))
+            yield answered.drop_columns("prompt")
 
     passed_on = [field for field in prompts.schema if field.name != "prompt"]
-    return prompts.mapInArrow(complete, StructType([*passed_on, StructField("reply", StringType())]))
+    return prompts.mapInArrow(complete, StructType(passed_on).add("reply", StringType()))

@@ -38,9 +38,10 @@ def review_labels(labels: DataFrame, questions: DataFrame) -> DataFrame:
     """
     order = F.struct(*(part for name in LABEL_FIELDS for part in (F.isnull(name), name)), "day")
     best = labels.groupBy("timestamp").agg(F.min(order).alias("best"), F.count("*").alias("copies"))
+    best_row = [f"best.{name}" for name in ("day", *LABEL_FIELDS)]
     asked = questions.select("timestamp").distinct().withColumn("orphan", F.lit(False))
     return (
         best.join(asked, "timestamp", "left")
         .fillna({"orphan": True})
-        .select("timestamp", *(f"best.{name}" for name in ("day", *LABEL_FIELDS)), "copies", "orphan")
+        .select("timestamp", *best_row, "copies", "orphan")
     )

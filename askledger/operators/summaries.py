@@ -60,12 +60,9 @@ def _merged_latency() -> list[Column]:
 def user_summaries(activity: DataFrame) -> DataFrame:
     """`(day, queries, users)`, the last being a sketch of who asked."""
     # The sketch skips empty strings as it does nulls; the prefix makes an empty name count.
-    user = F.concat(F.lit("user "), "user_id")
-    return (
-        activity.where(is_query())
-        .groupBy("day")
-        .agg(F.count("*").alias("queries"), F.hll_sketch_agg(user, _USER_SKETCH_LG_K).alias("users"))
-    )
+    users = F.hll_sketch_agg(F.concat(F.lit("user "), "user_id"), _USER_SKETCH_LG_K)
+    queries = activity.where(is_query())
+    return queries.groupBy("day").agg(F.count("*").alias("queries"), users.alias("users"))
 
 
 def users_in(summaries: DataFrame, period: Period) -> DataFrame:

@@ -14,7 +14,7 @@ from askledger.operators.families import archivable, self_traffic, with_day, wit
 from askledger.operators.log_audits import archive_gaps
 from askledger.periods import ALL_TIME, Period, as_utc
 from askledger.sources.logs import read_archive
-from askledger.sources.merge import insert_missing, nullable
+from askledger.sources.merge import entry_key, insert_missing
 from askledger.sources.tables import ARCHIVE, Partitions, Table
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
@@ -48,8 +48,8 @@ def insert_entries(archive: Table, logs: DataFrame, days: Partitions, naming: Lo
 
     All of `logs` must lie on `days`, the only part of the archive that is read.
     """
-    identity = ["timestamp", "log_name", nullable("insert_id")]
-    insert_missing(archive, archivable(logs, naming), identity, days, prefer=["receive_timestamp"])
+    entries = archivable(logs, naming)
+    insert_missing(archive, entries, entry_key(), days, prefer=["receive_timestamp"])
 
 
 def check_lookback(lookback: timedelta) -> None:
@@ -69,7 +69,7 @@ def audit_gaps(
     lookback: timedelta = DEFAULT_LOOKBACK,
     naming: LogNaming = DEFAULT_NAMING,
 ) -> DataFrame:
-    """Per day, the entries of `source` that are archived, that the next run will add, or neither."""
+    """Per day, the entries of `source` that are archived, due in the next run, or neither."""
     spark = source.sparkSession
     bound = _newest_timestamp(Table(spark, archive_path, ARCHIVE)) - lookback
     same_days = read_archive(spark, archive_path, Period.covering(source))
@@ -99,7 +99,9 @@ def purge_self_traffic(
     )
 
 
-def compact_archive(spark: SparkSession, archive_path: str, period: Period = ALL_TIME) -> list[date]:
+def compact_archive(
+    spark: SparkSession, archive_path: str, period: Period = ALL_TIME
+) -> list[date]:
     """Rewrite in one piece each day of the period that many runs appended to; return those days."""
     archive = Table(spark, archive_path, ARCHIVE)
     days = [day for day in archive.partitions(min_writes=2) if day in period]

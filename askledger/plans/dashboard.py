@@ -81,4 +81,5 @@ def daily_headlines(spark: SparkSession) -> DataFrame:
     )
     figures = [figure for of_view in _HEADLINES.values() for figure in of_view]
     absent = {figure: F.lit(0) for figure in figures if figure not in rows.columns}
-    return rows.withColumns(absent).groupBy("day").agg(*(total(name).alias(name) for name in figures))
+    totals = [total(figure).alias(figure) for figure in figures]
+    return rows.withColumns(absent).groupBy("day").agg(*totals)

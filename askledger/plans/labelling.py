@@ -81,7 +81,8 @@ def commit_replies(replies: DataFrame, labels_path: str) -> None:
     """
     chosen = first_per_key(replies, ["timestamp"], [F.asc_nulls_last("reply")])
     table = Table(replies.sparkSession, labels_path, LABELS)
-    insert_missing(table, label_rows(parse_replies(chosen)), ["timestamp"], Period.covering(replies))
+    labelled = label_rows(parse_replies(chosen))
+    insert_missing(table, labelled, ["timestamp"], Period.covering(replies))
 
 
 def commit_runs(replies: DataFrame, labels_path: str) -> None:

@@ -35,10 +35,15 @@ ACTIVITY_REPORTS: dict[str, Report] = {
 }
 
 GUARDRAIL_REPORTS: dict[str, Report] = {
-    "live_block_rate_all_clients": lambda rows: safety.block_daily(rows).orderBy("day", "operation"),
+    "live_block_rate_all_clients": lambda rows: safety.block_daily(rows).orderBy(
+        "day", "operation"
+    ),
     "live_threats_all_clients": lambda rows: safety.threats_daily(rows).orderBy("day"),
 }
 
+_ACTIVITY_COLUMNS = ("timestamp", "day", "failed", "method", "user_id", "state")
+_GUARDRAIL_COLUMNS = ("day", "operation", "match_found", *HARMFUL_CONTENT)
+
 # The keys that reports have beside the day and the hour.
 _ITEM_COLUMNS = ("method", "user_id", "state", "operation", "weekday")
 
@@ -48,8 +53,8 @@ def live_reports(logs: TypedLogs) -> dict[str, DataFrame]:
 
     Each of the two log families is parsed once, into the few columns that the reports share.
     """
-    activity = staged(logs.activity.select("timestamp", "day", "failed", "method", "user_id", "state"))
-    inspections = staged(logs.inspections.select("day", "operation", "match_found", *HARMFUL_CONTENT))
+    activity = staged(logs.activity.select(*_ACTIVITY_COLUMNS))
+    inspections = staged(logs.inspections.select(*_GUARDRAIL_COLUMNS))
     return {
         **{name: report(activity) for name, report in ACTIVITY_REPORTS.items()},
         **{name: report(inspections) for name, report in GUARDRAIL_REPORTS.items()},

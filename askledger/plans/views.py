@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askledger.operators import agents, content, conversations, grounding, latency, safety, usage
 from askledger.operators.typed_logs import TypedLogs
 from askledger.periods import DEFAULT_WINDOW_DAYS, Period
+from askledger.plans.typed_tables import StoredTypedLogs
 from askledger.sources.tables import ARCHIVE, LABELS, Table
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
@@ -50,6 +51,7 @@ def publish_views(
     as_of: datetime | None = None,
     window_days: int = DEFAULT_WINDOW_DAYS,
     naming: LogNaming = DEFAULT_NAMING,
+    typed_path: str | None = None,
 ) -> list[str]:
     """Create or replace the session's views, and return their names.
 
@@ -57,12 +59,16 @@ def publish_views(
     `window_days` (0 for all), so that a chart without a date filter does not scan years; the
     `LOG_VIEWS` read that. The `LABEL_VIEWS` read all labels and exist only if the label table
     does. Views store no rows and show later appends, and a filter on `day` prunes files.
+
+    With `typed_path`, views read the typed tables kept there instead of parsing payloads.
     """
     window = Period.window(as_of, window_days)
     archive = Table(spark, archive_path, ARCHIVE)
     archive.create()
     entries = archive.follow()
     logs = TypedLogs(window.restrict(entries), naming)
+    if typed_path:
+        logs = StoredTypedLogs(logs, typed_path, window)
     views = {"log_source_all": entries, "log_source": logs.entries}
     views.update({name: view(logs) for name, view in LOG_VIEWS.items()})
 

@@ -8,6 +8,7 @@ from askledger.operators import content, grounding, safety, scorecards
 from askledger.periods import Period
 from askledger.plans.controls import Controls, controlled_views, page_totals
 from askledger.plans.dashboard import DashboardSettings, refresh_dashboard
+from askledger.plans.typed_tables import store_typed_rows
 from askledger.plans.views import publish_views, view_row_counts
 from askledger.queries.snapshot import Snapshot
 
@@ -36,6 +37,16 @@ def dashboard_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_row_counts(spark, publish_views(spark, archive, labels, snapshot.as_of))
 
 
+def typed_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the archive once into typed tables, publish all views on those and count rows."""
+    snapshot = Snapshot(spark, data_dir)
+    archive, labels = snapshot.path("log_archive"), snapshot.path("content_topics")
+    typed = snapshot.new_path("typed_tables")
+    store_typed_rows(snapshot.history(), typed)
+    names = publish_views(spark, archive, labels, snapshot.as_of, typed_path=typed)
+    return view_row_counts(spark, names)
+
+
 def dashboard_controls(
     spark: SparkSession, data_dir: str, controls: Controls = DEFAULT_CONTROLS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streaming metrics, as they stand after a snapshot's logs have been replayed through them."""
+"""The streaming metrics, after a snapshot's logs have been replayed through them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -57,7 +57,8 @@ def rolling_unique_users(spark: SparkSession, data_dir: str, days: int = 28) ->
     """Estimated unique users of the trailing days, for the whole archive, from stored sketches."""
     snapshot = Snapshot(spark, data_dir)
     daily = summaries.user_summaries(snapshot.history().activity)
-    return summaries.rolling_users(store_summaries(daily, snapshot.new_path("user_summaries")), days)
+    stored = store_summaries(daily, snapshot.new_path("user_summaries"))
+    return summaries.rolling_users(stored, days)
 
 
 def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Apply the log schema to every line that is not blank, and judge it in `status`.
+    """Apply the log schema to every line that is not blank, and give it a `status`.
 
     The status is the first that applies of `malformed` (not exactly one JSON object), `bad_time`
     (either time is missing or no RFC 3339 instant), `no_log_name` and `ok`. Only rejected lines

@@ -21,6 +21,11 @@ def nullable(column: str) -> Column:
     return F.array(column)
 
 
+def entry_key() -> Key:
+    """The identity of a log entry. The timestamp comes first because it sorts fastest."""
+    return ["timestamp", "log_name", nullable("insert_id")]
+
+
 def insert_missing(
     table: Table,
     rows: DataFrame,

@@ -21,7 +21,7 @@ from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from askledger.functions.times import EPOCH, utc_date, utc_month
 from askledger.periods import ALL_TIME, Period
@@ -48,6 +48,7 @@ class TableSpec:
     dated_by: str
     monthly: bool = False
     cluster_by: tuple[str, ...] = ()
+    row_group_bytes: int = 128 * 2**20
 
     @property
     def partition_column(self) -> str:
@@ -57,7 +58,10 @@ class TableSpec:
         return utc_month(self.dated_by) if self.monthly else utc_date(self.dated_by)
 
 
-ARCHIVE = TableSpec(LOG_ENTRY, "timestamp", cluster_by=("log_name", "timestamp"))
+# In small row groups, sorted rows are mostly of one log, and a view skips the other logs' groups.
+ARCHIVE = TableSpec(
+    LOG_ENTRY, "timestamp", cluster_by=("log_name", "timestamp"), row_group_bytes=4 * 2**20
+)
 LABELS = TableSpec(LABEL, "timestamp", monthly=True, cluster_by=("timestamp",))
 
 
@@ -181,7 +185,8 @@ class Table:
         column = self.spec.partition_column
         by_date = rows.withColumn(column, self.spec.partition()).hint("rebalance", column)
         clustered = by_date.sortWithinPartitions(column, *self.spec.cluster_by)
-        clustered.write.partitionBy(column).parquet(folder.path)
+        writer = clustered.write.option("parquet.block.size", self.spec.row_group_bytes)
+        writer.partitionBy(column).parquet(folder.path)
         days = [_value_of(name) for name in folder.names(f"{column}=*")]
         if any(not day[0].isdigit() for day in days):
             raise ValueError(f"every row needs a {self.spec.dated_by} within the calendar")
@@ -208,8 +213,12 @@ class Table:
 
     @property
     def _scan_schema(self) -> StructType:
-        in_path = {"write": LongType(), "kind": StringType(), self.spec.partition_column: DateType()}
-        return StructType([*self._schema, *(StructField(*field) for field in in_path.items())])
+        return (
+            StructType(list(self._schema))
+            .add("write", LongType())
+            .add("kind", StringType())
+            .add(self.spec.partition_column, DateType())
+        )
 
     @property
     def _listing_view(self) -> str:
@@ -217,7 +226,7 @@ class Table:
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """A table's folders of replaced rows, for a retention policy to expire once no one reads them."""
+    """A table's folders of replaced rows, for a retention policy to expire in due time."""
     root = Location(spark, path)
     names = root.names("write=*")
     current = _contents(root, names[-1])["writes"] if names else {}

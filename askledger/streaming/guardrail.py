@@ -33,14 +33,13 @@ def start_guardrail_counts(
     """Keep a `COUNTS_TABLE` of users' inspections per hour, counting each entry's first delivery.
 
     A delivery is too late if it arrives more than `max_delay` after its own timestamp. A watermark
-    would instead judge it by other rows and by batch boundaries. The flags of timely deliveries
+    would make that depend on other rows and on batch boundaries. The flags of timely deliveries
     are kept beside the checkpoint, and each batch recounts just the hours that it spans, so the
     order of batches and their repeats make no difference.
     """
     spark = logs.sparkSession
-    timely = logs.where(
-        in_log(naming.guardrail_log) & (F.col("receive_timestamp") <= shifted("timestamp", max_delay))
-    )
+    in_time = F.col("receive_timestamp") <= shifted("timestamp", max_delay)
+    timely = logs.where(in_log(naming.guardrail_log) & in_time)
 
     def recount(batch: DataFrame, _: int) -> None:
         span = Period.covering(batch.select(floor_to("timestamp", HOUR).alias("timestamp")))

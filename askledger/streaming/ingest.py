@@ -1,5 +1,6 @@
 """Loading exported JSON-lines log files into a typed log table."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from askledger.sources.tables import ARCHIVE, Table, TableSpec
 from askledger.streaming.batches import for_each_batch
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
-ENTRIES_TABLE = TableSpec(LOADED_ENTRY, "timestamp", cluster_by=ARCHIVE.cluster_by)
+ENTRIES_TABLE = replace(ARCHIVE, schema=LOADED_ENTRY)
 QUARANTINE_TABLE = TableSpec(REJECTED_LINE, "loaded_at", monthly=True)
 
 
@@ -50,7 +51,7 @@ def start_file_ingest(
 def ingest_report(
     spark: SparkSession, entries_path: str, quarantine_path: str, naming: LogNaming = DEFAULT_NAMING
 ) -> DataFrame:
-    """One row per loaded line: the reason and text of a rejected one, the gist of an accepted one."""
+    """One row per loaded line: its reason and text if rejected, its gist if accepted."""
     entries = Table(spark, entries_path, ENTRIES_TABLE).read()
     entries = with_json_fields(entries, "json_payload", {"method": payload_column("method")})
     entries = with_json_fields(entries, "labels", {"client_name": text_of(naming.client_label)})

@@ -23,7 +23,7 @@ def start_trace_latency(
     Spark's state holds one fixed-size row per trace and never expires it, since an event of any
     age may revise a turn; on a cluster use the RocksDB state store. A trace is filed under the day
     on which the stream first saw it. That never changes, so a batch rewrites only the days of its
-    own traces. The table and the checkpoint belong together: to start over, use a new path for both.
+    own traces. The table and the checkpoint belong together: start over with new paths for both.
     """
     turns = (
         turn_events(logs)

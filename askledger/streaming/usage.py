@@ -61,11 +61,11 @@ def start_daily_usage(
 def _merged(stored: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
     """Each row records the batch that it was written in, so a repeated one adds no users."""
     is_repeat = F.max("batch_id").eqNullSafe(batch_id)
-    added = F.when(~is_repeat, total("new_users")).otherwise(0)
+    users = total("active_users") + F.when(~is_repeat, total("new_users")).otherwise(0)
     return (
         stored.unionByName(changed, allowMissingColumns=True)
         .groupBy(*_KEY)
-        .agg(*_greatest("queries", "agent_calls"), (total("active_users") + added).alias("active_users"))
+        .agg(*_greatest("queries", "agent_calls"), users.alias("active_users"))
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
     )
 

@@ -115,7 +115,8 @@ def inspection(when, client=BUSINESS, operation=PROMPT, threats=(), stopped=Fals
         "csam": "csam.csamFilterFilterResult",
         "prompt_injection": "pi_and_jailbreak.piAndJailbreakFilterResult",
     }
-    places = [special.get(name, f"rai.raiFilterResult.raiFilterTypeResults.{name}") for name in threats]
+    harms = "rai.raiFilterResult.raiFilterTypeResults"
+    places = [special.get(name, f"{harms}.{name}") for name in threats]
     result = nested(
         filterMatchState="MATCH_FOUND" if threats else "NO_MATCH_FOUND",
         sanitizationVerdict="SANITIZATION_VERDICT_BLOCK" if stopped else None,

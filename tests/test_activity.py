@@ -117,4 +117,5 @@ def test_long_texts_are_kept_whole(spark):
 
 def test_look_alike_logs_are_not_activity(spark):
     names = ["user_activity_probe", "userXactivity", "USER_ACTIVITY"]
-    assert typed_activity(logs_frame(spark, [entry(name, "2024-01-01") for name in names])).isEmpty()
+    entries = [entry(name, "2024-01-01") for name in names]
+    assert typed_activity(logs_frame(spark, entries)).isEmpty()

@@ -45,6 +45,19 @@ def test_files_are_split_by_day_and_sorted_by_log_name(filled):
         assert names == sorted(names)
 
 
+def test_on_a_busy_day_row_groups_hold_one_log_each(spark, archive):
+    hashes = (F.sha2(F.concat(F.lit(salt), F.col("id").cast("string")), 512) for salt in "abcd")
+    busy_day = spark.range(0, 80_000, 1, 1).select(
+        F.lit(MON).alias("timestamp"),
+        F.when(F.col("id") % 2 == 0, "user_activity").otherwise("api_errors").alias("log_name"),
+        F.concat(*hashes).alias("json_payload"),
+    )
+    Table(spark, archive, ARCHIVE).append(busy_day)
+    [file] = map(pq.ParquetFile, Path(archive).rglob("*.parquet"))
+    groups = [file.read_row_group(n, ["log_name"])["log_name"] for n in range(file.num_row_groups)]
+    assert len(groups) > 4 and sum(len(names.unique()) > 1 for names in groups) <= 1
+
+
 def test_unknown_columns_are_archived_too(spark, archive):
     archive_logs(logs_frame(spark, []).withColumn("span_id", F.lit("s")), archive)
     assert read_archive(spark, archive).select("span_id").isEmpty()

@@ -13,7 +13,8 @@ from tests.two_days import LIVE
 def run(spark, tmp_path, capsys):
     """Run a command in which `@name` stands for a path in the test's folder; return its output."""
     write_file(tmp_path / "logs/part.parquet", LIVE)
-    write_file(tmp_path / "rules", [{"rule_id": 1, "cue": "", "reply": '{"topic": "any"}'}], MODEL_RULE)
+    catch_all = {"rule_id": 1, "cue": "", "reply": '{"topic": "any"}'}
+    write_file(tmp_path / "rules", [catch_all], MODEL_RULE)
     write_file(tmp_path / "apps", [], APP_SETTINGS)
 
     def command(words, *more):

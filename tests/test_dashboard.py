@@ -14,7 +14,17 @@ from askledger.plans.labelling import Labeller
 from askledger.plans.views import publish_views
 from askledger.schemas import APP_SETTINGS
 from askledger.sources.tables import LABELS, Table
-from tests.builders import EchoModel, at, frame, label, labels_frame, logs_frame, reply, search, turn
+from tests.builders import (
+    EchoModel,
+    at,
+    frame,
+    label,
+    labels_frame,
+    logs_frame,
+    reply,
+    search,
+    turn,
+)
 from tests.comparison import assert_rows, rows_of
 from tests.two_days import LIVE, MON, NOON, TUE
 
@@ -105,7 +115,8 @@ def test_only_cleared_apps_keep_their_text(spark, archive, tmp_path):
     entries = [search(NOON, "", engine=app) for app in (*switches, "unlisted", None)]
     archive_logs(logs_frame(spark, entries), archive)
     copy = export_masked_activity(spark, archive, settings, str(tmp_path / "copy"))
-    hidden = [(app, True, "<elided>", "<elided>", None) for app in ("off", "unset", "unlisted", None)]
+    uncleared = ("off", "unset", "unlisted", None)
+    hidden = [(app, True, "<elided>", "<elided>", None) for app in uncleared]
     assert_rows(
         copy.select("engine_id", "masked", "user_id", "query_text", "answer_text"),
         [("clear", False, "ann", "", None), *hidden],

@@ -36,7 +36,8 @@ def folder(tmp_path):
 def load(spark, folder, tmp_path):
     def run(checkpoint="checkpoint"):
         tables = (str(tmp_path / "entries"), str(tmp_path / "quarantine"))
-        start_file_ingest(spark, str(folder), *tables, str(tmp_path / checkpoint)).awaitTermination()
+        ingest = start_file_ingest(spark, str(folder), *tables, str(tmp_path / checkpoint))
+        ingest.awaitTermination()
         return ingest_report(spark, *tables)
 
     return run

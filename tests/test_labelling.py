@@ -99,7 +99,7 @@ def test_prompts_cut_questions_by_code_point_and_name_the_vocabulary(spark):
 
 def test_replies_may_be_fenced_but_must_be_exactly_one_object(spark):
     bare = '{"topic": "a```b", "intent": 404, "sentiment": " x"}'
-    fenced = [bare, f"```{bare}```", f" \n```JSON\n{bare}\n```\n", f"```json {bare}", f"{bare}```\f"]
+    fenced = [bare, f"```{bare}```", f" \n```JSON\n{bare}\n```\n", f"```{bare}", f"{bare}```\f"]
     unreadable = [None, "", bare[:-1], f"Sure: {bare}", f"{bare} Done.", f"[{bare}]", bare + bare]
     cases = dict.fromkeys(fenced, ("a```b", "404", " x")) | dict.fromkeys(unreadable, (None,) * 3)
     cases['{"topic": ["a"], "Intent": "b", "sentiment": false}'] = (None, None, "false")

@@ -6,77 +6,14 @@ from askledger.operators.typed_logs import TypedLogs
 from askledger.plans.live_reports import live_reports
 from askledger.plans.views import LABEL_VIEWS, LOG_VIEWS
 from askledger.vocabulary import NEGATIVE, POSITIVE, LogNaming
-from tests.builders import (
-    BUSINESS,
-    NON_BUSINESS,
-    PROMPT,
-    RESPONSE,
-    at,
-    entry,
-    label,
-    labels_frame,
-    logs_frame,
-)
+from tests.builders import PROMPT, RESPONSE, entry, label, labels_frame, logs_frame
 from tests.comparison import assert_rows, rows_of
-from tests.two_days import ARCHIVED, LIVE, MON, NOON, OWN_INSPECTION, TUE
-
-EXPECTED = {
-    "daily_queries": [(MON, "e1", 3), (MON, "e2", 1), (TUE, None, 1)],
-    "daily_queries_by_method": [(MON, "StreamAssist", 3), (MON, "Search", 1), (TUE, "Search", 1)],
-    "daily_agent_calls": [(MON, 3)],
-    "queries_per_user": [("u1", 2, 0, 2), ("u2", 0, 1, 1), ("<elided>", 1, 0, 1), (None, 0, 1, 1)],
-    "daily_active_users": [(MON, 3, 4, 1.33), (TUE, 0, 1, None)],
-    "daily_failure_rate": [(MON, 1, 5, 20.0), (TUE, 1, 2, 50.0)],
-    "answer_state_daily": [(MON, "SUCCEEDED", 1), (MON, "SKIPPED", 1), (MON, "UNKNOWN", 1)],
-    "hourly_heatmap": [("Monday", 9, 2), ("Monday", 10, 1), ("Monday", 23, 1), ("Tuesday", 8, 1)],
-    "user_activity_detail": [
-        (at("2024-01-01 09:00"), MON, "u1", "StreamAssist", "SUCCEEDED", 3, "INFO"),
-        (at("2024-01-01 09:30"), MON, "u1", "StreamAssist", "SKIPPED", 0, "INFO"),
-        (at("2024-01-01 10:00"), MON, "u2", "Search", "", 0, "ERROR"),
-        (at("2024-01-01 23:59:58"), MON, "<elided>", "StreamAssist", "", 0, "INFO"),
-        (at("2024-01-02 08:00"), TUE, None, "Search", "", 0, "WARNING"),
-    ],
-    "search_queries": [
-        (at("2024-01-01 10:00"), MON, "e1", "u2", "{policy}", None),
-        (at("2024-01-02 08:00"), TUE, None, None, "<elided>", None),
-    ],
-    "user_questions": [
-        (at("2024-01-01 09:00"), MON, "e1", "u1", "hi\nthere", "ABC", "t1"),
-        (at("2024-01-01 09:30"), MON, "e1", "u1", "q2", "zebra", "t2"),
-        (at("2024-01-01 23:59:58"), MON, "e2", "<elided>", None, None, "t3"),
-    ],
-    "guardrail_block_daily": [(MON, PROMPT, 2, 3, 66.67), (MON, RESPONSE, 0, 1, 0.0)],
-    "guardrail_threats_daily": [(MON, 1, 1, 0, 0, 0)],
-    "guardrail_threats_long": [
-        (MON, "dangerous", 1),
-        (MON, "harassment", 1),
-        (MON, "hate_speech", 0),
-        (MON, "sexually_explicit", 0),
-        (MON, "csam", 0),
-        (MON, "prompt_injection", 1),
-    ],
-    "guardrail_by_client": [
-        (MON, BUSINESS, PROMPT, "tpl", 2, 2, 100.0),
-        (MON, NON_BUSINESS, PROMPT, "tpl", 0, 1, 0.0),
-        (MON, BUSINESS, RESPONSE, "tpl", 0, 1, 0.0),
-    ],
-    "guardrail_verdict_daily": [(MON, PROMPT, 3, 1, 1), (MON, RESPONSE, 1, 0, 0)],
-    "agent_usage_daily": [(MON, "e1", "ag1", 2, 1), (MON, "e1", "ag2", 1, 1)],
-    "agent_page_views": [(MON, "e2", "ag3", "agent", 1, 1)],
-    "response_latency_daily": [(MON, "core", 1, 2.0, 2.0), (TUE, "core", 1, 4.0, 4.0)],
-    "user_agent_trace": [
-        (MON, "u1", "core", 2, 2.0),
-        (MON, "<elided>", "core", 1, 4.0),
-        (TUE, "u3", "core", 1, -1.0),
-    ],
-    "grounding_sources": [("a.example", 1), ("b.example", 1), ("(unknown)", 1)],
-    "grounding_coverage_daily": [(MON, 3, 1, 33.33, 1.0)],
-}
+from tests.two_days import ARCHIVED, EXPECTED_VIEWS, LIVE, MON, NOON, OWN_INSPECTION, TUE
 
 
 @pytest.mark.parametrize("name", LOG_VIEWS)
 def test_view_matches_the_hand_count(two_days, name):
-    assert_rows(LOG_VIEWS[name](two_days), EXPECTED[name])
+    assert_rows(LOG_VIEWS[name](two_days), EXPECTED_VIEWS[name])
 
 
 def test_label_views_take_values_as_stored(spark):
@@ -95,7 +32,7 @@ def test_label_views_take_values_as_stored(spark):
 def test_the_systems_own_inspections_never_reach_the_dashboard(spark):
     logs = TypedLogs(logs_frame(spark, [*ARCHIVED, OWN_INSPECTION]))
     for name in ("guardrail_block_daily", "guardrail_threats_daily"):
-        assert_rows(LOG_VIEWS[name](logs), EXPECTED[name])
+        assert_rows(LOG_VIEWS[name](logs), EXPECTED_VIEWS[name])
 
 
 def test_live_reports_count_every_delivery_and_client_in_order(spark):
@@ -106,7 +43,8 @@ def test_live_reports_count_every_delivery_and_client_in_order(spark):
         (MON, RESPONSE, 0, 1, 0.0),
         (MON, PROMPT, 3, 4, 75.0),
     ]
-    assert [user for user, *_ in rows_of(reports["live_top_users"])] == ["u1", "<elided>", "u2", None]
+    top_users = [user for user, *_ in rows_of(reports["live_top_users"])]
+    assert top_users == ["u1", "<elided>", "u2", None]
     assert [hour for _, hour, _ in rows_of(reports["hourly_heatmap"])] == [8, 9, 10, 23]
 
 

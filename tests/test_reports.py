@@ -118,7 +118,7 @@ def test_spikes_compare_exact_fractions_over_calendar_days(spark):
 def test_search_is_literal_and_spans_answer_segments(spark):
     entries = [
         turn("2024-01-01 09:00", "is it 5%_off?"),
-        turn("2024-01-01 10:00", user="bo", replies=[reply(segments=[(9, "_off"), (0, "it is 5%")])]),
+        turn("2024-01-01 10:00", user="bo", replies=[reply(segments=[(9, "_off"), (0, "5%")])]),
         turn("2024-01-01 11:00", "is it 50 off or 5%_OFF?"),
     ]
     questions = LOG_VIEWS["user_questions"](TypedLogs(logs_frame(spark, entries)))

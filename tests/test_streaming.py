@@ -7,12 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from askledger.plans.archiving import archive_logs, compact_archive
 from askledger.plans.labelling import Labeller
+from askledger.plans.views import publish_views
 from askledger.sources.logs import read_archive, read_labels, stream_archive, stream_logs
 from askledger.sources.tables import Table
 from askledger.streaming.archiving import start_archiving
 from askledger.streaming.guardrail import COUNTS_TABLE, start_guardrail_counts
 from askledger.streaming.labelling import start_labelling
 from askledger.streaming.latency import read_trace_latency, start_trace_latency
+from askledger.streaming.typed_tables import start_typed_tables
 from askledger.streaming.usage import USAGE_TABLE, start_daily_usage
 from tests.builders import (
     EchoModel,
@@ -27,7 +29,7 @@ from tests.builders import (
     write_file,
 )
 from tests.comparison import assert_rows
-from tests.two_days import ARCHIVED, LIVE, MON, NOON, TUE
+from tests.two_days import ARCHIVED, EXPECTED_VIEWS, LIVE, MON, NOON, TUE
 
 
 class Inbox:
@@ -129,6 +131,15 @@ def test_daily_usage_follows_the_archive_through_a_compaction(spark, archive, ta
     assert_rows(Table(spark, table, USAGE_TABLE).read().drop("batch_id"), [(MON, "e1", 2, 0, 1)])
 
 
+def test_views_on_typed_tables_keep_up_and_read_no_payload(spark, archive, table, catch_up):
+    archive_logs(logs_frame(spark, LIVE), archive)
+    publish_views(spark, archive, window_days=0, typed_path=table)
+    catch_up(start_typed_tables, stream_archive(spark, archive), replay=True)
+    for name in ("daily_queries", "user_questions", "guardrail_by_client"):
+        assert_rows(spark.table(name), EXPECTED_VIEWS[name])
+        assert not any(archive in file for file in spark.table(name).inputFiles())
+
+
 def test_guardrail_counts_take_the_first_timely_delivery(spark, inbox, table, catch_up):
     attack = inspection("2024-01-01 12:59", threats=["prompt_injection"], stopped=True)
     from_the_future = inspection(TUE, delay=timedelta(hours=-12))

@@ -51,7 +51,7 @@ def test_merged_latencies_weigh_busy_days_properly(spark, tmp_path):
 
 def test_rolling_users_count_each_person_once(spark, tmp_path):
     chance = np.random.default_rng(5)
-    visits = [(d, f"u{user}") for d in (0, 1, 27, 28) for user in chance.integers(0, 40_000, 20_000)]
+    visits = [(d, f"u{n}") for d in (0, 1, 27, 28) for n in chance.integers(0, 40_000, 20_000)]
     visits += [(70, None), (100, ""), (100, None)]
     activity = columns_frame(
         spark,
