@@ -18,6 +18,11 @@ _DOCUMENT = "_document"
 _WRAPPED = "_wrapped"
 _END_MARK = "end of document"
 
+# An object of strings with neither white space nor escapes.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = f"{_PLAIN_STRING}:{_PLAIN_STRING}"
+_PLAIN_OBJECT = rf"\A\{{(?:{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+)?\}}\z"
+
 
 @dataclass(frozen=True, eq=False)
 class Json:
@@ -87,23 +92,55 @@ def document() -> Json:
 
 @cache
 def text_of(key: str) -> Column:
-    """The text under one key at the root of the `document()`, as a label is stored."""
+    """The text under one key at the root of the `document()`."""
     return document().key(key).text()
 
 
 def with_json_fields(rows: DataFrame, column: str, fields: dict[str, Column]) -> DataFrame:
     """Parse a text column once per row and add `fields`, which are expressions over `document()`.
 
-    Spark's parser ignores whatever follows the first value, so the text is parsed as the first
-    element of a list and accepted only if the end mark is the second. The result then passes
-    through a one-element `explode`: Catalyst would otherwise copy the parse into every filter on
-    a field. Filters on the other columns still reach the scan, and unused fields are pruned.
+    The document passes through a one-element `explode`, because Catalyst would otherwise copy the
+    parse into every filter on a field. Filters on the other columns still reach the scan, and
+    unused fields are pruned.
     """
-    wrapped = f"""try_parse_json(concat('[', {column}, ',"{_END_MARK}"]'))"""
-    complete = f"try_variant_get({_WRAPPED}, '$[1]', 'string') = '{_END_MARK}'"
     return (
-        rows.selectExpr("*", f"{wrapped} AS {_WRAPPED}")
-        .selectExpr("*", f"explode(array(if({complete}, {_WRAPPED}, NULL))) AS {_DOCUMENT}")
+        rows.selectExpr("*", f"{_wrapped(column)} AS {_WRAPPED}")
+        .selectExpr("*", f"explode(array({_if_complete(_WRAPPED)})) AS {_DOCUMENT}")
         .withColumns(fields)
         .drop(_WRAPPED, _DOCUMENT)
     )
+
+
+@cache
+def label_of(column: str, key: str) -> Column:
+    """The text under one key of a small JSON object of labels.
+
+    Nearly all such objects are compact and free of escapes, and the value is then simply cut out.
+    Any other text is parsed.
+    """
+    text, opening = F.col(column), f'"{key}":"'
+    cut_out = F.substring_index(F.substring_index(text, opening, -1), '"', 1)
+    parsed = Json(F.expr(_if_complete(_wrapped(column))), "$[0]").key(key).text()
+    found = F.when(text.contains(opening), cut_out)
+    return F.when(text.rlike(_PLAIN_OBJECT), found).otherwise(parsed)
+
+
+@cache
+def may_mention(column: str, word: str) -> Column:
+    """False only if no key or string in the JSON text can be this ASCII word.
+
+    Searching the raw bytes is many times cheaper than parsing them. The only other way to spell
+    the word is with escapes, so texts that have such escapes always pass.
+    """
+    text = F.col(column)
+    return text.contains(f'"{word}"') | text.contains("\\u00")
+
+
+def _wrapped(column: str) -> str:
+    """SQL that parses the text as the first element of a list, followed by an end mark."""
+    return f"""try_parse_json(concat('[', {column}, ',"{_END_MARK}"]'))"""
+
+
+def _if_complete(wrapped: str) -> str:
+    """Spark's parser ignores whatever follows a value; finding the mark shows that nothing did."""
+    return f"if(try_variant_get({wrapped}, '$[1]', 'string') = '{_END_MARK}', {wrapped}, NULL)"

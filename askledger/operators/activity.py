@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askledger.functions.json_values import Json, document, with_json_fields
+from askledger.functions.json_values import Json, document, may_mention, with_json_fields
 from askledger.functions.text import engine_of, host_of, join_present, non_empty
 from askledger.operators.families import in_log, with_day
 from askledger.vocabulary import (
@@ -113,6 +113,27 @@ def is_grounded() -> Column:
     return F.col("source_count") > 0
 
 
+def mentioning(activity: DataFrame, word: str) -> DataFrame:
+    """Spare parsing the typed calls whose payload cannot have this key or value.
+
+    Others may remain, so this only ever goes before an exact filter. Typed rows that were stored
+    without their payload have nothing left to parse and are passed on as they are.
+    """
+    if "json_payload" not in activity.columns:
+        return activity
+    return activity.where(may_mention("json_payload", word))
+
+
+def calls_of(activity: DataFrame, method: str) -> DataFrame:
+    """The typed calls of one API method."""
+    return mentioning(activity, method).where(F.col("method") == method)
+
+
+def assistant_turns(activity: DataFrame) -> DataFrame:
+    """The typed calls in which the assistant was asked to answer."""
+    return calls_of(activity, ASSISTANT_TURN)
+
+
 def api_calls(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
     """The activity entries with `day` and `failed`, for metrics that need no payload."""
     failed = f"(severity IN {FAILURE_SEVERITIES}) IS TRUE AS failed"
@@ -138,7 +159,7 @@ def typed_activity(
     only saves the time to plan them.
     """
     fields = {name: payload_column(name) for name in columns}
-    return with_json_fields(api_calls(logs, naming), "json_payload", fields).drop("json_payload")
+    return with_json_fields(api_calls(logs, naming), "json_payload", fields)
 
 
 @cache

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askledger.operators.activity import mentioning
+from askledger.operators.reshaping import per_element
 from askledger.vocabulary import PAGE_EVENT
 
 # The page type of an agent's own page, as opposed to the gallery or the home page.
@@ -13,10 +15,15 @@ def _is_page_view() -> Column:
     return (F.col("method") == PAGE_EVENT) & F.col("page_agent_id").isNotNull()
 
 
+def agent_calls(activity: DataFrame) -> DataFrame:
+    """A call's row once for each agent that it names, as `agent_id`."""
+    return per_element(mentioning(activity, "agentSpecs"), "agent_ids", "agent_id")
+
+
 def usage_daily(activity: DataFrame) -> DataFrame:
     """Calls and distinct users per day, app and chosen agent. One turn can call several."""
     return (
-        activity.select("day", "engine_id", "user_id", F.explode("agent_ids").alias("agent_id"))
+        agent_calls(activity)
         .groupBy("day", "engine_id", "agent_id")
         .agg(F.count("*").alias("calls"), F.count_distinct("user_id").alias("users"))
     )
@@ -25,7 +32,8 @@ def usage_daily(activity: DataFrame) -> DataFrame:
 def page_views(activity: DataFrame) -> DataFrame:
     """Views and distinct viewers per day, app, agent and kind of page."""
     return (
-        activity.where(_is_page_view())
+        mentioning(activity, PAGE_EVENT)
+        .where(_is_page_view())
         .groupBy(
             "day",
             F.col("page_engine_id").alias("engine_id"),

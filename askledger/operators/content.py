@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askledger.functions.ratios import percentage
-from askledger.operators.activity import is_grounded, is_turn
+from askledger.operators.activity import assistant_turns, is_grounded
 from askledger.vocabulary import NEGATIVE, NEUTRAL, POSITIVE
 
 
@@ -43,7 +43,7 @@ def topic_answer_quality(activity: DataFrame, labels: DataFrame) -> DataFrame:
     topics = labels.groupBy("timestamp").agg(F.min("topic").alias("topic"))
     # Both sides have one row per timestamp, however many turns or labels share it.
     return (
-        activity.where(is_turn())
+        assistant_turns(activity)
         .groupBy("timestamp")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .join(topics, "timestamp", "left")

@@ -6,9 +6,10 @@ Most of these expose users' identities and their own words; share them according
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askledger.operators.activity import is_query, is_search, is_turn
+from askledger.operators.activity import assistant_turns, calls_of, is_query, is_turn
 from askledger.periods import ALL_TIME, Period
 from askledger.schemas import IDENTITY
+from askledger.vocabulary import SEARCH
 
 
 def activity_detail(activity: DataFrame) -> DataFrame:
@@ -28,14 +29,14 @@ def user_drilldown(detail: DataFrame) -> DataFrame:
 
 def search_queries(activity: DataFrame) -> DataFrame:
     """Every keyword search with its text. Searches return hits, so there is no answer."""
-    return activity.where(is_search()).select(
+    return calls_of(activity, SEARCH).select(
         "timestamp", "day", "engine_id", "user_id", "query_text", "trace"
     )
 
 
 def user_questions(activity: DataFrame) -> DataFrame:
     """Every assistant turn with its whole question and answer; null where the log has none."""
-    return activity.where(is_turn()).select(
+    return assistant_turns(activity).select(
         "timestamp", "day", "engine_id", "user_id", "question_text", "answer_text", "trace"
     )
 

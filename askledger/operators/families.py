@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askledger.functions.json_values import text_of, with_json_fields
+from askledger.functions.json_values import label_of
 from askledger.functions.times import midnight_of, utc_day
 from askledger.schemas import LOG_DATE
 from askledger.vocabulary import DEFAULT_NAMING, REQUEST_EVENT, RESPONSE_EVENT, LogNaming
@@ -46,41 +46,38 @@ def with_day(logs: DataFrame) -> DataFrame:
     return logs.withColumn("day", midnight_of(LOG_DATE) if partitioned else utc_day("timestamp"))
 
 
-def with_client(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
-    """Add who called the guardrail (`client_name`) and whether that was a user (`user_traffic`).
-
-    The guardrail also inspects the labelling job's own model calls, which can outnumber users'
-    by orders of magnitude. Only the client label tells the two apart.
-    """
-    labels, fields = _client_columns(naming)
-    return with_json_fields(logs.withColumn("_labels", labels), "_labels", fields).drop("_labels")
+def client_name(naming: LogNaming = DEFAULT_NAMING) -> Column:
+    """Who called the guardrail, according to the entry's labels."""
+    return label_of("labels", naming.client_label)
 
 
 @cache
-def _client_columns(naming: LogNaming) -> tuple[Column, dict[str, Column]]:
-    """The labels worth parsing, and what to read from them."""
-    labels = F.when(in_log(naming.guardrail_log), F.col("labels"))
-    client = text_of(naming.client_label)
-    from_user = F.coalesce(client.startswith(naming.user_client_prefix), F.lit(False))
-    return labels, {"client_name": client, "user_traffic": from_user}
-
+def is_user_traffic(naming: LogNaming = DEFAULT_NAMING) -> Column:
+    """Whether the guardrail's client serves users; false, not null, without a client."""
+    return F.coalesce(client_name(naming).startswith(naming.user_client_prefix), F.lit(False))
 
-def self_traffic(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
-    """The guardrail entries that no user caused, those without a client label included."""
-    inspections = with_client(logs.where(in_log(naming.guardrail_log)), naming)
-    return inspections.where(~F.col("user_traffic")).drop("client_name", "user_traffic")
 
+def is_self_traffic(naming: LogNaming = DEFAULT_NAMING) -> Column:
+    """Whether the entry is an inspection that no user caused.
 
-def without_self_traffic(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
-    """Every entry but those of `self_traffic`."""
-    wanted = ~in_log(naming.guardrail_log) | F.col("user_traffic")
-    return with_client(logs, naming).where(wanted).drop("client_name", "user_traffic")
+    The guardrail also inspects the labelling job's own model calls, which can outnumber users'
+    by orders of magnitude. Only the client label tells the two apart.
+    """
+    return in_log(naming.guardrail_log) & ~is_user_traffic(naming)
 
 
 def archivable(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
     """The entries that the dashboard needs: the assistant's own, and users' inspections."""
     relevant = logs.where(is_assistant_entry(naming) | in_log(naming.guardrail_log))
-    return without_self_traffic(relevant, naming)
+    return relevant.where(~is_self_traffic(naming))
+
+
+def guardrail_entries(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
+    """The inspections with their `day`, `client_name` and `user_traffic`; payloads stay unread."""
+    entries = with_day(logs.where(in_log(naming.guardrail_log)))
+    return entries.withColumns(
+        {"client_name": client_name(naming), "user_traffic": is_user_traffic(naming)}
+    )
 
 
 def api_errors(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:

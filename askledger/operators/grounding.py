@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askledger.functions.ratios import percentage, rounded_ratio
-from askledger.operators.activity import is_grounded, is_turn
+from askledger.operators.activity import assistant_turns, is_grounded, mentioning
+from askledger.operators.reshaping import per_element
 
 
 def cited_sources(activity: DataFrame) -> DataFrame:
     """Citations per source, showing which parts of the knowledge base carry the answers."""
-    citations = activity.select(F.explode("sources").alias("source"))
+    citations = per_element(mentioning(activity, "references"), "sources", "source")
     return citations.groupBy("source").agg(F.count("*").alias("citations"))
 
 
@@ -18,7 +19,7 @@ def coverage_daily(activity: DataFrame) -> DataFrame:
     answers = F.count("*")
     grounded = F.count_if(is_grounded())
     return (
-        activity.where(is_turn())
+        assistant_turns(activity)
         .groupBy("day")
         .agg(
             answers.alias("answers"),

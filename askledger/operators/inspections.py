@@ -3,9 +3,16 @@
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from askledger.functions.json_values import document, text_of, with_json_fields
-from askledger.operators.families import in_log, with_client, with_day
+from askledger.functions.json_values import (
+    document,
+    label_of,
+    may_mention,
+    text_of,
+    with_json_fields,
+)
+from askledger.operators.families import guardrail_entries
 from askledger.schemas import IDENTITY
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
@@ -27,39 +34,50 @@ HARMFUL_CONTENT = tuple(threat for threat in THREATS if threat != "prompt_inject
 def typed_inspections(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
     """One row per inspection of a prompt or answer fragment, whoever caused it.
 
-    Beside the entry's identity, `receive_timestamp`, `day` and `resource`:
+    Beside the entry's identity, `receive_timestamp` and `day`:
 
     - `client_name`, and `user_traffic` if that client serves users.
-    - `operation`: whether a prompt or a response was inspected.
+    - `template_id`, the policy applied, and `operation`: whether to a prompt or a response.
     - `match_found` if any filter matched, and one flag for each of `THREATS`.
     - `verdict`, and `block_verdict` if the text was stopped. A match need not lead to that.
 
     Flags are never null. A filter on `user_traffic` takes effect before payloads are parsed.
     """
-    entries = with_client(with_day(logs.where(in_log(naming.guardrail_log))), naming)
-    fields = _payload_fields(naming.block_verdict)
-    return with_json_fields(entries, "json_payload", fields).select(
-        *IDENTITY, "receive_timestamp", "day", "resource", "client_name", "user_traffic", *fields
+    fields = _outcome_fields(naming.block_verdict) | _hit_flags()
+    return _typed(logs, naming, fields)
+
+
+def findings(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
+    """`typed_inspections` without policy, operation and verdict, at a fraction of the cost.
+
+    Most inspections find nothing, and that shows in their raw text, so few payloads are parsed.
+    """
+    with_hit = F.when(may_mention("json_payload", _HIT), F.col("json_payload"))
+    return _typed(logs.withColumn("json_payload", with_hit), naming, _hit_flags())
+
+
+def _typed(logs: DataFrame, naming: LogNaming, fields: dict[str, Column]) -> DataFrame:
+    return with_json_fields(guardrail_entries(logs, naming), "json_payload", fields).selectExpr(
+        *IDENTITY, "receive_timestamp", "day", "client_name", "user_traffic", *fields
     )
 
 
-def with_template(inspections: DataFrame) -> DataFrame:
-    """Add `template_id`, the policy applied. It costs another parse, so it is added on demand."""
-    return with_json_fields(inspections, "resource.labels", {"template_id": text_of("template_id")})
+@cache
+def _outcome_fields(block_verdict: str) -> dict[str, Column]:
+    verdict = document().at("sanitizationResult.sanitizationVerdict")
+    return {
+        "template_id": label_of("resource.labels", "template_id"),
+        "operation": text_of("operationType"),
+        "verdict": verdict.text(),
+        "block_verdict": verdict.equals(block_verdict),
+    }
 
 
 @cache
-def _payload_fields(block_verdict: str) -> dict[str, Column]:
+def _hit_flags() -> dict[str, Column]:
     result = document().at("sanitizationResult")
-    verdict = result.at("sanitizationVerdict")
     threats = {
         threat: result.at(f"filterResults.{path}.matchState").equals(_HIT)
         for threat, path in _THREAT_PATHS.items()
     }
-    return {
-        "operation": document().at("operationType").text(),
-        "verdict": verdict.text(),
-        "block_verdict": verdict.equals(block_verdict),
-        "match_found": result.at("filterMatchState").equals(_HIT),
-        **threats,
-    }
+    return {"match_found": result.at("filterMatchState").equals(_HIT), **threats}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from askledger.functions.ratios import rounded_ratio, rounded_seconds
 from askledger.functions.times import utc_day
+from askledger.operators.agents import agent_calls
 from askledger.operators.reshaping import stacked
 from askledger.operators.traces import per_trace, turn_aggregates, with_latency
 
@@ -84,7 +85,8 @@ def user_latency_daily(activity: DataFrame, events: DataFrame) -> DataFrame:
 def chosen_agent_latency(activity: DataFrame, timed_turns: DataFrame) -> DataFrame:
     """Response time per agent that users chose. A trace counts once for each agent it names."""
     choices = (
-        activity.select("trace", F.explode("agent_ids").alias("agent_id"))
+        agent_calls(activity)
+        .select("trace", "agent_id")
         .where(F.col("trace").isNotNull() & F.col("agent_id").isNotNull())
         .distinct()
     )

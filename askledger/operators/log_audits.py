@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from askledger.functions.ratios import total
 from askledger.functions.times import HOUR, ceil_to, shifted, utc_day
 from askledger.operators.activity import is_turn
-from askledger.operators.families import archivable, in_log, is_turn_event, with_client, with_day
+from askledger.operators.families import (
+    archivable,
+    guardrail_entries,
+    in_log,
+    is_self_traffic,
+    is_turn_event,
+)
 from askledger.operators.reshaping import over_trailing_days
 from askledger.schemas import IDENTITY
 from askledger.vocabulary import DEFAULT_NAMING, MASK, LogNaming
@@ -21,14 +27,13 @@ def volume_by_family(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> Dat
         F.when(in_log(naming.activity_log), "activity")
         .when(is_turn_event(), "turn_event")
         .when(in_log(naming.api_error_log), "api_error")
-        .when(F.col("user_traffic"), "guardrail_user")
-        .when(in_log(naming.guardrail_log), "guardrail_other")
+        .when(is_self_traffic(naming), "guardrail_other")
+        .when(in_log(naming.guardrail_log), "guardrail_user")
         .otherwise("unrelated")
     )
     payload_bytes = total(F.octet_length("json_payload")) + total(F.octet_length("text_payload"))
     return (
-        with_client(logs, naming)
-        .groupBy(family.alias("family"))
+        logs.groupBy(family.alias("family"))
         .agg(F.count("*").alias("row_count"), payload_bytes.alias("payload_bytes"))
         .withColumn("archived", ~F.col("family").isin("guardrail_other", "unrelated"))
     )
@@ -93,7 +98,7 @@ def self_traffic_daily(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> D
         "other_rows": F.count_if(~own & ~F.col("user_traffic")),
     }
     daily = (
-        with_client(with_day(logs.where(in_log(naming.guardrail_log))), naming)
+        guardrail_entries(logs, naming)
         .groupBy("day")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

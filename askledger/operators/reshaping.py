@@ -20,6 +20,15 @@ def side_by_side(*tiles: DataFrame) -> DataFrame:
     return rows.agg(*(F.max(column).alias(column) for column in rows.columns))
 
 
+def per_element(rows: DataFrame, array: str, name: str) -> DataFrame:
+    """Each row once per element of a computed array, which becomes the column `name`.
+
+    For a plain `explode`, Catalyst adds a filter on the array's size that computes it again.
+    """
+    exploded = rows.select("*", F.posexplode_outer(array).alias("_position", name))
+    return exploded.where("_position IS NOT NULL").drop("_position")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row in `order` for each key; null equals null.
 

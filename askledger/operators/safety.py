@@ -1,6 +1,7 @@
 """What the guardrail found and stopped. The input is typed inspections.
 
-The dashboard passes user traffic only; the live reports pass every client's.
+The dashboard passes user traffic only; the live reports pass every client's. The threat counts
+need only the cheaper `findings`.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askledger.functions.ratios import percentage
-from askledger.operators.inspections import HARMFUL_CONTENT, THREATS, with_template
+from askledger.operators.inspections import HARMFUL_CONTENT, THREATS
 
 
 def _match_rate(inspections: DataFrame, *keys: str) -> DataFrame:
@@ -27,7 +28,7 @@ def block_daily(inspections: DataFrame) -> DataFrame:
 
 def block_by_client(inspections: DataFrame) -> DataFrame:
     """`block_daily` split further by client and policy template."""
-    return _match_rate(with_template(inspections), "day", "client_name", "operation", "template_id")
+    return _match_rate(inspections, "day", "client_name", "operation", "template_id")
 
 
 def verdict_daily(inspections: DataFrame) -> DataFrame:

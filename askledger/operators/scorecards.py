@@ -83,15 +83,15 @@ def period_breakdowns(topics: DataFrame, intents: DataFrame, blocks: DataFrame)
     )
 
 
-def traffic_mix_daily(activity: DataFrame, user_inspections: DataFrame) -> DataFrame:
-    """Daily shares of query methods, answer states and guardrail clients, for stacked charts."""
+def traffic_mix_daily(activity: DataFrame, guardrail_entries: DataFrame) -> DataFrame:
+    """Daily shares of query methods, answer states and users' clients, for stacked charts."""
     of_queries = (
         activity.where(is_query())
         .select("day", "method", F.when(is_turn(), answer_state()).alias("answer_state"))
         .unpivot("day", ["method", "answer_state"], "mix", "item")
         .where(F.col("item").isNotNull())
     )
-    of_clients = user_inspections.select(
+    of_clients = guardrail_entries.where("user_traffic").select(
         "day", F.lit("client").alias("mix"), F.col("client_name").alias("item")
     )
     counts = (

@@ -10,7 +10,7 @@ chooses, which are in the activity.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askledger.functions.json_values import text_of, with_json_fields
+from askledger.functions.json_values import label_of
 from askledger.functions.times import millis_between, utc_day
 from askledger.operators.families import is_model_event, is_turn_event
 from askledger.vocabulary import REQUEST_EVENT, RESPONSE_EVENT
@@ -27,10 +27,12 @@ def model_events(logs: DataFrame) -> DataFrame:
 
 
 def _typed_events(entries: DataFrame) -> DataFrame:
-    traced = entries.where(F.col("trace").isNotNull())
-    named = with_json_fields(traced, "labels", {"event": text_of("event.name")})
-    served = with_json_fields(named, "resource.labels", {"agent_id": text_of("agent_id")})
-    return served.select("trace", "timestamp", "event", "agent_id")
+    return entries.where("trace IS NOT NULL").select(
+        "trace",
+        "timestamp",
+        label_of("labels", "event.name").alias("event"),
+        label_of("resource.labels", "agent_id").alias("agent_id"),
+    )
 
 
 def per_trace(rows: DataFrame, *aggregates: Column) -> DataFrame:

@@ -44,6 +44,14 @@ class TypedLogs:
     def user_inspections(self) -> DataFrame:
         return self.inspections.where("user_traffic")
 
+    @cached_property
+    def findings(self) -> DataFrame:
+        return inspections.findings(self.entries, self.naming)
+
+    @cached_property
+    def user_findings(self) -> DataFrame:
+        return self.findings.where("user_traffic")
+
     @cached_property
     def turn_events(self) -> DataFrame:
         return traces.turn_events(self.entries)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from askledger.functions.ratios import percentage, rounded_ratio, total
 from askledger.functions.times import utc_hour, weekday_name, weekday_order
-from askledger.operators.activity import is_query, is_search, is_turn
+from askledger.operators.activity import assistant_turns, is_query, is_search, is_turn
 
 UNKNOWN_STATE = "UNKNOWN"
 
@@ -31,7 +31,7 @@ def daily_queries_by_method(activity: DataFrame) -> DataFrame:
 
 def daily_agent_calls(activity: DataFrame) -> DataFrame:
     """Assistant turns per day, whether or not they name an agent."""
-    return activity.where(is_turn()).groupBy("day").agg(F.count("*").alias("agent_calls"))
+    return assistant_turns(activity).groupBy("day").agg(F.count("*").alias("agent_calls"))
 
 
 def queries_per_user(activity: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def daily_failure_rate(calls: DataFrame) -> DataFrame:
 
 def answer_state_daily(activity: DataFrame) -> DataFrame:
     """Assistant turns per day and state of their answer."""
-    turns = activity.where(is_turn())
+    turns = assistant_turns(activity)
     return turns.groupBy("day", answer_state().alias("state")).agg(F.count("*").alias("n"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.functions.times import EPOCH
-from askledger.operators.families import archivable, self_traffic, with_day, without_self_traffic
+from askledger.operators.families import archivable, is_self_traffic, with_day
 from askledger.operators.log_audits import archive_gaps
 from askledger.periods import ALL_TIME, Period, as_utc
 from askledger.sources.logs import read_archive
@@ -85,9 +85,9 @@ def purge_self_traffic(
     """
     archive = Table(spark, archive_path, ARCHIVE)
     before = archive.read()
-    days = archive.partitions_of(self_traffic(before, naming))
+    days = archive.partitions_of(before.where(is_self_traffic(naming)))
     if days:
-        archive.replace(without_self_traffic(archive.read(days), naming), days)
+        archive.replace(archive.read(days).where(~is_self_traffic(naming)), days)
     tagged = before.withColumn("after", F.lit(False)).unionByName(
         archive.read().withColumn("after", F.lit(True))
     )

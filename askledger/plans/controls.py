@@ -62,7 +62,8 @@ def controlled_views(
     The activity is parsed once for all the views that do not show texts.
     """
     logs = TypedLogs(read_archive(spark, archive_path, controls.days), naming)
-    activity = staged(logs.activity.drop("log_name", "insert_id", "receive_timestamp", "trace"))
+    unused = ("json_payload", "log_name", "insert_id", "receive_timestamp", "trace")
+    activity = staged(logs.activity.drop(*unused))
     views = {
         "daily_queries": usage.daily_queries(activity),
         "daily_failure_rate": usage.daily_failure_rate(activity),

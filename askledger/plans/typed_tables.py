@@ -31,13 +31,13 @@ class StoredTypedLogs(TypedLogs):
             table.create()
             stored[name] = with_day(period.restrict(table.follow()))
         self.api_calls = self.activity = self.activity_with_texts = stored["activity"]
-        self.user_inspections = stored["user_inspections"]
+        self.user_inspections = self.user_findings = stored["user_inspections"]
 
 
 def _families(logs: TypedLogs) -> dict[str, DataFrame]:
     """What is stored. `day` is left out, to be derived from the partition it then prunes."""
     return {
-        "activity": logs.activity_with_texts.drop("day"),
+        "activity": logs.activity_with_texts.drop("day", "json_payload"),
         "user_inspections": logs.user_inspections.drop("day"),
     }
 

@@ -25,8 +25,8 @@ LOG_VIEWS: dict[str, Callable[[TypedLogs], DataFrame]] = {
     "search_queries": lambda logs: conversations.search_queries(logs.activity_with_texts),
     "user_questions": lambda logs: conversations.user_questions(logs.activity_with_texts),
     "guardrail_block_daily": lambda logs: safety.block_daily(logs.user_inspections),
-    "guardrail_threats_daily": lambda logs: safety.threats_daily(logs.user_inspections),
-    "guardrail_threats_long": lambda logs: safety.threats_long(logs.user_inspections),
+    "guardrail_threats_daily": lambda logs: safety.threats_daily(logs.user_findings),
+    "guardrail_threats_long": lambda logs: safety.threats_long(logs.user_findings),
     "guardrail_by_client": lambda logs: safety.block_by_client(logs.user_inspections),
     "guardrail_verdict_daily": lambda logs: safety.verdict_daily(logs.user_inspections),
     "agent_usage_daily": lambda logs: agents.usage_daily(logs.activity),

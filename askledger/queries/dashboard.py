@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from askledger.operators import content, grounding, safety, scorecards
+from askledger.operators.families import guardrail_entries
 from askledger.periods import Period
 from askledger.plans.controls import Controls, controlled_views, page_totals
 from askledger.plans.dashboard import DashboardSettings, refresh_dashboard
@@ -59,7 +60,7 @@ def dashboard_controls(
 def operations_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes, users, failure rate and guardrail matches of the window, in one row."""
     logs = Snapshot(spark, data_dir).window()
-    return scorecards.operations_scorecard(logs.activity, logs.user_inspections)
+    return scorecards.operations_scorecard(logs.activity, logs.user_findings)
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +99,4 @@ def period_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's mix of methods, of answer states and of clients."""
     logs = Snapshot(spark, data_dir).window()
-    return scorecards.traffic_mix_daily(logs.activity, logs.user_inspections)
+    return scorecards.traffic_mix_daily(logs.activity, guardrail_entries(logs.entries))

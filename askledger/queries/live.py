@@ -64,5 +64,4 @@ def live_block_rate_all_clients(spark: SparkSession, data_dir: str) -> DataFrame
 
 def live_threats_all_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live harmful content per day, the system's own traffic included."""
-    inspections = Snapshot(spark, data_dir).live().inspections
-    return GUARDRAIL_REPORTS["live_threats_all_clients"](inspections)
+    return GUARDRAIL_REPORTS["live_threats_all_clients"](Snapshot(spark, data_dir).live().findings)

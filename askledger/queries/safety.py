@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from askledger.operators import safety
-from askledger.operators.inspections import THREATS, with_template
+from askledger.operators.inspections import THREATS
 from askledger.queries.snapshot import Snapshot
 from askledger.schemas import IDENTITY
 
@@ -25,21 +25,21 @@ def guardrail_verdict_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guardrail_threats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmful content per day, one column per kind."""
-    return safety.threats_daily(Snapshot(spark, data_dir).window().user_inspections)
+    return safety.threats_daily(Snapshot(spark, data_dir).window().user_findings)
 
 
 def guardrail_threats_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmful content and prompt injection per day, one row per kind."""
-    return safety.threats_long(Snapshot(spark, data_dir).window().user_inspections)
+    return safety.threats_long(Snapshot(spark, data_dir).window().user_findings)
 
 
 def threat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per kind of threat, largest first."""
-    return safety.threat_totals(Snapshot(spark, data_dir).window().user_inspections)
+    return safety.threat_totals(Snapshot(spark, data_dir).window().user_findings)
 
 
 def inspections_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived inspection, of any client and age, with a flag per threat."""
     described = ("client_name", "user_traffic", "template_id", "operation", "verdict")
-    inspections = with_template(Snapshot(spark, data_dir).history().inspections)
+    inspections = Snapshot(spark, data_dir).history().inspections
     return inspections.select(*IDENTITY, *described, "match_found", *THREATS)

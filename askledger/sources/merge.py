@@ -53,20 +53,21 @@ def insert_missing(
             table.reload()
 
 
-def upsert(table: Table, rows: DataFrame, key: Key) -> None:
+def upsert(table: Table, rows: DataFrame, key: Key, partitions: Partitions | None = None) -> None:
     """Write the rows over those with the same key, rewriting only the dates that they fall on.
 
-    A key must always fall on the same date.
+    A key must always fall on the same date. The rows are computed once; a caller that knows their
+    `partitions` spares staging them to find out.
     """
     if not table.exists:
         table.append(rows)
-        return
-    with staging(rows, table.spark) as changed:
-        partitions = table.partitions_of(changed)
-        if partitions:
-            stored, names = _with_key(table.read(partitions), key)
-            unchanged = stored.join(_with_key(changed, key)[0], names, "left_anti")
-            table.replace(changed.unionByName(unchanged.select(changed.columns)), partitions)
+    elif partitions is None:
+        with staging(rows, table.spark) as changed:
+            upsert(table, changed, key, table.partitions_of(changed))
+    else:
+        stored = table.read(partitions).select(rows.columns).withColumn("_old", F.lit(True))
+        both, names = _with_key(stored.unionByName(rows.withColumn("_old", F.lit(False))), key)
+        table.replace(first_per_key(both, names, ["_old"]).select(rows.columns), partitions)
 
 
 def _with_key(rows: DataFrame, key: Key) -> tuple[DataFrame, list[str]]:

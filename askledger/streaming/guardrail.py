@@ -50,7 +50,7 @@ def start_guardrail_counts(
         seen = Table(spark, f"{checkpoint_path}/deliveries", TableSpec(flags.schema, "timestamp"))
         seen.append(flags)
         counts = _hourly_counts(hours.restrict(seen.read(hours)))
-        upsert(Table(spark, table_path, COUNTS_TABLE), counts, ["hour_start"])
+        upsert(Table(spark, table_path, COUNTS_TABLE), counts, ["hour_start"], hours)
 
     return for_each_batch(timely, recount, checkpoint_path, every)
 

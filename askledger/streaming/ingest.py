@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askledger.functions.json_values import text_of, with_json_fields
+from askledger.functions.json_values import with_json_fields
 from askledger.operators.activity import payload_column
+from askledger.operators.families import client_name
 from askledger.schemas import LOADED_ENTRY, REJECTED_LINE
 from askledger.sources.log_lines import ACCEPTED, parse_lines, stream_lines
 from askledger.sources.merge import insert_missing
@@ -54,7 +55,7 @@ def ingest_report(
     """One row per loaded line: its reason and text if rejected, its gist if accepted."""
     entries = Table(spark, entries_path, ENTRIES_TABLE).read()
     entries = with_json_fields(entries, "json_payload", {"method": payload_column("method")})
-    entries = with_json_fields(entries, "labels", {"client_name": text_of(naming.client_label)})
+    entries = entries.withColumn("client_name", client_name(naming))
     gist = ("timestamp", "receive_timestamp", "log_name", "insert_id", "severity", "trace")
     accepted = entries.select(
         "file_name", F.lit(ACCEPTED).alias("status"), *gist, "method", "client_name"

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from askledger.functions import times
-from askledger.functions.json_values import document, text_of, with_json_fields
+from askledger.functions.json_values import document, label_of, text_of, with_json_fields
 from askledger.functions.ratios import percentage, rounded_ratio
 from askledger.functions.text import engine_of, host_of
 from askledger.periods import Period
@@ -58,6 +58,26 @@ def test_dots_and_slashes_belong_to_a_key(spark):
     assert read_each(spark, cases, text_of("a.b/c")) == cases
 
 
+def test_a_label_is_the_same_whether_cut_out_or_parsed(spark):
+    many = "".join(f'"k{number}":"v",' for number in range(20_000))
+    cases = {
+        '{"a.b/c":"plain"}': "plain",
+        '{"x":"a.b/c","a.b/c":"","ya.b/c":"y"}': "",
+        '{"x":"y"}': None,
+        "{}": None,
+        "{" + many + '"a.b/c":"last"}': "last",
+        '{ "a.b/c" : "spaced" }': "spaced",
+        '{"a.b\\/c":"\\"한\\""}': '"한"',
+        '{"a.b/c":7}': "7",
+        '{"x":{"a.b/c":"nested"}}': None,
+        '{"a.b/c":"cut off"': None,
+        '{"a.b/c":"followed"}}': None,
+        None: None,
+    }
+    assert apply_to_each(spark, cases, lambda _: label_of("value", "a.b/c")) == cases
+    assert read_each(spark, cases, text_of("a.b/c")) == cases
+
+
 def test_anything_but_a_list_has_no_elements(spark):
     cases = {
         '{"a": [{"b": [{"c": 1}, 5, {}]}, {"b": "x"}, null, {"b": [{"c": "y"}]}]}': (

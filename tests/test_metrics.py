@@ -1,5 +1,7 @@
 """Every dashboard view against figures worked out by hand."""
 
+import re
+
 import pytest
 
 from askledger.operators.typed_logs import TypedLogs
@@ -16,6 +18,17 @@ def test_view_matches_the_hand_count(two_days, name):
     assert_rows(LOG_VIEWS[name](two_days), EXPECTED_VIEWS[name])
 
 
+def test_words_spelled_with_escapes_are_still_found(spark):
+    def escaped(payload):
+        return payload and re.sub(r'"([A-Za-z])', lambda start: f'"\\u{ord(start[1]):04x}', payload)
+
+    entries = [entry | {"json_payload": escaped(entry["json_payload"])} for entry in ARCHIVED]
+    logs = TypedLogs(logs_frame(spark, entries))
+    shortcuts = ("agent_page_views", "agent_usage_daily", "grounding_sources", "user_questions")
+    for name in (*shortcuts, "guardrail_threats_long"):
+        assert_rows(LOG_VIEWS[name](logs), EXPECTED_VIEWS[name])
+
+
 def test_label_views_take_values_as_stored(spark):
     rows = [
         label(NOON, "pay", "질문", POSITIVE),
