@@ -62,6 +62,10 @@ _OPTIONS = {
         "dest": "every",
         "help": "keep running at this interval; default: stop when caught up",
     },
+    "--distrust-future": {
+        "action": "store_true",
+        "help": "do not let an entry dated in the future move the lookback",
+    },
     "--no-archiving": {"action": "store_false", "dest": "archiving", "help": "skip archiving"},
     "--model-url": {"help": "chat-completions endpoint of a hosted model"},
     "--model-name": {"help": "the model to ask for at that endpoint"},
@@ -91,11 +95,13 @@ def _command(options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("logs archive --format --lookback-hours --as-of --naming")
+@_command("logs archive --format --lookback-hours --as-of --distrust-future --naming")
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Add new and recently late log entries to the archive."""
     logs = read_logs(spark, args.logs, args.format)
-    added = archiving.archive_logs(logs, args.archive, args.lookback, args.as_of, args.naming)
+    added = archiving.archive_logs(
+        logs, args.archive, args.lookback, args.as_of, args.naming, args.distrust_future
+    )
     print(f"archived {added.count()} entries")
 
 

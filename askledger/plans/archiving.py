@@ -4,7 +4,7 @@ Live logs expire and are mostly unrelated traffic. The archive outlives them and
 day and clustered by log name, so a chart reads only its own days and family.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +27,23 @@ def archive_logs(
     lookback: timedelta = DEFAULT_LOOKBACK,
     run_time: datetime | None = None,
     naming: LogNaming = DEFAULT_NAMING,
+    distrust_future: bool = False,
 ) -> DataFrame:
     """Insert the new and recently late entries of `source`, and return them as stored.
 
     The first run creates the archive and takes everything. Later runs start `lookback` before the
     newest archived entry, not before the present, so the run after an outage closes the gap.
     Stragglers older than that stay out. With `run_time`, entries received later are left alone.
+
+    One entry from a clock that runs far ahead would push that start into the future and stall the
+    archive. With `distrust_future`, entries dated after the run have no say in it.
     """
     check_lookback(lookback)
     archive = Table(source.sparkSession, archive_path, ARCHIVE)
-    due = Period(start=_newest_timestamp(archive) - lookback) if archive.exists else ALL_TIME
+    due = ALL_TIME
+    if archive.exists:
+        trusted = Period(end=run_time or datetime.now(UTC)) if distrust_future else ALL_TIME
+        due = Period(start=_newest_timestamp(archive, trusted) - lookback)
     if run_time is not None:
         source = source.where(F.col("receive_timestamp") <= as_utc(run_time))
     insert_entries(archive, due.restrict(source), due, naming)
@@ -58,9 +65,12 @@ def check_lookback(lookback: timedelta) -> None:
         raise ValueError(f"the lookback cannot be negative: {lookback}")
 
 
-def _newest_timestamp(archive: Table) -> datetime:
-    """The archive's high-water mark, from its last day alone; the epoch while it is empty."""
-    return Period.covering(archive.read(archive.partitions()[-1:])).last_instant or EPOCH
+def _newest_timestamp(archive: Table, within: Period = ALL_TIME) -> datetime:
+    """The archive's high-water mark, from its last days alone; the epoch while it is empty."""
+    days = [day for day in archive.partitions() if day in within]
+    # The day on which the period ends may hold nothing from before that end.
+    last_days = days[-2:] if within.end else days[-1:]
+    return Period.covering(within.restrict(archive.read(last_days))).last_instant or EPOCH
 
 
 def audit_gaps(

@@ -29,8 +29,7 @@ SELECT log_name, timestamp, insert_id, receive_timestamp, severity, trace,
     list_aggregate([
       segment.text FOR segment IN list_sort([
         {
-          'numbered': regexp_full_match(coalesce(s ->> 'startIndex', ''), '[+-]?[0-9]+'),
-          'start': try_cast(regexp_extract(s ->> 'startIndex', '^[+-]?[0-9]+$') AS BIGINT),
+          'start': coalesce(try_cast(regexp_extract(s ->> 'startIndex', '^[+-]?[0-9]+$') AS BIGINT), '-inf'::DOUBLE),
           'position': i,
           'text': json_value(s, '$.text') ->> '$'
         } FOR s, i IN segments

@@ -9,6 +9,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Adaptive execution splits busy days and hot join keys, and merges small partitions.
     "spark.sql.adaptive.enabled": "true",
+    # No row is too late for the usage and latency streams, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Literals in users' SQL then mean the same days as the views do.
     "spark.sql.session.timeZone": "UTC",
 }

@@ -136,11 +136,11 @@ class Table:
         files.createOrReplaceTempView(self._listing_view)
         return self._own_columns(files.where(wanted.otherwise(F.col("kind") == _APPEND)))
 
-    def create(self, schema: StructType | None = None) -> None:
+    def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists:
             try:
-                self.append(_no_rows(self.spark, schema or self._schema))
+                self.append(_no_rows(self.spark, self._schema))
             except TableChanged:
                 self.reload()
 

@@ -94,6 +94,13 @@ def test_a_run_sees_only_what_was_received_by_its_time(spark, filled):
     assert_entries(archive_logs(source, filled, run_time=at("2024-01-02 10:00")), [late])
 
 
+def test_an_entry_from_the_future_stalls_the_archive_unless_distrusted(spark, filled):
+    archive_logs(logs_frame(spark, [search("2999-01-01")]), filled)
+    new = search("2024-01-02 09:00")
+    assert archive_logs(logs_frame(spark, [new]), filled).isEmpty()
+    assert_entries(archive_logs(logs_frame(spark, [new]), filled, distrust_future=True), [new])
+
+
 def test_a_run_does_not_open_the_days_before_its_bound(spark, filled):
     for file in Path(filled).rglob("log_date=2024-01-01/*.parquet"):
         file.write_text("corrupted on purpose, so that reading it would fail the test")

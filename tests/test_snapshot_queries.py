@@ -1,5 +1,7 @@
 """Every snapshot query that SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from askledger.queries.catalog import all_queries
@@ -11,9 +13,23 @@ from tests.comparison import assert_matches_sql, rows_of
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_snapshot):
+    """The outcomes of the selected comparisons. They are tiny jobs, so several run at a time."""
+
+    def compare(name):
+        result = QUERIES[name](spark.newSession(), small_snapshot)
+        assert_matches_sql(result, sql_for(name), small_snapshot)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
-def test_query_matches_its_sql(spark, small_snapshot, name):
-    assert_matches_sql(QUERIES[name](spark, small_snapshot), sql_for(name), small_snapshot)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_pending_prompts_are_built_from_the_pending_questions(spark, snapshot):
