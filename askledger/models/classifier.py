@@ -10,7 +10,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +75,8 @@ class QuestionClassifier:
 
 
 def _with_words(questions: DataFrame) -> DataFrame:
-    tokens = F.regexp_extract_all(F.lower("question"), F.lit(_TOKEN), 0)
+    tokenizer = RegexTokenizer(inputCol="question", outputCol="_tokens", pattern=_TOKEN, gaps=False)
     hashing = HashingTF(
         inputCol="_tokens", outputCol="_words", numFeatures=WORD_BUCKETS, binary=True
     )
-    return hashing.transform(questions.withColumn("_tokens", tokens)).drop("_tokens")
+    return hashing.transform(tokenizer.transform(questions)).drop("_tokens")

@@ -1,10 +1,11 @@
 """Checks on the raw logs and on the assumptions that archiving makes about them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from askledger.functions.ratios import total
 from askledger.functions.times import HOUR, ceil_to, shifted, utc_day
@@ -45,10 +46,9 @@ def identity_audit(logs: DataFrame) -> DataFrame:
     One scan is rolled up from identities to insert ids to totals. Rows are compared by a 64-bit
     fingerprint, so no payload is shuffled; only rows of the same identity are ever compared.
     """
-    content = [name for name in logs.columns if name not in (*IDENTITY, "receive_timestamp")]
-    as_text = F.to_json(F.struct(*content), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
+    content = logs.drop(*IDENTITY, "receive_timestamp").schema
     per_identity = (
-        logs.withColumn("fingerprint", F.xxhash64(as_text))
+        logs.withColumn("fingerprint", F.xxhash64(*_hashable(F.struct(content.names), content)))
         .groupBy(*IDENTITY)
         .agg(
             F.count("*").alias("copies"),
@@ -81,6 +81,16 @@ def identity_audit(logs: DataFrame) -> DataFrame:
     )
 
 
+def _hashable(value: Column, data_type: DataType) -> Iterator[Column]:
+    """The parts of a value, each after a null flag, because Spark's hashes skip nulls."""
+    yield value.isNull()
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _hashable(value[field.name], field.dataType)
+    else:
+        yield F.to_json(value) if isinstance(data_type, (ArrayType, MapType)) else value
+
+
 def _varies(column: str) -> Column:
     return F.min(column) != F.max(column)
 

@@ -40,7 +40,6 @@ def export_masked_activity(
 
 
 def _replace(path: str, rows: DataFrame) -> DataFrame:
-    spec = TableSpec(rows.schema, "timestamp", monthly=True, cluster_by=("timestamp",))
-    table = Table(rows.sparkSession, path, spec)
+    table = Table(rows.sparkSession, path, TableSpec(rows.schema, "timestamp", monthly=True))
     table.replace(rows)
     return table.read()

@@ -42,7 +42,12 @@ class TableChanged(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds, which timestamp column dates its rows, and how its files are sorted."""
+    """What a table holds, and which timestamp column dates its rows.
+
+    With `cluster_by`, a write shuffles each date's rows together and sorts them, which gives few,
+    well-ordered files; busy dates are split across tasks. Without it, rows are written where they
+    are, which is cheaper when a write spans few dates.
+    """
 
     schema: StructType
     dated_by: str
@@ -62,7 +67,7 @@ class TableSpec:
 ARCHIVE = TableSpec(
     LOG_ENTRY, "timestamp", cluster_by=("log_name", "timestamp"), row_group_bytes=4 * 2**20
 )
-LABELS = TableSpec(LABEL, "timestamp", monthly=True, cluster_by=("timestamp",))
+LABELS = TableSpec(LABEL, "timestamp", monthly=True)
 
 
 class Table:
@@ -181,11 +186,13 @@ class Table:
         self._last_written = [(write, day) for day in days]
 
     def _write_files(self, rows: DataFrame, folder: Location) -> list[str]:
-        """Write the rows by date and return their dates. Busy dates are split across tasks."""
+        """Write the rows by date and return their dates."""
         column = self.spec.partition_column
-        by_date = rows.withColumn(column, self.spec.partition()).hint("rebalance", column)
-        clustered = by_date.sortWithinPartitions(column, *self.spec.cluster_by)
-        writer = clustered.write.option("parquet.block.size", self.spec.row_group_bytes)
+        dated = rows.withColumn(column, self.spec.partition())
+        if self.spec.cluster_by:
+            dated = dated.hint("rebalance", column)
+            dated = dated.sortWithinPartitions(column, *self.spec.cluster_by)
+        writer = dated.write.option("parquet.block.size", self.spec.row_group_bytes)
         writer.partitionBy(column).parquet(folder.path)
         days = [_value_of(name) for name in folder.names(f"{column}=*")]
         if any(not day[0].isdigit() for day in days):

@@ -47,7 +47,8 @@ def start_guardrail_counts(
             return
         hours = Period(span.start, span.last_instant + HOUR)
         flags = _flags(batch, naming)
-        seen = Table(spark, f"{checkpoint_path}/deliveries", TableSpec(flags.schema, "timestamp"))
+        layout = TableSpec(flags.schema, "timestamp", cluster_by=("timestamp",))
+        seen = Table(spark, f"{checkpoint_path}/deliveries", layout)
         seen.append(flags)
         counts = _hourly_counts(hours.restrict(seen.read(hours)))
         upsert(Table(spark, table_path, COUNTS_TABLE), counts, ["hour_start"], hours)
