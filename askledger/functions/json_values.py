@@ -8,12 +8,14 @@ an empty list, and so is everything in a document that is not valid JSON as a wh
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askledger.functions.reuse import reused
+
 _DOCUMENT = "_document"
 _WRAPPED = "_wrapped"
 _END_MARK = "end of document"
@@ -84,13 +86,13 @@ class Json:
         return F.transform(elements, lambda element: Json(element[member]).text())
 
 
-@cache
+@reused
 def document() -> Json:
     """The root of the document that `with_json_fields` parses for each row."""
     return Json(F.col(_DOCUMENT), "$[0]")
 
 
-@cache
+@reused
 def text_of(key: str) -> Column:
     """The text under one key at the root of the `document()`."""
     return document().key(key).text()
@@ -111,7 +113,7 @@ def with_json_fields(rows: DataFrame, column: str, fields: dict[str, Column]) ->
     )
 
 
-@cache
+@reused
 def label_of(column: str, key: str) -> Column:
     """The text under one key of a small JSON object of labels.
 
@@ -125,7 +127,7 @@ def label_of(column: str, key: str) -> Column:
     return F.when(text.rlike(_PLAIN_OBJECT), found).otherwise(parsed)
 
 
-@cache
+@reused
 def may_mention(column: str, word: str) -> Column:
     """False only if no key or string in the JSON text can be this ASCII word.
 

@@ -1,12 +1,12 @@
 """The assistant's API calls as typed rows. All knowledge of their payload is kept here."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askledger.functions.json_values import Json, document, may_mention, with_json_fields
+from askledger.functions.reuse import reused
 from askledger.functions.text import engine_of, host_of, join_present, non_empty
 from askledger.operators.families import in_log, with_day
 from askledger.vocabulary import (
@@ -40,7 +40,7 @@ def _engine(call: Json) -> Column:
 
 
 def _answer(call: Json) -> Column:
-    """A grounded answer is streamed as unordered segments; a plain one as growing drafts."""
+    """A grounded answer's segments in order; without any, the greatest of the replies' texts."""
     # Structs sort by their fields in turn, nulls first; the position keeps ties in list order.
     segments = F.transform(
         call.elements(_SEGMENTS, "startIndex: string, text: variant"),
@@ -50,11 +50,11 @@ def _answer(call: Json) -> Column:
             Json(segment.text).text().alias("text"),
         ),
     )
-    drafts = F.transform(
+    plain_texts = F.transform(
         call.elements(_REPLIES, "groundedContent: struct<content: struct<text: variant>>"),
         lambda reply: Json(reply.groundedContent.content.text).text(),
     )
-    return F.coalesce(join_present(F.sort_array(segments).text, ""), F.array_max(drafts))
+    return F.coalesce(join_present(F.sort_array(segments).text, ""), F.array_max(plain_texts))
 
 
 def _sources(call: Json) -> Column:
@@ -89,25 +89,25 @@ _READERS: dict[str, Callable[[Json], Column]] = {
 PAYLOAD_COLUMNS = tuple(_READERS)
 
 
-@cache
+@reused
 def is_query() -> Column:
     """Whether a typed call is a keyword search or an assistant turn."""
     return F.col("method").isin(SEARCH, ASSISTANT_TURN)
 
 
-@cache
+@reused
 def is_search() -> Column:
     """Whether a typed call is a keyword search."""
     return F.col("method") == SEARCH
 
 
-@cache
+@reused
 def is_turn() -> Column:
     """Whether a typed call is an assistant turn."""
     return F.col("method") == ASSISTANT_TURN
 
 
-@cache
+@reused
 def is_grounded() -> Column:
     """Whether a typed call's answer cites at least one source."""
     return F.col("source_count") > 0
@@ -162,7 +162,7 @@ def typed_activity(
     return with_json_fields(api_calls(logs, naming), "json_payload", fields)
 
 
-@cache
+@reused
 def payload_column(name: str) -> Column:
     """One of `PAYLOAD_COLUMNS`, as an expression for `with_json_fields`."""
     return _READERS[name](document())

@@ -4,12 +4,11 @@ Families are told apart by the end of `log_name`. `endswith` reaches the Parquet
 skips the row groups of other families in an archive clustered by log name.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askledger.functions.json_values import label_of
+from askledger.functions.reuse import reused
 from askledger.functions.times import midnight_of, utc_day
 from askledger.schemas import LOG_DATE
 from askledger.vocabulary import DEFAULT_NAMING, REQUEST_EVENT, RESPONSE_EVENT, LogNaming
@@ -18,13 +17,13 @@ from askledger.vocabulary import DEFAULT_NAMING, REQUEST_EVENT, RESPONSE_EVENT,
 _MODEL_EVENT_MARK = "2Fgen_ai"
 
 
-@cache
+@reused
 def in_log(suffix: str) -> Column:
     """Whether the entry's log name ends with `suffix`."""
     return F.col("log_name").endswith(suffix)
 
 
-@cache
+@reused
 def is_turn_event() -> Column:
     """Whether the entry is in the request log or the response log."""
     return in_log(REQUEST_EVENT) | in_log(RESPONSE_EVENT)
@@ -51,7 +50,7 @@ def client_name(naming: LogNaming = DEFAULT_NAMING) -> Column:
     return label_of("labels", naming.client_label)
 
 
-@cache
+@reused
 def is_user_traffic(naming: LogNaming = DEFAULT_NAMING) -> Column:
     """Whether the guardrail's client serves users; false, not null, without a client."""
     return F.coalesce(client_name(naming).startswith(naming.user_client_prefix), F.lit(False))

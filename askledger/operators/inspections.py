@@ -1,7 +1,5 @@
 """The guardrail's inspections as typed rows. All knowledge of their payload is kept here."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from askledger.functions.json_values import (
     text_of,
     with_json_fields,
 )
+from askledger.functions.reuse import reused
 from askledger.operators.families import guardrail_entries
 from askledger.schemas import IDENTITY
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
@@ -62,7 +61,7 @@ def _typed(logs: DataFrame, naming: LogNaming, fields: dict[str, Column]) -> Dat
     )
 
 
-@cache
+@reused
 def _outcome_fields(block_verdict: str) -> dict[str, Column]:
     verdict = document().at("sanitizationResult.sanitizationVerdict")
     return {
@@ -73,7 +72,7 @@ def _outcome_fields(block_verdict: str) -> dict[str, Column]:
     }
 
 
-@cache
+@reused
 def _hit_flags() -> dict[str, Column]:
     result = document().at("sanitizationResult")
     threats = {

@@ -24,7 +24,7 @@ class TypedLogs:
 
     @cached_property
     def activity(self) -> DataFrame:
-        """Typed API calls without anything that people wrote or read."""
+        """Typed API calls without the text columns, which take longest to plan."""
         columns = [name for name in PAYLOAD_COLUMNS if name not in TEXT_COLUMNS]
         return activity.typed_activity(self.entries, self.naming, columns)
 

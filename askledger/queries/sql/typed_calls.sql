@@ -5,7 +5,7 @@ WITH parsed AS (
 ), pieces AS (
   SELECT *,
     json_extract(doc, '$.request.query.parts[*].text') AS parts,
-    json_extract(doc, '$.response.answer.replies[*].groundedContent.content.text') AS drafts,
+    json_extract(doc, '$.response.answer.replies[*].groundedContent.content.text') AS plain_texts,
     json_extract(doc, '$.response.answer.replies[*].groundedContent.textGroundingMetadata.segments[*]') AS segments,
     coalesce(json_extract(doc, '$.response.answer.replies[*].groundedContent.textGroundingMetadata.references[*]'), []) AS citations,
     coalesce(json_extract(doc, '$.request.agentsSpec.agentSpecs[*]'), []) AS agents,
@@ -35,7 +35,7 @@ SELECT log_name, timestamp, insert_id, receive_timestamp, severity, trace,
         } FOR s, i IN segments
       ])
     ], 'string_agg', ''),
-    list_max([json_value(draft, '$') ->> '$' FOR draft IN drafts])
+    list_max([json_value(plain, '$') ->> '$' FOR plain IN plain_texts])
   ) AS answer_text,
   [json_value(agent, '$.agentId') ->> '$' FOR agent IN agents] AS agent_ids,
   [

@@ -25,7 +25,7 @@ class Location:
         return self._system.exists(self._hadoop_path)
 
     def uri(self) -> str:
-        """The full address, spelled as Spark reports the files that it reads."""
+        """The full address, however the path was spelled."""
         return self._system.makeQualified(self._hadoop_path).toString()
 
     def holds_data(self) -> bool:

@@ -1,12 +1,13 @@
 """Exported log files: one JSON object per line, keyed by the log columns."""
 
-from functools import cache
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampType
 
 from askledger.functions.json_values import Json, document, with_json_fields
+from askledger.functions.reuse import reused
 from askledger.functions.text import percent_decoded
 from askledger.functions.times import parse_instant
 from askledger.schemas import LOG_ENTRY
@@ -15,6 +16,8 @@ from askledger.sources.logs import STREAM_OPTIONS
 
 ACCEPTED = "ok"
 
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+
 # Fields that a line holds as nested objects and a log table as JSON text.
 _JSON_FIELDS = ("labels", "json_payload")
 
@@ -22,8 +25,9 @@ _JSON_FIELDS = ("labels", "json_payload")
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`(file_name, raw_line)` of the text files below `folder`; names are relative to it."""
     lines = spark.readStream.options(lineSep="\n", **STREAM_OPTIONS).text(folder)
-    full_name = percent_decoded(F.col("_metadata.file_path"))
-    file_name = F.substr(full_name, F.lit(len(Location(spark, folder).uri()) + 2))
+    full_name = percent_decoded(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
+    folder_name = re.sub(_SCHEME_AND_HOST, "", Location(spark, folder).uri())
+    file_name = F.substr(full_name, F.lit(len(f"{folder_name}/") + 1))
     return lines.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
 
 
@@ -49,7 +53,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@reused
 def _entry_fields() -> dict[str, Column]:
     return {"is_object": document().is_object(), **_members(document(), LOG_ENTRY)}
 

@@ -68,7 +68,8 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
     """
     # Encoded, and never empty, to make a valid folder name on any file system.
     name = F.concat(F.lit("of-"), F.url_encode("file_name"))
-    lines.select("raw_line", name.alias("parts")).write.partitionBy("parts").text(folder)
+    by_file = lines.select("raw_line", name.alias("parts")).hint("rebalance", "parts")
+    by_file.write.partitionBy("parts").text(folder)
 
 
 def original_file_name(part_name: Column) -> Column:

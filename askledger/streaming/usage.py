@@ -60,8 +60,12 @@ def start_daily_usage(
 
 def _merged(stored: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
     """Each row records the batch that it was written in, so a repeated one adds no users."""
-    is_repeat = F.max("batch_id").eqNullSafe(batch_id)
-    users = total("active_users") + F.when(~is_repeat, total("new_users")).otherwise(0)
+    written_in = F.max("batch_id")
+    users = total("active_users") + (
+        F.when(written_in == batch_id, 0)
+        .when(written_in > batch_id, F.raise_error("the usage table is ahead of its checkpoint"))
+        .otherwise(total("new_users"))
+    )
     return (
         stored.unionByName(changed, allowMissingColumns=True)
         .groupBy(*_KEY)

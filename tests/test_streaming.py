@@ -111,7 +111,7 @@ def test_a_replayed_batch_asks_the_model_nothing(spark, inbox, table, catch_up,
     assert_rows(read_labels(spark, table).select("day", "topic"), [(TUE, "first"), (MON, "late")])
 
 
-def test_daily_usage_counts_each_user_once_across_batches(spark, inbox, table, catch_up):
+def test_daily_usage_counts_each_user_once_across_batches(spark, inbox, table, catch_up, tmp_path):
     inbox.receive(search(MON), turn(NOON, user="bo"), search(MON, engine="quiet"))
     catch_up(start_daily_usage, inbox.stream)
     inbox.receive(search(NOON), turn(MON, user=""), search(TUE, user=None, engine=None))
@@ -120,6 +120,8 @@ def test_daily_usage_counts_each_user_once_across_batches(spark, inbox, table, c
         Table(spark, table, USAGE_TABLE).read().drop("batch_id"),
         [(MON, "e1", 4, 2, 3), (MON, "quiet", 1, 0, 1), (TUE, None, 1, 0, 0)],
     )
+    with pytest.raises(Exception, match="ahead of its checkpoint"):
+        start_daily_usage(inbox.stream, table, str(tmp_path / "begun anew")).awaitTermination()
 
 
 def test_daily_usage_follows_the_archive_through_a_compaction(spark, archive, table, catch_up):
