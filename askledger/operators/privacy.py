@@ -13,14 +13,12 @@ SENSITIVE_COLUMNS = ("user_id", *TEXT_COLUMNS)
 def mask_activity(activity: DataFrame, app_settings: DataFrame) -> DataFrame:
     """Typed activity with users and texts masked, except for apps cleared to log plain text.
 
-    An app is cleared only if it is listed with logging and sensitive logging both on, so unknown
-    apps and unset switches are masked. Nulls stay null, and no raw payload is carried along.
+    `app_settings` has one row per app. An app is cleared only if logging and sensitive logging are
+    both on there, so unknown apps and unset switches are masked. Nulls stay null, and no raw
+    payload is carried along.
     """
-    cleared = (
-        app_settings.where(F.col("observability_enabled") & F.col("sensitive_logging_enabled"))
-        .select("engine_id", F.lit(False).alias("masked"))
-        .distinct()
-    )
+    both_on = F.col("observability_enabled") & F.col("sensitive_logging_enabled")
+    cleared = app_settings.where(both_on).select("engine_id", F.lit(False).alias("masked"))
 
     def hidden(name: str) -> Column:
         hide = F.col("masked") & F.col(name).isNotNull()

@@ -60,6 +60,7 @@ def publish_views(
     `LOG_VIEWS` read that. The `LABEL_VIEWS` read all labels and exist only if the label table
     does. Views store no rows and show later appends, and a filter on `day` prunes files.
 
+    The window's start is fixed here, so publish again to move it on.
     With `typed_path`, views read the typed tables kept there instead of parsing payloads.
     """
     window = Period.window(as_of, window_days)
