@@ -66,6 +66,7 @@ _OPTIONS = {
         "action": "store_true",
         "help": "do not let an entry dated in the future move the lookback",
     },
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "--no-archiving": {"action": "store_false", "dest": "archiving", "help": "skip archiving"},
     "--model-url": {"help": "chat-completions endpoint of a hosted model"},
     "--model-name": {"help": "the model to ask for at that endpoint"},
@@ -83,6 +84,7 @@ _OPTIONS = {
 _MODEL = "--model-url --model-name --key-variable --model-rules --model-tasks"
 _RESULT = "--output --rows"
 _STREAM = "checkpoint --every-minutes"
+_LOG_STREAM = f"{_STREAM} --format --files-per-batch"
 
 _COMMANDS: dict[Command, list[str]] = {}
 
@@ -200,17 +202,17 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     start_file_ingest(spark, args.files, *targets, args.every).awaitTermination()
 
 
-@_command(f"logs archive {_STREAM} --format --naming")
+@_command(f"logs archive {_LOG_STREAM} --naming")
 def watch_archive(spark: SparkSession, args: Namespace) -> None:
     """Archive log files as they arrive, however late their entries are."""
-    logs = stream_logs(spark, args.logs, args.format)
+    logs = _arriving_logs(spark, args)
     start_archiving(logs, args.archive, args.checkpoint, args.every, args.naming).awaitTermination()
 
 
-@_command(f"logs labels {_STREAM} --format {_MODEL} --naming")
+@_command(f"logs labels {_LOG_STREAM} {_MODEL} --naming")
 def watch_labels(spark: SparkSession, args: Namespace) -> None:
     """Label questions as they arrive."""
-    logs, labeller = stream_logs(spark, args.logs, args.format), _labeller(spark, args)
+    logs, labeller = _arriving_logs(spark, args), _labeller(spark, args)
     stream = start_labelling(logs, args.labels, args.checkpoint, labeller, args.every, args.naming)
     stream.awaitTermination()
 
@@ -230,21 +232,25 @@ def watch_usage(spark: SparkSession, args: Namespace) -> None:
     start_daily_usage(logs, args.table, args.checkpoint, args.every, args.naming).awaitTermination()
 
 
-@_command(f"logs table {_STREAM} --format --naming")
+@_command(f"logs table {_LOG_STREAM} --naming")
 def watch_guardrail(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly guardrail counts current."""
-    logs = stream_logs(spark, args.logs, args.format)
+    logs = _arriving_logs(spark, args)
     targets = (args.table, args.checkpoint)
     start_guardrail_counts(logs, *targets, args.every, naming=args.naming).awaitTermination()
 
 
-@_command(f"logs table {_STREAM} --format")
+@_command(f"logs table {_LOG_STREAM}")
 def watch_latency(spark: SparkSession, args: Namespace) -> None:
     """Keep the response time of every turn current."""
-    logs = stream_logs(spark, args.logs, args.format)
+    logs = _arriving_logs(spark, args)
     start_trace_latency(logs, args.table, args.checkpoint, args.every).awaitTermination()
 
 
+def _arriving_logs(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_logs(spark, args.logs, args.format, max_files_per_batch=args.files_per_batch)
+
+
 def _labeller(spark: SparkSession, args: Namespace) -> labelling.Labeller:
     if args.model_rules:
         model = CueModel.from_rules(spark.read.schema(MODEL_RULE).parquet(args.model_rules))

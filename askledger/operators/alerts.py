@@ -89,9 +89,9 @@ def negative_day_questions(
     The bad days are found first, so that no other day's payloads are parsed or shuffled. The
     calendar bounds how many there are.
     """
-    day_number = F.unix_micros("day")
+    day_micros = F.unix_micros("day")
     bad_days = sentiment_daily(labels).where(F.col("negative_pct") > limit)
-    shares = dict(bad_days.select(day_number, "negative_pct").collect())
+    shares = dict(bad_days.select(day_micros, "negative_pct").collect())
     negative_times = (
         labels.where(F.col("sentiment") == NEGATIVE)
         .where(F.unix_micros(utc_day("timestamp")).isin(list(shares)))
@@ -101,11 +101,11 @@ def negative_day_questions(
     share_by_day = F.map_from_arrays(
         F.lit(list(shares)).cast("array<long>"), F.lit(list(shares.values())).cast("array<double>")
     )
-    turns = questions.where(day_number.isin(list(shares)))
+    turns = questions.where(day_micros.isin(list(shares)))
     return join_on_timestamp(turns, negative_times, "left_semi").select(
         "timestamp",
         "day",
-        share_by_day[day_number].alias("negative_pct"),
+        share_by_day[day_micros].alias("negative_pct"),
         "engine_id",
         "user_id",
         "question_text",

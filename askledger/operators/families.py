@@ -1,7 +1,7 @@
 """Which family a log entry belongs to, and which entries are worth archiving.
 
 Families are told apart by the end of `log_name`. `endswith` reaches the Parquet reader, which
-skips the row groups of other families in an archive clustered by log name.
+can skip the row groups of other families in an archive clustered by log name.
 """
 
 from pyspark.sql import Column, DataFrame

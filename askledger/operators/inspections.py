@@ -42,8 +42,7 @@ def typed_inspections(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> Da
 
     Flags are never null. A filter on `user_traffic` takes effect before payloads are parsed.
     """
-    fields = _outcome_fields(naming.block_verdict) | _hit_flags()
-    return _typed(logs, naming, fields)
+    return _typed(logs, naming, _outcome_fields(naming.block_verdict) | _hit_flags())
 
 
 def findings(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:

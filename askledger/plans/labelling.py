@@ -62,12 +62,13 @@ def label_questions(
     """Label each question in `logs` that has no label yet, and return the added rows.
 
     The table is created if absent. An unreadable reply is stored as three nulls, so no question
-    is paid for twice.
+    is paid for twice. Labels are stored when all are done, so feed a large backlog in batches, as
+    `askledger.streaming.labelling` does.
     """
     table = Table(logs.sparkSession, labels_path, LABELS)
     period = Period.covering(logs.where(in_log(naming.activity_log)))
-    labelled_before = period.restrict(table.read(period))
-    pending = pending_questions(readable_questions(logs, naming), labelled_before)
+    questions = readable_questions(period.restrict(logs), naming)
+    pending = pending_questions(questions, period.restrict(table.read(period)))
     with staging(labeller.label(pending)) as labelled:
         table.reload()
         insert_missing(table, labelled, ["timestamp"], period)

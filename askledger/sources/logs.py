@@ -43,8 +43,14 @@ def stream_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str, period: Period = ALL_TIME) -> DataFrame:
-    """The archived entries of a period, reading only its days."""
-    return period.restrict(Table(spark, path, ARCHIVE).read(period))
+    """The archived entries of a period, reading only its days.
+
+    A missing archive is an error, or a mistyped path would pass for a history without entries.
+    """
+    archive = Table(spark, path, ARCHIVE)
+    if not archive.exists:
+        raise FileNotFoundError(f"there is no archive at {path}")
+    return period.restrict(archive.read(period))
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:

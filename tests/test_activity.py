@@ -1,4 +1,4 @@
-"""Typed activity against a plain Python reading of payloads of any shape."""
+"""Typed activity against a plain Python reading of made-up payloads of any shape."""
 
 import json
 import re

@@ -122,6 +122,11 @@ def test_a_negative_lookback_is_rejected_before_anything_is_written(spark, archi
     assert not Location(spark, archive).exists()
 
 
+def test_a_missing_archive_does_not_pass_for_an_empty_one(spark, archive):
+    with pytest.raises(FileNotFoundError):
+        read_archive(spark, archive)
+
+
 @settings(max_examples=3)
 @given(
     st.lists(st.tuples(st.integers(0, 30), st.integers(0, 3)), min_size=20, max_size=40),

@@ -46,7 +46,7 @@ def test_batch_commands_build_and_maintain_a_deployment(spark, run, tmp_path):
 
 def test_watch_commands_stop_when_caught_up(spark, run, tmp_path):
     run("watch-archive @logs @archive @progress/archive")
-    run("watch-labels @logs @labels @progress/labels --model-rules @rules")
+    run("watch-labels @logs @labels @progress/labels --model-rules @rules --files-per-batch 1")
     run("watch-usage @archive @usage @progress/usage")
     run("watch-guardrail @logs @guardrail @progress/guardrail")
     run("watch-latency @logs @turns @progress/turns")

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +136,12 @@ def test_staged_rows_lie_in_the_shared_folder_and_are_cleared_away(spark):
     shared = Path(shared_folder(spark).uri().removeprefix("file:"))
     assert all(file.is_relative_to(shared) and not file.exists() for file in files)
     assert shared.exists()
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
