@@ -11,15 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askledger.models.cue_model import CueModel
 from askledger.models.hosted_model import HostedModel
+from askledger.operators.questions import readable_questions
+from askledger.operators.summaries import weekly_latency
 from askledger.periods import DEFAULT_WINDOW_DAYS, Period
 from askledger.plans import archiving, labelling
 from askledger.plans.dashboard import DashboardSettings, refresh_dashboard
 from askledger.plans.exports import export_conversations, export_masked_activity
+from askledger.plans.summaries import summarise_days
+from askledger.plans.training import train_classifiers
 from askledger.plans.views import publish_views
 from askledger.queries.catalog import all_queries
-from askledger.schemas import APP_SETTINGS, LOG_DATE, MODEL_RULE
+from askledger.schemas import APP_SETTINGS, LABEL_FIELDS, LOG_DATE, MODEL_RULE
 from askledger.session import session_builder
-from askledger.sources.logs import read_archive, read_logs, stream_archive, stream_logs
+from askledger.sources.logs import (
+    read_archive,
+    read_labels,
+    read_logs,
+    stream_archive,
+    stream_logs,
+)
 from askledger.sources.tables import unused_folders
 from askledger.streaming.archiving import start_archiving
 from askledger.streaming.guardrail import start_guardrail_counts
@@ -43,6 +53,8 @@ _OPTIONS = {
     "app_settings": {"help": "Parquet table of each app's logging settings"},
     "first_day": {"type": date.fromisoformat, "help": "first UTC day, as 2024-03-01"},
     "last_day": {"type": date.fromisoformat, "help": "last UTC day, included"},
+    "hold_out_from": {"type": datetime.fromisoformat, "help": "later questions are the test set"},
+    "models": {"help": "new folder for the trained models"},
     "statement": {"help": "SQL over the published views"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "see `askledger list`"},
     "data_dir": {"help": "folder of a snapshot's tables"},
@@ -167,6 +179,24 @@ def mask(spark: SparkSession, args: Namespace) -> None:
     print(f"wrote {copy.count()} calls")
 
 
+@_command(f"archive first_day last_day table --naming {_RESULT}")
+def summarise(spark: SparkSession, args: Namespace) -> None:
+    """Store some days' sketches of users and latency, and report the weekly percentiles."""
+    days = (args.first_day, args.last_day)
+    stored = summarise_days(spark, args.archive, *days, args.table, args.naming)
+    _deliver(weekly_latency(stored["latency"]).orderBy("period"), args)
+
+
+@_command("archive labels hold_out_from models --naming --rows")
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Learn topic, intent and sentiment from the stored labels, and report how well it went."""
+    questions = readable_questions(read_archive(spark, args.archive), args.naming)
+    labels = read_labels(spark, args.labels)
+    evaluation = train_classifiers(questions, labels, LABEL_FIELDS, args.hold_out_from, args.models)
+    evaluation.accuracy().show()
+    evaluation.precision_and_recall().orderBy("stored", ascending=False).show(args.rows)
+
+
 @_command("archive --naming")
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Take the inspections that no user caused out of the archive."""

@@ -18,6 +18,12 @@ class TypedLogs:
         self.entries = entries
         self.naming = naming
 
+    def using(self, **ready: DataFrame) -> TypedLogs:
+        """A copy in which the named views are rows that have already been parsed."""
+        copy = TypedLogs(self.entries, self.naming)
+        vars(copy).update(vars(self) | ready)
+        return copy
+
     @cached_property
     def api_calls(self) -> DataFrame:
         return activity.api_calls(self.entries, self.naming)

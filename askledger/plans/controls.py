@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.functions.ratios import total
-from askledger.operators import agents, content, conversations, grounding, safety, usage
 from askledger.operators.reshaping import stacked
 from askledger.operators.typed_logs import TypedLogs
 from askledger.periods import ALL_TIME, Period
+from askledger.plans.views import LABEL_VIEWS, LOG_VIEWS
 from askledger.sources.logs import read_archive, read_labels
 from askledger.sources.scratch import staged
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
-# What the page totals up for each of its views.
+# The page's views, and what it totals up for each.
 _MEASURES = {
     "daily_queries": "queries",
     "daily_failure_rate": "failures",
@@ -63,21 +63,13 @@ def controlled_views(
     """
     logs = TypedLogs(read_archive(spark, archive_path, controls.days), naming)
     unused = ("json_payload", "log_name", "insert_id", "receive_timestamp", "trace")
-    activity = staged(logs.activity.drop(*unused))
-    views = {
-        "daily_queries": usage.daily_queries(activity),
-        "daily_failure_rate": usage.daily_failure_rate(activity),
-        "agent_usage_daily": agents.usage_daily(activity),
-        "agent_page_views": agents.page_views(activity),
-        "guardrail_block_daily": safety.block_daily(logs.user_inspections),
-        "user_activity_detail": conversations.activity_detail(activity),
-        "user_questions": conversations.user_questions(logs.activity_with_texts),
-        "topic_distribution": content.distribution(read_labels(spark, labels_path), "topic"),
-        "queries_per_user": usage.queries_per_user(activity),
-        "hourly_heatmap": usage.hourly_heatmap(activity),
-        "grounding_sources": grounding.cited_sources(activity),
-    }
-    return {name: controls.apply(view) for name, view in views.items()}
+    logs = logs.using(activity=staged(logs.activity.drop(*unused)))
+    labels = read_labels(spark, labels_path)
+
+    def view(name: str) -> DataFrame:
+        return LOG_VIEWS[name](logs) if name in LOG_VIEWS else LABEL_VIEWS[name](labels)
+
+    return {name: controls.apply(view(name)) for name in _MEASURES}
 
 
 def page_totals(views: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,16 +1,42 @@
 """Storing the daily sketches of `askledger.operators.summaries`."""
 
-from pyspark.sql import DataFrame
+from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
+from askledger.functions.times import DAY
+from askledger.operators.summaries import latency_summaries, user_summaries
+from askledger.operators.typed_logs import TypedLogs
+from askledger.periods import Period
+from askledger.sources.logs import read_archive
 from askledger.sources.merge import upsert
 from askledger.sources.tables import Table, TableSpec
+from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
 
 def store_summaries(summaries: DataFrame, path: str) -> DataFrame:
-    """Write each day's summary over any earlier one of that day; return all that are stored.
-
-    A nightly run thus needs to summarise only the days that have changed.
-    """
+    """Write each day's summary over any earlier one of that day; return all that are stored."""
     table = Table(summaries.sparkSession, path, TableSpec(summaries.schema, "day", monthly=True))
     upsert(table, summaries, ["day"])
     return table.read()
+
+
+def summarise_days(
+    spark: SparkSession,
+    archive_path: str,
+    first: date,
+    last: date,
+    path: str,
+    naming: LogNaming = DEFAULT_NAMING,
+) -> dict[str, DataFrame]:
+    """The nightly run: summarise some days anew, and return the stored `users` and `latency`.
+
+    Turns can cross midnight, so the events of the day before and the day after are read as well.
+    """
+    days = Period.of_days(first, last)
+    nearby = read_archive(spark, archive_path, Period.of_days(first - DAY, last + DAY))
+    summaries = {
+        "users": user_summaries(TypedLogs(days.restrict(nearby), naming).activity),
+        "latency": latency_summaries(days.restrict(TypedLogs(nearby).timed_turns, "day")),
+    }
+    return {name: store_summaries(daily, f"{path}/{name}") for name, daily in summaries.items()}

@@ -20,18 +20,21 @@ def store_typed_rows(logs: TypedLogs, path: str) -> None:
         insert_missing(table, rows, entry_key(), table.partitions_of(logs.entries))
 
 
-class StoredTypedLogs(TypedLogs):
-    """Like `logs`, but with activity and inspections read from the typed tables at `path`."""
-
-    def __init__(self, logs: TypedLogs, path: str, period: Period = ALL_TIME) -> None:
-        super().__init__(logs.entries, logs.naming)
-        stored = {}
-        for name, rows in _families(logs).items():
-            table = _open(path, name, rows)
-            table.create()
-            stored[name] = with_day(period.restrict(table.follow()))
-        self.api_calls = self.activity = self.activity_with_texts = stored["activity"]
-        self.user_inspections = self.user_findings = stored["user_inspections"]
+def from_typed_tables(logs: TypedLogs, path: str, period: Period = ALL_TIME) -> TypedLogs:
+    """Like `logs`, but with the period's activity and users' inspections read from the tables."""
+    stored = {}
+    for name, rows in _families(logs).items():
+        table = _open(path, name, rows)
+        table.create()
+        stored[name] = with_day(period.restrict(table.follow()))
+    activity, inspections = stored["activity"], stored["user_inspections"]
+    return logs.using(
+        api_calls=activity,
+        activity=activity,
+        activity_with_texts=activity,
+        user_inspections=inspections,
+        user_findings=inspections,
+    )
 
 
 def _families(logs: TypedLogs) -> dict[str, DataFrame]:

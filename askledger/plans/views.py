@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askledger.operators import agents, content, conversations, grounding, latency, safety, usage
 from askledger.operators.typed_logs import TypedLogs
 from askledger.periods import DEFAULT_WINDOW_DAYS, Period
-from askledger.plans.typed_tables import StoredTypedLogs
+from askledger.plans.typed_tables import from_typed_tables
 from askledger.sources.tables import ARCHIVE, LABELS, Table
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
@@ -69,7 +69,7 @@ def publish_views(
     entries = archive.follow()
     logs = TypedLogs(window.restrict(entries), naming)
     if typed_path:
-        logs = StoredTypedLogs(logs, typed_path, window)
+        logs = from_typed_tables(logs, typed_path, window)
     views = {"log_source_all": entries, "log_source": logs.entries}
     views.update({name: view(logs) for name, view in LOG_VIEWS.items()})
 

@@ -39,6 +39,8 @@ def test_batch_commands_build_and_maintain_a_deployment(spark, run, tmp_path):
     assert "kept=3, orphaned=0" in run("repair @logs @archive @labels")
     assert run("export @archive 2024-01-02 2024-01-02 @export") == "exported 1 queries\n"
     assert run("mask @archive @apps @masked") == "wrote 7 calls\n"
+    assert "|       all|        2|" in run("summarise @archive 2024-01-01 2024-01-02 @sketches")
+    assert "baseline_accuracy" in run("train @archive @labels 2024-01-01T09:45 @models")
     statement = "SELECT sum(queries), (SELECT sum(n) FROM topic_distribution) FROM daily_queries"
     run("sql --labels @labels --as-of 2024-01-03 --output @result @archive", statement)
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(5, 3)])

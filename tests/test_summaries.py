@@ -8,7 +8,8 @@ import pytest
 
 from askledger.operators import summaries
 from askledger.periods import Period
-from askledger.plans.summaries import store_summaries
+from askledger.plans.archiving import archive_logs
+from askledger.plans.summaries import store_summaries, summarise_days
 from askledger.queries.latency import period_latency_percentiles
 from askledger.queries.sql import sql_for
 from askledger.queries.usage import rolling_unique_users
@@ -79,6 +80,13 @@ def test_summarising_a_day_again_replaces_only_that_day(spark, two_days, tmp_pat
     assert_rows(store_summaries(revised, path).select("day", "queries"), [(MON, 2), (TUE, 1)])
 
 
+def test_a_nightly_run_sees_the_turns_that_began_the_day_before(spark, two_days, archive, tmp_path):
+    archive_logs(two_days.entries, archive)
+    stored = summarise_days(spark, archive, TUE.date(), TUE.date(), str(tmp_path / "sketches"))
+    assert_rows(summaries.latency_in(stored["latency"], Period()), [(1, 4.0, 4.0)])
+    assert_rows(summaries.users_in(stored["users"], Period()), [(1, 0, 0)])
+
+
 def test_snapshot_percentiles_are_within_their_error(spark, snapshot):
     turns = rows_of(run_sql(sql_for("ranked_latencies"), snapshot).select(["day", "latency_ms"]))
     exact = {}
