@@ -16,6 +16,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askledger.functions.ratios import total
 from askledger.functions.times import DAY, MICROSECOND, MINUTE, floor_to, micros_into
 from askledger.vocabulary import MASK
 
@@ -82,29 +83,29 @@ def _phase(cycle: timedelta) -> Column:
 def suspicious_accounts(
     profiles: DataFrame, limits: SuspicionLimits = DEFAULT_SUSPICION
 ) -> DataFrame:
-    """The profiles that show any sign, with their `reasons` and their share of all calls."""
-    everyone = profiles.agg(
-        F.struct(F.sum("calls").alias("calls"), F.sum("failures").alias("failures"))
-    ).scalar()
+    """The profiles that show any sign, with their `reasons` and their share of all calls.
+
+    The profiles are read twice, first for everyone's totals, so stage them beforehand.
+    """
+    [(all_calls, all_failures)] = profiles.agg(total("calls"), total("failures")).collect()
     calls, failures = F.col("calls"), F.col("failures")
     # Leaving the account out keeps a dominant one from setting its own standard.
-    usual_rate = (F.col("all.failures") - failures + 1) / (F.col("all.calls") - calls + 2)
+    usual_rate = (all_failures - failures + 1) / (all_calls - calls + 2)
     expected = calls * usual_rate
     spread = F.sqrt(expected * (1 - usual_rate))
+    tolerated = expected * limits.failure_rate_factor + spread * limits.failure_standard_errors
     has_rhythm = F.col("active_minutes") >= limits.min_active_minutes
     signs = {
         "reused_trace": F.col("calls_per_trace") >= limits.calls_per_trace,
         "bursts": F.col("peak_calls_per_minute") >= limits.calls_per_minute,
         "never_rests": has_rhythm & (F.col("day_concentration") <= limits.day_concentration),
         "clockwork": has_rhythm & (F.col("minute_concentration") >= limits.minute_concentration),
-        "failing": failures
-        > expected * limits.failure_rate_factor + spread * limits.failure_standard_errors,
+        "failing": failures > tolerated,
     }
     reasons = F.array_compact(F.array(*(F.when(shown, name) for name, shown in signs.items())))
     return (
         profiles.where(calls >= limits.min_calls)
-        .withColumn("all", everyone)
-        .withColumns({"call_share": calls / F.col("all.calls"), "reasons": reasons})
+        .withColumns({"call_share": calls / all_calls, "reasons": reasons})
         .where(F.size("reasons") > 0)
         .orderBy(F.size("reasons").desc(), calls.desc(), "user_id")
         .select(*profiles.columns, "call_share", F.array_join("reasons", ", ").alias("reasons"))
