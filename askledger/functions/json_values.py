@@ -51,6 +51,10 @@ class Json:
         literal = F.when(self.cast("double").isNotNull(), self.cast("string"))
         return F.coalesce(self.cast("binary").cast("string"), literal)
 
+    def as_json(self) -> Column:
+        """The value written as JSON again; null if it is missing or JSON's null."""
+        return F.nullif(F.to_json(self.cast("variant")), F.lit("null"))
+
     def equals(self, word: str) -> Column:
         """Whether the value is this word; false, not null, when it is missing."""
         return self.cast("string").eqNullSafe(word)

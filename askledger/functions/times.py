@@ -82,6 +82,9 @@ def millis_between(start: Column | str, end: Column | str) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An RFC 3339 time cut to microseconds; null for any other text or an impossible date."""
+    """An RFC 3339 time cut to microseconds; null for any other text or an impossible date.
+
+    Leap seconds and offsets beyond 18 hours, which Spark cannot represent, give null too.
+    """
     # A cast alone would also accept bare dates, and times without a zone as local ones.
     return F.when(text.rlike(_RFC_3339), F.translate(text, "tz", "TZ").try_cast("timestamp_ltz"))

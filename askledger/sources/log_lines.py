@@ -61,7 +61,7 @@ def _entry_fields() -> dict[str, Column]:
 def _members(record: Json, schema: StructType) -> dict[str, Column]:
     return {
         field.name: (
-            record.key(field.name).cast("string")
+            record.key(field.name).as_json()
             if field.name in _JSON_FIELDS
             else _typed(record.key(field.name), field.dataType)
         )

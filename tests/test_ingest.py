@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from askledger.sources.log_lines import parse_lines
 from askledger.sources.tables import Table
 from askledger.streaming.ingest import ENTRIES_TABLE, ingest_report, start_file_ingest
 from askledger.streaming.replay import original_file_name, write_line_files
@@ -80,6 +81,13 @@ def test_entries_are_stored_whole_and_files_are_loaded_once(spark, folder, load,
     assert_rows(load(checkpoint="lost and begun anew").select("file_name", "status"), expected)
 
 
+def test_a_payload_that_is_no_object_stays_what_it_was(spark):
+    payloads = ['{"only": "looks nested"}', [1], None]
+    lines = columns_frame(spark, raw_line=[line(json_payload=payload) for payload in payloads])
+    stored = [(payload and json.dumps(payload),) for payload in payloads]
+    assert_rows(parse_lines(lines).select("json_payload"), stored)
+
+
 def test_stored_lines_keep_their_file_names_through_text_files(spark, folder, load):
     names = ["plain.jsonl", "", "001", "_a/b c+d%2F*=한.jsonl"]
     write_line_files(columns_frame(spark, file_name=names, raw_line=[" x "] * 4), str(folder))
