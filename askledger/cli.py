@@ -204,10 +204,11 @@ def purge(spark: SparkSession, args: Namespace) -> None:
     report.groupBy().sum("kept", "removed").show()
 
 
-@_command("archive")
+@_command("archive first_day last_day")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that frequent runs leave in each day of the archive."""
-    print(f"compacted {len(archiving.compact_archive(spark, args.archive))} days")
+    """Merge the small files that frequent runs have left in some past days of the archive."""
+    days = Period.of_days(args.first_day, args.last_day)
+    print(f"compacted {len(archiving.compact_archive(spark, args.archive, days))} days")
 
 
 @_command("logs archive labels --format --naming")

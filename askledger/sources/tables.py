@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from hashlib import sha256
@@ -151,11 +152,25 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, creating the table if need be. New columns widen it."""
-        self._write(rows, _APPEND, replaced=[])
+        with self._staging() as staging:
+            days = self._write_files(rows, staging / f"kind={_APPEND}")
+            self._publish(staging, _APPEND, rows.schema, days, replaced=[])
 
     def replace(self, rows: DataFrame, partitions: Partitions = ALL_TIME) -> None:
-        """Put the rows in the place of the given partitions."""
-        self._write(rows, _REPLACE, self._stored(partitions))
+        """Put the rows in the place of the given partitions.
+
+        Rewriting old days can take longer than the interval between appends, so other runs may
+        meanwhile write to other partitions.
+        """
+        replaced = self._stored(partitions)
+        with self._staging() as staging:
+            days = self._write_files(rows, staging / f"kind={_REPLACE}")
+            if partitions != ALL_TIME:
+                as_read = self._writes
+                self.reload()
+                if any(self._writes.get(day) != as_read.get(day) for day in (*days, *replaced)):
+                    raise TableChanged(self.root.path)
+            self._publish(staging, _REPLACE, rows.schema, days, replaced)
 
     def _stored(self, partitions: Partitions) -> list[str]:
         if isinstance(partitions, Period) and self.spec.monthly:
@@ -163,26 +178,29 @@ class Table:
             return [str(month) for month in self.partitions() if first <= month <= last]
         return [str(day) for day in self.partitions() if day in partitions]
 
-    def _write(self, rows: DataFrame, kind: str, replaced: list[str]) -> None:
+    def _staging(self) -> AbstractContextManager[Location]:
         if self.is_foreign:
             raise ValueError(f"{self.root.path} is read-only; copy its rows to a new table")
-        rows = rows.drop(self.spec.partition_column)
-        schema = _widened(self._schema, rows.schema) if self.exists else rows.schema
+        return self.root.temporary_child("_staging")
+
+    def _publish(
+        self, staging: Location, kind: str, schema: StructType, days: list[str], replaced: list[str]
+    ) -> None:
         name = f"write={self._next_write:08d}"
         write = f"{name}/kind={kind}"
-        with self.root.temporary_child("_staging") as staging:
-            days = self._write_files(rows, staging / f"kind={kind}")
-            if days or replaced:
-                writes = {day: old for day, old in self._writes.items() if day not in replaced}
-                writes.update({day: [*writes.get(day, ()), write] for day in days})
-                contents = {"schema": schema.jsonValue(), "writes": writes}
-                (staging / _CONTENTS).write_text(json.dumps(contents))
-                if not staging.publish_as(self.root / name):
-                    raise TableChanged(self.root.path)
-                self._next_write += 1
-                self._schema, self._writes = schema, writes
-                if self.spark.catalog.tableExists(self._listing_view):
-                    self.spark.catalog.refreshTable(self._listing_view)
+        if days or replaced:
+            schema = StructType([one for one in schema if one.name != self.spec.partition_column])
+            schema = _widened(self._schema, schema) if self.exists else schema
+            writes = {day: old for day, old in self._writes.items() if day not in replaced}
+            writes.update({day: [*writes.get(day, ()), write] for day in days})
+            contents = {"schema": schema.jsonValue(), "writes": writes}
+            (staging / _CONTENTS).write_text(json.dumps(contents))
+            if not staging.publish_as(self.root / name):
+                raise TableChanged(self.root.path)
+            self._next_write += 1
+            self._schema, self._writes = schema, writes
+            if self.spark.catalog.tableExists(self._listing_view):
+                self.spark.catalog.refreshTable(self._listing_view)
         self._last_written = [(write, day) for day in days]
 
     def _write_files(self, rows: DataFrame, folder: Location) -> list[str]:
@@ -200,7 +218,8 @@ class Table:
         if days or self.exists:
             return days
         # One file without rows lets any Parquet reader open the empty table.
-        _no_rows(self.spark, rows.schema).write.parquet(f"{folder.path}/{column}={EPOCH.date()}")
+        no_rows = _no_rows(self.spark, rows.schema).drop(column)
+        no_rows.write.parquet(f"{folder.path}/{column}={EPOCH.date()}")
         return [str(EPOCH.date())]
 
     def _read(self, pieces: list[tuple[str, str]]) -> DataFrame:

@@ -33,7 +33,7 @@ def test_batch_commands_build_and_maintain_a_deployment(spark, run, tmp_path):
     assert run("archive @logs @archive --as-of 2024-01-01T12:30") == "archived 13 entries\n"
     run("refresh @logs @archive --labels @labels --model-rules @rules --window-days 0")
     assert run("label @logs @labels --model-rules @rules") == "labelled 0 questions\n"
-    assert run("compact @archive") == "compacted 1 days\n"
+    assert run("compact @archive 2024-01-01 2024-01-31") == "compacted 1 days\n"
     assert run("unused @archive").count("log_date=2024-01-01") == 2
     assert "|       20|           0|" in run("purge @archive")
     assert "kept=3, orphaned=0" in run("repair @logs @archive @labels")

@@ -78,6 +78,16 @@ def test_a_write_based_on_a_stale_read_is_refused(open_table, rows):
     assert_holds(open_table(), (MON, "fast", 1))
 
 
+def test_a_long_rewrite_survives_appends_to_other_days_only(open_table, rows):
+    open_table().append(rows((MON, "a", 1), (TUE, "a", 1)))
+    of_monday, of_tuesday = open_table(), open_table()
+    open_table().append(rows((TUE, "meanwhile", 1)))
+    of_monday.replace(rows((MON, "a", 2)), [MON.date()])
+    with pytest.raises(TableChanged):
+        of_tuesday.replace(rows((TUE, "a", 2)), [TUE.date()])
+    assert_holds(open_table(), (MON, "a", 2), (TUE, "a", 1), (TUE, "meanwhile", 1))
+
+
 def test_losing_the_race_for_a_name_at_the_last_moment_is_noticed(spark, tmp_path, monkeypatch):
     mine, taken = Location(spark, tmp_path / "_mine"), Location(spark, tmp_path / "taken")
     (mine / "file").write_text("mine")
