@@ -20,7 +20,9 @@ def _record(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-# `labels`, `resource.labels` and `json_payload` hold JSON text.
+# The fields of a log entry, and of its resource, that hold JSON text.
+JSON_COLUMNS = ("labels", "json_payload")
+
 LOG_ENTRY = _record(
     timestamp=_INSTANT,
     receive_timestamp=_INSTANT,

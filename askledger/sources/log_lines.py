@@ -10,7 +10,7 @@ from askledger.functions.json_values import Json, document, with_json_fields
 from askledger.functions.reuse import reused
 from askledger.functions.text import percent_decoded
 from askledger.functions.times import parse_instant
-from askledger.schemas import LOG_ENTRY
+from askledger.schemas import JSON_COLUMNS, LOG_ENTRY
 from askledger.sources.files import Location
 from askledger.sources.logs import STREAM_OPTIONS
 
@@ -18,9 +18,6 @@ ACCEPTED = "ok"
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
-# Fields that a line holds as nested objects and a log table as JSON text.
-_JSON_FIELDS = ("labels", "json_payload")
-
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`(file_name, raw_line)` of the text files below `folder`; names are relative to it."""
@@ -62,7 +59,7 @@ def _members(record: Json, schema: StructType) -> dict[str, Column]:
     return {
         field.name: (
             record.key(field.name).as_json()
-            if field.name in _JSON_FIELDS
+            if field.name in JSON_COLUMNS
             else _typed(record.key(field.name), field.dataType)
         )
         for field in schema

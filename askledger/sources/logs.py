@@ -1,10 +1,11 @@
 """Readers for raw logs, in batch and as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from askledger.periods import ALL_TIME, Period
-from askledger.schemas import LOG_ENTRY
+from askledger.schemas import JSON_COLUMNS, LOG_ENTRY
 from askledger.sources.tables import ARCHIVE, LABELS, Table
 
 # By default Spark silently ignores files a week older than the newest one it has seen.
@@ -17,10 +18,11 @@ def read_logs(
     """Raw logs from Parquet, ORC or JSON-lines files, or with `"table"` from a catalog table.
 
     Pass a wider `schema` to carry more columns; every job hands unknown columns on unchanged.
+    Labels and payloads that the source holds as VARIANT, maps or structs become JSON text.
     """
     if file_format == "table":
-        return spark.read.table(source)
-    return spark.read.format(file_format).schema(schema).load(source)
+        return _with_json_text(spark.read.table(source))
+    return _with_json_text(spark.read.format(file_format).schema(schema).load(source))
 
 
 def stream_logs(
@@ -34,7 +36,7 @@ def stream_logs(
     reader = spark.readStream.format(file_format).schema(schema).options(**STREAM_OPTIONS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.load(folder)
+    return _with_json_text(reader.load(folder))
 
 
 def stream_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -56,3 +58,14 @@ def read_archive(spark: SparkSession, path: str, period: Period = ALL_TIME) -> D
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
     """All stored labels; none if there is no label table yet."""
     return Table(spark, path, LABELS).read()
+
+
+def _with_json_text(logs: DataFrame) -> DataFrame:
+    def is_parsed(record: StructType, name: str) -> bool:
+        return not isinstance(record[name].dataType, StringType)
+
+    schema = logs.schema
+    as_text = {name: F.to_json(name) for name in JSON_COLUMNS if is_parsed(schema, name)}
+    if is_parsed(schema["resource"].dataType, "labels"):
+        as_text["resource"] = F.col("resource").withField("labels", F.to_json("resource.labels"))
+    return logs.withColumns(as_text) if as_text else logs
