@@ -17,11 +17,15 @@ def read_logs(
 ) -> DataFrame:
     """Raw logs from Parquet, ORC or JSON-lines files, or with `"table"` from a catalog table.
 
-    Pass a wider `schema` to carry more columns; every job hands unknown columns on unchanged.
-    Labels and payloads that the source holds as VARIANT, maps or structs become JSON text.
+    `source` may also be a table that a job has written, such as that of ingested files. Pass a
+    wider `schema` to carry more columns; every job hands unknown columns on unchanged. Labels and
+    payloads that the source holds as VARIANT, maps or structs become JSON text.
     """
     if file_format == "table":
         return _with_json_text(spark.read.table(source))
+    table = Table(spark, source, ARCHIVE)
+    if table.exists and not table.is_foreign:
+        return table.read()
     return _with_json_text(spark.read.format(file_format).schema(schema).load(source))
 
 

@@ -205,6 +205,8 @@ class Table:
 
     def _write_files(self, rows: DataFrame, folder: Location) -> list[str]:
         """Write the rows by date and return their dates."""
+        if {"write", "kind"} & {name.lower() for name in rows.columns}:
+            raise ValueError("rename the columns `write` and `kind`; the table's folders use them")
         column = self.spec.partition_column
         dated = rows.withColumn(column, self.spec.partition())
         if self.spec.cluster_by:

@@ -56,6 +56,16 @@ def test_watch_commands_stop_when_caught_up(spark, run, tmp_path):
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in expected} == expected
 
 
+def test_ingested_files_can_be_archived(run, tmp_path):
+    # The exported line is made up for the test.
+    times = '"timestamp": "2024-01-01T09:00:00Z", "receive_timestamp": "2024-01-01T09:00:01Z"'
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files/a.jsonl").write_text(f'{{{times}, "log_name": "api_errors"}}\n' * 2)
+    run("ingest @files @entries @quarantine @progress")
+    assert run("archive @entries @archive") == "archived 1 entries\n"
+    assert run("archive @entries @archive") == "archived 0 entries\n"
+
+
 def test_a_named_query_is_shown(run, small_snapshot):
     assert "prompt_injection" in run("query threat_totals", small_snapshot)
 

@@ -130,6 +130,8 @@ def test_new_columns_widen_a_table_but_types_are_fixed(open_table, rows):
     assert_holds(open_table(), (MON, "a", 1, None), (TUE, "b", 2, "x"))
     with pytest.raises(ValueError, match="stored as bigint"):
         open_table().append(rows((TUE, "c", 3)).withColumn("n", F.lit("three")))
+    with pytest.raises(ValueError, match="rename the columns"):
+        open_table().append(rows((TUE, "c", 3)).withColumn("kind", F.lit("any")))
 
 
 def test_other_data_in_the_folder_is_read_but_never_written(open_table, rows, spec, tmp_path):
