@@ -25,14 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askledger.llm.arrays import (
-    owners,
-    ranges,
-    runs,
-    scramble,
-    window_hashes,
-    window_minima,
-)
+from askledger.llm.arrays import ranges, runs, scramble, window_hashes, window_minima
 from askledger.llm.frames import numbered, unwrapped, with_carried
 from askledger.llm.shards import by_shard, shard_count
 from askledger.llm.staging import Store, stored, temporary_store
