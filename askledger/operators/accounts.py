@@ -25,8 +25,6 @@ from askledger.vocabulary import MASK
 class SuspicionLimits:
     """Where each sign of automation or misuse begins."""
 
-    # Accounts with fewer calls are not judged at all.
-    min_calls: int = 20
     calls_per_trace: float = 10
     calls_per_minute: int = 60
     # Rhythms are judged only over this many different minutes of activity.
@@ -80,6 +78,10 @@ def _phase(cycle: timedelta) -> Column:
     return micros_into("timestamp", cycle) * (math.tau / (cycle // MICROSECOND))
 
 
+def _surprise(observed: Column, expected: Column) -> Column:
+    return F.nvl(observed * F.log(F.try_divide(observed, expected)), F.lit(0))
+
+
 def suspicious_accounts(
     profiles: DataFrame, limits: SuspicionLimits = DEFAULT_SUSPICION
 ) -> DataFrame:
@@ -91,21 +93,22 @@ def suspicious_accounts(
     calls, failures = F.col("calls"), F.col("failures")
     # Leaving the account out keeps a dominant one from setting its own standard.
     usual_rate = (all_failures - failures + 1) / (all_calls - calls + 2)
-    expected = calls * usual_rate
-    spread = F.sqrt(expected * (1 - usual_rate))
-    tolerated = expected * limits.failure_rate_factor + spread * limits.failure_standard_errors
+    tolerated = usual_rate * limits.failure_rate_factor
+    # The likelihood ratio, unlike a normal approximation, also holds for a handful of calls.
+    surprise = _surprise(failures, calls * tolerated)
+    surprise += _surprise(calls - failures, calls * (1 - tolerated))
+    is_no_chance = 2 * surprise >= limits.failure_standard_errors**2
     has_rhythm = F.col("active_minutes") >= limits.min_active_minutes
     signs = {
         "reused_trace": F.col("calls_per_trace") >= limits.calls_per_trace,
         "bursts": F.col("peak_calls_per_minute") >= limits.calls_per_minute,
         "never_rests": has_rhythm & (F.col("day_concentration") <= limits.day_concentration),
         "clockwork": has_rhythm & (F.col("minute_concentration") >= limits.minute_concentration),
-        "failing": failures > tolerated,
+        "failing": (failures > calls * tolerated) & is_no_chance,
     }
     reasons = F.array_compact(F.array(*(F.when(shown, name) for name, shown in signs.items())))
     return (
-        profiles.where(calls >= limits.min_calls)
-        .withColumns({"call_share": calls / all_calls, "reasons": reasons})
+        profiles.withColumns({"call_share": calls / all_calls, "reasons": reasons})
         .where(F.size("reasons") > 0)
         .orderBy(F.size("reasons").desc(), calls.desc(), "user_id")
         .select(*profiles.columns, "call_share", F.array_join("reasons", ", ").alias("reasons"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from askledger.operators import accounts, summaries, usage
+from askledger.periods import ALL_TIME, Period
 from askledger.plans.summaries import store_summaries
 from askledger.queries.snapshot import Snapshot
 from askledger.sources.scratch import staged
@@ -61,11 +62,14 @@ def rolling_unique_users(spark: SparkSession, data_dir: str, days: int = 28) ->
     return summaries.rolling_users(stored, days)
 
 
-def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, rhythm and failures of every account."""
-    return accounts.account_profiles(Snapshot(spark, data_dir).window().activity)
+def account_profiles(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
+    """Volume, rhythm and failures of every account in the archive, or in a period of it."""
+    activity = period.restrict(Snapshot(spark, data_dir).history().activity)
+    return accounts.account_profiles(activity)
 
 
-def suspicious_user_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_user_detection(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """The accounts that behave like scripts or probes, with the reasons."""
-    return accounts.suspicious_accounts(staged(account_profiles(spark, data_dir)))
+    return accounts.suspicious_accounts(staged(account_profiles(spark, data_dir, period)))

@@ -5,8 +5,9 @@ from datetime import timedelta
 
 from askledger.operators.accounts import account_profiles, suspicious_accounts
 from askledger.operators.activity import typed_activity
+from askledger.periods import Period
 from askledger.queries.usage import suspicious_user_detection
-from tests.builders import logs_frame, search
+from tests.builders import logs_frame, search, write_file
 from tests.comparison import assert_rows
 from tests.two_days import MON, NOON
 
@@ -52,6 +53,7 @@ def test_each_kind_of_script_is_found_and_no_heavy_person_is(spark):
         *calls("poller", 600, lambda: MON + timedelta(days=chance.uniform(0, 20))),
         *calls("timer", 150, lambda: office_time().replace(second=0)),
         *calls("prober", 80, failing=0.7),
+        *calls("brief prober", 19, failing=1),
     ]
     profiles = account_profiles(typed_activity(logs_frame(spark, entries)))
     assert_rows(
@@ -62,10 +64,18 @@ def test_each_kind_of_script_is_found_and_no_heavy_person_is(spark):
             ("poller", "never_rests"),
             ("timer", "clockwork"),
             ("prober", "failing"),
+            ("brief prober", "failing"),
         ],
     )
 
 
+def test_an_account_from_before_the_window_is_judged_too(spark, tmp_path):
+    entries = [search("2020-01-01", user="long gone", trace="one") for _ in range(12)]
+    write_file(tmp_path / "log_archive.parquet", entries)
+    assert_rows(suspicious_user_detection(spark, str(tmp_path)).select("user_id"), [("long gone",)])
+    assert suspicious_user_detection(spark, str(tmp_path), Period(start=MON)).isEmpty()
+
+
 def test_the_snapshots_batch_account_is_singled_out(spark, snapshot):
     found = suspicious_user_detection(spark, snapshot).select("user_id", "reasons")
     assert_rows(found, [("svc-batch@corp.example", "reused_trace")])
