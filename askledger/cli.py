@@ -10,12 +10,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from askledger.models.cue_model import CueModel
+from askledger.models.generation import DEFAULT_OPTIONS, GenerationOptions
 from askledger.models.hosted_model import HostedModel
-from askledger.operators.questions import readable_questions
+from askledger.operators.questions import MAX_QUESTION_CHARS, readable_questions
 from askledger.operators.summaries import weekly_latency
 from askledger.periods import DEFAULT_WINDOW_DAYS, Period
-from askledger.plans import archiving, labelling
+from askledger.plans import archiving, labelling, maintenance
 from askledger.plans.dashboard import DashboardSettings, refresh_dashboard
+from askledger.plans.erasure import erase_users
 from askledger.plans.exports import export_conversations, export_masked_activity
 from askledger.plans.summaries import summarise_days
 from askledger.plans.training import train_classifiers
@@ -30,12 +32,12 @@ from askledger.sources.logs import (
     stream_archive,
     stream_logs,
 )
-from askledger.sources.tables import unused_folders
+from askledger.sources.scratch import scratch_database
 from askledger.streaming.archiving import start_archiving
 from askledger.streaming.guardrail import start_guardrail_counts
 from askledger.streaming.ingest import start_file_ingest
 from askledger.streaming.labelling import start_labelling
-from askledger.streaming.latency import start_trace_latency
+from askledger.streaming.latency import compact_trace_latency, start_trace_latency
 from askledger.streaming.typed_tables import start_typed_tables
 from askledger.streaming.usage import start_daily_usage
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
@@ -55,6 +57,9 @@ _OPTIONS = {
     "last_day": {"type": date.fromisoformat, "help": "last UTC day, included"},
     "hold_out_from": {"type": datetime.fromisoformat, "help": "later questions are the test set"},
     "models": {"help": "new folder for the trained models"},
+    "figures": {"help": "folder of the table that keeps the expired days' figures"},
+    "days": {"type": int, "help": "how many days of logs to keep"},
+    "users": {"nargs": "+", "help": "the users, spelled exactly as in the logs"},
     "statement": {"help": "SQL over the published views"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "see `askledger list`"},
     "data_dir": {"help": "folder of a snapshot's tables"},
@@ -85,6 +90,23 @@ _OPTIONS = {
     "--key-variable": {"help": "the executors' environment variable that holds the API key"},
     "--model-rules": {"help": "Parquet table of cue rules, to use instead of a hosted model"},
     "--model-tasks": {"type": int, "help": "how many tasks call the model at once"},
+    "--questions-per-task": {
+        "type": int,
+        "default": labelling.Labeller.questions_per_task,
+        "help": "store the labels each time every task has asked this many questions",
+    },
+    "--question-chars": {
+        "type": int,
+        "default": MAX_QUESTION_CHARS,
+        "help": "how much of a question the model is shown; 0 is all of it",
+    },
+    "--reply-tokens": {
+        "type": int,
+        "default": DEFAULT_OPTIONS.max_output_tokens,
+        "help": "how long a reply of the model may be",
+    },
+    "--database": {"help": "the catalog's database for the views; default: the current one"},
+    "--file-megabytes": {"type": float, "default": 128, "help": "the file size to aim for"},
     "--naming": {
         "type": lambda text: LogNaming(**json.loads(text)),
         "default": DEFAULT_NAMING,
@@ -93,7 +115,10 @@ _OPTIONS = {
     "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
 }
-_MODEL = "--model-url --model-name --key-variable --model-rules --model-tasks"
+_MODEL = (
+    "--model-url --model-name --key-variable --model-rules --model-tasks --questions-per-task "
+    "--question-chars --reply-tokens"
+)
 _RESULT = "--output --rows"
 _STREAM = "checkpoint --every-minutes"
 _LOG_STREAM = f"{_STREAM} --format --files-per-batch"
@@ -129,7 +154,7 @@ def label(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "logs archive --labels --format --as-of --window-days --lookback-hours --no-archiving "
-    f"{_MODEL} --naming {_RESULT}"
+    f"--distrust-future --database {_MODEL} --naming {_RESULT}"
 )
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Archive, label if a model is given, and report the daily headline figures."""
@@ -144,17 +169,26 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         labelling=has_model,
         labeller=_labeller(spark, args) if has_model else None,
         naming=args.naming,
+        distrust_future=args.distrust_future,
+        database=args.database,
     )
     _deliver(refresh_dashboard(read_logs(spark, args.logs, args.format), settings), args)
 
 
+@_command("archive --labels --typed --as-of --window-days --naming --database")
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the dashboard's views in the catalog, for every session that shares it."""
+    print(f"published {len(_publish(spark, args, args.database))} views")
+
+
 @_command(f"archive statement --labels --typed --as-of --window-days --naming {_RESULT}")
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL over the dashboard's views."""
-    publish_views(
-        spark, args.archive, args.labels, args.as_of, args.window_days, args.naming, args.typed
-    )
-    _deliver(spark.sql(args.statement), args)
+    """Run SQL over a private copy of the dashboard's views."""
+    with scratch_database(spark) as database:
+        _publish(spark, args, database)
+        reader = spark.newSession()
+        reader.catalog.setCurrentDatabase(database)
+        _deliver(reader.sql(args.statement), args)
 
 
 @_command(f"name data_dir {_RESULT}")
@@ -200,15 +234,37 @@ def train(spark: SparkSession, args: Namespace) -> None:
 @_command("archive --naming")
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Take the inspections that no user caused out of the archive."""
-    report = archiving.purge_self_traffic(spark, args.archive, args.naming)
+    report = maintenance.purge_self_traffic(spark, args.archive, args.naming)
     report.groupBy().sum("kept", "removed").show()
 
 
-@_command("archive first_day last_day")
+@_command("archive")
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Check that a Parquet table from another tool can be maintained as the archive."""
+    print(f"adopted {len(maintenance.adopt_archive(spark, args.archive))} days")
+
+
+@_command("archive first_day last_day --file-megabytes")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that frequent runs have left in some past days of the archive."""
-    days = Period.of_days(args.first_day, args.last_day)
-    print(f"compacted {len(archiving.compact_archive(spark, args.archive, days))} days")
+    days, size = Period.of_days(args.first_day, args.last_day), int(args.file_megabytes * 2**20)
+    for day in maintenance.compact_archive(spark, args.archive, days, size):
+        print(f"{day.day}: {day.files_before} files became {day.files_after}")
+
+
+@_command("archive figures days --as-of --naming")
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Take old days out of the archive, keeping their anonymous figures."""
+    when = (timedelta(days=args.days), args.as_of)
+    days = maintenance.expire_archive(spark, args.archive, args.figures, *when, args.naming)
+    print(f"expired {len(days)} days")
+
+
+@_command("archive labels users --typed --naming")
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Take some users' calls out of the archive, with their trace events and labels."""
+    report = erase_users(spark, args.archive, args.labels, args.users, args.naming, args.typed)
+    report.groupBy("table_name").sum("kept", "removed").show()
 
 
 @_command("logs archive labels --format --naming")
@@ -220,10 +276,9 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("table")
-def unused(spark: SparkSession, args: Namespace) -> None:
-    """List a table's folders of replaced rows, for a retention policy to expire."""
-    for folder in unused_folders(spark, args.table):
-        print(folder)
+def compact_latency(spark: SparkSession, args: Namespace) -> None:
+    """Drop the outdated rows from the table that watch-latency keeps."""
+    print(f"kept {compact_trace_latency(spark, args.table)} traces")
 
 
 @_command(f"files table quarantine {_STREAM}")
@@ -278,6 +333,13 @@ def watch_latency(spark: SparkSession, args: Namespace) -> None:
     start_trace_latency(logs, args.table, args.checkpoint, args.every).awaitTermination()
 
 
+def _publish(spark: SparkSession, args: Namespace, database: str | None) -> list[str]:
+    window = (args.as_of, args.window_days)
+    return publish_views(
+        spark, args.archive, args.labels, *window, args.naming, args.typed, database
+    )
+
+
 def _arriving_logs(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_logs(spark, args.logs, args.format, max_files_per_batch=args.files_per_batch)
 
@@ -289,7 +351,10 @@ def _labeller(spark: SparkSession, args: Namespace) -> labelling.Labeller:
         model = HostedModel(args.model_url, args.model_name, args.key_variable)
     else:
         raise SystemExit("labelling needs --model-url with --model-name, or --model-rules")
-    return labelling.Labeller(model, tasks=args.model_tasks)
+    options = GenerationOptions(max_output_tokens=args.reply_tokens)
+    return labelling.Labeller(
+        model, options, args.question_chars or None, args.model_tasks, args.questions_per_task
+    )
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

@@ -142,6 +142,11 @@ def may_mention(column: str, word: str) -> Column:
     return text.contains(f'"{word}"') | text.contains("\\u00")
 
 
+def document_sql(column: str) -> str:
+    """SQL for a VARIANT whose element `$[0]` is the text's document; null if it is not valid."""
+    return f"transform(array({_wrapped(column)}), wrapped -> {_if_complete('wrapped')})[0]"
+
+
 def _wrapped(column: str) -> str:
     """SQL that parses the text as the first element of a list, followed by an end mark."""
     return f"""try_parse_json(concat('[', {column}, ',"{_END_MARK}"]'))"""

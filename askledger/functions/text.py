@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Cited addresses often lack a scheme or hold spaces and underscores, which `parse_url` rejects.
-_HOST = (
+HOST_PATTERN = (
     r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?"  # scheme
     r"(?:[^/?#]*@)?"  # user
     r"([^/?#]*?)"
@@ -13,7 +13,7 @@ _HOST = (
 )
 
 # The segment of a resource name that identifies the app.
-_ENGINE = r"/engines/([^/]+)"
+ENGINE_PATTERN = r"/engines/([^/]+)"
 
 
 def non_empty(text: Column) -> Column:
@@ -23,12 +23,12 @@ def non_empty(text: Column) -> Column:
 
 def host_of(uri: Column) -> Column:
     """The host of a loosely written address, without user or port and with its case kept."""
-    return non_empty(F.regexp_extract(uri, _HOST, 1))
+    return non_empty(F.regexp_extract(uri, HOST_PATTERN, 1))
 
 
 def engine_of(resource_name: Column) -> Column:
     """The id of the app that a resource name belongs to."""
-    return F.nullif(F.regexp_extract(resource_name, _ENGINE, 1), F.lit(""))
+    return F.nullif(F.regexp_extract(resource_name, ENGINE_PATTERN, 1), F.lit(""))
 
 
 def join_present(texts: Column, separator: str) -> Column:

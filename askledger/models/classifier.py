@@ -1,82 +1,108 @@
-"""Naive Bayes over hashed words, which learns a label from the questions already labelled.
+"""Naive Bayes over words, which learns a label from the questions already labelled.
 
-Training is a single aggregation and predicting needs no shuffle. The model's size is fixed by the
-two constants below, whatever the number of examples.
+The model is two tables, so it can have any number of classes and words. For each word, the classes
+that hold under a fiftieth of its uses share one pooled likelihood. Only the others need a row,
+which says how much likelier they make the word. A word that all classes use thus has few rows or
+none, and scoring never pairs every question with every class.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from askledger.operators.reshaping import top_n
-from askledger.sources.files import Location
-
-WORD_BUCKETS = 2**15
-
-# Topics are free text with a long tail of one-offs. Only the commonest can be predicted.
-MAX_CLASSES = 100
+from askledger.operators.reshaping import broadcast_if_small, top_n
+from askledger.sources.scratch import staging
 
 # Words in any script, and single marks and emoji, which say much about intent and mood.
 _TOKEN = r"[\p{L}\p{M}]+|[\p{P}\p{S}]"
 
-# Most buckets are empty, so the usual add-one smoothing would drown the counts of small classes.
-_SMOOTHING = 0.05
+_OWN_LIKELIHOOD_FROM = 1 / 50
+
+# Every word is taken to have this many more uses, spread over the classes by their size.
+_SMOOTHING = 1.0
 
 
 @dataclass(frozen=True)
 class QuestionClassifier:
-    """Predicts one of `classes`, commonest first, from the `question` column alone."""
+    """Predicts a label from the `question` column alone.
 
-    classes: tuple[str, ...]
-    bayes: NaiveBayesModel | None
+    `weights` has a `word`, a `label`, the logarithm of the word's `evidence` for it, and that of
+    the label's `prior` relative to the `commonest`, which is None if there was nothing to learn.
+    """
+
+    weights: DataFrame
+    commonest: str | None
 
     @classmethod
-    def train(cls, examples: DataFrame, label: str) -> QuestionClassifier:
-        """Learn the column `label` from the examples that have it."""
-        counts = examples.where(F.col(label).isNotNull()).groupBy(label).count()
-        classes = [row[label] for row in top_n(counts, label, "count", MAX_CLASSES).collect()]
-        if len(classes) < 2:
-            return cls(tuple(classes), None)
-        number = F.array_position(F.lit(classes), F.col(label)) - 1
-        numbered = examples.where(F.col(label).isin(classes)).select("question", number.alias("y"))
-        learner = NaiveBayes(featuresCol="_words", labelCol="y", smoothing=_SMOOTHING)
-        learner.setParams(predictionCol="_class", rawPredictionCol="", probabilityCol="")
-        return cls(tuple(classes), learner.fit(_with_words(numbered)))
+    def train(cls, examples: DataFrame, label: str, path: str) -> QuestionClassifier:
+        """Learn the column `label` from the examples that have it, into a new folder."""
+        known = examples.select(F.col(label).alias("label"), _words().alias("words")).dropna()
+        uses = known.select("label", F.explode("words").alias("word")).groupBy("label", "word")
+        sizes = [F.count("*").alias("examples"), F.sum(F.size("words")).alias("class_uses")]
+        per_class = known.groupBy("label").agg(*sizes)
+        with staging(uses.count()) as counts, staging(per_class) as classes:
+            _weights(counts, classes).write.parquet(f"{path}/weights")
+            # The classes go last, so that half a model never loads.
+            classes.write.parquet(f"{path}/classes")
+        return cls.load(examples.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> QuestionClassifier:
-        classes = tuple(json.loads(Location(spark, f"{path}/classes.json").read_text()))
-        return cls(classes, NaiveBayesModel.load(f"{path}/bayes") if len(classes) > 1 else None)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder. The classes go last, so half a model never loads."""
-        if self.bayes is not None:
-            self.bayes.save(f"{path}/bayes")
-        Location(spark, f"{path}/classes.json").write_text(json.dumps(self.classes))
-
-    @property
-    def commonest(self) -> str | None:
-        """The best guess without reading the question; None if there was nothing to learn from."""
-        return self.classes[0] if self.classes else None
-
-    def predict(self, questions: DataFrame, output: str) -> DataFrame:
-        """Add the predicted class as the column `output`."""
-        if self.bayes is None:
-            return questions.withColumn(output, F.lit(self.commonest).cast("string"))
-        name = F.get(F.lit(list(self.classes)), F.col("_class").cast("int"))
-        predicted = self.bayes.transform(_with_words(questions))
-        return predicted.withColumn(output, name).drop("_words", "_class")
-
-
-def _with_words(questions: DataFrame) -> DataFrame:
-    tokenizer = RegexTokenizer(inputCol="question", outputCol="_tokens", pattern=_TOKEN, gaps=False)
-    hashing = HashingTF(
-        inputCol="_tokens", outputCol="_words", numFeatures=WORD_BUCKETS, binary=True
+        commonest = top_n(spark.read.parquet(f"{path}/classes"), "label", "examples", 1).first()
+        return cls(spark.read.parquet(f"{path}/weights"), commonest and commonest["label"])
+
+    def predict(self, questions: DataFrame) -> DataFrame:
+        """The likeliest `label` by `text_key`; for a text without a row it is the commonest."""
+        scores = (
+            questions.select(text_key().alias("text_key"), _words().alias("words"))
+            .distinct()
+            .select("text_key", F.explode("words").alias("word"))
+            .join(self.weights, "word")
+            .groupBy("text_key", "label", "prior")
+            .agg((F.col("prior") + F.sum("evidence")).alias("score"))
+        )
+        # Without evidence the commonest label scores zero, and no other label scores more.
+        best = F.max(F.struct("score", "prior", "label"))["label"].alias("label")
+        return scores.where(F.col("score") > 0).groupBy("text_key").agg(best)
+
+
+def text_key() -> Column:
+    """A digest of the `question`, so that equal texts are scored once."""
+    return F.unhex(F.sha2("question", 256))
+
+
+def _words() -> Column:
+    """The hashes of a question's distinct words."""
+    words = F.regexp_extract_all(F.lower("question"), F.lit(_TOKEN), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def _weights(counts: DataFrame, classes: DataFrame) -> DataFrame:
+    all_uses, most_examples = classes.agg(F.sum("class_uses"), F.max("examples")).first()
+    words = counts.groupBy("word").agg(F.sum("count").alias("word_uses"))
+    own = counts.join(broadcast_if_small(words), "word").where(
+        F.col("count") >= _OWN_LIKELIHOOD_FROM * F.col("word_uses")
+    )
+
+    def likelihood(uses: Column, class_uses: Column) -> Column:
+        return F.nvl(F.try_divide(uses, class_uses), F.lit(0)) * (all_uses or 0) + _SMOOTHING
+
+    of_word = Window.partitionBy("word")
+    pooled = likelihood(
+        F.col("word_uses") - F.sum("count").over(of_word),
+        (all_uses or 0) - F.sum("class_uses").over(of_word),
+    )
+    return own.join(classes, "label").select(
+        "word",
+        "label",
+        _exact_log(likelihood(F.col("count"), F.col("class_uses")) / pooled).alias("evidence"),
+        _exact_log(F.col("examples") / (most_examples or 1)).alias("prior"),
     )
-    return hashing.transform(tokenizer.transform(questions)).drop("_tokens")
+
+
+def _exact_log(ratio: Column) -> Column:
+    """In millionths, so that sums do not depend on the order of their terms."""
+    return F.rint(F.log(ratio) * 1e6).cast("long")

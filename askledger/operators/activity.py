@@ -9,6 +9,7 @@ from askledger.functions.json_values import Json, document, may_mention, with_js
 from askledger.functions.reuse import reused
 from askledger.functions.text import engine_of, host_of, join_present, non_empty
 from askledger.operators.families import in_log, with_day
+from askledger.schemas import IDENTITY
 from askledger.vocabulary import (
     ASSISTANT_TURN,
     DEFAULT_NAMING,
@@ -22,6 +23,14 @@ UNKNOWN_SOURCE = "(unknown)"
 # The typed columns that hold what people wrote and read.
 TEXT_COLUMNS = ("query_text", "question_text", "answer_text")
 
+# The typed columns that are shown to users.
+FLAT_ACTIVITY = (
+    *IDENTITY,
+    *("severity", "trace", "user_id", "method", "engine_id", "state"),
+    *TEXT_COLUMNS,
+    *("agent_ids", "sources", "page_agent_id", "page_type"),
+)
+
 _ENVELOPE = ("log_name", "timestamp", "insert_id", "receive_timestamp", "severity", "trace", "day")
 
 _REPLIES = "response.answer.replies[]"

@@ -14,7 +14,7 @@ from askledger.schemas import LOG_DATE
 from askledger.vocabulary import DEFAULT_NAMING, REQUEST_EVENT, RESPONSE_EVENT, LogNaming
 
 # Part of the name of every model event log that a service writes, tool messages included.
-_MODEL_EVENT_MARK = "2Fgen_ai"
+MODEL_EVENT_MARK = "2Fgen_ai"
 
 
 @reused
@@ -31,7 +31,7 @@ def is_turn_event() -> Column:
 
 def is_model_event() -> Column:
     """Whether the entry is in any of a service's model event logs."""
-    return F.col("log_name").contains(_MODEL_EVENT_MARK)
+    return F.col("log_name").contains(MODEL_EVENT_MARK)
 
 
 def is_assistant_entry(naming: LogNaming = DEFAULT_NAMING) -> Column:

@@ -16,7 +16,7 @@ from askledger.schemas import IDENTITY
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
 # Where each threat's result lies under `sanitizationResult.filterResults`, and what marks a hit.
-_THREAT_PATHS = {
+THREAT_PATHS = {
     "dangerous": "rai.raiFilterResult.raiFilterTypeResults.dangerous",
     "harassment": "rai.raiFilterResult.raiFilterTypeResults.harassment",
     "hate_speech": "rai.raiFilterResult.raiFilterTypeResults.hate_speech",
@@ -24,11 +24,18 @@ _THREAT_PATHS = {
     "csam": "csam.csamFilterFilterResult",
     "prompt_injection": "pi_and_jailbreak.piAndJailbreakFilterResult",
 }
-_HIT = "MATCH_FOUND"
+HIT = "MATCH_FOUND"
 
-THREATS = tuple(_THREAT_PATHS)
+THREATS = tuple(THREAT_PATHS)
 HARMFUL_CONTENT = tuple(threat for threat in THREATS if threat != "prompt_injection")
 
+# The typed columns that are shown to users.
+FLAT_INSPECTIONS = (
+    *IDENTITY,
+    *("client_name", "user_traffic", "template_id", "operation", "verdict", "match_found"),
+    *THREATS,
+)
+
 
 def typed_inspections(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
     """One row per inspection of a prompt or answer fragment, whoever caused it.
@@ -50,7 +57,7 @@ def findings(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> DataFrame:
 
     Most inspections find nothing, and that shows in their raw text, so few payloads are parsed.
     """
-    with_hit = F.when(may_mention("json_payload", _HIT), F.col("json_payload"))
+    with_hit = F.when(may_mention("json_payload", HIT), F.col("json_payload"))
     return _typed(logs.withColumn("json_payload", with_hit), naming, _hit_flags())
 
 
@@ -75,7 +82,7 @@ def _outcome_fields(block_verdict: str) -> dict[str, Column]:
 def _hit_flags() -> dict[str, Column]:
     result = document().at("sanitizationResult")
     threats = {
-        threat: result.at(f"filterResults.{path}.matchState").equals(_HIT)
-        for threat, path in _THREAT_PATHS.items()
+        threat: result.at(f"filterResults.{path}.matchState").equals(HIT)
+        for threat, path in THREAT_PATHS.items()
     }
-    return {"match_found": result.at("filterMatchState").equals(_HIT), **threats}
+    return {"match_found": result.at("filterMatchState").equals(HIT), **threats}

@@ -17,8 +17,9 @@ from askledger.operators.families import (
     is_self_traffic,
     is_turn_event,
 )
-from askledger.operators.reshaping import over_trailing_days
+from askledger.operators.reshaping import broadcast_if_small, over_trailing_days
 from askledger.schemas import IDENTITY
+from askledger.sources.scratch import staged
 from askledger.vocabulary import DEFAULT_NAMING, MASK, LogNaming
 
 
@@ -186,7 +187,7 @@ def lookback_losses(
     )
     # The running maximum is over one row per hour of retention, whatever the logs' volume.
     earlier_runs = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
+    marks = staged(
         entries.groupBy("run")
         .agg(F.max("timestamp").alias("newest"))
         .select("run", F.max("newest").over(earlier_runs).alias("mark"))
@@ -199,7 +200,7 @@ def lookback_losses(
         for hours in lookback_hours
     ]
     return (
-        entries.join(marks, "run")
+        entries.join(broadcast_if_small(marks), "run")
         .groupBy(utc_day("timestamp").alias("day"))
         .agg(F.count("*").alias("entries"), F.array(*losses).alias("losses"))
         .select("day", "entries", F.inline("losses"))

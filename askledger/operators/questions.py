@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askledger.functions.json_values import text_of, with_json_fields
+from askledger.functions.json_values import may_mention, text_of, with_json_fields
 from askledger.functions.times import utc_day
 from askledger.operators.activity import is_query, typed_activity
-from askledger.operators.reshaping import first_per_key
+from askledger.operators.families import in_log
+from askledger.operators.reshaping import broadcast_if_small, first_per_key, join_on_timestamp
 from askledger.schemas import IDENTITY, LABEL, LABEL_FIELDS
-from askledger.vocabulary import DEFAULT_NAMING, INTENTS, MASK, SENTIMENTS, LogNaming
+from askledger.vocabulary import (
+    ASSISTANT_TURN,
+    DEFAULT_NAMING,
+    INTENTS,
+    MASK,
+    SEARCH,
+    SENTIMENTS,
+    LogNaming,
+)
 
 INSTRUCTION = (
     "Below is a message that an employee sent to a workplace assistant. Reply with one JSON "
@@ -41,15 +50,30 @@ def readable_questions(logs: DataFrame, naming: LogNaming = DEFAULT_NAMING) -> D
     )
 
 
-def pending_questions(questions: DataFrame, labels: DataFrame) -> DataFrame:
-    """One question for each timestamp without a label: the earliest received, then the smallest.
+def unlabelled_times(
+    logs: DataFrame, labels: DataFrame, naming: LogNaming = DEFAULT_NAMING
+) -> DataFrame:
+    """The distinct timestamps of the API calls that have no label. No payload is read.
 
     Age plays no part, so late questions and those whose label was deleted are found again.
     """
-    candidates = questions.select("timestamp", "receive_timestamp", "question")
+    called = logs.where(in_log(naming.activity_log)).select("timestamp").distinct()
+    return called.join(labels.select("timestamp").distinct(), "timestamp", "left_anti")
+
+
+def pending_questions(
+    logs: DataFrame, times: DataFrame, naming: LogNaming = DEFAULT_NAMING
+) -> DataFrame:
+    """One question for each of the `unlabelled_times`: the earliest received, then the smallest.
+
+    Only the calls at those times are parsed. The times are counted first, so stage them.
+    """
+    may_ask = may_mention("json_payload", SEARCH) | may_mention("json_payload", ASSISTANT_TURN)
+    calls = logs.where(in_log(naming.activity_log) & may_ask)
+    unlabelled = join_on_timestamp(calls, broadcast_if_small(times), "left_semi")
+    candidates = readable_questions(unlabelled, naming).drop("log_name", "insert_id")
     chosen = first_per_key(candidates, ["timestamp"], ["receive_timestamp", "question"])
-    labelled = labels.select("timestamp").distinct()
-    return chosen.join(labelled, "timestamp", "left_anti").select("timestamp", "question")
+    return chosen.select("timestamp", "question")
 
 
 def build_prompts(pending: DataFrame, max_chars: int | None = MAX_QUESTION_CHARS) -> DataFrame:

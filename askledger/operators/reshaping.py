@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 
 from askledger.functions.times import DAY, MICROSECOND
 
+# At a few dozen bytes each, this many keys take some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Hint a broadcast of fixed-width rows if a count finds few enough; else a join shuffles."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""

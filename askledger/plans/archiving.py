@@ -4,18 +4,18 @@ Live logs expire and are mostly unrelated traffic. The archive outlives them and
 day and clustered by log name, so a chart reads only its own days and family.
 """
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askledger.functions.times import EPOCH
-from askledger.operators.families import archivable, is_self_traffic, with_day
+from askledger.operators.families import archivable
 from askledger.operators.log_audits import archive_gaps
 from askledger.periods import ALL_TIME, Period, as_utc
 from askledger.sources.logs import read_archive
-from askledger.sources.merge import entry_key, insert_missing
-from askledger.sources.tables import ARCHIVE, Partitions, Table
+from askledger.sources.merge import insert_entries
+from askledger.sources.tables import ARCHIVE, Table
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
 DEFAULT_LOOKBACK = timedelta(hours=3)
@@ -40,23 +40,14 @@ def archive_logs(
     """
     check_lookback(lookback)
     archive = Table(source.sparkSession, archive_path, ARCHIVE)
-    due = ALL_TIME
-    if archive.exists:
-        trusted = Period(end=run_time or datetime.now(UTC)) if distrust_future else ALL_TIME
-        due = Period(start=_newest_timestamp(archive, trusted) - lookback)
     if run_time is not None:
         source = source.where(F.col("receive_timestamp") <= as_utc(run_time))
-    insert_entries(archive, due.restrict(source), due, naming)
-    return archive.read_last_write()
-
-
-def insert_entries(archive: Table, logs: DataFrame, days: Partitions, naming: LogNaming) -> None:
-    """Insert the earliest received delivery of each archivable entry that the archive lacks.
-
-    All of `logs` must lie on `days`, the only part of the archive that is read.
-    """
-    entries = archivable(logs, naming)
-    insert_missing(archive, entries, entry_key(), days, prefer=["receive_timestamp"])
+    with archive.locked():
+        due = ALL_TIME
+        if archive.exists:
+            trusted = Period(end=run_time or datetime.now(UTC)) if distrust_future else ALL_TIME
+            due = Period(start=_newest_timestamp(archive, trusted) - lookback)
+        return insert_entries(archive, archivable(due.restrict(source), naming), due)
 
 
 def check_lookback(lookback: timedelta) -> None:
@@ -66,11 +57,12 @@ def check_lookback(lookback: timedelta) -> None:
 
 
 def _newest_timestamp(archive: Table, within: Period = ALL_TIME) -> datetime:
-    """The archive's high-water mark, from its last days alone; the epoch while it is empty."""
-    days = [day for day in archive.partitions() if day in within]
-    # The day on which the period ends may hold nothing from before that end.
-    last_days = days[-2:] if within.end else days[-1:]
-    return Period.covering(within.restrict(archive.read(last_days))).last_instant or EPOCH
+    """The archive's high-water mark, from its last day with rows; the epoch while it is empty."""
+    # Parquet that is not partitioned has no days to choose from, and is read whole.
+    for days in [[day] for day in reversed(archive.partitions(within))] or [[]]:
+        if newest := Period.covering(within.restrict(archive.read(days))).last_instant:
+            return newest
+    return EPOCH
 
 
 def audit_gaps(
@@ -84,37 +76,3 @@ def audit_gaps(
     bound = _newest_timestamp(Table(spark, archive_path, ARCHIVE)) - lookback
     same_days = read_archive(spark, archive_path, Period.covering(source))
     return archive_gaps(source, same_days, bound, naming)
-
-
-def purge_self_traffic(
-    spark: SparkSession, archive_path: str, naming: LogNaming = DEFAULT_NAMING
-) -> DataFrame:
-    """Take the inspections that no user caused out of the archive, rewriting only their days.
-
-    Returns the rows `kept` and `removed` per day and log name.
-    """
-    archive = Table(spark, archive_path, ARCHIVE)
-    before = archive.read()
-    days = archive.partitions_of(before.where(is_self_traffic(naming)))
-    if days:
-        archive.replace(archive.read(days).where(~is_self_traffic(naming)), days)
-    tagged = before.withColumn("after", F.lit(False)).unionByName(
-        archive.read().withColumn("after", F.lit(True))
-    )
-    kept = F.count_if("after")
-    return (
-        with_day(tagged)
-        .groupBy("day", "log_name")
-        .agg(kept.alias("kept"), (F.count_if(~F.col("after")) - kept).alias("removed"))
-    )
-
-
-def compact_archive(
-    spark: SparkSession, archive_path: str, period: Period = ALL_TIME
-) -> list[date]:
-    """Rewrite in one piece each day of the period that many runs appended to; return those days."""
-    archive = Table(spark, archive_path, ARCHIVE)
-    days = [day for day in archive.partitions(min_writes=2) if day in period]
-    if days:
-        archive.replace(archive.read(days), days)
-    return days

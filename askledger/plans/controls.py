@@ -1,20 +1,24 @@
-"""A dashboard page's period, app and user controls, each applied only where it fits."""
+"""A dashboard page's controls and clicked values, each applied only to the views that it fits."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.functions.ratios import total
 from askledger.operators.reshaping import stacked
 from askledger.operators.typed_logs import TypedLogs
-from askledger.periods import ALL_TIME, Period
-from askledger.plans.views import LABEL_VIEWS, LOG_VIEWS
+from askledger.periods import ALL_TIME, Period, as_utc
+from askledger.plans.views import all_views
 from askledger.sources.logs import read_archive, read_labels
 from askledger.sources.scratch import staged
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
+# The allowed values of some columns. Null is allowed only where None is listed.
+Selection = Mapping[str, Collection[object]]
+
 # The page's views, and what it totals up for each.
 _MEASURES = {
     "daily_queries": "queries",
@@ -43,10 +47,9 @@ class Controls:
         """Filter any view by those controls whose column it has."""
         if "day" in view.columns:
             view = self.days.whole_days().restrict(view, "day")
-        for column, wanted in (("engine_id", self.engine_id), ("user_id", self.user_id)):
-            if wanted is not None and column in view.columns:
-                view = view.where(F.col(column) == wanted)
-        return view
+        chosen = {"engine_id": self.engine_id, "user_id": self.user_id}
+        selection = {name: [value] for name, value in chosen.items() if value is not None}
+        return view.where(_is_selected(view, selection))
 
 
 def controlled_views(
@@ -56,29 +59,75 @@ def controlled_views(
     controls: Controls,
     naming: LogNaming = DEFAULT_NAMING,
 ) -> dict[str, DataFrame]:
-    """The page's views by name, filtered by the controls.
+    """All 25 views by name, filtered by the controls.
 
     Only the period's days of the archive are read, which also bounds the views that have no day.
-    The activity is parsed once for all the views that do not show texts.
     """
     logs = TypedLogs(read_archive(spark, archive_path, controls.days), naming)
-    unused = ("json_payload", "log_name", "insert_id", "receive_timestamp", "trace")
-    logs = logs.using(activity=staged(logs.activity.drop(*unused)))
-    labels = read_labels(spark, labels_path)
+    views = page_views(logs, read_labels(spark, labels_path))
+    return {name: controls.apply(view) for name, view in views.items()}
 
-    def view(name: str) -> DataFrame:
-        return LOG_VIEWS[name](logs) if name in LOG_VIEWS else LABEL_VIEWS[name](labels)
 
-    return {name: controls.apply(view(name)) for name in _MEASURES}
+def page_views(logs: TypedLogs, labels: DataFrame) -> dict[str, DataFrame]:
+    """All 25 views, with the activity parsed once for those that do not show texts."""
+    unused = ("json_payload", "log_name", "insert_id", "receive_timestamp")
+    return all_views(logs.using(activity=staged(logs.activity.drop(*unused))), labels)
 
 
 def page_totals(views: Mapping[str, DataFrame]) -> DataFrame:
-    """`(view_name, row_count, total)` for each of the `controlled_views`."""
+    """`(view_name, row_count, total)` for those of the `controlled_views` that the page shows."""
     return stacked(
-        view.agg(
+        views[name].agg(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
-            total(F.expr(_MEASURES[name])).alias("total"),
+            total(F.expr(measure)).alias("total"),
         )
-        for name, view in views.items()
+        for name, measure in _MEASURES.items()
     )
+
+
+def cross_filtered(views: Mapping[str, DataFrame], selection: Selection) -> dict[str, DataFrame]:
+    """Each view's rows in which every selected column that it has holds an allowed value."""
+    return {name: view.where(_is_selected(view, selection)) for name, view in views.items()}
+
+
+def selection_totals(
+    views: Mapping[str, DataFrame], selections: Mapping[str, Selection]
+) -> DataFrame:
+    """The rows that `cross_filtered` leaves of each view, and the sum of all their counts.
+
+    Each view is computed once for all the named selections.
+    """
+
+    def totals(view_name: str, view: DataFrame) -> DataFrame:
+        counts = [name for name, kind in view.dtypes if kind == "bigint" and name != "hour_of_day"]
+        summed = sum(map(F.col, counts), F.lit(0))
+        figures = [
+            F.struct(
+                F.lit(name).alias("selection"),
+                F.lit(view_name).alias("view_name"),
+                F.count_if(_is_selected(view, selection)).alias("row_count"),
+                total(F.when(_is_selected(view, selection), summed)).alias("total"),
+            )
+            for name, selection in selections.items()
+        ]
+        return view.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+    return stacked(totals(name, view) for name, view in views.items())
+
+
+def _is_selected(view: DataFrame, selection: Selection) -> Column:
+    selected = F.lit(True)
+    for name in selection.keys() & set(view.columns):
+        values = [_as_stored(value) for value in selection[name] if value is not None]
+        selected &= F.coalesce(F.col(name).isin(values), F.lit(False)) | (
+            F.col(name).isNull() & F.lit(None in selection[name])
+        )
+    return selected
+
+
+def _as_stored(value: object) -> object:
+    """A day is a timestamp at UTC midnight, and may be selected by its date."""
+    if isinstance(value, datetime):
+        return as_utc(value)
+    return Period.of_days(value, value).start if isinstance(value, date) else value

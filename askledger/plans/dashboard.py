@@ -3,33 +3,26 @@
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from askledger.functions.ratios import total
-from askledger.operators.reshaping import stacked
+from askledger.operators.headlines import daily_headlines
+from askledger.operators.typed_logs import TypedLogs
 from askledger.periods import DEFAULT_WINDOW_DAYS, Period
 from askledger.plans.archiving import DEFAULT_LOOKBACK, archive_logs, check_lookback
 from askledger.plans.labelling import Labeller, label_questions
 from askledger.plans.views import publish_views
+from askledger.schemas import LABEL
+from askledger.sources.logs import read_archive, read_labels
+from askledger.sources.tables import no_rows
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
-# The headline figures, by the daily view that each comes from.
-_HEADLINES = {
-    "daily_active_users": ("queries", "active_users"),
-    "daily_failure_rate": ("failures", "total"),
-    "guardrail_block_daily": ("blocked",),
-    "grounding_coverage_daily": ("answers", "grounded_answers"),
-    "response_latency_daily": ("responses",),
-    "sentiment_daily": ("negative",),
-}
-
 
 @dataclass(frozen=True)
 class DashboardSettings:
     """Where a deployment keeps its tables and what a refresh does. Checked when created.
 
-    Labelling costs a model call per question, so it is off unless switched on.
+    Labelling costs a model call per question, so it is off unless switched on. With
+    `distrust_future`, an entry from a clock that runs ahead cannot stall the archive.
     """
 
     archive_path: str
@@ -41,6 +34,8 @@ class DashboardSettings:
     labelling: bool = False
     labeller: Labeller | None = None
     naming: LogNaming = DEFAULT_NAMING
+    distrust_future: bool = False
+    database: str | None = None
 
     def __post_init__(self) -> None:
         Period.window(self.as_of, self.window_days)
@@ -56,30 +51,14 @@ def refresh_dashboard(live_logs: DataFrame, settings: DashboardSettings) -> Data
 
     Every stage can be repeated, so after a failure the whole call is simply made again.
     """
-    spark = live_logs.sparkSession
+    spark, naming = live_logs.sparkSession, settings.naming
+    archive, labels_path = settings.archive_path, settings.labels_path
     if settings.archiving:
-        archive_logs(live_logs, settings.archive_path, settings.lookback, naming=settings.naming)
+        archive_logs(live_logs, archive, settings.lookback, None, naming, settings.distrust_future)
     if settings.labelling:
-        label_questions(live_logs, settings.labels_path, settings.labeller, settings.naming)
-    publish_views(
-        spark,
-        settings.archive_path,
-        settings.labels_path,
-        settings.as_of,
-        settings.window_days,
-        settings.naming,
-    )
-    return daily_headlines(spark)
-
-
-def daily_headlines(spark: SparkSession) -> DataFrame:
-    """One row of headline counts per day of the published views; 0 where a view lacks the day."""
-    rows = stacked(
-        spark.table(view).select("day", *figures)
-        for view, figures in _HEADLINES.items()
-        if spark.catalog.tableExists(view)
-    )
-    figures = [figure for of_view in _HEADLINES.values() for figure in of_view]
-    absent = {figure: F.lit(0) for figure in figures if figure not in rows.columns}
-    totals = [total(figure).alias(figure) for figure in figures]
-    return rows.withColumns(absent).groupBy("day").agg(*totals)
+        label_questions(live_logs, labels_path, settings.labeller, naming)
+    window = (settings.as_of, settings.window_days)
+    publish_views(spark, archive, labels_path, *window, naming, database=settings.database)
+    logs = TypedLogs(read_archive(spark, archive, Period.window(*window)), naming)
+    labels = read_labels(spark, labels_path) if labels_path else no_rows(spark, LABEL)
+    return daily_headlines(logs, labels)

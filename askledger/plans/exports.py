@@ -23,7 +23,7 @@ def export_conversations(
     Only the period's days are read. A rerun replaces the export, which is returned as stored.
     """
     activity = typed_activity(read_archive(spark, archive_path, period), naming)
-    return _replace(export_path, compliance_records(activity))
+    return _replace(export_path, "conversations", compliance_records(activity))
 
 
 def export_masked_activity(
@@ -34,12 +34,21 @@ def export_masked_activity(
     period: Period = ALL_TIME,
     naming: LogNaming = DEFAULT_NAMING,
 ) -> DataFrame:
-    """Write a shareable copy of the activity, masked except for cleared apps, and return it."""
+    """Write a shareable copy of the activity, masked except for cleared apps, and return it.
+
+    A rerun replaces the copy, so the folder keeps no text of an app whose clearance was revoked.
+    """
     activity = typed_activity(read_archive(spark, archive_path, period), naming)
-    return _replace(export_path, mask_activity(activity, app_settings))
+    return _replace(export_path, "masked_activity", mask_activity(activity, app_settings))
 
 
-def _replace(path: str, rows: DataFrame) -> DataFrame:
+def _replace(path: str, kind: str, rows: DataFrame) -> DataFrame:
+    """Replace an earlier export of the same kind, and refuse a folder that holds anything else."""
     table = Table(rows.sparkSession, path, TableSpec(rows.schema, "timestamp", monthly=True))
-    table.replace(rows)
-    return table.read()
+    mark = table.root / f"_export_of_{kind}"
+    with table.locked():
+        if not mark.exists():
+            if table.exists:
+                raise FileExistsError(f"{path} holds something other than an export of {kind}")
+            mark.write_text("")
+        return table.replace(rows)

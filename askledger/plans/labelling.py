@@ -4,9 +4,12 @@ Model calls cost money and a run can take hours, so labelled questions are remov
 model is asked, and checked for once more when its answers are stored.
 """
 
+import math
+from contextlib import nullcontext
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.functions.ratios import total
@@ -25,12 +28,13 @@ from askledger.operators.questions import (
     parse_replies,
     pending_questions,
     readable_questions,
+    unlabelled_times,
 )
 from askledger.operators.reshaping import first_per_key
-from askledger.periods import Period
+from askledger.periods import ALL_TIME, Period
 from askledger.schemas import LABEL
 from askledger.sources.merge import insert_missing
-from askledger.sources.scratch import staging
+from askledger.sources.scratch import in_parts, staging
 from askledger.sources.tables import LABELS, Table
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
@@ -39,20 +43,24 @@ from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 class Labeller:
     """A model and how to use it.
 
-    Spark sizes tasks by bytes, and prompts are small for the time they take. Set `tasks` to
-    spread them over as many parallel tasks as the model's rate limit allows.
+    Spark sizes tasks by bytes, and prompts are small for the time they take. They are therefore
+    spread over `tasks`, by default one per core; set it to what the model's rate limit allows.
+    Labels are stored each time the tasks have asked about `questions_per_task` questions each.
     """
 
     model: LanguageModel
     options: GenerationOptions = DEFAULT_OPTIONS
     max_question_chars: int | None = MAX_QUESTION_CHARS
     tasks: int | None = None
+    questions_per_task: int = 2000
+
+    def task_count(self, spark: SparkSession) -> int:
+        return self.tasks or spark.sparkContext.defaultParallelism
 
     def label(self, pending: DataFrame) -> DataFrame:
         """Label rows for `pending_questions`. Every action on them calls the model again."""
         prompts = build_prompts(pending, self.max_question_chars).select("timestamp", "prompt")
-        if self.tasks:
-            prompts = prompts.repartition(self.tasks, "timestamp")
+        prompts = prompts.repartition(self.task_count(pending.sparkSession), "timestamp")
         return label_rows(parse_replies(generate_replies(prompts, self.model, self.options)))
 
 
@@ -62,34 +70,46 @@ def label_questions(
     """Label each question in `logs` that has no label yet, and return the added rows.
 
     The table is created if absent. An unreadable reply is stored as three nulls, so no question
-    is paid for twice. Labels are stored when all are done, so feed a large backlog in batches, as
-    `askledger.streaming.labelling` does.
+    is paid for twice. Labels are stored slice by slice, and a run that fails loses only the
+    replies of the slice that it was working on.
     """
-    table = Table(logs.sparkSession, labels_path, LABELS)
+    spark, added = logs.sparkSession, []
+    table = Table(spark, labels_path, LABELS)
+    table.check_writable(LABEL)
     period = Period.covering(logs.where(in_log(naming.activity_log)))
-    questions = readable_questions(period.restrict(logs), naming)
-    pending = pending_questions(questions, period.restrict(table.read(period)))
-    with staging(labeller.label(pending)) as labelled:
-        table.reload()
-        insert_missing(table, labelled, ["timestamp"], period)
-    return table.read_last_write()
-
-
-def commit_replies(replies: DataFrame, labels_path: str) -> None:
+    logs, labels = period.restrict(logs), period.restrict(table.read(period))
+    with (
+        staging(unlabelled_times(logs, labels, naming)) as times,
+        staging(pending_questions(logs, times, naming)) as pending,
+    ):
+        per_slice = labeller.task_count(spark) * labeller.questions_per_task
+        slices = math.ceil(pending.count() / per_slice)
+        number = F.pmod(F.xxhash64("timestamp"), F.lit(slices))
+        with in_parts(pending, number) if slices > 1 else nullcontext([pending]) as parts:
+            for part in parts:
+                # The table is locked only to store the replies, not while the model works.
+                with staging(labeller.label(part)) as labelled:
+                    added.append(insert_missing(table, labelled, ["timestamp"], period))
+    files = [file for part in added for file in part.inputFiles()]
+    return spark.read.schema(LABEL).parquet(*map(unquote, files)) if files else added[0]
+
+
+def commit_replies(replies: DataFrame, labels_path: str, period: Period = ALL_TIME) -> None:
     """Store one run's raw `(timestamp, reply)` rows for the timestamps that have no label yet.
 
-    Of several replies for a timestamp the smallest counts, so repeats give the same table.
+    Of several replies for a timestamp the smallest counts, so repeats give the same table. Labels
+    are looked up only in the `period`, which must hold all replies.
     """
     chosen = first_per_key(replies, ["timestamp"], [F.asc_nulls_last("reply")])
     table = Table(replies.sparkSession, labels_path, LABELS)
-    labelled = label_rows(parse_replies(chosen))
-    insert_missing(table, labelled, ["timestamp"], Period.covering(replies))
+    insert_missing(table, label_rows(parse_replies(chosen)), ["timestamp"], period)
 
 
 def commit_runs(replies: DataFrame, labels_path: str) -> None:
     """Commit the replies of overlapping runs one run at a time, so that lower `run_id`s win."""
-    for (run_id,) in sorted(replies.select("run_id").distinct().collect()):
-        commit_replies(replies.where(F.col("run_id") == run_id), labels_path)
+    with in_parts(replies.select("run_id", "timestamp", "reply"), F.col("run_id")) as runs:
+        for run in runs:
+            commit_replies(run, labels_path, Period.covering(run))
 
 
 @dataclass(frozen=True)
@@ -111,7 +131,7 @@ def repair_labels(
     table = Table(logs.sparkSession, labels_path, LABELS)
     questions = readable_questions(logs, naming)
     orphan, copies = F.col("orphan"), F.col("copies")
-    with staging(review_labels(table.read(), questions)) as reviewed:
+    with table.locked(), staging(review_labels(table.read(), questions)) as reviewed:
         [counts] = reviewed.agg(
             F.count_if(~orphan), total(F.when(orphan, copies)), total(F.when(~orphan, copies - 1))
         ).collect()

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from askledger.models.classifier import QuestionClassifier
+from askledger.models.classifier import QuestionClassifier, text_key
 from askledger.models.evaluation import accuracy, labelled_examples, precision_and_recall
 from askledger.operators.reshaping import stacked
 from askledger.periods import Period
@@ -46,16 +47,20 @@ def train_classifiers(
     The later questions are predicted with the models as loaded back, so that the evaluation
     speaks for what was saved. Splitting by time tests them the way they will be used.
     """
-    spark = questions.sparkSession
     examples = staged(labelled_examples(questions, labels, fields))
-    training = Period(end=hold_out_from).restrict(examples)
-    for field in fields:
-        QuestionClassifier.train(training, f"stored_{field}").save(spark, f"{model_path}/{field}")
-    classifiers = load_classifiers(spark, model_path, fields)
+    classifiers = fit_classifiers(Period(end=hold_out_from).restrict(examples), fields, model_path)
     held_out = Period(start=hold_out_from).restrict(examples)
     return Evaluation(classifiers, predict_labels(held_out, classifiers).drop("question"))
 
 
+def fit_classifiers(examples: DataFrame, fields: Sequence[str], model_path: str) -> Classifiers:
+    """Learn each field from all `labelled_examples`, save it in a new folder and load it back."""
+    return {
+        field: QuestionClassifier.train(examples, f"stored_{field}", f"{model_path}/{field}")
+        for field in fields
+    }
+
+
 def load_classifiers(spark: SparkSession, model_path: str, fields: Sequence[str]) -> Classifiers:
     """The classifiers that `train_classifiers` saved."""
     return {field: QuestionClassifier.load(spark, f"{model_path}/{field}") for field in fields}
@@ -66,6 +71,10 @@ def predict_labels(questions: DataFrame, classifiers: Classifiers) -> DataFrame:
 
     Keep these out of the label table, or the next training will learn from its own guesses.
     """
-    for field, classifier in classifiers.items():
-        questions = classifier.predict(questions, f"predicted_{field}")
-    return questions
+    names = {f"predicted_{field}": classifier for field, classifier in classifiers.items()}
+    found = stacked(one.predict(questions).toDF("_text", name) for name, one in names.items())
+    # Staged, so that adaptive execution can split the join for a text that is asked very often.
+    per_text = staged(found.groupBy("_text").agg(*[F.max(name).alias(name) for name in names]))
+    fallbacks = {name: F.coalesce(name, F.lit(one.commonest)) for name, one in names.items()}
+    predicted = questions.withColumn("_text", text_key()).join(per_text, "_text", "left")
+    return predicted.withColumns(fallbacks).drop("_text")

@@ -4,47 +4,34 @@ Parsing is nearly all the cost of a view, and every chart pays it again on every
 these tables each payload is parsed once, and a view reads a few narrow columns of one family.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from askledger.operators.families import with_day
 from askledger.operators.typed_logs import TypedLogs
-from askledger.periods import ALL_TIME, Period
-from askledger.sources.merge import entry_key, insert_missing
-from askledger.sources.tables import Table, TableSpec
+from askledger.schemas import LOG_ENTRY
+from askledger.sources.merge import insert_entries
+from askledger.sources.tables import Table, TableSpec, no_rows
 
 
-def store_typed_rows(logs: TypedLogs, path: str) -> None:
-    """Add the typed API calls and users' inspections of archived entries, unless already there."""
-    for name, rows in _families(logs).items():
-        table = _open(path, name, rows)
-        insert_missing(table, rows, entry_key(), table.partitions_of(logs.entries))
+def typed_tables(spark: SparkSession, path: str) -> dict[str, Table]:
+    """The tables `activity` and `inspections` below `path`."""
+    families = _families(TypedLogs(no_rows(spark, LOG_ENTRY)))
+    return {name: _open(path, name, rows) for name, rows in families.items()}
 
 
-def from_typed_tables(logs: TypedLogs, path: str, period: Period = ALL_TIME) -> TypedLogs:
-    """Like `logs`, but with the period's activity and users' inspections read from the tables."""
-    stored = {}
+def store_typed_rows(logs: TypedLogs, path: str) -> None:
+    """Add the typed API calls and inspections of archived entries, unless already there."""
     for name, rows in _families(logs).items():
-        table = _open(path, name, rows)
-        table.create()
-        stored[name] = with_day(period.restrict(table.follow()))
-    activity, inspections = stored["activity"], stored["user_inspections"]
-    return logs.using(
-        api_calls=activity,
-        activity=activity,
-        activity_with_texts=activity,
-        user_inspections=inspections,
-        user_findings=inspections,
-    )
+        insert_entries(_open(path, name, rows), rows)
 
 
 def _families(logs: TypedLogs) -> dict[str, DataFrame]:
     """What is stored. `day` is left out, to be derived from the partition it then prunes."""
     return {
         "activity": logs.activity_with_texts.drop("day", "json_payload"),
-        "user_inspections": logs.user_inspections.drop("day"),
+        "inspections": logs.inspections.drop("day"),
     }
 
 
 def _open(path: str, name: str, rows: DataFrame) -> Table:
-    spec = TableSpec(rows.schema, "timestamp", cluster_by=("timestamp",))
+    spec = TableSpec(rows.schema, "timestamp", log_entries=True)
     return Table(rows.sparkSession, f"{path}/{name}", spec)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askledger.operators import agents, content, conversations, grounding, latency, safety, usage
 from askledger.operators.typed_logs import TypedLogs
-from askledger.periods import DEFAULT_WINDOW_DAYS, Period
-from askledger.plans.typed_tables import from_typed_tables
+from askledger.periods import DEFAULT_WINDOW_DAYS, Period, as_utc
+from askledger.plans import view_sql
+from askledger.plans.typed_tables import typed_tables
+from askledger.schemas import LOG_DATE
 from askledger.sources.tables import ARCHIVE, LABELS, Table
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
@@ -44,6 +46,12 @@ LABEL_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def all_views(logs: TypedLogs, labels: DataFrame) -> dict[str, DataFrame]:
+    """The 25 metric views as DataFrames, by name."""
+    of_logs = {name: view(logs) for name, view in LOG_VIEWS.items()}
+    return of_logs | {name: view(labels) for name, view in LABEL_VIEWS.items()}
+
+
 def publish_views(
     spark: SparkSession,
     archive_path: str,
@@ -52,41 +60,96 @@ def publish_views(
     window_days: int = DEFAULT_WINDOW_DAYS,
     naming: LogNaming = DEFAULT_NAMING,
     typed_path: str | None = None,
+    database: str | None = None,
 ) -> list[str]:
-    """Create or replace the session's views, and return their names.
+    """Create or replace the views in a database of the catalog, and return their names.
 
     `log_source_all` is the whole archive, which is created if absent. `log_source` is its last
     `window_days` (0 for all), so that a chart without a date filter does not scan years; the
-    `LOG_VIEWS` read that. The `LABEL_VIEWS` read all labels and exist only if the label table
-    does. Views store no rows and show later appends, and a filter on `day` prunes files.
+    `LOG_VIEWS` read that. The `LABEL_VIEWS` read all labels and exist only if the label table does.
 
-    The window's start is fixed here, so publish again to move it on.
-    With `typed_path`, views read the typed tables kept there instead of parsing payloads.
+    Every session that shares the catalog sees the views. They store no rows and list their folders
+    at each reading, so they show any later change by any writer, and a filter on `day` prunes
+    files. The window is counted back from the time of reading, unless `as_of` or `set_read_time`
+    fixes that. With `typed_path`, views read the typed tables kept there and parse no payload.
     """
-    window = Period.window(as_of, window_days)
+    Period.window(as_of, window_days)
     archive = Table(spark, archive_path, ARCHIVE)
     archive.create()
-    entries = archive.follow()
-    logs = TypedLogs(window.restrict(entries), naming)
+    by_day = archive.folder_column is not None
+    day = f"timestamp({LOG_DATE})" if by_day else "date_trunc('day', timestamp)"
+    statements = {
+        "log_source_all": _table_sql(archive),
+        "log_source": f"SELECT * FROM log_source_all WHERE {_in_window(window_days, by_day)}",
+        "log_calls": view_sql.calls_sql(naming, day),
+        "log_activity": view_sql.activity_sql(naming, day),
+        "log_inspections": view_sql.inspections_sql(naming, day),
+        "log_events": view_sql.EVENTS_SQL,
+        **view_sql.LOG_VIEW_SQL,
+    }
     if typed_path:
-        logs = from_typed_tables(logs, typed_path, window)
-    views = {"log_source_all": entries, "log_source": logs.entries}
-    views.update({name: view(logs) for name, view in LOG_VIEWS.items()})
+        statements |= _typed_sources(spark, typed_path, window_days)
+    labels = Table(spark, labels_path, LABELS) if labels_path else None
+    if labels and labels.exists:
+        statements |= {"label_source": _table_sql(labels), **view_sql.LABEL_VIEW_SQL}
+
+    set_read_time(spark, as_of, database)
+    publisher = _publisher(spark, database)
+    for name, statement in statements.items():
+        publisher.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+    for name in {"label_source", *LABEL_VIEWS} - statements.keys():
+        publisher.sql(f"DROP VIEW IF EXISTS {name}")
+    return ["log_source_all", "log_source", *LOG_VIEWS, *filter(statements.get, LABEL_VIEWS)]
+
+
+def set_read_time(
+    spark: SparkSession, moment: datetime | None, database: str | None = None
+) -> None:
+    """Fix the time from which a database's views count their window; None follows the clock."""
+    time = f"TIMESTAMP '{as_utc(moment).isoformat()}'" if moment else "current_timestamp()"
+    clock = f"CREATE OR REPLACE VIEW dashboard_clock AS SELECT {time} AS read_time"
+    _publisher(spark, database).sql(clock)
+
+
+def _publisher(spark: SparkSession, database: str | None) -> SparkSession:
+    """A session in UTC. A view keeps the time zone of the session that created it."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.catalog.setCurrentDatabase(database or spark.catalog.currentDatabase())
+    return session
+
+
+def _table_sql(table: Table) -> str:
+    columns = table.spec.schema.fieldNames()
+    if table.folder_column and not table.spec.monthly:
+        columns.append(f"date({table.folder_column}) AS {LOG_DATE}")
+    return f"SELECT {', '.join(columns)} FROM parquet.`{table.root.uri().replace('`', '``')}`"
+
+
+def _in_window(days: int, by_day: bool) -> str:
+    if not days:
+        return "true"
+    start = f"(SELECT read_time FROM dashboard_clock) - INTERVAL {days} DAYS"
+    return f"timestamp >= {start}" + f" AND {LOG_DATE} >= date({start})" * by_day
 
-    label_table = Table(spark, labels_path, LABELS) if labels_path else None
-    if label_table and label_table.exists:
-        labels = label_table.follow()
-        views.update({name: view(labels) for name, view in LABEL_VIEWS.items()})
-    else:
-        for name in LABEL_VIEWS:
-            spark.catalog.dropTempView(name)
 
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return list(views)
+def _typed_sources(spark: SparkSession, path: str, window_days: int) -> dict[str, str]:
+    windowed = {}
+    for name, table in typed_tables(spark, path).items():
+        table.create()
+        rows = f"({_table_sql(table)}) WHERE {_in_window(window_days, by_day=True)}"
+        windowed[name] = f"SELECT *, timestamp({LOG_DATE}) AS day FROM {rows}"
+    return {
+        "log_calls": windowed["activity"],
+        "log_activity": windowed["activity"],
+        "log_inspections": f"{windowed['inspections']} AND user_traffic",
+    }
 
 
-def view_row_counts(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+def view_row_counts(
+    spark: SparkSession, names: Iterable[str], database: str | None = None
+) -> DataFrame:
     """`(view_name, row_count)`, asked in SQL as a reporting tool would, to check a deployment."""
-    counts = (f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in names)
+    prefix = f"{database}." if database else ""
+    counts = (f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {prefix}{n}" for n in names)
     return spark.sql(" UNION ALL ".join(counts))

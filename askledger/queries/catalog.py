@@ -17,6 +17,7 @@ from askledger.queries import (
     labelling,
     latency,
     live,
+    maintenance,
     safety,
     streams,
     usage,
@@ -35,6 +36,7 @@ _AREAS = (
     alerts,
     live,
     archiving,
+    maintenance,
     labelling,
     classifiers,
     streams,

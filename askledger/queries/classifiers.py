@@ -6,10 +6,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askledger.operators.questions import pending_questions
-from askledger.plans.training import Evaluation, predict_labels, train_classifiers
+from askledger.models.evaluation import labelled_examples
+from askledger.operators.reshaping import first_per_key
+from askledger.plans.training import Evaluation, fit_classifiers, predict_labels, train_classifiers
 from askledger.queries.snapshot import Snapshot
-from askledger.schemas import LABEL_FIELDS
+from askledger.schemas import IDENTITY, LABEL_FIELDS
+from askledger.sources.scratch import staged
 
 DEFAULT_HOLD_OUT = datetime(2024, 3, 18, tzinfo=UTC)
 
@@ -52,8 +54,12 @@ def classifier_quality(
 
 
 def provisional_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted labels for the live questions that the language model has not seen yet."""
+    """Predicted labels for the live questions that the language model has not seen yet.
+
+    The newest labels belong to questions that are not archived yet, so both tables are learned.
+    """
     snapshot = Snapshot(spark, data_dir)
-    classifiers = _train(snapshot, LABEL_FIELDS, snapshot.as_of).classifiers
-    pending = pending_questions(snapshot.live().questions, snapshot.labels())
-    return predict_labels(pending, classifiers).drop("question")
+    questions = first_per_key(snapshot.all_logs().questions, IDENTITY, ["receive_timestamp"])
+    examples = staged(labelled_examples(questions, snapshot.labels(), LABEL_FIELDS))
+    classifiers = fit_classifiers(examples, LABEL_FIELDS, snapshot.new_path("classifiers"))
+    return predict_labels(staged(snapshot.pending_questions()), classifiers).drop("question")

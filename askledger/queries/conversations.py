@@ -6,22 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.operators import conversations, grounding
-from askledger.operators.activity import TEXT_COLUMNS
+from askledger.operators.activity import FLAT_ACTIVITY
 from askledger.operators.reshaping import sorted_once
 from askledger.periods import ALL_TIME, Period
 from askledger.plans.exports import export_conversations, export_masked_activity
 from askledger.queries.snapshot import Snapshot
-from askledger.schemas import IDENTITY
 
 DEFAULT_EXPORT_PERIOD = Period.of_days(date(2024, 1, 1), date(2024, 2, 29))
 
 
 def activity_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived API call as typed columns."""
-    call = ("severity", "trace", "user_id", "method", "engine_id", "state")
-    mentions = ("agent_ids", "sources", "page_agent_id", "page_type")
-    activity = Snapshot(spark, data_dir).history().activity_with_texts
-    return activity.select(*IDENTITY, *call, *TEXT_COLUMNS, *mentions)
+    return Snapshot(spark, data_dir).history().activity_with_texts.select(*FLAT_ACTIVITY)
 
 
 def user_activity_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,66 @@
 """The dashboard's pages: publishing, controls, tiles and rankings."""
 
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askledger.operators import content, grounding, safety, scorecards
 from askledger.operators.families import guardrail_entries
-from askledger.periods import Period
-from askledger.plans.controls import Controls, controlled_views, page_totals
+from askledger.operators.reshaping import stacked
+from askledger.periods import Period, as_utc
+from askledger.plans.controls import (
+    Controls,
+    Selection,
+    controlled_views,
+    page_totals,
+    page_views,
+    selection_totals,
+)
 from askledger.plans.dashboard import DashboardSettings, refresh_dashboard
 from askledger.plans.typed_tables import store_typed_rows
-from askledger.plans.views import publish_views, view_row_counts
+from askledger.plans.views import publish_views, set_read_time, view_row_counts
 from askledger.queries.snapshot import Snapshot
+from askledger.sources.scratch import scratch_database
+from askledger.sources.tables import ARCHIVE, LABELS, Table
 
 DEFAULT_CONTROLS = Controls(
     Period.of_days(date(2024, 3, 4), date(2024, 3, 31)), "helpdesk_1001", "svc-batch@corp.example"
 )
+DEFAULT_SELECTIONS = {
+    "agent": {"agent_id": ["long_report", "preview_assistant"]},
+    "method": {"method": ["StreamAssist"], "state": ["SUCCEEDED"]},
+    "client": {
+        "client_name": ["ASSISTANT_NON_BUSINESS"],
+        "operation": ["SANITIZE_USER_PROMPT", None],
+    },
+    "topic": {"topic": ["급여", "보안"], "day": [date(2024, 3, 12), date(2024, 3, 13)]},
+}
+DEFAULT_READ_TIMES = (
+    datetime(2024, 3, 18, tzinfo=UTC),
+    datetime(2024, 5, 1, 6, tzinfo=UTC),
+    datetime(2024, 5, 30, tzinfo=UTC),
+)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and label the live logs, publish the views, and give the daily headline figures."""
     snapshot = Snapshot(spark, data_dir)
-    settings = DashboardSettings(
-        archive_path=snapshot.copy_archive(),
-        labels_path=snapshot.copy_labels(),
-        as_of=snapshot.as_of,
-        labelling=True,
-        labeller=snapshot.stand_in_labeller(),
-    )
-    return refresh_dashboard(snapshot.read("live_logs"), settings)
+    with scratch_database(spark) as database:
+        settings = DashboardSettings(
+            archive_path=snapshot.copy_archive(),
+            labels_path=snapshot.copy_labels(),
+            as_of=snapshot.as_of,
+            labelling=True,
+            labeller=snapshot.stand_in_labeller(),
+            database=database,
+        )
+        return refresh_dashboard(snapshot.read("live_logs"), settings)
 
 
 def dashboard_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all views in the session, and count the rows of each through SQL."""
+    """Publish all views in the current database, and count the rows of each through SQL."""
     snapshot = Snapshot(spark, data_dir)
     archive, labels = snapshot.path("log_archive"), snapshot.path("content_topics")
     return view_row_counts(spark, publish_views(spark, archive, labels, snapshot.as_of))
@@ -41,11 +69,47 @@ def dashboard_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the archive once into typed tables, publish all views on those and count rows."""
     snapshot = Snapshot(spark, data_dir)
-    archive, labels = snapshot.path("log_archive"), snapshot.path("content_topics")
+    tables = snapshot.path("log_archive"), snapshot.path("content_topics")
     typed = snapshot.new_path("typed_tables")
     store_typed_rows(snapshot.history(), typed)
-    names = publish_views(spark, archive, labels, snapshot.as_of, typed_path=typed)
-    return view_row_counts(spark, names)
+    with scratch_database(spark) as database:
+        names = publish_views(spark, *tables, snapshot.as_of, typed_path=typed, database=database)
+        return view_row_counts(spark, names, database)
+
+
+def shared_views_moving_window(
+    spark: SparkSession, data_dir: str, read_times: Sequence[datetime] = DEFAULT_READ_TIMES
+) -> DataFrame:
+    """The rows that another session finds at several times in views that are published once.
+
+    The tables begin with the rows from before the first reading, and get the others after it.
+    """
+    snapshot, reader, readings = Snapshot(spark, data_dir), spark.newSession(), []
+    specs = {"log_archive": ARCHIVE, "content_topics": LABELS}
+    paths = {name: snapshot.new_path(name) for name in specs}
+
+    def append(period: Period) -> None:
+        for name, spec in specs.items():
+            Table(spark, paths[name], spec).append(period.restrict(snapshot.read(name)))
+
+    append(Period(end=read_times[0]))
+    with scratch_database(spark) as database:
+        names = publish_views(spark, *paths.values(), database=database)
+        for read_time in map(as_utc, read_times):
+            if len(readings) == 1:
+                append(Period(start=read_times[0]))
+            set_read_time(reader, read_time, database)
+            counts = spark.createDataFrame(view_row_counts(reader, names, database).toArrow())
+            readings.append(counts.select(F.lit(read_time).alias("read_time"), "*"))
+    return stacked(readings)
+
+
+def dashboard_cross_filter(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = DEFAULT_SELECTIONS
+) -> DataFrame:
+    """Rows and totals of all 25 views under each of several selections of clicked values."""
+    snapshot = Snapshot(spark, data_dir)
+    return selection_totals(page_views(snapshot.window(), snapshot.labels()), selections)
 
 
 def dashboard_controls(

@@ -17,9 +17,7 @@ _log = logging.getLogger(__name__)
 
 def pending_question_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompts that the next labelling run would send, without sending any."""
-    snapshot = Snapshot(spark, data_dir)
-    pending = questions.pending_questions(snapshot.live().questions, snapshot.labels())
-    return questions.build_prompts(pending)
+    return questions.build_prompts(Snapshot(spark, data_dir).pending_questions())
 
 
 def model_replies_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from askledger.operators import safety
-from askledger.operators.inspections import THREATS
+from askledger.operators.inspections import FLAT_INSPECTIONS
 from askledger.queries.snapshot import Snapshot
-from askledger.schemas import IDENTITY
 
 
 def guardrail_block_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +39,4 @@ def threat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspections_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived inspection, of any client and age, with a flag per threat."""
-    described = ("client_name", "user_traffic", "template_id", "operation", "verdict")
-    inspections = Snapshot(spark, data_dir).history().inspections
-    return inspections.select(*IDENTITY, *described, "match_found", *THREATS)
+    return Snapshot(spark, data_dir).history().inspections.select(*FLAT_INSPECTIONS)

@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 
 from askledger import schemas
 from askledger.models.cue_model import CueModel
+from askledger.operators.questions import pending_questions, unlabelled_times
 from askledger.operators.typed_logs import TypedLogs
 from askledger.periods import Period, as_utc
 from askledger.plans.labelling import Labeller
-from askledger.sources.scratch import scratch_folder
+from askledger.sources.scratch import scratch_folder, staged
 from askledger.sources.tables import ARCHIVE, LABELS, Table, TableSpec
 
 # The session setting that says when the snapshot was taken, as an ISO time, and its default.
@@ -67,6 +68,11 @@ class Snapshot:
     def labels(self) -> DataFrame:
         return self.read("content_topics")
 
+    def pending_questions(self) -> DataFrame:
+        """The live questions that have no label yet."""
+        live = self.read("live_logs")
+        return pending_questions(live, staged(unlabelled_times(live, self.labels())))
+
     def stand_in_labeller(self) -> Labeller:
         return Labeller(CueModel.from_rules(self.read("model_rules")))
 

@@ -1,12 +1,19 @@
 """The streaming metrics, after a snapshot's logs have been replayed through them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from askledger.operators.activity import FLAT_ACTIVITY
+from askledger.operators.inspections import FLAT_INSPECTIONS
+from askledger.operators.reshaping import stacked
+from askledger.plans.typed_tables import typed_tables
 from askledger.queries.snapshot import Snapshot
+from askledger.schemas import LOG_DATE
 from askledger.sources.tables import Table
 from askledger.streaming.guardrail import COUNTS_TABLE, start_guardrail_counts
 from askledger.streaming.latency import read_trace_latency, start_trace_latency
 from askledger.streaming.replay import replay_logs
+from askledger.streaming.typed_tables import start_typed_tables
 from askledger.streaming.usage import USAGE_TABLE, start_daily_usage
 
 
@@ -29,7 +36,7 @@ def guardrail_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot.read("live_logs"),
         lambda stream, checkpoint: start_guardrail_counts(stream, table, checkpoint),
     )
-    return Table(spark, table, COUNTS_TABLE).read()
+    return Table(spark, table, COUNTS_TABLE).read().drop(LOG_DATE)
 
 
 def trace_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +48,18 @@ def trace_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda stream, checkpoint: start_trace_latency(stream, table, checkpoint),
     )
     return read_trace_latency(spark, table)
+
+
+def typed_tables_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed activity and inspection tables, maintained as the archive's rows arrive."""
+    snapshot = Snapshot(spark, data_dir)
+    path = snapshot.new_path("typed_tables")
+    replay_logs(
+        snapshot.read("log_archive"),
+        lambda stream, checkpoint: start_typed_tables(stream, path, checkpoint),
+    )
+    shown = {"activity": FLAT_ACTIVITY, "inspections": FLAT_INSPECTIONS}
+    return stacked(
+        table.read().select(F.lit(name).alias("table_name"), *shown[name])
+        for name, table in typed_tables(spark, path).items()
+    )

@@ -62,9 +62,24 @@ APP_SETTINGS = _record(
     sensitive_logging_enabled=BooleanType(),
 )
 
-LOADED_ENTRY = StructType([*LOG_ENTRY, *_record(file_name=_TEXT)])
+LOADED_ENTRY = StructType([*LOG_ENTRY, *_record(file_name=_TEXT, file_path=_TEXT)])
 
-REJECTED_LINE = _record(file_name=_TEXT, status=_TEXT, raw_line=_TEXT, loaded_at=_INSTANT)
+REJECTED_LINE = _record(
+    file_name=_TEXT, status=_TEXT, raw_line=_TEXT, file_path=_TEXT, loaded_at=_INSTANT
+)
+
+LOADED_FILE = _record(file_path=_TEXT, finished=BooleanType(), loaded_at=_INSTANT)
+
+DAILY_FIGURES = _record(
+    day=_INSTANT,
+    queries=_COUNT,
+    active_users=_COUNT,
+    failures=_COUNT,
+    total=_COUNT,
+    answers=_COUNT,
+    grounded_answers=_COUNT,
+    blocked=_COUNT,
+)
 
 DAILY_USAGE = _record(
     day=_INSTANT,
@@ -84,5 +99,10 @@ HOURLY_GUARDRAIL = _record(
 )
 
 TRACKED_TURN = _record(
-    trace=_TEXT, agent_id=_TEXT, request_ts=_INSTANT, response_ts=_INSTANT, first_seen=_INSTANT
+    trace=_TEXT,
+    agent_id=_TEXT,
+    request_ts=_INSTANT,
+    response_ts=_INSTANT,
+    batch_id=_COUNT,
+    written_at=_INSTANT,
 )

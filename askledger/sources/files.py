@@ -8,43 +8,68 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Part of the name of everything that this process creates. Nothing without it is ever deleted.
+RUN_ID = uuid4().hex[:16]
+
+
+def own_name(prefix: str) -> str:
+    """A name that nothing has yet, and that marks a file or folder as made by this run."""
+    return f"{prefix}-{RUN_ID}{uuid4().hex[:16]}"
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._new_path(self.path)
         self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
+        return self.with_suffix(f"/{name}")
+
+    def with_suffix(self, suffix: str) -> Location:
+        other = object.__new__(Location)
+        path = self.path + suffix
+        vars(other).update(vars(self), path=path, _hadoop_path=self._new_path(path))
+        return other
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def is_own(self) -> bool:
+        return RUN_ID in self.name
 
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._hadoop_path)
+
     def uri(self) -> str:
         """The full address, however the path was spelled."""
         return self._system.makeQualified(self._hadoop_path).toString()
 
-    def holds_data(self) -> bool:
-        """Whether this is a file, or a folder with anything in it that Spark would read."""
-        return self._system.isFile(self._hadoop_path) or self.last_name("[^_.]*") is not None
-
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the children that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each of the `names`."""
+        return {status.getPath().getName(): status.getLen() for status in self._matches(pattern)}
+
+    def modification_times(self, pattern: str) -> list[float]:
+        """When each of the `names` was last changed or touched, in seconds since the epoch."""
+        return [status.getModificationTime() / 1000 for status in self._matches(pattern)]
 
     def _matches(self, pattern: str) -> list:
         if not self._system.isDirectory(self._hadoop_path):
             return []
-        return self._system.globStatus(self._hadoop_path.suffix(f"/{pattern}"))
+        found = self._system.globStatus(self._hadoop_path.suffix(f"/{pattern}"))
+        return [found[index] for index in range(len(found or ()))]
 
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)
@@ -61,36 +86,45 @@ class Location:
         finally:
             stream.close()
 
+    def touch(self, seconds: float) -> None:
+        self._system.setTimes(self._hadoop_path, int(seconds * 1000), -1)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._hadoop_path)
 
-    def publish_as(self, target: Location) -> bool:
-        """Give this folder the name `target` in one step; false if the name is already taken."""
-        if target.exists():
+    def try_move_to(self, target: Location) -> bool:
+        """Rename this to `target`, unless that is taken or this is gone."""
+        if target.exists() or not self.exists():
             return False
-        if not self._system.rename(self._hadoop_path, target._hadoop_path):
-            if target.exists():
-                return False
+        return self._system.rename(self._hadoop_path, target._hadoop_path)
+
+    def move_to(self, target: Location) -> None:
+        if not self.try_move_to(target):
             raise OSError(f"could not rename {self.path} to {target.path}")
-        # Losing a race for the name does not fail: the folder lands inside the winner's instead.
-        return not (target / self._hadoop_path.getName()).exists()
+
+    def remove(self) -> None:
+        """Delete a file or folder that this run has made."""
+        if not self.is_own:
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._system.delete(self._hadoop_path, True)
+
+    def new_child(self, prefix: str) -> Location:
+        """A new, uniquely named folder in this one."""
+        child = self / own_name(prefix)
+        child.make_folder()
+        return child
 
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[Location]:
-        """A new, uniquely named folder in this one, removed at the end of the block."""
-        child = self._new_child(prefix)
+        """A `new_child` that is removed at the end of the block."""
+        child = self.new_child(prefix)
         try:
             yield child
         finally:
-            self._system.delete(child._hadoop_path, True)
+            child.remove()
 
     def session_child(self, prefix: str) -> Location:
-        """A new, uniquely named folder in this one, removed when the application ends."""
-        child = self._new_child(prefix)
+        """A `new_child` that is removed when the application ends."""
+        child = self.new_child(prefix)
         self._system.deleteOnExit(child._hadoop_path)
         return child
-
-    def _new_child(self, prefix: str) -> Location:
-        child = self / f"{prefix}-{uuid4().hex}"
-        child.make_folder()
-        return child

@@ -19,13 +19,18 @@ ACCEPTED = "ok"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`(file_name, raw_line)` of the text files below `folder`; names are relative to it."""
-    lines = spark.readStream.options(lineSep="\n", **STREAM_OPTIONS).text(folder)
+def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
+    """Each `raw_line` of the text files below `folder`.
+
+    `file_path` is the full address of its file, and `file_name` is relative to the folder.
+    """
+    options = {"lineSep": "\n", "maxFilesPerTrigger": max_files_per_batch, **STREAM_OPTIONS}
+    lines = spark.readStream.options(**options).text(folder)
     full_name = percent_decoded(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
     folder_name = re.sub(_SCHEME_AND_HOST, "", Location(spark, folder).uri())
     file_name = F.substr(full_name, F.lit(len(f"{folder_name}/") + 1))
-    return lines.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
+    raw_line = F.col("value").alias("raw_line")
+    return lines.select(file_name.alias("file_name"), "_metadata.file_path", raw_line)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

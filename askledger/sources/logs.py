@@ -1,11 +1,15 @@
 """Readers for raw logs, in batch and as a stream."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from askledger.periods import ALL_TIME, Period
 from askledger.schemas import JSON_COLUMNS, LOG_ENTRY
+from askledger.sources.commits import has_unfinished_move
+from askledger.sources.files import Location
 from askledger.sources.tables import ARCHIVE, LABELS, Table
 
 # By default Spark silently ignores files a week older than the newest one it has seen.
@@ -23,9 +27,8 @@ def read_logs(
     """
     if file_format == "table":
         return _with_json_text(spark.read.table(source))
-    table = Table(spark, source, ARCHIVE)
-    if table.exists and not table.is_foreign:
-        return table.read()
+    if file_format == "parquet" and has_unfinished_move(Location(spark, source)):
+        return _with_json_text(Table(spark, source, replace(ARCHIVE, schema=schema)).read())
     return _with_json_text(spark.read.format(file_format).schema(schema).load(source))
 
 
@@ -44,19 +47,32 @@ def stream_logs(
 
 
 def stream_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive's entries as they are appended. Purges and compactions do not repeat any."""
-    return stream_logs(spark, f"{path}/write=*/kind=append")
+    """The archive's entries: those that it holds, and then those that are added.
 
+    A day that is purged or compacted while the stream runs arrives once more in its new files, so
+    a consumer must go by the entries' identities.
+    """
+    reader = spark.readStream.schema(LOG_ENTRY).options(ignoreMissingFiles=True, **STREAM_OPTIONS)
+    return reader.parquet(path)
 
-def read_archive(spark: SparkSession, path: str, period: Period = ALL_TIME) -> DataFrame:
-    """The archived entries of a period, reading only its days.
 
-    A missing archive is an error, or a mistyped path would pass for a history without entries.
-    """
+def existing_archive(spark: SparkSession, path: str) -> Table:
+    """The archive. A missing one is an error, or a mistyped path would pass for an empty one."""
     archive = Table(spark, path, ARCHIVE)
     if not archive.exists:
         raise FileNotFoundError(f"there is no archive at {path}")
-    return period.restrict(archive.read(period))
+    return archive
+
+
+def read_archive(
+    spark: SparkSession, path: str, period: Period = ALL_TIME, all_columns: bool = False
+) -> DataFrame:
+    """The archived entries of a period, reading only its days.
+
+    With `all_columns`, the files are first searched for columns beyond the declared ones.
+    """
+    archive = existing_archive(spark, path)
+    return period.restrict((archive.read_all_columns if all_columns else archive.read)(period))
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keyed writes to a table. Repeating either of them changes nothing."""
+"""Keyed writes to a table. Repeating any of them changes nothing."""
 
 from collections.abc import Sequence
 
@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askledger.operators.reshaping import first_per_key
-from askledger.periods import ALL_TIME
+from askledger.periods import ALL_TIME, Period
+from askledger.schemas import IDENTITY, LOG_DATE
+from askledger.sources.layout import FilePlan
 from askledger.sources.scratch import staging
-from askledger.sources.tables import Partitions, Table, TableChanged
+from askledger.sources.tables import Partitions, Table
 
 Key = Sequence[Column | str]
 
-# Each failed attempt means that another run got its rows in, so a few are enough.
-_ATTEMPTS = 8
-
 
 def nullable(column: str) -> Column:
     """A part of a key in which null equals null, as it does inside an array."""
@@ -26,31 +25,39 @@ def entry_key() -> Key:
     return ["timestamp", "log_name", nullable("insert_id")]
 
 
-def insert_missing(
-    table: Table,
-    rows: DataFrame,
-    key: Key,
-    partitions: Partitions = ALL_TIME,
-    prefer: Sequence[Column | str] = (),
-) -> None:
-    """Append the rows whose key the table lacks.
-
-    Keys are looked up in `partitions` only. With `prefer`, only the first row in that order is
-    inserted for each key; the choice and the lookup share one shuffle. If another run writes
-    meanwhile, the lookup is repeated against its rows.
+def insert_entries(table: Table, entries: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+    """Append the first delivery of each log entry that the table lacks; return the rows as stored.
+
+    Only the entries' own days are looked up, within the `period` if they are known to lie in one.
+    Whole rows are shuffled once, into their files, where the same sort drops copies and entries
+    that are stored already. Only if one entry has more copies than a file has rows are they first
+    thinned out where they are, which takes a second shuffle.
     """
+    entries, plan = entries.drop(LOG_DATE), FilePlan(entries)
+    offered, names = _with_key(entries.select(*IDENTITY), entry_key())
+    if plan.has_hot_identity:
+        entries = first_per_key(entries, IDENTITY, ["receive_timestamp"])
+    with table.locked():
+        rows, order = entries, ["receive_timestamp"]
+        if table.partitions(plan.days):
+            stored, _ = _with_key(period.restrict(table.read(plan.days)), entry_key())
+            known = stored.join(offered.select(names).distinct(), names, "left_semi")
+            marks = known.select(*IDENTITY, F.lit(True).alias("_stored"))
+            rows = entries.unionByName(marks, allowMissingColumns=True)
+            order = [F.desc("_stored"), *order]
+        firsts = first_per_key(plan.arrange(rows, *order), [*plan.columns, *IDENTITY], order)
+        new = firsts if rows is entries else firsts.where("_stored IS NULL").drop("_stored")
+        return table.append(new, arranged=True)
+
+
+def insert_missing(
+    table: Table, rows: DataFrame, key: Key, partitions: Partitions = ALL_TIME
+) -> DataFrame:
+    """Append the rows whose key the table lacks in `partitions`, and return them as stored."""
     candidates, names = _with_key(rows, key)
-    if prefer:
-        candidates = first_per_key(candidates, names, prefer)
-    for attempts_left in reversed(range(_ATTEMPTS)):
+    with table.locked():
         stored = _with_key(table.read(partitions), key)[0].select(names).distinct()
-        try:
-            table.append(candidates.join(stored, names, "left_anti").select(rows.columns))
-            return
-        except TableChanged:
-            if not attempts_left:
-                raise
-            table.reload()
+        return table.append(candidates.join(stored, names, "left_anti").select(rows.columns))
 
 
 def upsert(table: Table, rows: DataFrame, key: Key, partitions: Partitions | None = None) -> None:
@@ -59,15 +66,16 @@ def upsert(table: Table, rows: DataFrame, key: Key, partitions: Partitions | Non
     A key must always fall on the same date. The rows are computed once; a caller that knows their
     `partitions` spares staging them to find out.
     """
-    if not table.exists:
-        table.append(rows)
-    elif partitions is None:
-        with staging(rows, table.spark) as changed:
-            upsert(table, changed, key, table.partitions_of(changed))
-    else:
-        stored = table.read(partitions).select(rows.columns).withColumn("_old", F.lit(True))
-        both, names = _with_key(stored.unionByName(rows.withColumn("_old", F.lit(False))), key)
-        table.replace(first_per_key(both, names, ["_old"]).select(rows.columns), partitions)
+    with table.locked():
+        if not table.exists:
+            table.append(rows)
+        elif partitions is None:
+            with staging(rows, table.spark) as changed:
+                upsert(table, changed, key, table.partitions_of(changed))
+        else:
+            stored = table.read(partitions).select(rows.columns).withColumn("_old", F.lit(True))
+            both, names = _with_key(stored.unionByName(rows.withColumn("_old", F.lit(False))), key)
+            table.replace(first_per_key(both, names, ["_old"]).select(rows.columns), partitions)
 
 
 def _with_key(rows: DataFrame, key: Key) -> tuple[DataFrame, list[str]]:

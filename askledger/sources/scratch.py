@@ -7,22 +7,25 @@ expensive work such as model calls. Only folders made here are ever removed agai
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from askledger.sources.files import Location
+from askledger.sources.files import Location, own_name
 
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="askledger-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder)
+    if not folder and context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Location(spark, folder or _local_folder())
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="askledger-")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,6 +33,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return shared_folder(spark).session_child(f"askledger-{purpose}").path
 
 
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """A new database in the catalog, dropped with its views at the end of the block."""
+    name = own_name("askledger").replace("-", "_")
+    with shared_folder(spark).temporary_child("askledger-database") as folder:
+        spark.sql(f"CREATE DATABASE {name} LOCATION ?", [folder.uri()])
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, for a result that reads them several times."""
     return _through_files(rows, scratch_folder(rows.sparkSession, "staged"))
@@ -42,6 +57,17 @@ def staging(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Dat
         yield _through_files(rows, folder.path, reader)
 
 
+@contextmanager
+def in_parts(rows: DataFrame, number: Column) -> Iterator[Iterator[DataFrame]]:
+    """The rows of each value of a whole `number`, in its order, from a single pass over them."""
+    spark = rows.sparkSession
+    with shared_folder(spark).temporary_child("askledger-parts") as folder:
+        numbered, parts = rows.withColumn("part", number), folder / "rows"
+        numbered.hint("rebalance", "part").write.partitionBy("part").parquet(parts.path)
+        names = sorted(parts.names("part=*"), key=lambda name: int(name.removeprefix("part=")))
+        yield (spark.read.schema(rows.schema).parquet(f"{parts.path}/{name}") for name in names)
+
+
 def _through_files(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
     path = f"{folder}/rows"
     rows.write.parquet(path)

@@ -1,60 +1,49 @@
-"""Date-partitioned Parquet folders whose writes are all-or-nothing.
+"""Ordinary date-partitioned Parquet folders, which any reader sees as the jobs do.
 
-A plain Parquet append becomes visible file by file, and two overlapping runs both succeed. For
-these jobs that would lose rows behind the archive's high-water mark, or double them. So Spark
-writes to a hidden folder, which one rename then publishes under the next number:
+    <table>/log_date=2024-04-05/part-....parquet
 
-    <table>/write=00000007/kind=append/log_date=2024-04-05/part-....parquet
-    <table>/write=00000007/_table.json      the schema, and which writes make up each date
-
-A run that stops earlier has changed nothing, and of two overlapping runs one finds the number
-taken. Replaced rows are no longer read but their files stay; see `unused_folders`.
+There is no bookkeeping beside the files, so a table that another tool wrote is maintained where it
+lies. `askledger.sources.commits` makes the writes safe.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection, Iterable
-from contextlib import AbstractContextManager
+import re
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, StructType
 
 from askledger.functions.times import EPOCH, utc_date, utc_month
 from askledger.periods import ALL_TIME, Period
 from askledger.schemas import LABEL, LOG_DATE, LOG_ENTRY
+from askledger.sources.commits import VISIBLE, has_unfinished_move, staged_change, write_lock
 from askledger.sources.files import Location
+from askledger.sources.layout import FILE, FilePlan
 
 # Those partitions that a period touches, or those with the given dates.
 Partitions = Period | Collection[date]
 
-_CONTENTS = "_table.json"
-_APPEND = "append"
-_REPLACE = "replace"
-
-
-class TableChanged(RuntimeError):
-    """Another run wrote to the table after this one had read it. Nothing was written."""
+_PARTITION = re.compile(r"(\w+)=(\d{4}-\d\d-\d\d)")
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """What a table holds, and which timestamp column dates its rows.
 
-    With `cluster_by`, a write shuffles each date's rows together and sorts them, which gives few,
-    well-ordered files; busy dates are split across tasks. Without it, rows are written where they
-    are, which is cheaper when a write spans few dates.
+    Rows that are `log_entries` are written by a `FilePlan`. Others are written where they are,
+    unless they are `clustered`: brought together by date and sorted by time.
     """
 
     schema: StructType
     dated_by: str
     monthly: bool = False
-    cluster_by: tuple[str, ...] = ()
-    row_group_bytes: int = 128 * 2**20
+    clustered: bool = False
+    log_entries: bool = False
 
     @property
     def partition_column(self) -> str:
@@ -64,225 +53,176 @@ class TableSpec:
         return utc_month(self.dated_by) if self.monthly else utc_date(self.dated_by)
 
 
-# In small row groups, sorted rows are mostly of one log, and a view skips the other logs' groups.
-ARCHIVE = TableSpec(
-    LOG_ENTRY, "timestamp", cluster_by=("log_name", "timestamp"), row_group_bytes=4 * 2**20
-)
+ARCHIVE = TableSpec(LOG_ENTRY, "timestamp", log_entries=True)
 LABELS = TableSpec(LABEL, "timestamp", monthly=True)
 
 
 class Table:
-    """A table as it was when opened, plus the writes made through this object.
+    """A Parquet table. One that does not exist yet reads as empty.
 
-    A table that does not exist yet reads as empty. Plain Parquet that something else maintains
-    `is_foreign`: it can be read, always whole, but not written. Daily tables keep their `log_date`
-    column when read, so that later filters on it prune files.
+    Parquet that is not partitioned by date can be read, always whole, but not written. Daily tables
+    have a `log_date` column when read, whatever their folders call it, and filters on it prune.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
         self.root = Location(spark, path)
-        self._last_written: list[tuple[str, str]] = []
-        self.reload()
-
-    def reload(self) -> None:
-        """Catch up with what other runs have written."""
-        filled = self.root.holds_data()
-        latest = self.root.last_name("write=*")
-        self.is_foreign = filled and not latest
-        self._next_write = int(_value_of(latest)) + 1 if latest else 0
-        self._schema = self.spec.schema
-        self._writes: dict[str, list[str]] = {}
-        if latest:
-            contents = _contents(self.root, latest)
-            self._schema = StructType.fromJson(contents["schema"])
-            self._writes = contents["writes"]
+        self._token: Location | None = None
+
+    @contextmanager
+    def locked(self) -> Iterator[None]:
+        """Keep other writers out, so that what is read in the block still holds when it writes."""
+        if self._token:
+            yield
+            return
+        with write_lock(self.root) as self._token:
+            try:
+                yield
+            finally:
+                self._token = None
 
     @property
     def exists(self) -> bool:
-        return self.is_foreign or self._next_write > 0
+        return bool(self._children()) or self.root.is_file()
 
-    def partitions(self, min_writes: int = 1) -> list[date]:
-        """The stored dates in order, optionally only those pieced together from several writes."""
-        wanted = (day for day, writes in self._writes.items() if len(writes) >= min_writes)
-        return sorted(map(date.fromisoformat, wanted))
+    @property
+    def folder_column(self) -> str | None:
+        """The name of the date in the table's folders; None if it is not partitioned by one."""
+        return self._layout()[0]
+
+    def partitions(self, wanted: Partitions = ALL_TIME) -> list[date]:
+        """The stored dates, in order."""
+        return self._layout(wanted)[1]
 
     def partitions_of(self, rows: DataFrame) -> list[date]:
         """The dates under which these rows belong; the calendar bounds how many there are."""
         return [row[0] for row in rows.select(self.spec.partition()).distinct().collect()]
 
-    def read(self, partitions: Partitions = ALL_TIME) -> DataFrame:
-        """All rows of the given partitions. The folders of the others are not even listed."""
-        if self.is_foreign:
-            return self.spark.read.schema(self._schema).parquet(self.root.path)
-        days = self._stored(partitions)
-        return self._read([(write, day) for day in days for write in self._writes[day]])
-
-    def read_last_write(self) -> DataFrame:
-        """The rows that this object wrote last, as stored."""
-        return self._read(self._last_written)
-
-    def follow(self) -> DataFrame:
-        """The current rows plus whatever is appended later, as the source of a view.
+    def file_sizes(self, partitions: Partitions = ALL_TIME) -> dict[date, list[int]]:
+        """The bytes of each file, by date."""
+        column, days = self._layout(partitions)
+        return {day: [*(self.root / f"{column}={day}").sizes(VISIBLE).values()] for day in days}
 
-        Appends in this session show at once; those of other applications after `REFRESH TABLE`,
-        as for any Parquet table. A later replacement shows once the table is followed anew.
-        """
-        if self.is_foreign:
-            return self.read()
-        oldest = {day: int(_value_of(writes[0])) for day, writes in self._writes.items()}
-        oldest_current = F.try_element_at(
-            F.from_json(F.lit(json.dumps(oldest)), "map<string,bigint>"),
-            F.col(self.spec.partition_column).cast("string"),
-        )
-        write = F.col("write")
-        wanted = F.when(write < self._next_write, write >= oldest_current)
-        files = self._scan([self.root.path])
-        files.createOrReplaceTempView(self._listing_view)
-        return self._own_columns(files.where(wanted.otherwise(F.col("kind") == _APPEND)))
+    def read(self, partitions: Partitions = ALL_TIME) -> DataFrame:
+        """The declared columns of the given partitions. The others are not even listed."""
+        column, days = self._layout(partitions)
+        if column is None:
+            return self.spark.read.schema(self.spec.schema).parquet(self.root.path)
+        return self._scan([f"{column}={day}" for day in days], self.spec.schema, column)
+
+    def read_all_columns(self, partitions: Partitions = ALL_TIME) -> DataFrame:
+        """Like `read`, with every column that any of the files has, as a rewrite needs them."""
+        column, days = self._layout(partitions)
+        folders = [f"{column}={day}" for day in days]
+        if not any((self.root / folder).names(VISIBLE) for folder in folders):
+            return self.read(partitions)
+        return self._scan(folders, self._schema_of(folders, column), column)
+
+    def check_writable(self, schema: StructType) -> None:
+        """Refuse a folder that is laid out otherwise, or that stores these columns differently."""
+        column, days = self._layout()
+        if column is None:
+            raise ValueError(f"{self.root.path} is not partitioned by date, and is only read")
+        if self.spec.monthly and any(day.day != 1 for day in days):
+            raise ValueError(f"{self.root.path} is not partitioned by month")
+        newest = next(self._files(column, reversed(days)), None)
+        stored = self._schema_of([newest], column) if newest else StructType()
+        for name in set(stored.names) & set(schema.names):
+            if stored[name].dataType.simpleString() != schema[name].dataType.simpleString():
+                raise ValueError(f"{name} is stored as {stored[name].dataType.simpleString()}")
+        if newest and (missing := set(self.spec.schema.names) - set(stored.names)):
+            raise ValueError(f"{self.root.path} lacks the columns {sorted(missing)}")
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists:
-            try:
-                self.append(_no_rows(self.spark, self._schema))
-            except TableChanged:
-                self.reload()
-
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows, creating the table if need be. New columns widen it."""
-        with self._staging() as staging:
-            days = self._write_files(rows, staging / f"kind={_APPEND}")
-            self._publish(staging, _APPEND, rows.schema, days, replaced=[])
+            self.append(no_rows(self.spark, self.spec.schema), arranged=True)
 
-    def replace(self, rows: DataFrame, partitions: Partitions = ALL_TIME) -> None:
-        """Put the rows in the place of the given partitions.
+    def append(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        """Add the rows, creating the table if need be, and return them as stored.
 
-        Rewriting old days can take longer than the interval between appends, so other runs may
-        meanwhile write to other partitions.
+        Rows that are `arranged` have been through a `FilePlan` and are not shuffled again.
         """
-        replaced = self._stored(partitions)
-        with self._staging() as staging:
-            days = self._write_files(rows, staging / f"kind={_REPLACE}")
-            if partitions != ALL_TIME:
-                as_read = self._writes
-                self.reload()
-                if any(self._writes.get(day) != as_read.get(day) for day in (*days, *replaced)):
-                    raise TableChanged(self.root.path)
-            self._publish(staging, _REPLACE, rows.schema, days, replaced)
-
-    def _stored(self, partitions: Partitions) -> list[str]:
-        if isinstance(partitions, Period) and self.spec.monthly:
-            first, last = partitions.first_day.replace(day=1), partitions.last_day
-            return [str(month) for month in self.partitions() if first <= month <= last]
-        return [str(day) for day in self.partitions() if day in partitions]
-
-    def _staging(self) -> AbstractContextManager[Location]:
-        if self.is_foreign:
-            raise ValueError(f"{self.root.path} is read-only; copy its rows to a new table")
-        return self.root.temporary_child("_staging")
-
-    def _publish(
-        self, staging: Location, kind: str, schema: StructType, days: list[str], replaced: list[str]
-    ) -> None:
-        name = f"write={self._next_write:08d}"
-        write = f"{name}/kind={kind}"
-        if days or replaced:
-            schema = StructType([one for one in schema if one.name != self.spec.partition_column])
-            schema = _widened(self._schema, schema) if self.exists else schema
-            writes = {day: old for day, old in self._writes.items() if day not in replaced}
-            writes.update({day: [*writes.get(day, ()), write] for day in days})
-            contents = {"schema": schema.jsonValue(), "writes": writes}
-            (staging / _CONTENTS).write_text(json.dumps(contents))
-            if not staging.publish_as(self.root / name):
-                raise TableChanged(self.root.path)
-            self._next_write += 1
-            self._schema, self._writes = schema, writes
-            if self.spark.catalog.tableExists(self._listing_view):
-                self.spark.catalog.refreshTable(self._listing_view)
-        self._last_written = [(write, day) for day in days]
-
-    def _write_files(self, rows: DataFrame, folder: Location) -> list[str]:
-        """Write the rows by date and return their dates."""
-        if {"write", "kind"} & {name.lower() for name in rows.columns}:
-            raise ValueError("rename the columns `write` and `kind`; the table's folders use them")
+        return self.replace(rows, [], arranged)
+
+    def replace(
+        self, rows: DataFrame, partitions: Partitions = ALL_TIME, arranged: bool = False
+    ) -> DataFrame:
+        """Like `append`, but the rows take the place of the given partitions."""
+        schema = rows.drop(self.spec.partition_column, *[FILE] * arranged).schema
+        with self.locked():
+            self.check_writable(schema)
+            column, stored = self._layout()
+            if clash := {column.lower(), FILE} & {name.lower() for name in schema.names}:
+                raise ValueError(f"rename the column {clash.pop()}; the table's folders use it")
+            replaced = self._among(stored, partitions)
+            with staged_change(self.root, self._token, list(self._files(column, replaced))) as new:
+                days = self._write(rows if arranged else self._arranged(rows), new, column)
+                if not days and len(replaced) == len(stored):
+                    # One file without rows lets any Parquet reader open the empty table.
+                    no_rows(self.spark, schema).write.parquet(f"{new.path}/{column}={EPOCH.date()}")
+                earlier = set(self._files(column, set(days) & set(stored) - set(replaced)))
+            written = [file for file in self._files(column, days) if file not in earlier]
+        return self._scan(written, schema, column)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self.spec.log_entries:
+            return FilePlan(rows).arrange(rows)
         column = self.spec.partition_column
         dated = rows.withColumn(column, self.spec.partition())
-        if self.spec.cluster_by:
-            dated = dated.hint("rebalance", column)
-            dated = dated.sortWithinPartitions(column, *self.spec.cluster_by)
-        writer = dated.write.option("parquet.block.size", self.spec.row_group_bytes)
-        writer.partitionBy(column).parquet(folder.path)
-        days = [_value_of(name) for name in folder.names(f"{column}=*")]
-        if any(not day[0].isdigit() for day in days):
-            raise ValueError(f"every row needs a {self.spec.dated_by} within the calendar")
-        if days or self.exists:
-            return days
-        # One file without rows lets any Parquet reader open the empty table.
-        no_rows = _no_rows(self.spark, rows.schema).drop(column)
-        no_rows.write.parquet(f"{folder.path}/{column}={EPOCH.date()}")
-        return [str(EPOCH.date())]
-
-    def _read(self, pieces: list[tuple[str, str]]) -> DataFrame:
-        folders = [self._folder(write, day) for write, day in pieces]
-        rows = self._scan(folders) if folders else _no_rows(self.spark, self._scan_schema)
-        return self._own_columns(rows)
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._scan_schema).option("basePath", self.root.path)
-        return reader.parquet(*folders)
+        if self.spec.clustered:
+            return dated.hint("rebalance", column).sortWithinPartitions(column, self.spec.dated_by)
+        return dated
 
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("write", "kind", "log_month")
-
-    def _folder(self, write: str, day: str) -> str:
-        return f"{self.root.path}/{write}/{self.spec.partition_column}={day}"
-
-    @property
-    def _scan_schema(self) -> StructType:
-        return (
-            StructType(list(self._schema))
-            .add("write", LongType())
-            .add("kind", StringType())
-            .add(self.spec.partition_column, DateType())
-        )
-
-    @property
-    def _listing_view(self) -> str:
-        return f"_files_{sha256(self.root.uri().encode()).hexdigest()[:16]}"
-
-
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """A table's folders of replaced rows, for a retention policy to expire in due time."""
-    root = Location(spark, path)
-    names = root.names("write=*")
-    current = _contents(root, names[-1])["writes"] if names else {}
-    writes = [f"{name}/{kind}" for name in names for kind in (root / name).names("kind=*")]
-    return [
-        f"{root.path}/{write}/{partition}"
-        for write in writes
-        for partition in (root / write).names("*=*")
-        if write not in current.get(_value_of(partition), ())
-    ]
-
-
-def _contents(root: Location, write: str) -> dict:
-    return json.loads((root / f"{write}/{_CONTENTS}").read_text())
-
-
-def _value_of(folder: str) -> str:
-    """The value in the first `name=value` of a relative path."""
-    return folder.split("/")[0].split("=")[1]
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    def _write(self, rows: DataFrame, folder: Location, column: str) -> list[date]:
+        """Write the rows by date and return their dates."""
+        if self.spec.partition_column not in rows.columns:
+            rows = rows.withColumn(self.spec.partition_column, self.spec.partition())
+        writer = rows.withColumnRenamed(self.spec.partition_column, column).write
+        writer.partitionBy(column, *{FILE} & set(rows.columns)).parquet(folder.path)
+        found = [_PARTITION.fullmatch(name) for name in folder.names(VISIBLE)]
+        if not all(found):
+            raise ValueError(f"every row needs a {self.spec.dated_by} within the calendar")
+        return [date.fromisoformat(match[2]) for match in found]
+
+    def _children(self) -> list[str]:
+        if not self._token and has_unfinished_move(self.root):
+            with self.locked():
+                return self.root.names(VISIBLE)
+        return self.root.names(VISIBLE)
+
+    def _layout(self, wanted: Partitions = ALL_TIME) -> tuple[str | None, list[date]]:
+        found = [_PARTITION.fullmatch(name) for name in self._children()]
+        columns = {match and match[1] for match in found} or {self.spec.partition_column}
+        if len(columns) > 1 or None in columns or self.root.is_file():
+            return None, []
+        return columns.pop(), self._among([date.fromisoformat(match[2]) for match in found], wanted)
+
+    def _among(self, days: list[date], wanted: Partitions) -> list[date]:
+        if isinstance(wanted, Period) and self.spec.monthly:
+            first, last = wanted.first_day.replace(day=1), wanted.last_day
+            return [month for month in days if first <= month <= last]
+        return [day for day in days if day in wanted]
+
+    def _files(self, column: str, days: Iterator[date] | Collection[date]) -> Iterator[str]:
+        for day in days:
+            for name in (self.root / f"{column}={day}").names(VISIBLE):
+                if "=" in name:
+                    raise ValueError(f"{self.root.path} is partitioned by more than the date")
+                yield f"{column}={day}/{name}"
+
+    def _schema_of(self, parts: list[str], column: str) -> StructType:
+        reader = self.spark.read.option("mergeSchema", len(parts) > 1 or "/" not in parts[0])
+        return reader.parquet(*[f"{self.root.path}/{part}" for part in parts]).drop(column).schema
+
+    def _scan(self, parts: list[str], schema: StructType, column: str) -> DataFrame:
+        schema = StructType(list(schema)).add(column, DateType())
+        reader = self.spark.read.schema(schema).option("basePath", self.root.path)
+        paths = [f"{self.root.path}/{part}" for part in parts]
+        rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+        return rows.drop(column) if self.spec.monthly else rows.withColumnRenamed(column, LOG_DATE)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    types = {field.name: field.dataType.simpleString() for field in stored}
-    for field in incoming:
-        if types.get(field.name, field.dataType.simpleString()) != field.dataType.simpleString():
-            raise ValueError(f"column {field.name} is stored as {types[field.name]}")
-    return StructType([*stored, *(field for field in incoming if field.name not in types)])

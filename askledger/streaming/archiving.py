@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from askledger.plans.archiving import insert_entries
+from askledger.operators.families import archivable
+from askledger.sources.merge import insert_entries
 from askledger.sources.tables import ARCHIVE, Table
 from askledger.streaming.batches import for_each_batch
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
@@ -25,7 +26,6 @@ def start_archiving(
     """
 
     def insert(batch: DataFrame, _: int) -> None:
-        archive = Table(logs.sparkSession, archive_path, ARCHIVE)
-        insert_entries(archive, batch, archive.partitions_of(batch), naming)
+        insert_entries(Table(logs.sparkSession, archive_path, ARCHIVE), archivable(batch, naming))
 
     return for_each_batch(logs, insert, checkpoint_path, every)

@@ -1,26 +1,27 @@
 """Hourly guardrail counts on the live stream, for watching an attack while it happens."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askledger.functions.times import HOUR, floor_to, shifted
+from askledger.functions.times import DAY, EPOCH, HOUR, floor_to, shifted
 from askledger.operators.families import in_log
 from askledger.operators.inspections import typed_inspections
 from askledger.operators.reshaping import first_per_key
-from askledger.periods import Period
 from askledger.schemas import HOURLY_GUARDRAIL, IDENTITY
 from askledger.sources.merge import upsert
 from askledger.sources.tables import Table, TableSpec
 from askledger.streaming.batches import for_each_batch
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
-COUNTS_TABLE = TableSpec(HOURLY_GUARDRAIL, "hour_start", monthly=True)
+COUNTS_TABLE = TableSpec(HOURLY_GUARDRAIL, "hour_start", clustered=True)
 
 DEFAULT_MAX_DELAY = timedelta(hours=3)
 
+_SMALL_FILE_BYTES = 8 << 20
+
 
 def start_guardrail_counts(
     logs: DataFrame,
@@ -34,38 +35,42 @@ def start_guardrail_counts(
 
     A delivery is too late if it arrives more than `max_delay` after its own timestamp. A watermark
     would make that depend on other rows and on batch boundaries. The flags of timely deliveries
-    are kept beside the checkpoint, and each batch recounts just the hours that it spans, so the
-    order of batches and their repeats make no difference.
+    are kept beside the checkpoint, and each batch recounts just the hours that occur in it, so the
+    order of batches and their repeats make no difference. When a new day begins, the small files
+    of the last day that has fallen quiet are merged.
     """
     spark = logs.sparkSession
     in_time = F.col("receive_timestamp") <= shifted("timestamp", max_delay)
-    timely = logs.where(in_log(naming.guardrail_log) & in_time)
+    flags = _flags(logs.where(in_log(naming.guardrail_log) & in_time), naming)
+    layout = TableSpec(flags.schema, "timestamp", clustered=True)
 
     def recount(batch: DataFrame, _: int) -> None:
-        span = Period.covering(batch.select(floor_to("timestamp", HOUR).alias("timestamp")))
-        if span.start is None:
-            return
-        hours = Period(span.start, span.last_instant + HOUR)
-        flags = _flags(batch, naming)
-        layout = TableSpec(flags.schema, "timestamp", cluster_by=("timestamp",))
         seen = Table(spark, f"{checkpoint_path}/deliveries", layout)
-        seen.append(flags)
-        counts = _hourly_counts(hours.restrict(seen.read(hours)))
-        upsert(Table(spark, table_path, COUNTS_TABLE), counts, ["hour_start"], hours)
+        known_days = set(seen.partitions())
+        hours = [row.hour for row in seen.append(batch).select("hour").distinct().collect()]
+        days = {(EPOCH + hour * HOUR).date() for hour in hours}
+        counts = _hourly_counts(seen.read(days).where(F.col("hour").isin(hours)))
+        upsert(Table(spark, table_path, COUNTS_TABLE), counts, ["hour_start"], days)
+        _compact(seen, {day - 2 * DAY for day in days - known_days})
 
-    return for_each_batch(timely, recount, checkpoint_path, every)
+    return for_each_batch(flags, recount, checkpoint_path, every)
 
 
 def _flags(logs: DataFrame, naming: LogNaming) -> DataFrame:
     inspections = typed_inspections(logs, naming).where("user_traffic")
+    hour = (F.unix_seconds(floor_to("timestamp", HOUR)) / HOUR.seconds).cast("int").alias("hour")
     return inspections.select(
-        *IDENTITY, "receive_timestamp", "match_found", "block_verdict", "prompt_injection"
+        *IDENTITY, "receive_timestamp", hour, "match_found", "block_verdict", "prompt_injection"
     )
 
 
+def _first_deliveries(deliveries: DataFrame) -> DataFrame:
+    return first_per_key(deliveries, IDENTITY, ["receive_timestamp"])
+
+
 def _hourly_counts(deliveries: DataFrame) -> DataFrame:
     return (
-        first_per_key(deliveries, IDENTITY, ["receive_timestamp"])
+        _first_deliveries(deliveries)
         .groupBy(floor_to("timestamp", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("checks"),
@@ -74,3 +79,10 @@ def _hourly_counts(deliveries: DataFrame) -> DataFrame:
             F.count_if("prompt_injection").alias("injection_attempts"),
         )
     )
+
+
+def _compact(seen: Table, days: set[date]) -> None:
+    sizes = seen.file_sizes(days)
+    fragmented = [day for day in sizes if sum(size < _SMALL_FILE_BYTES for size in sizes[day]) > 1]
+    if fragmented:
+        seen.replace(_first_deliveries(seen.read(fragmented)), fragmented)

@@ -3,16 +3,16 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askledger.functions.json_values import with_json_fields
 from askledger.operators.activity import payload_column
 from askledger.operators.families import client_name
-from askledger.schemas import LOADED_ENTRY, REJECTED_LINE
+from askledger.schemas import LOADED_ENTRY, LOADED_FILE, REJECTED_LINE
 from askledger.sources.log_lines import ACCEPTED, parse_lines, stream_lines
-from askledger.sources.merge import insert_missing
 from askledger.sources.scratch import staging
 from askledger.sources.tables import ARCHIVE, Table, TableSpec
 from askledger.streaming.batches import for_each_batch
@@ -20,6 +20,10 @@ from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
 ENTRIES_TABLE = replace(ARCHIVE, schema=LOADED_ENTRY)
 QUARANTINE_TABLE = TableSpec(REJECTED_LINE, "loaded_at", monthly=True)
+LEDGER_TABLE = TableSpec(LOADED_FILE, "loaded_at", monthly=True)
+
+# A larger backlog takes several batches, so no more than this many addresses are ever collected.
+FILES_PER_BATCH = 5000
 
 
 def start_file_ingest(
@@ -32,21 +36,49 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Load each new file below `folder`: valid lines as entries, the others into quarantine.
 
-    Entries that a file repeats stay repeated. The checkpoint spares reading a file twice, and even
-    without it neither table takes lines from a file that it already holds.
+    Entries that a file repeats stay repeated. A file is known by its full address, and is loaded
+    once even if the checkpoint is lost: a small ledger inside the quarantine's folder notes when
+    its loading begins and when it is finished. Only for files that were begun and never finished
+    are the tables themselves asked. Lines of known files are dropped before they are parsed.
     """
+    entries = Table(spark, entries_path, ENTRIES_TABLE)
+    quarantine = Table(spark, quarantine_path, QUARANTINE_TABLE)
+    ledger = Table(spark, f"{quarantine_path}/_files/ledger", LEDGER_TABLE)
+    is_accepted = F.col("status") == ACCEPTED
 
     def load(lines: DataFrame, _: int) -> None:
-        entries = Table(spark, entries_path, ENTRIES_TABLE)
-        quarantine = Table(spark, quarantine_path, QUARANTINE_TABLE)
-        judged = parse_lines(lines).withColumn("loaded_at", F.current_timestamp())
-        with staging(judged, spark) as parsed:
-            accepted = parsed.where(F.col("status") == ACCEPTED).select(LOADED_ENTRY.names)
-            rejected = parsed.where(F.col("status") != ACCEPTED).select(REJECTED_LINE.names)
-            insert_missing(entries, accepted, ["file_name"], entries.partitions_of(accepted))
-            insert_missing(quarantine, rejected, ["file_name"])
+        with ledger.locked():
+            offered = _paths(lines)
+            noted = ledger.read().where(_from(offered)).groupBy("file_path").agg(F.max("finished"))
+            finished = dict(noted.collect())
+            due = {path for path in offered if not finished.get(path)}
+            if not due:
+                return
+            _note(ledger, due, finished=False)
+            judged = parse_lines(lines.where(_from(due)))
+            with staging(judged.withColumn("loaded_at", F.current_timestamp()), spark) as parsed:
+                for table, belongs in ((entries, is_accepted), (quarantine, ~is_accepted)):
+                    rows = parsed.where(belongs).select(table.spec.schema.names)
+                    if begun := due & finished.keys():
+                        rows = rows.where(~_from(_paths(table.read().where(_from(begun)))))
+                    table.append(rows)
+            _note(ledger, due, finished=True)
+
+    lines = stream_lines(spark, folder, FILES_PER_BATCH)
+    return for_each_batch(lines, load, checkpoint_path, every)
+
+
+def _paths(rows: DataFrame) -> set[str]:
+    return {row.file_path for row in rows.select("file_path").distinct().collect()}
+
+
+def _from(paths: set[str]) -> Column:
+    return F.col("file_path").isin(sorted(paths))
+
 
-    return for_each_batch(stream_lines(spark, folder), load, checkpoint_path, every)
+def _note(ledger: Table, paths: set[str], finished: bool) -> None:
+    files = ledger.spark.createDataFrame(pa.table({"file_path": sorted(paths)})).coalesce(1)
+    ledger.append(files.withColumns({"finished": F.lit(finished), "loaded_at": F.now()}))
 
 
 def ingest_report(
@@ -60,5 +92,5 @@ def ingest_report(
     accepted = entries.select(
         "file_name", F.lit(ACCEPTED).alias("status"), *gist, "method", "client_name"
     )
-    rejected = Table(spark, quarantine_path, QUARANTINE_TABLE).read().drop("loaded_at")
-    return rejected.unionByName(accepted, allowMissingColumns=True)
+    rejected = Table(spark, quarantine_path, QUARANTINE_TABLE).read()
+    return rejected.drop("file_path", "loaded_at").unionByName(accepted, allowMissingColumns=True)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from askledger.operators.reshaping import first_per_key
 from askledger.operators.traces import is_timed, turn_aggregates, turn_events, with_latency
 from askledger.schemas import TRACKED_TURN
-from askledger.sources.merge import upsert
 from askledger.sources.tables import Table, TableSpec
 from askledger.streaming.batches import for_each_batch
 
-TURNS_TABLE = TableSpec(TRACKED_TURN, "first_seen")
+TURNS_TABLE = TableSpec(TRACKED_TURN, "written_at", monthly=True)
 
 
 def start_trace_latency(
@@ -20,25 +20,35 @@ def start_trace_latency(
 ) -> StreamingQuery:
     """Keep a `TURNS_TABLE` with the latest request and response of every trace.
 
+    A batch upserts by appending the traces that it changed under its own number, and of a trace's
+    rows the one with the highest `batch_id` holds. It thus writes no more than it changes, however
+    large the table is; `compact_trace_latency` drops the outdated rows.
+
     Spark's state holds one fixed-size row per trace and never expires it, since an event of any
-    age may revise a turn; on a cluster use the RocksDB state store. A trace is filed under the day
-    on which the stream first saw it. That never changes, so a batch rewrites only the days of its
-    own traces. The table and the checkpoint belong together: start over with new paths for both.
+    age may revise a turn; on a cluster use the RocksDB state store. The table and the checkpoint
+    belong together: start over with new paths for both.
     """
-    turns = (
-        turn_events(logs)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("trace")
-        .agg(*turn_aggregates(), F.min("batch_time").alias("first_seen"))
-    )
+    turns = turn_events(logs).groupBy("trace").agg(*turn_aggregates())
 
-    def update(changed: DataFrame, _: int) -> None:
-        upsert(Table(logs.sparkSession, table_path, TURNS_TABLE), changed, ["trace"])
+    def update(changed: DataFrame, batch_id: int) -> None:
+        version = {"batch_id": F.lit(batch_id).cast("long"), "written_at": F.current_timestamp()}
+        Table(logs.sparkSession, table_path, TURNS_TABLE).append(changed.withColumns(version))
 
     return for_each_batch(turns, update, checkpoint_path, every)
 
 
 def read_trace_latency(spark: SparkSession, table_path: str) -> DataFrame:
     """The turns that are complete so far and do not run backward, with their latency."""
-    turns = Table(spark, table_path, TURNS_TABLE).read().where(is_timed())
+    turns = _latest(Table(spark, table_path, TURNS_TABLE)).where(is_timed())
     return with_latency(turns.select("trace", "agent_id", "request_ts", "response_ts"))
+
+
+def compact_trace_latency(spark: SparkSession, table_path: str) -> int:
+    """Leave one row per trace and return their number. The stream may keep running meanwhile."""
+    table = Table(spark, table_path, TURNS_TABLE)
+    with table.locked():
+        return table.replace(_latest(table)).count()
+
+
+def _latest(table: Table) -> DataFrame:
+    return first_per_key(table.read(), ["trace"], [F.desc("batch_id")])

@@ -1,9 +1,8 @@
 """Feeding stored rows to a streaming job as files, to backfill it or to rehearse it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,25 +30,8 @@ def replay_logs(logs: DataFrame, start: StartJob, deliveries: int = 3) -> None:
     for number in range(deliveries):
         delivery = waiting / f"delivery={number}"
         if delivery.exists():
-            delivery.publish_as(inbox / f"delivery-{number}")
-            with _state_partitions_per_core(spark):
-                job = start(stream, f"{work.path}/checkpoint")
-            job.awaitTermination()
-
-
-@contextmanager
-def _state_partitions_per_core(spark: SparkSession) -> Iterator[None]:
-    """Have a stream that starts in this block keep no more state partitions than there are cores.
-
-    Adaptive execution never merges them, and each writes files in every batch, however empty.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+            delivery.move_to(inbox / f"delivery-{number}")
+            start(stream, f"{work.path}/checkpoint").awaitTermination()
 
 
 def _delivery_number(logs: DataFrame, deliveries: int) -> Column:

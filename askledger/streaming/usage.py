@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from askledger.functions.ratios import total
 from askledger.operators.activity import is_query, is_turn, typed_activity
-from askledger.schemas import DAILY_USAGE
+from askledger.schemas import DAILY_USAGE, IDENTITY
 from askledger.sources.scratch import staging
 from askledger.sources.tables import Table, TableSpec
 from askledger.streaming.batches import for_each_batch
@@ -28,14 +28,16 @@ def start_daily_usage(
 ) -> StreamingQuery:
     """Keep a `USAGE_TABLE` of queries, turns and exact distinct users per day and app.
 
-    `logs` should be free of redeliveries, as `stream_archive` is. Spark's state holds the running
-    counts and one small row per user and day, never a set of users, so a batch costs in
-    proportion to its own size. A row of any age updates its day. The table and the checkpoint
-    belong together: to start over, use a new path for both.
+    Each entry counts once, also when `stream_archive` delivers a compacted day again. Spark's
+    state holds the running counts and one small row per query and per user and day, never a set,
+    so a batch costs in proportion to its own size. A row of any age updates its day. The table and
+    the checkpoint belong together: to start over, use a new path for both.
     """
     queries = typed_activity(logs, naming, ["method", "engine_id", "user_id"]).where(is_query())
     changes = (
-        queries.withColumns({"batch_time": F.current_timestamp(), "is_turn": is_turn()})
+        queries.select(*IDENTITY, *_KEY, "user_id", "method")
+        .dropDuplicates(list(IDENTITY))
+        .withColumns({"batch_time": F.current_timestamp(), "is_turn": is_turn()})
         .groupingSets([_KEY, (*_KEY, "user_id")], *_KEY, "user_id")
         .agg(
             F.count("*").alias("queries"),
@@ -51,7 +53,7 @@ def start_daily_usage(
             F.count(F.when(F.col("is_new"), F.col("user_id"))).alias("new_users"),
         )
         table = Table(logs.sparkSession, table_path, USAGE_TABLE)
-        with staging(per_app, table.spark) as changed:
+        with staging(per_app, table.spark) as changed, table.locked():
             months = table.partitions_of(changed)
             table.replace(_merged(table.read(months), changed, batch_id), months)
 

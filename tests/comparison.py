@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from askledger.queries.snapshot import TABLES
+from askledger.schemas import LOG_ENTRY
+from tests.builders import logs_frame
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -32,6 +34,11 @@ def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
     assert not unexpected and not missing, f"unexpected {unexpected[:3]}, missing {missing[:3]}"
 
 
+def assert_entries(stored: DataFrame, entries: list[dict]) -> None:
+    """The log columns hold exactly these entries."""
+    assert_rows(stored.select(LOG_ENTRY.names), rows_of(logs_frame(stored.sparkSession, entries)))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a snapshot."""
     with duckdb.connect() as connection:

@@ -2,6 +2,7 @@
 
 import os
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -9,6 +10,7 @@ from hypothesis import HealthCheck, settings
 from askledger.operators.typed_logs import TypedLogs
 from askledger.session import session_builder
 from askledger.sources.files import Location
+from askledger.sources.tables import ARCHIVE, Table
 from tests.builders import logs_frame
 from tests.two_days import ARCHIVED
 
@@ -17,13 +19,21 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The tests are thousands of tiny jobs, on which the optimising compiler never pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder("askledger-tests")
         .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
+        # A stream writes files for each of its partitions in every batch.
+        .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
+        .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -52,13 +62,20 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def small_snapshot():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def snapshots():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def snapshot():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_snapshot(snapshots):
+    return f"{snapshots}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def snapshot(snapshots):
+    return f"{snapshots}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -71,6 +88,13 @@ def archive(tmp_path):
     return str(tmp_path / "archive")
 
 
+@pytest.fixture
+def filled(spark, archive):
+    """An archive whose newest entry is from Tuesday at 08:30:05."""
+    Table(spark, archive, ARCHIVE).append(logs_frame(spark, ARCHIVED))
+    return archive
+
+
 @pytest.fixture
 def labels(tmp_path):
     return str(tmp_path / "labels")
@@ -78,18 +102,23 @@ def labels(tmp_path):
 
 @pytest.fixture
 def stop_next_write(monkeypatch):
-    """A block in which the job dies after writing a table's files and before publishing them."""
-    publish = Location.publish_as
+    """A block in which a job dies with a table's files written, after some `moves` of them.
+
+    The first move makes the change binding, and each further one moves a file in or out.
+    """
+    move = Location.move_to
 
     @contextmanager
-    def stopping(table_path: str = ""):
-        def die(folder, target):
-            if target.path.startswith(table_path):
+    def stopping(table_path: str = "", moves: int = 0):
+        made = count()
+
+        def die(file, target):
+            if target.path.startswith(table_path) and next(made) == moves:
                 raise InterruptedError("stopped by the test")
-            return publish(folder, target)
+            return move(file, target)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Location, "publish_as", die)
+            patch.setattr(Location, "move_to", die)
             yield
 
     return stopping

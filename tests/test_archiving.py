@@ -1,6 +1,6 @@
 """The archive job, its repeats and its maintenance."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,26 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from askledger.plans.archiving import archive_logs, audit_gaps, compact_archive, purge_self_traffic
-from askledger.schemas import LOG_ENTRY
+from askledger.plans.archiving import archive_logs, audit_gaps
+from askledger.sources import layout
 from askledger.sources.files import Location
 from askledger.sources.logs import read_archive
-from askledger.sources.tables import ARCHIVE, Table
 from tests.builders import at, inspection, logs_frame, redelivered, search
-from tests.comparison import assert_rows, rows_of
-from tests.two_days import ARCHIVED, LIVE, MON, NOON, OWN_INSPECTION, TUE
-
-
-def assert_entries(stored, entries):
-    expected = logs_frame(stored.sparkSession, entries)
-    assert_rows(stored.select(LOG_ENTRY.names), rows_of(expected))
-
-
-@pytest.fixture
-def filled(spark, archive):
-    """An archive whose newest entry is from Tuesday at 08:30:05."""
-    Table(spark, archive, ARCHIVE).append(logs_frame(spark, ARCHIVED))
-    return archive
+from tests.comparison import assert_entries, assert_rows
+from tests.two_days import ARCHIVED, LIVE, MON, NOON, TUE
 
 
 def test_first_run_keeps_one_copy_of_what_matters_and_a_rerun_adds_nothing(spark, archive):
@@ -45,24 +32,23 @@ def test_files_are_split_by_day_and_sorted_by_log_name(filled):
         assert names == sorted(names)
 
 
-def test_on_a_busy_day_row_groups_hold_one_log_each(spark, archive):
-    hashes = (F.sha2(F.concat(F.lit(salt), F.col("id").cast("string")), 512) for salt in "abcd")
-    busy_day = spark.range(0, 80_000, 1, 1).select(
-        F.lit(MON).alias("timestamp"),
-        F.when(F.col("id") % 2 == 0, "user_activity").otherwise("api_errors").alias("log_name"),
-        F.concat(*hashes).alias("json_payload"),
-    )
-    Table(spark, archive, ARCHIVE).append(busy_day)
-    [file] = map(pq.ParquetFile, Path(archive).rglob("*.parquet"))
-    groups = [file.read_row_group(n, ["log_name"])["log_name"] for n in range(file.num_row_groups)]
-    assert len(groups) > 4 and sum(len(names.unique()) > 1 for names in groups) <= 1
+def test_on_a_busy_day_files_are_even_and_hold_one_log_each(spark, archive, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 200)
+    entries = [*(search(MON) for _ in range(900)), *(inspection(MON) for _ in range(700))]
+    archive_logs(logs_frame(spark, [*entries, *entries[:1] * 800]), archive)
+    files = [pq.ParquetFile(file).read()["log_name"] for file in Path(archive).rglob("*.parquet")]
+    assert len(files) > 7 and sum(len(names.unique()) > 1 for names in files) <= 1
+    assert max(map(len, files)) < 300
+    new = search(MON)
+    assert_entries(archive_logs(logs_frame(spark, [*entries, new]), archive), [new])
+    assert_entries(spark.read.parquet(archive), [*entries, new])
 
 
 def test_unknown_columns_are_archived_too(spark, archive):
     archive_logs(logs_frame(spark, []).withColumn("span_id", F.lit("s")), archive)
-    assert read_archive(spark, archive).select("span_id").isEmpty()
+    assert spark.read.parquet(archive).select("span_id").isEmpty()
     archive_logs(logs_frame(spark, [search(NOON)]).withColumn("span_id", F.lit("s")), archive)
-    assert_rows(read_archive(spark, archive).select("span_id"), [("s",)])
+    assert_rows(read_archive(spark, archive, all_columns=True).select("span_id"), [("s",)])
 
 
 def test_the_lookback_is_inclusive_and_a_gap_of_days_is_closed(spark, filled):
@@ -108,9 +94,12 @@ def test_a_run_does_not_open_the_days_before_its_bound(spark, filled):
     assert_entries(archive_logs(logs_frame(spark, [*LIVE, new]), filled), [new])
 
 
-def test_a_run_stopped_before_its_end_loses_and_doubles_nothing(spark, filled, stop_next_write):
+@pytest.mark.parametrize("moves", [0, 2])
+def test_a_run_stopped_before_its_end_loses_and_doubles_nothing(
+    spark, filled, stop_next_write, moves
+):
     new = [search("2024-01-03"), search("2024-01-09")]
-    with stop_next_write():
+    with stop_next_write(moves=moves):
         archive_logs(logs_frame(spark, new), filled)
     archive_logs(logs_frame(spark, new), filled)
     assert_entries(read_archive(spark, filled), [*ARCHIVED, *new])
@@ -144,32 +133,3 @@ def test_any_schedule_archives_everything_that_arrives_within_the_lookback(
         archive_logs(source, archive, run_time=MON + timedelta(hours=hour))
     least_delay = dict(sorted(deliveries, reverse=True))
     assert_entries(read_archive(spark, archive), [delivery(*pair) for pair in least_delay.items()])
-
-
-def test_purge_removes_foreign_inspections_and_leaves_other_days_alone(spark, filled):
-    foreign = [OWN_INSPECTION, inspection("2024-01-05", client=None)]
-    Table(spark, filled, ARCHIVE).append(logs_frame(spark, foreign))
-    tuesday = {name for name in read_archive(spark, filled).inputFiles() if "2024-01-02" in name}
-    report = purge_self_traffic(spark, filled)
-    assert_rows(
-        report.where("removed > 0").drop("log_name"), [(MON, 4, 1), (at("2024-01-05"), 0, 1)]
-    )
-    assert_entries(read_archive(spark, filled), ARCHIVED)
-    assert tuesday < set(read_archive(spark, filled).inputFiles())
-    assert purge_self_traffic(spark, filled).where("removed > 0").isEmpty()
-
-
-def test_a_stopped_purge_loses_no_row(spark, filled, stop_next_write):
-    Table(spark, filled, ARCHIVE).append(logs_frame(spark, [OWN_INSPECTION]))
-    with stop_next_write():
-        purge_self_traffic(spark, filled)
-    assert_entries(read_archive(spark, filled), [*ARCHIVED, OWN_INSPECTION])
-
-
-def test_compaction_merges_a_days_files_and_keeps_its_rows(spark, filled):
-    new = search("2024-01-02 09:00")
-    archive_logs(logs_frame(spark, [new]), filled)
-    assert compact_archive(spark, filled) == [date(2024, 1, 2)]
-    assert compact_archive(spark, filled) == []
-    assert len(read_archive(spark, filled).inputFiles()) == 2
-    assert_entries(read_archive(spark, filled), [*ARCHIVED, new])

@@ -39,6 +39,13 @@ def test_words_decide_and_later_labels_have_no_say(spark, tmp_path):
     )
 
 
+def test_the_rarest_of_400_topics_is_predicted_and_common_words_cost_nothing(spark, tmp_path):
+    examples = [(f"what about {chr(0xAC00 + n)} ?", f"topic {n}") for n in range(400)]
+    evaluation = evaluate(spark, tmp_path, examples + examples[:-1] * 4, examples)
+    assert evaluation.accuracy().first()["accuracy"] == 1
+    assert evaluation.classifiers["topic"].weights.count() == 400
+
+
 def test_one_class_is_always_predicted_and_none_gives_null(spark, tmp_path):
     training = [("thanks", None, "not an intent", POSITIVE), ("hm", None, None, "mixed")]
     evaluation = evaluate(spark, tmp_path, training, [("no", "a", "질문", NEGATIVE)], LABEL_FIELDS)

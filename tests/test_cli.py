@@ -31,10 +31,11 @@ def test_list_needs_no_session(capsys):
 
 def test_batch_commands_build_and_maintain_a_deployment(spark, run, tmp_path):
     assert run("archive @logs @archive --as-of 2024-01-01T12:30") == "archived 13 entries\n"
+    limits = "--question-chars 0 --reply-tokens 500"
     run("refresh @logs @archive --labels @labels --model-rules @rules --window-days 0")
-    assert run("label @logs @labels --model-rules @rules") == "labelled 0 questions\n"
-    assert run("compact @archive 2024-01-01 2024-01-31") == "compacted 1 days\n"
-    assert run("unused @archive").count("log_date=2024-01-01") == 2
+    assert run(f"label @logs @labels --model-rules @rules {limits}") == "labelled 0 questions\n"
+    assert run("adopt @archive") == "adopted 2 days\n"
+    assert run("compact @archive 2024-01-01 2024-01-01") == "2024-01-01: 2 files became 1\n"
     assert "|       20|           0|" in run("purge @archive")
     assert "kept=3, orphaned=0" in run("repair @logs @archive @labels")
     assert run("export @archive 2024-01-02 2024-01-02 @export") == "exported 1 queries\n"
@@ -44,6 +45,10 @@ def test_batch_commands_build_and_maintain_a_deployment(spark, run, tmp_path):
     statement = "SELECT sum(queries), (SELECT sum(n) FROM topic_distribution) FROM daily_queries"
     run("sql --labels @labels --as-of 2024-01-03 --output @result @archive", statement)
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(5, 3)])
+    assert run("publish @archive --labels @labels") == "published 27 views\n"
+    assert "content_topics" in run("erase @archive @labels u1 u2")
+    assert run("expire @archive @figures 1 --as-of 2024-01-03") == "expired 1 days\n"
+    assert_rows(spark.sql("SELECT count(DISTINCT log_date) FROM log_source_all"), [(1,)])
 
 
 def test_watch_commands_stop_when_caught_up(spark, run, tmp_path):
@@ -52,6 +57,7 @@ def test_watch_commands_stop_when_caught_up(spark, run, tmp_path):
     run("watch-usage @archive @usage @progress/usage")
     run("watch-guardrail @logs @guardrail @progress/guardrail")
     run("watch-latency @logs @turns @progress/turns")
+    assert run("compact-latency @turns") == "kept 4 traces\n"
     expected = {"archive": 20, "labels": 3, "usage": 3, "guardrail": 1, "turns": 4}
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in expected} == expected
 

@@ -1,17 +1,21 @@
 """Published views, page controls, the one-call refresh and exports."""
 
-from datetime import date, timedelta
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from askledger.operators.privacy import mask_activity
+from askledger.operators.typed_logs import TypedLogs
 from askledger.periods import Period
 from askledger.plans.archiving import archive_logs
-from askledger.plans.controls import Controls, controlled_views
+from askledger.plans.controls import Controls, controlled_views, cross_filtered, selection_totals
 from askledger.plans.dashboard import DashboardSettings, refresh_dashboard
 from askledger.plans.exports import export_conversations, export_masked_activity
 from askledger.plans.labelling import Labeller
-from askledger.plans.views import publish_views
+from askledger.plans.views import all_views, publish_views, set_read_time
+from askledger.queries.snapshot import Snapshot
 from askledger.schemas import APP_SETTINGS
 from askledger.sources.tables import LABELS, Table
 from tests.builders import (
@@ -21,6 +25,7 @@ from tests.builders import (
     label,
     labels_frame,
     logs_frame,
+    page_view,
     reply,
     search,
     turn,
@@ -46,6 +51,50 @@ def test_views_start_empty_and_show_later_appends(spark, archive, labels):
     assert not spark.catalog.tableExists("topic_distribution")
 
 
+def test_the_window_follows_the_clock_in_another_session(spark, archive):
+    publish_views(spark, archive, window_days=1)
+    now, reader = datetime.now(UTC), spark.newSession()
+    # This entry was inside the window when the views were published, and has left it since.
+    archive_logs(logs_frame(spark, [search(now - timedelta(days=1)), search(now)]), archive)
+    assert reader.table("log_source").count() == 1
+    set_read_time(spark, now)
+    assert reader.table("log_source").count() == 2
+    set_read_time(spark, None)
+    assert reader.table("log_source").count() == 1
+
+
+def test_another_session_gets_the_rows_of_the_dataframe_views(spark, small_snapshot):
+    tables, reader = Snapshot(spark, small_snapshot), spark.newSession()
+    publish_views(spark, tables.path("log_archive"), tables.path("content_topics"), tables.as_of)
+
+    def compare(name, view):
+        assert reader.table(name).dtypes == view.dtypes, name
+        assert_rows(reader.table(name), rows_of(view))
+
+    views = all_views(tables.window(), tables.labels()) | {"log_source": tables.window().entries}
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, views, views.values()))
+
+
+def test_a_selection_filters_every_view_that_has_its_columns(spark):
+    entries = [
+        turn(MON, agents=["a", "b"], state="SUCCEEDED"),
+        turn(TUE, agents=["A"], user=None),
+        search(TUE),
+        page_view(MON, "a"),
+    ]
+    views = all_views(TypedLogs(logs_frame(spark, entries)), labels_frame(spark, []))
+    by_agent = cross_filtered(views, {"agent_id": ["a", "c"]})
+    assert len(by_agent) == 25
+    assert_rows(by_agent["agent_usage_daily"], [(MON, "e1", "a", 1, 1)])
+    assert_rows(by_agent["daily_queries"], [(MON, "e1", 1), (TUE, "e1", 2)])
+    by_method = cross_filtered(views, {"method": ["StreamAssist"], "day": [date(2024, 1, 2)]})
+    assert_rows(by_method["daily_queries_by_method"], [(TUE, "StreamAssist", 1)])
+    selections = {"all": {}, "nobody": {"user_id": []}, "unknown": {"user_id": [None]}}
+    totals = selection_totals({"users": views["queries_per_user"]}, selections).drop("view_name")
+    assert_rows(totals, [("all", 2, 6), ("nobody", 0, 0), ("unknown", 1, 2)])
+
+
 def test_each_control_filters_only_the_views_that_it_fits(spark, archive, labels):
     archive_logs(logs_frame(spark, LIVE), archive)
     monday = Period.of_days(date(2024, 1, 1), date(2024, 1, 1))
@@ -73,6 +122,13 @@ def test_a_refresh_stopped_between_stages_is_finished_by_the_next(
     assert_rows(spark.sql("SELECT sum(n) FROM topic_distribution"), [(3,)])
 
 
+def test_a_refresh_can_distrust_a_clock_that_runs_ahead(spark, archive):
+    archive_logs(logs_frame(spark, [search("2999-01-01")]), archive)
+    settings = DashboardSettings(archive, as_of=TUE, distrust_future=True)
+    headlines = refresh_dashboard(logs_frame(spark, [search(MON)]), settings)
+    assert_rows(headlines.select("day", "queries"), [(MON, 1), (at("2999-01-01"), 1)])
+
+
 def test_with_both_stages_off_the_live_logs_are_not_used(spark, archive):
     settings = DashboardSettings(archive, as_of=TUE, archiving=False)
     headlines = refresh_dashboard(logs_frame(spark, LIVE), settings)
@@ -101,11 +157,15 @@ def test_an_export_keeps_texts_exactly_and_a_rerun_replaces_it(spark, archive, t
 
     def export(period):
         exported = export_conversations(spark, archive, period, str(tmp_path / "export"))
+        plain = spark.read.parquet(str(tmp_path / "export")).select(exported.columns)
+        assert_rows(plain, rows_of(exported))
         return exported.select("question_text", "answer_text")
 
     assert_rows(export(Period(MON, TUE)), [(awkward, ""), ("", None)])
     assert_rows(export(Period(start=TUE)), [(None, None)])
     assert_rows(export(Period(end=MON)), [])
+    with pytest.raises(FileExistsError, match="other than an export"):
+        export_conversations(spark, archive, Period(), archive)
 
 
 def test_only_cleared_apps_keep_their_text(spark, archive, tmp_path):
@@ -123,3 +183,9 @@ def test_only_cleared_apps_keep_their_text(spark, archive, tmp_path):
     )
     assert "json_payload" not in spark.read.parquet(str(tmp_path / "copy")).columns
     assert_rows(mask_activity(copy, settings), rows_of(copy))
+
+    export_masked_activity(spark, archive, settings.limit(0), str(tmp_path / "copy"))
+    left = [pq.ParquetFile(file).read() for file in (tmp_path / "copy").rglob("*.parquet")]
+    assert [user for file in left for user in file["user_id"].to_pylist()] == ["<elided>"] * 5
+    with pytest.raises(FileExistsError):
+        export_conversations(spark, archive, Period(), str(tmp_path / "copy"))

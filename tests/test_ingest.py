@@ -35,7 +35,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def load(spark, folder, tmp_path):
-    def run(checkpoint="checkpoint"):
+    def run(checkpoint="checkpoint", folder=folder):
         tables = (str(tmp_path / "entries"), str(tmp_path / "quarantine"))
         ingest = start_file_ingest(spark, str(folder), *tables, str(tmp_path / checkpoint))
         ingest.awaitTermination()
@@ -81,6 +81,23 @@ def test_entries_are_stored_whole_and_files_are_loaded_once(spark, folder, load,
     assert_rows(load(checkpoint="lost and begun anew").select("file_name", "status"), expected)
 
 
+def test_files_of_the_same_name_in_different_folders_are_both_loaded(folder, load):
+    for region in ("east", "west"):
+        (folder / region).mkdir(parents=True)
+        (folder / region / "part-0.jsonl").write_text(f"{line(insert_id=region)}\n{region}")
+        load(region, folder / region)
+    loaded = load("both at once").select(F.coalesce("insert_id", "raw_line"))
+    assert_rows(loaded, [("east",), ("west",)] * 2)
+
+
+def test_a_load_stopped_between_its_tables_is_completed(folder, load, tmp_path, stop_next_write):
+    folder.mkdir()
+    (folder / "one.jsonl").write_text(f"{line()}\nbroken\n")
+    with stop_next_write(f"{tmp_path}/quarantine/_staging"):
+        load()
+    assert_rows(load("begun anew").select("status"), [("ok",), ("malformed",)])
+
+
 def test_a_payload_that_is_no_object_stays_what_it_was(spark):
     payloads = ['{"only": "looks nested"}', [1], None]
     lines = columns_frame(spark, raw_line=[line(json_payload=payload) for payload in payloads])

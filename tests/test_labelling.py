@@ -1,11 +1,13 @@
 """Labelling and label maintenance. All questions and model replies are made up for the tests."""
 
+import json
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from askledger.models.cue_model import CueModel
-from askledger.models.generation import DEFAULT_OPTIONS
+from askledger.models.generation import DEFAULT_OPTIONS, send_with_tasks
 from askledger.operators.label_audits import label_coverage
 from askledger.operators.questions import (
     INSTRUCTION,
@@ -38,6 +40,8 @@ from tests.builders import (
 from tests.comparison import assert_rows, rows_of
 from tests.two_days import LIVE, MON, NOON, TUE
 
+send_with_tasks(__name__)
+
 
 @pytest.fixture
 def model(tmp_path):
@@ -49,7 +53,8 @@ def store(spark, path, rows):
 
 
 def assert_labels(spark, path, rows):
-    assert_rows(read_labels(spark, path), [tuple(row.values()) for row in rows])
+    for stored in (read_labels(spark, path), spark.read.parquet(path).select(LABEL.names)):
+        assert_rows(stored, [tuple(row.values()) for row in rows])
 
 
 def test_each_readable_question_costs_one_call_ever(spark, labels, model):
@@ -81,7 +86,7 @@ def test_a_label_stored_while_the_model_works_wins(spark, labels, model, monkeyp
 
     def insert_after_another_run(*arguments):
         store(spark, labels, [label(NOON, "faster run")])
-        insert(*arguments)
+        return insert(*arguments)
 
     monkeypatch.setattr(labelling, "insert_missing", insert_after_another_run)
     entries = [search(NOON, "contested"), search(TUE, "free")]
@@ -90,6 +95,38 @@ def test_a_label_stored_while_the_model_works_wins(spark, labels, model, monkeyp
     assert model.questions() == ["contested", "free"]
 
 
+class TaskNamingModel:
+    def complete(self, prompts, options):
+        return [json.dumps({"topic": TaskContext.get().partitionId()})] * len(prompts)
+
+
+class ExhaustedModel(EchoModel):
+    def complete(self, prompts, options):
+        if len(self.calls()) >= 20:
+            raise ConnectionError("out of quota")
+        return super().complete(prompts, options)
+
+
+def many_questions(spark):
+    return logs_frame(spark, [search(MON + timedelta(hours=20 * n), f"q{n:02}") for n in range(60)])
+
+
+def test_by_default_several_tasks_call_the_model(spark, labels):
+    added = label_questions(many_questions(spark), labels, Labeller(TaskNamingModel()))
+    assert added.select("topic").distinct().count() >= min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_replies_stored_before_a_failure_are_not_paid_for_again(spark, labels, model):
+    slices = {"tasks": 1, "questions_per_task": 15}
+    failing = Labeller(ExhaustedModel(model.journal), **slices)
+    with pytest.raises(Exception, match="out of quota"):
+        label_questions(many_questions(spark), labels, failing)
+    stored = read_labels(spark, labels).count()
+    added = label_questions(many_questions(spark), labels, Labeller(model, **slices))
+    assert 20 <= stored < 60 and added.count() == 60 - stored
+    assert model.questions() == [f"q{n:02}" for n in range(60)]
+
+
 def test_prompts_cut_questions_by_code_point_and_name_the_vocabulary(spark):
     pending = columns_frame(spark, timestamp=[MON], question=[" " + "😀" * 3000])
     assert rows_of(build_prompts(pending).select("prompt")) == [(INSTRUCTION + " " + "😀" * 1999,)]

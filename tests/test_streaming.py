@@ -1,19 +1,25 @@
 """The streaming jobs under late rows, restarts and replayed batches. All content is made up."""
 
+import os
 from datetime import timedelta
 
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
-from askledger.plans.archiving import archive_logs, compact_archive
+from askledger.plans.archiving import archive_logs
 from askledger.plans.labelling import Labeller
+from askledger.plans.maintenance import compact_archive
 from askledger.plans.views import publish_views
 from askledger.sources.logs import read_archive, read_labels, stream_archive, stream_logs
 from askledger.sources.tables import Table
 from askledger.streaming.archiving import start_archiving
 from askledger.streaming.guardrail import COUNTS_TABLE, start_guardrail_counts
 from askledger.streaming.labelling import start_labelling
-from askledger.streaming.latency import read_trace_latency, start_trace_latency
+from askledger.streaming.latency import (
+    compact_trace_latency,
+    read_trace_latency,
+    start_trace_latency,
+)
 from askledger.streaming.typed_tables import start_typed_tables
 from askledger.streaming.usage import USAGE_TABLE, start_daily_usage
 from tests.builders import (
@@ -41,7 +47,9 @@ class Inbox:
         self.stream = stream_logs(spark, str(folder))
 
     def receive(self, *entries):
-        write_file(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", list(entries))
+        number = len(list(self.folder.iterdir()))
+        write_file(self.folder / f"{number}.parquet", list(entries))
+        os.utime(self.folder / f"{number}.parquet", (number + 1, number + 1))
 
 
 @pytest.fixture
@@ -133,11 +141,15 @@ def test_daily_usage_follows_the_archive_through_a_compaction(spark, archive, ta
     assert_rows(Table(spark, table, USAGE_TABLE).read().drop("batch_id"), [(MON, "e1", 2, 0, 1)])
 
 
-def test_views_on_typed_tables_keep_up_and_read_no_payload(spark, archive, table, catch_up):
+def test_views_on_typed_tables_keep_up_and_read_no_payload(
+    spark, archive, table, catch_up, stop_next_write
+):
     archive_logs(logs_frame(spark, LIVE), archive)
     publish_views(spark, archive, window_days=0, typed_path=table)
+    with stop_next_write(f"{table}/inspections"):
+        catch_up(start_typed_tables, stream_archive(spark, archive))
     catch_up(start_typed_tables, stream_archive(spark, archive), replay=True)
-    for name in ("daily_queries", "user_questions", "guardrail_by_client"):
+    for name in ("daily_queries", "daily_failure_rate", "user_questions", "guardrail_by_client"):
         assert_rows(spark.table(name), EXPECTED_VIEWS[name])
         assert not any(archive in file for file in spark.table(name).inputFiles())
 
@@ -153,10 +165,10 @@ def test_guardrail_counts_take_the_first_timely_delivery(spark, inbox, table, ca
     )
     catch_up(start_guardrail_counts, inbox.stream, replay=True)
     expected = [(MON, 1, 0, 0, 0), (at(NOON), 2, 1, 1, 1), (TUE, 1, 0, 0, 0)]
-    assert_rows(Table(spark, table, COUNTS_TABLE).read(), expected)
+    assert_rows(Table(spark, table, COUNTS_TABLE).read().drop("log_date"), expected)
     inbox.receive(redelivered(attack, json_payload="{}"))
     catch_up(start_guardrail_counts, inbox.stream)
-    assert_rows(Table(spark, table, COUNTS_TABLE).read(), expected)
+    assert_rows(Table(spark, table, COUNTS_TABLE).read().drop("log_date"), expected)
 
 
 def test_late_events_complete_revise_and_withdraw_turns(spark, inbox, table, catch_up):
@@ -175,3 +187,41 @@ def test_late_events_complete_revise_and_withdraw_turns(spark, inbox, table, cat
     )
     catch_up(start_trace_latency, inbox.stream, replay=True)
     assert_rows(latencies(), [("a", "core", 4000), ("b", "next", 9000), ("d", "core", 2000)])
+
+
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The number of rows of every write to a table, in order."""
+    replace, counts = Table.replace, []
+
+    def counting(*arguments):
+        written = replace(*arguments)
+        counts.append(written.count())
+        return written
+
+    monkeypatch.setattr(Table, "replace", counting)
+    return counts
+
+
+def test_a_latency_batch_writes_only_the_traces_that_it_changes(
+    spark, inbox, table, catch_up, rows_written
+):
+    for batch in range(10):
+        inbox.receive(request(MON, f"t{batch}"), response(NOON, f"t{batch - 1}"))
+    catch_up(start_trace_latency, stream_logs(spark, str(inbox.folder), max_files_per_batch=1))
+    assert rows_written == [2] * 10
+    turns = [(f"t{batch}", "core", MON, at(NOON), 12 * 3_600_000) for batch in range(9)]
+    assert_rows(read_trace_latency(spark, table), turns)
+    assert compact_trace_latency(spark, table) == spark.read.parquet(table).count() == 11
+    assert_rows(read_trace_latency(spark, table), turns)
+
+
+def test_a_guardrail_batch_recounts_only_its_own_hours(
+    spark, inbox, table, catch_up, rows_written, tmp_path
+):
+    for batch in range(10):
+        inbox.receive(inspection(MON + timedelta(days=batch // 2)), inspection("2023-06-01"))
+    catch_up(start_guardrail_counts, stream_logs(spark, str(inbox.folder), max_files_per_batch=1))
+    assert set(rows_written) == {2}
+    assert sorted(row.checks for row in spark.read.parquet(table).collect()) == [2] * 5 + [10]
+    assert len(list(tmp_path.glob("checkpoint/deliveries/*=2024-01-01/*.parquet"))) == 1

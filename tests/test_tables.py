@@ -1,6 +1,6 @@
 """Table writes under failure and overlap, and the scratch space."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askledger.sources import commits
 from askledger.sources.files import Location
+from askledger.sources.layout import FILE
 from askledger.sources.merge import insert_missing, nullable, upsert
 from askledger.sources.scratch import shared_folder, staging
-from askledger.sources.tables import Table, TableChanged, TableSpec, unused_folders
+from askledger.sources.tables import Table, TableSpec
 from tests.builders import frame, write_file
 from tests.comparison import assert_rows
 from tests.two_days import MON, TUE
@@ -39,7 +41,10 @@ def rows(spark, spec):
 
 
 def assert_holds(table, *expected):
+    """The table's own reader and a plain one both find these rows."""
     assert_rows(table.read().drop("log_date"), list(expected))
+    if table.exists:
+        assert_rows(table.spark.read.parquet(table.root.path).drop("log_date"), list(expected))
 
 
 def test_a_missing_table_reads_as_empty_and_so_does_a_new_one(spark, open_table):
@@ -59,42 +64,62 @@ def test_a_write_that_fails_midway_leaves_no_trace(open_table, rows):
     with pytest.raises(ValueError, match="needs a timestamp"):
         table.replace(failing)
     assert_holds(open_table(), (MON, "a", 1))
-    assert table.root.names("*") == ["write=00000000"]
+    assert table.root.names("*") == ["log_date=2024-01-01"]
 
 
-def test_files_abandoned_by_a_killed_run_are_ignored(open_table, rows, spec, tmp_path):
-    abandoned = tmp_path / "table/_staging-dead/kind=append/log_date=2024-01-01/part-0.parquet"
+def test_a_dead_runs_lock_runs_out_and_its_files_are_set_aside(
+    open_table, rows, spec, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(commits, "LEASE_SECONDS", 1.0)
+    abandoned = tmp_path / "table/_staging-dead/rows/log_date=2024-01-01/part-0.parquet"
     write_file(abandoned, [{"timestamp": MON, "name": "half written"}], spec.schema)
+    (tmp_path / "table/_lock").mkdir()
+    (tmp_path / "table/_lock/dead.holder").touch()
     open_table().append(rows((MON, "a", 1)))
     assert_holds(open_table(), (MON, "a", 1))
-    assert open_table().follow().count() == 1
+    assert open_table().root.names("*") == ["log_date=2024-01-01"]
+    assert len(list((tmp_path / "table.retired").rglob("part-0.parquet"))) == 1
 
 
-def test_a_write_based_on_a_stale_read_is_refused(open_table, rows):
-    slow = open_table()
-    open_table().append(rows((MON, "fast", 1)))
-    with pytest.raises(TableChanged):
-        slow.replace(rows((MON, "slow", 1)))
-    assert_holds(open_table(), (MON, "fast", 1))
+def test_a_living_holder_keeps_the_lock_beyond_its_lease(open_table, rows, monkeypatch):
+    monkeypatch.setattr(commits, "LEASE_SECONDS", 2.0)
+    with ThreadPoolExecutor() as pool, open_table().locked():
+        waiting = pool.submit(open_table().append, rows((MON, "a", 1)))
+        assert wait([waiting], timeout=4).not_done and not open_table().exists
+    assert_holds(open_table(), (MON, "a", 1))
+
 
+def test_a_writer_that_has_lost_its_lock_changes_nothing(open_table, rows, tmp_path):
+    table = open_table()
+    with table.locked(), pytest.raises(RuntimeError, match="ran out"):
+        (tmp_path / "table/_lock").rename(tmp_path / "taken over")
+        table.append(rows((MON, "a", 1)))
+    assert not table.exists
 
-def test_a_long_rewrite_survives_appends_to_other_days_only(open_table, rows):
-    open_table().append(rows((MON, "a", 1), (TUE, "a", 1)))
-    of_monday, of_tuesday = open_table(), open_table()
-    open_table().append(rows((TUE, "meanwhile", 1)))
-    of_monday.replace(rows((MON, "a", 2)), [MON.date()])
-    with pytest.raises(TableChanged):
-        of_tuesday.replace(rows((TUE, "a", 2)), [TUE.date()])
-    assert_holds(open_table(), (MON, "a", 2), (TUE, "a", 1), (TUE, "meanwhile", 1))
 
+@pytest.mark.parametrize("moves", [1, 2, 4])
+def test_an_interrupted_replacement_is_finished_by_the_next_reader(
+    open_table, rows, spec, tmp_path, stop_next_write, moves
+):
+    for day in (MON, TUE):
+        file = tmp_path / f"table/log_date={day.date()}/theirs.parquet"
+        write_file(file, [{"timestamp": day, "name": "old"}], spec.schema)
+    with stop_next_write(moves=moves):
+        open_table().replace(rows((MON, "new", 1), (TUE, "new", 1)))
+    assert_holds(open_table(), (MON, "new", 1), (TUE, "new", 1))
 
-def test_losing_the_race_for_a_name_at_the_last_moment_is_noticed(spark, tmp_path, monkeypatch):
-    mine, taken = Location(spark, tmp_path / "_mine"), Location(spark, tmp_path / "taken")
-    (mine / "file").write_text("mine")
-    (taken / "file").write_text("theirs")
-    monkeypatch.setattr(taken, "exists", lambda: False)
-    assert not mine.publish_as(taken)
-    assert (taken / "file").read_text() == "theirs"
+
+def test_only_the_runs_own_files_are_deleted(spark, open_table, rows, spec, tmp_path):
+    theirs = tmp_path / "table/log_date=2024-01-01/theirs.parquet"
+    write_file(theirs, [{"timestamp": MON, "name": "theirs"}], spec.schema)
+    content = theirs.read_bytes()
+    with pytest.raises(PermissionError):
+        Location(spark, theirs).remove()
+    open_table().append(rows((MON, "ours", 1)))
+    open_table().replace(rows((TUE, "new", 1)))
+    assert_holds(open_table(), (TUE, "new", 1))
+    [retired] = (tmp_path / "table.retired").rglob("*.parquet")
+    assert retired.read_bytes() == content
 
 
 def test_overlapping_inserts_double_nothing(open_table, rows):
@@ -104,39 +129,29 @@ def test_overlapping_inserts_double_nothing(open_table, rows):
     assert_holds(open_table(), (MON, None, 0), (TUE, "a", 0), (TUE, "b", 0), (TUE, "c", 0))
 
 
-def test_upsert_rewrites_only_the_days_that_change(spark, open_table, rows):
+def test_upsert_rewrites_only_the_days_that_change(open_table, rows):
     table = open_table()
     upsert(table, rows((MON, "a", 1), (TUE, "a", 1), (TUE, None, 1)), key())
+    [monday] = table.read([date(2024, 1, 1)]).inputFiles()
     upsert(table, rows((TUE, None, 2), (TUE, "b", 2)), key())
     assert_holds(open_table(), (MON, "a", 1), (TUE, "a", 1), (TUE, None, 2), (TUE, "b", 2))
-    assert unused_folders(spark, table.root.path) == [
-        f"{table.root.path}/write=00000000/kind=append/log_date=2024-01-02"
-    ]
-    assert all("2024-01-01" in name for name in table.read([date(2024, 1, 1)]).inputFiles())
-
-
-def test_a_followed_table_shows_appends_and_never_doubles_rewrites(spark, open_table, rows):
-    open_table().append(rows((MON, "old", 1)))
-    open_table().replace(rows((MON, "new", 1)))
-    open_table().follow().createOrReplaceTempView("followed")
-    open_table().replace(open_table().read())
-    open_table().append(rows((TUE, "later", 1)))
-    assert_rows(spark.sql("SELECT name FROM followed"), [("new",), ("later",)])
+    assert monday in table.read().inputFiles()
 
 
 def test_new_columns_widen_a_table_but_types_are_fixed(open_table, rows):
     open_table().append(rows((MON, "a", 1)))
     open_table().append(rows((TUE, "b", 2)).withColumn("extra", F.lit("x")))
-    assert_holds(open_table(), (MON, "a", 1, None), (TUE, "b", 2, "x"))
+    widened = open_table().read_all_columns().drop("log_date")
+    assert_rows(widened, [(MON, "a", 1, None), (TUE, "b", 2, "x")])
     with pytest.raises(ValueError, match="stored as bigint"):
         open_table().append(rows((TUE, "c", 3)).withColumn("n", F.lit("three")))
-    with pytest.raises(ValueError, match="rename the columns"):
-        open_table().append(rows((TUE, "c", 3)).withColumn("kind", F.lit("any")))
+    with pytest.raises(ValueError, match="rename the column"):
+        open_table().append(rows((TUE, "c", 3)).withColumn(FILE, F.lit("any")))
 
 
-def test_other_data_in_the_folder_is_read_but_never_written(open_table, rows, spec, tmp_path):
+def test_unpartitioned_parquet_is_read_but_never_written(open_table, rows, spec, tmp_path):
     write_file(tmp_path / "table/theirs.parquet", [{"timestamp": MON, "n": 1}], spec.schema)
-    with pytest.raises(ValueError, match="read-only"):
+    with pytest.raises(ValueError, match="only read"):
         open_table().replace(rows((TUE, "a", 1)))
     assert_holds(open_table(), (MON, None, 1))
 
