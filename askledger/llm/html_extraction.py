@@ -1,11 +1,13 @@
 """Extracting the main text of web pages by their text-to-tag ratios (Weninger et al., 2010).
 
 An article is a stretch of lines with much text and few tags. Each line's ratio is smoothed with a
-Gaussian, the values are clustered into a high and a low class, and the high class is widened to
-the element that holds it, so that headings and short paragraphs stay with their article.
+Gaussian, and the values are clustered into a high and a low class. The lines of the high class
+mark the page's content regions, of which the article is the first substantial one after the
+headline. It is taken whole, so that headings and short paragraphs stay with it.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,10 +20,8 @@ from askledger.llm.frames import carrying, unwrapped, with_carried
 from askledger.llm.html_lines import CONTAINERS, Element, Line, read_lines
 from askledger.llm.texts import Texts, blocks
 
-# The share of the dense text that an element must hold to be the content region: if its markup
-# calls it an article, and otherwise.
-_SHARE_IN_ARTICLE = 0.5
-_SHARE_IN_CONTAINER = 0.9
+# A region with this share of the dense text of the richest one is substantial.
+_SUBSTANTIAL = 0.25
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -44,13 +44,14 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not lines:
         return ""
     prose = np.array([len(line.text) - line.linked for line in lines])
-    eligible = ~_in_furniture(elements, prose)
+    headlines = _lines_of([e for e in elements if e.tag == "h1"], len(lines))
+    eligible = ~_in_furniture(elements, prose, headlines)
     prose *= eligible
     ratios = prose / np.array([max(line.tags, 1) for line in lines])
     dense = high_cluster(np.sqrt(smooth(ratios, sigma))) & (prose > 0)
     if not dense.any():
         return ""
-    chosen = _content_region(lines, elements, prose, dense) & eligible
+    chosen = _article(lines, elements, prose * dense, headlines & eligible) & eligible
     return "\n\n".join([line.text for line, is_chosen in zip(lines, chosen.tolist()) if is_chosen])
 
 
@@ -80,14 +81,13 @@ def _lines_of(elements: list[Element], size: int) -> np.ndarray:
     return inside
 
 
-def _in_furniture(elements: list[Element], prose: np.ndarray) -> np.ndarray:
+def _in_furniture(elements: list[Element], prose: np.ndarray, headlines: np.ndarray) -> np.ndarray:
     """The lines whose markup says that they are no article, and whose text thus counts as none.
 
     An article's own headline is no furniture. Nor is a container that wraps the headline and most
     of the text, such as a form around a whole page.
     """
     size, total = len(prose), bounds_of(prose)
-    headlines = _lines_of([e for e in elements if e.tag == "h1"], size)
     articles = _lines_of([e for e in elements if e.is_article and not e.is_furniture], size)
 
     def is_wrapper(e: Element) -> bool:
@@ -98,26 +98,57 @@ def _in_furniture(elements: list[Element], prose: np.ndarray) -> np.ndarray:
     return furniture & ~(headlines & articles)
 
 
-def _content_region(
-    lines: list[Line], elements: list[Element], prose: np.ndarray, dense: np.ndarray
+@dataclass
+class _Region:
+    """Lines `first` to before `end`, their own dense text, and where their parent begins."""
+
+    first: int
+    end: int
+    parent_first: int
+    dense_text: float = 0
+
+
+def _regions(elements: list[Element], dense_text: np.ndarray) -> list[_Region]:
+    """The containers of several lines, in page order. Siblings of one class are one region.
+
+    A line counts only for the innermost, or the page's outer wrappers would always be the richest.
+    """
+    containers, parents = [Element("html", 0, len(dense_text))], [0]
+    innermost = np.zeros(len(dense_text), int)
+    for e in reversed(elements):
+        parent = innermost[e.first]
+        if e.tag in CONTAINERS and 1 < e.size < containers[parent].size:
+            innermost[e.first : e.end] = len(containers)
+            containers.append(e)
+            parents.append(parent)
+    regions, own_text = {}, np.bincount(innermost, dense_text, len(containers))
+    for e, parent, own in zip(containers, parents, own_text):
+        key = (parent, e.tag, e.classes) if e.classes or e.tag == "section" else (e.first, e.end)
+        region = regions.setdefault(key, _Region(e.first, e.end, containers[parent].first))
+        region.first = e.first
+        region.dense_text += own
+    return sorted(regions.values(), key=lambda region: region.first)
+
+
+def _article(
+    lines: list[Line], elements: list[Element], dense_text: np.ndarray, headlines: np.ndarray
 ) -> np.ndarray:
-    """The lines of the innermost element that holds the dense text."""
-    mass = bounds_of(prose * dense).tolist()
-
-    def holding(share: float) -> Iterator[Element]:
-        return (e for e in elements if mass[e.end] - mass[e.first] > share * mass[-1])
-
-    article = next((e for e in holding(_SHARE_IN_ARTICLE) if e.is_article), None)
-    if article:
-        return _lines_of([article], len(lines))
-    containers = [e for e in holding(_SHARE_IN_CONTAINER) if e.tag in CONTAINERS]
-    named = next((e for e in containers if e.is_named_article), None)
-    plain = next((e for e in containers if e.end - e.first > 1), None)
-    container = named or plain or Element("html", 0, len(lines))
+    """The article's lines. Notices come before the headline, and comments after the article."""
+    regions, headline = _regions(elements, dense_text), headlines.argmax()
+    richest = max(region.dense_text for region in regions)
+    substantial = [region for region in regions if region.dense_text >= _SUBSTANTIAL * richest]
+    region = next((one for one in substantial if one.end > headline), substantial[0])
+    for e in elements:
+        if e.is_article and e.first <= region.first and region.end <= e.end:
+            return _lines_of([e], len(lines))
+    has_headline = headlines.any() and region.parent_first <= headline
+    first = min(region.first, headline) if has_headline else region.first
     # Without markup to vouch for them, lines of links count only between the dense ones.
     chosen = np.array([2 * line.linked <= len(line.text) for line in lines])
-    chosen[dense.argmax() : len(dense) - dense[::-1].argmax()] = True
-    return chosen & _lines_of([container], len(lines))
+    dense = region.first + np.flatnonzero(dense_text[region.first : region.end])
+    chosen[dense[0] : dense[-1]] = True
+    chosen[:first] = chosen[region.end :] = False
+    return chosen
 
 
 def _extract(sigma: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

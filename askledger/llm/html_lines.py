@@ -22,14 +22,13 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search toolbar".split()
 )
-# Words with which sites commonly name the class or id of what surrounds an article, or of one.
+# Words with which sites commonly name the class or id of what surrounds an article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
     "comments consent cookie cookies footer header masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 # The open elements that a start tag ends when it meets one, as their end tags are optional.
 _ENDED_BY = {
@@ -64,7 +63,11 @@ class Element:
     is_unread: bool = False
     is_furniture: bool = False
     is_article: bool = False
-    is_named_article: bool = False
+    classes: str = ""
+
+    @property
+    def size(self) -> int:
+        return self.end - self.first
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
@@ -158,7 +161,7 @@ class _LineReader(HTMLParser):
 
 
 def _describe(tag: str, attrs: list[tuple[str, str | None]], first: int) -> Element:
-    element = Element(tag, first, 0, tag in UNREAD, tag in FURNITURE, tag in ("article", "main"))
+    element = Element(tag, first, 0, tag in UNREAD, tag in FURNITURE, tag == "article")
     if not attrs or tag in ("html", "body"):
         return element
     attributes = dict(attrs)
@@ -166,10 +169,9 @@ def _describe(tag: str, attrs: list[tuple[str, str | None]], first: int) -> Elem
     if "hidden" in attributes or (style and _INVISIBLE_STYLE.search(style)):
         element.is_unread = True
     if tag in BLOCKS:
-        label = _STATE_NAME.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+        element.classes = attributes.get("class") or ""
+        label = _STATE_NAME.sub("", f"{element.classes} {attributes.get('id') or ''}")
         names = {name.lower() for name in _NAME_PARTS.findall(label)}
         element.is_furniture |= role in FURNITURE_ROLES or not names.isdisjoint(FURNITURE_NAMES)
-        element.is_article |= role in ("article", "main")
-        element.is_article |= attributes.get("itemprop") == "articleBody"
-        element.is_named_article = tag in CONTAINERS and not names.isdisjoint(ARTICLE_NAMES)
+        element.is_article |= role == "article" or attributes.get("itemprop") == "articleBody"
     return element

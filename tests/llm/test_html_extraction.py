@@ -25,6 +25,11 @@ LAYOUTS = {
     f'<div class="user-comments">{TALK}</div>',
     "unnamed": f"<div>{LINKS}</div><div><div>Buy now</div><div>{STORY}</div>{LINKS}</div>"
     "<div><b>©</b> <i>Daily</i></div>",
+    "meaningless names": f'<div class="x1"><p>{LONG}<p>Agree</div><div class="x2">{STORY}</div>'
+    + f'<div class="x3"><b>Reader</b><p>{LONG}</div>' * 4,
+    "sections": "<main>"
+    + re.sub(f"<p>{LONG}</p><p>.*?</p>", r"<section>\g<0></section>", STORY)
+    + "<div><p>More<p>Even more</div></main><p>Imprint",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Weather<tr><td>Imprint</table>",
     "interrupted": "<article>"
     + STORY.replace("<p>It", '<div class="ad">Buy</div><form>Mail<input></form><p>It')
