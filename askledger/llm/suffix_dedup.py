@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askledger.llm.arrays import ranges, runs, scramble, window_hashes, window_minima
 from askledger.llm.frames import numbered, unwrapped, with_carried
@@ -159,16 +160,20 @@ def _in_shared_buckets(segments: DataFrame) -> DataFrame:
 
 
 def _with_content(segments: DataFrame, texts: DataFrame, shape: _Shape) -> DataFrame:
-    wanted = segments.groupBy("row_id").agg(
-        F.collect_list(F.struct(*segments.drop("row_id").columns)).alias("segments")
-    )
-    content = F.substring("text", F.col("start") + 1, F.col("windows") + shape.window - 1)
-    return (
-        texts.join(wanted, "row_id")
-        .select("row_id", "text", F.inline("segments"))
-        .withColumn("content", content)
-        .drop("text")
-    )
+    listed = F.collect_list(F.struct(*segments.columns)).alias("segments")
+    wanted = texts.join(segments.groupBy("row_id").agg(listed), "row_id")
+    schema = StructType([*segments.schema]).add("content", "binary")
+    return wanted.mapInArrow(partial(_read_contents, shape), schema)
+
+
+def _read_contents(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        texts, lists = Texts.of(block["text"]), block["segments"]
+        segments = pa.RecordBatch.from_struct_array(lists.flatten())
+        starts = np.repeat(texts.bounds[:-1], lists.value_lengths()) + segments["start"].to_numpy()
+        ends = starts + segments["windows"].to_numpy() + shape.window - 1
+        contents = [texts.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        yield segments.append_column("content", pa.array(contents, pa.binary()))
 
 
 def _split(segments: DataFrame, shape: _Shape, width: int) -> DataFrame:
