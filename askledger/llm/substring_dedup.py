@@ -77,7 +77,10 @@ def repeated_steps(texts: DataFrame, window: int) -> DataFrame:
     edges, so a passage that a third of the corpus shares does not flood one shard.
     """
     shards = shard_count(texts.sparkSession, total_bytes(texts), TEXT_BYTES_PER_SHARD)
-    parcels = texts.mapInArrow(partial(_send_edges, window, shards), f"{PARCELS}, settled boolean")
+    # In a fixed order, a task that is run again forms the same blocks and sends the same parcels.
+    parcels = texts.sortWithinPartitions("row_id").mapInArrow(
+        partial(_send_edges, window, shards), f"{PARCELS}, settled boolean"
+    )
     return by_shard(parcels, shards).mapInArrow(_settle_edges, _STEPS)
 
 
