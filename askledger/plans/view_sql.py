@@ -5,6 +5,10 @@ at each reading. These statements give the same rows as the DataFrame operators
 `LABEL_VIEWS`, and the tests hold them to that. They are written for a session in UTC.
 """
 
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from askledger.functions.json_values import document_sql
 from askledger.functions.text import ENGINE_PATTERN, HOST_PATTERN
 from askledger.operators.activity import UNKNOWN_SOURCE
@@ -29,8 +33,48 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def activity_sql(naming: LogNaming, day: str) -> str:
-    """`log_activity`: the typed API calls of `log_source`, dated by the expression `day`."""
+@dataclass(frozen=True)
+class Family:
+    """Typed rows for the views to read: a FROM clause, and the expression of each column."""
+
+    rows: str
+    columns: Mapping[str, str]
+
+
+def with_families(statement: str, families: Mapping[str, Family]) -> str:
+    """The statement after a definition of each family that it reads.
+
+    Only the columns that it names are spelled out, as a view is analysed anew at every reading.
+    """
+    words, definitions = set(re.findall(r"\w+", statement)), []
+    for name, family in families.items():
+        if name in words:
+            used = [f"{sql} AS {one}" for one, sql in family.columns.items() if one in words]
+            definitions.append(f"{name} AS (SELECT {', '.join(used)} FROM {family.rows})")
+    return f"WITH {', '.join(definitions)} {statement}"
+
+
+def parsed_families(naming: LogNaming, day: str) -> dict[str, Family]:
+    """The families as they are read from `log_source`, dated by the expression `day`."""
+    envelope = {one: one for one in ("log_name", "timestamp", "severity", "trace")} | {"day": day}
+    is_call = f"endswith(log_name, {literal(naming.activity_log)})"
+    client = _label("labels", naming.client_label)
+    is_user_inspection = f"""endswith(log_name, {literal(naming.guardrail_log)})
+        AND startswith({client}, {literal(naming.user_client_prefix)})"""
+    inspection = envelope | {"client_name": client} | _inspection_columns(naming)
+    event = envelope | {
+        "event": _label("labels", "event.name"),
+        "agent_id": _label("resource.labels", "agent_id"),
+    }
+    return {
+        "log_calls": Family(f"log_source WHERE {is_call}", envelope),
+        "log_activity": Family(f"{_PARSED} WHERE {is_call}", envelope | _activity_columns()),
+        "log_inspections": Family(f"{_PARSED} WHERE {is_user_inspection}", inspection),
+        "log_events": Family("log_source WHERE trace IS NOT NULL", event),
+    }
+
+
+def _activity_columns() -> dict[str, str]:
     page = "request.userEvent.agentspaceInfo"
     page_engine = _engine(_field("request.userEvent.engine"))
     parts = f"transform({_list('request.query.parts', 'text: variant')}.text, t -> {_text('t')})"
@@ -43,50 +87,34 @@ def activity_sql(naming: LogNaming, day: str) -> str:
     citations = _grounding("references", "documentMetadata: struct<domain: variant, uri: variant>")
     host = f"nullif(regexp_extract({_text('d.uri')}, {literal(HOST_PATTERN)}, 1), '')"
     source = f"coalesce(nullif({_text('d.domain')}, ''), {host}, {literal(UNKNOWN_SOURCE)})"
-    return f"""
-        SELECT timestamp, {day} AS day, severity, trace,
-          {_field("userIamPrincipal")} AS user_id,
-          {_field("logMetadata.methodName")} AS method,
-          coalesce({_engine(_field("logMetadata.name"))}, {page_engine}) AS engine_id,
-          {_field("response.answer.state")} AS state,
-          {_field("request.query")} AS query_text,
-          {_joined(parts, chr(10))} AS question_text,
-          coalesce({_joined(segments, "")}, array_max({plain_texts})) AS answer_text,
-          transform({agents}.agentId, a -> {_text("a")}) AS agent_ids,
-          transform({citations}.documentMetadata, d -> {source}) AS sources,
-          bigint(size({_grounding("references", "")})) AS source_count,
-          {page_engine} AS page_engine_id,
-          {_field(f"{page}.agentInfo.agentId")} AS page_agent_id,
-          {_field(f"{page}.agentspacePageType")} AS page_type
-        FROM {_PARSED} WHERE endswith(log_name, {literal(naming.activity_log)})"""
-
-
-def calls_sql(naming: LogNaming, day: str) -> str:
-    """`log_calls`: the same calls without their payloads."""
-    is_call = f"endswith(log_name, {literal(naming.activity_log)})"
-    return f"SELECT {day} AS day, severity FROM log_source WHERE {is_call}"
-
-
-def inspections_sql(naming: LogNaming, day: str) -> str:
-    """`log_inspections`: the typed inspections of users' traffic in `log_source`."""
-
+    return {
+        "user_id": _field("userIamPrincipal"),
+        "method": _field("logMetadata.methodName"),
+        "engine_id": f"coalesce({_engine(_field('logMetadata.name'))}, {page_engine})",
+        "state": _field("response.answer.state"),
+        "query_text": _field("request.query"),
+        "question_text": _joined(parts, "\n"),
+        "answer_text": f"coalesce({_joined(segments, '')}, array_max({plain_texts}))",
+        "agent_ids": f"transform({agents}.agentId, a -> {_text('a')})",
+        "sources": f"transform({citations}.documentMetadata, d -> {source})",
+        "source_count": f"bigint(size({_grounding('references', '')}))",
+        "page_engine_id": page_engine,
+        "page_agent_id": _field(f"{page}.agentInfo.agentId"),
+        "page_type": _field(f"{page}.agentspacePageType"),
+    }
+
+
+def _inspection_columns(naming: LogNaming) -> dict[str, str]:
     def says(path: str, word: str) -> str:
         return f"{_field(f'sanitizationResult.{path}')} <=> {literal(word)}"
 
-    client = _label("labels", naming.client_label)
-    threats = [
-        f"{says(f'filterResults.{path}.matchState', HIT)} AS {threat}"
-        for threat, path in THREAT_PATHS.items()
-    ]
-    return f"""
-        SELECT {day} AS day, {client} AS client_name,
-          {_label("resource.labels", "template_id")} AS template_id,
-          {_field("operationType")} AS operation,
-          {says("sanitizationVerdict", naming.block_verdict)} AS block_verdict,
-          {says("filterMatchState", HIT)} AS match_found, {", ".join(threats)}
-        FROM {_PARSED}
-        WHERE endswith(log_name, {literal(naming.guardrail_log)})
-          AND startswith({client}, {literal(naming.user_client_prefix)})"""
+    hits = {name: says(f"filterResults.{at}.matchState", HIT) for name, at in THREAT_PATHS.items()}
+    return hits | {
+        "template_id": _label("resource.labels", "template_id"),
+        "operation": _field("operationType"),
+        "block_verdict": says("sanitizationVerdict", naming.block_verdict),
+        "match_found": says("filterMatchState", HIT),
+    }
 
 
 def _text(variant: str, path: str = "$") -> str:
@@ -155,11 +183,6 @@ _TURN = f"""max(agent_id) AS agent_id,
     max(timestamp) FILTER (WHERE event = '{RESPONSE_EVENT}') AS response_ts"""
 _LATENCY = "(unix_micros(response_ts) - unix_micros(request_ts)) div 1000"
 
-EVENTS_SQL = f"""
-    SELECT log_name, trace, timestamp, {_label("labels", "event.name")} AS event,
-      {_label("resource.labels", "agent_id")} AS agent_id
-    FROM log_source WHERE trace IS NOT NULL"""
-
 LOG_VIEW_SQL = {
     "daily_queries": f"SELECT day, engine_id, count(*) AS queries FROM {_QUERIES} GROUP BY ALL",
     "daily_queries_by_method": f"""

@@ -2,14 +2,21 @@
 
 from collections.abc import Callable, Iterable
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from askledger.operators import agents, content, conversations, grounding, latency, safety, usage
 from askledger.operators.typed_logs import TypedLogs
 from askledger.periods import DEFAULT_WINDOW_DAYS, Period, as_utc
-from askledger.plans import view_sql
 from askledger.plans.typed_tables import typed_tables
+from askledger.plans.view_sql import (
+    LABEL_VIEW_SQL,
+    LOG_VIEW_SQL,
+    Family,
+    parsed_families,
+    with_families,
+)
 from askledger.schemas import LOG_DATE
 from askledger.sources.tables import ARCHIVE, LABELS, Table
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
@@ -78,25 +85,22 @@ def publish_views(
     archive.create()
     by_day = archive.folder_column is not None
     day = f"timestamp({LOG_DATE})" if by_day else "date_trunc('day', timestamp)"
+    families = parsed_families(naming, day)
+    if typed_path:
+        families |= _typed_families(spark, typed_path, window_days)
     statements = {
         "log_source_all": _table_sql(archive),
         "log_source": f"SELECT * FROM log_source_all WHERE {_in_window(window_days, by_day)}",
-        "log_calls": view_sql.calls_sql(naming, day),
-        "log_activity": view_sql.activity_sql(naming, day),
-        "log_inspections": view_sql.inspections_sql(naming, day),
-        "log_events": view_sql.EVENTS_SQL,
-        **view_sql.LOG_VIEW_SQL,
+        **{name: with_families(statement, families) for name, statement in LOG_VIEW_SQL.items()},
     }
-    if typed_path:
-        statements |= _typed_sources(spark, typed_path, window_days)
     labels = Table(spark, labels_path, LABELS) if labels_path else None
     if labels and labels.exists:
-        statements |= {"label_source": _table_sql(labels), **view_sql.LABEL_VIEW_SQL}
+        statements |= {"label_source": _table_sql(labels), **LABEL_VIEW_SQL}
 
     set_read_time(spark, as_of, database)
     publisher = _publisher(spark, database)
     for name, statement in statements.items():
-        publisher.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+        _define(publisher, name, statement)
     for name in {"label_source", *LABEL_VIEWS} - statements.keys():
         publisher.sql(f"DROP VIEW IF EXISTS {name}")
     return ["log_source_all", "log_source", *LOG_VIEWS, *filter(statements.get, LABEL_VIEWS)]
@@ -107,8 +111,14 @@ def set_read_time(
 ) -> None:
     """Fix the time from which a database's views count their window; None follows the clock."""
     time = f"TIMESTAMP '{as_utc(moment).isoformat()}'" if moment else "current_timestamp()"
-    clock = f"CREATE OR REPLACE VIEW dashboard_clock AS SELECT {time} AS read_time"
-    _publisher(spark, database).sql(clock)
+    _define(_publisher(spark, database), "dashboard_clock", f"SELECT {time} AS read_time")
+
+
+def _define(publisher: SparkSession, name: str, statement: str) -> None:
+    """Creating a view lists its folders, so one that is already defined this way is left alone."""
+    digest, catalog = sha256(statement.encode()).hexdigest(), publisher.catalog
+    if not catalog.tableExists(name) or catalog.getTable(name).description != digest:
+        publisher.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{digest}' AS {statement}")
 
 
 def _publisher(spark: SparkSession, database: str | None) -> SparkSession:
@@ -133,17 +143,16 @@ def _in_window(days: int, by_day: bool) -> str:
     return f"timestamp >= {start}" + f" AND {LOG_DATE} >= date({start})" * by_day
 
 
-def _typed_sources(spark: SparkSession, path: str, window_days: int) -> dict[str, str]:
-    windowed = {}
-    for name, table in typed_tables(spark, path).items():
+def _typed_families(spark: SparkSession, path: str, window_days: int) -> dict[str, Family]:
+    def family(table: Table, condition: str) -> Family:
         table.create()
-        rows = f"({_table_sql(table)}) WHERE {_in_window(window_days, by_day=True)}"
-        windowed[name] = f"SELECT *, timestamp({LOG_DATE}) AS day FROM {rows}"
-    return {
-        "log_calls": windowed["activity"],
-        "log_activity": windowed["activity"],
-        "log_inspections": f"{windowed['inspections']} AND user_traffic",
-    }
+        rows = f"({_table_sql(table)}) WHERE {condition} AND {_in_window(window_days, True)}"
+        stored = {name: name for name in table.spec.schema.names}
+        return Family(rows, stored | {"day": f"timestamp({LOG_DATE})"})
+
+    tables = typed_tables(spark, path)
+    calls = dict.fromkeys(["log_calls", "log_activity"], family(tables["activity"], "true"))
+    return calls | {"log_inspections": family(tables["inspections"], "user_traffic")}
 
 
 def view_row_counts(
