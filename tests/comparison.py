@@ -1,12 +1,12 @@
 """Comparing Spark results with plain rows and with DuckDB."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from askledger.queries.snapshot import TABLES
 from askledger.schemas import LOG_ENTRY
 from tests.builders import logs_frame
 
@@ -43,8 +43,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a snapshot."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
