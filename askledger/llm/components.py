@@ -3,42 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askledger.llm.frames import broadcast_if_small
 from askledger.llm.staging import Store
 
 
 def component_roots(links: DataFrame, store: Store) -> DataFrame:
     """For links `(node, root)` with `root < node`, each node's least connected node.
 
-    Nodes that are the least of their component are not listed. The number of passes grows with
-    the logarithm of a component's size. Neighbours are only ever aggregated, never gathered, so a
-    node may have any number of them.
+    Nodes that are the least of their component are not listed, and repeated links may stay so.
+    The number of passes grows with the logarithm of a component's size. Neighbours are only ever
+    aggregated, never gathered, so a node may have any number of them.
     """
-    links = store(links.distinct())
     while not _are_stars(links):
-        links = store(_small_star(store(_large_star(links))))
+        links = store(_small_star(_large_star(links, store), store))
     return links
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+def _least_neighbours(links: DataFrame, store: Store) -> DataFrame:
+    return broadcast_if_small(store(links.groupBy("node").agg(F.min("root").alias("least"))))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, store: Store) -> DataFrame:
     """Hand the larger neighbours of every node to its least neighbour."""
-    least = _least_neighbours(links).withColumnRenamed("node", "root")
+    least = _least_neighbours(links, store).withColumnRenamed("node", "root")
     handed = links.join(least, "root", "left")
-    return handed.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    return handed.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, store: Store) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    linked = links.join(_least_neighbours(links), "node")
+    linked = links.join(_least_neighbours(links, store), "node")
     return linked.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node has one root at most, and no root has one."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    roles = ends.groupBy("end").agg(F.sum("has_root").alias("roots"), F.count("*").alias("links"))
-    return roles.where((F.col("roots") > 0) & (F.col("links") > 1)).count() == 0
+    claims = links.select("node", "root").union(links.select("root", "root"))
+    disputed = claims.groupBy("node").agg((F.min("root") < F.max("root")).alias("disputed"))
+    return disputed.where("disputed").count() == 0

@@ -11,6 +11,7 @@ A text is shuffled once rather than once per candidate, no bucket is capped, and
 near copies is spread over many tasks. Counting all links of such a group is quadratic work.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,10 +26,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from askledger.llm.components import component_roots
 from askledger.llm.frames import broadcast_if_small, numbered, unwrapped
 from askledger.llm.minhash import Banding, word_grams
-from askledger.llm.shards import shard_count
 from askledger.llm.staging import Store, stored, temporary_store
 from askledger.llm.texts import Texts, blocks
 from askledger.llm.tiles import TILE_TYPE, Tile, meet
+from askledger.operators.reshaping import stacked
 
 # A tile holds about this many n-grams. A document counts as at least 1/512 of them.
 TILE_GRAMS = 1 << 18
@@ -79,22 +80,18 @@ def similarity_classes(
     with temporary_store(rows.sparkSession) as store:
         signed = store(texts.mapInArrow(sign, _SIGNATURES))
         copies = [F.min("row_id").alias("node"), F.count("*").alias("copies")]
-        distinct = store(signed.groupBy("digest").agg(*copies))
-        nodes = store(signed.withColumnRenamed("row_id", "node").join(distinct, ["node", "digest"]))
+        nodes = store(signed.groupBy("digest", "n_grams", "buckets").agg(*copies))
         members, meetings = _tiles(nodes, tile_grams, store)
-        found = store(_verify(texts, members, meetings, similarity, store))
+        found = store(_verify(texts, members, meetings, similarity, tile_grams, store))
         roots = component_roots(found.where("root < node").select("node", "root"), store)
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        per_text = (
-            distinct.join(roots, "node", "left")
-            .join(links, "node", "left")
-            .select(
-                "digest",
-                F.coalesce("root", "node").alias("class_id"),
-                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            )
-            .where("n_links > 0")
+        exact = nodes.where("copies > 1").select("node", (F.col("copies") - 1).alias("links"))
+        class_id = F.coalesce(F.min("root"), "node").alias("class_id")
+        per_node = store(
+            stacked([found.drop("root"), exact, roots])
+            .groupBy("node")
+            .agg(class_id, F.sum("links").alias("n_links"))
         )
+        per_text = nodes.select("node", "digest").join(broadcast_if_small(per_node), "node")
         linked = stored(signed.join(per_text, "digest").select("row_id", "class_id", "n_links"))
     result = (
         rows.join(broadcast_if_small(linked), "row_id", "left")
@@ -130,30 +127,33 @@ def _tiles(nodes: DataFrame, tile_grams: int, store: Store) -> tuple[DataFrame,
 
     A node's `home` is the least member of its largest bucket, and a large home is split by hash.
     """
-    weight = F.greatest(F.col("n_grams"), F.lit(tile_grams // _TILE_DOCUMENTS))
-    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
+    weight = F.greatest(F.col("n_grams"), F.lit(tile_grams // _TILE_DOCUMENTS)).alias("weight")
+    banded = nodes.select("node", "copies", weight, F.explode("buckets").alias("bucket"))
     crowds = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("home"))
-    sharing = store(banded.join(crowds.where("size > 1"), "bucket"))
-    homed = (
-        sharing.groupBy("node")
-        .agg(F.max(F.struct("size", "home"))["home"].alias("home"))
-        .join(nodes.select("node", "copies", weight.alias("weight")), "node")
-    )
+    sharing = banded.join(broadcast_if_small(store(crowds.where("size > 1"))), "bucket")
+    home = F.max(F.struct("size", "home"))["home"].alias("home")
+    shared = F.collect_list("bucket").alias("shared")
+    homed = store(sharing.groupBy("node", "copies", "weight").agg(home, shared))
     homes = homed.groupBy("home").agg(F.ceil(F.sum("weight") / tile_grams).alias("parts"))
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
-    members = store(homed.join(homes, "home").select("node", "copies", tile.alias("tile")))
-    present = sharing.join(members, "node").select("bucket", "tile").distinct()
+    members = homed.join(broadcast_if_small(store(homes.where("parts > 1"))), "home", "left")
+    members = members.withColumn("tile", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")))
+    present = members.select(F.explode("shared").alias("bucket"), "tile").distinct()
     meetings = (
         present.join(present.withColumnRenamed("tile", "other"), "bucket")
         .where("tile < other")
         .select("tile", "other")
         .distinct()
     )
-    return members, store(meetings)
+    return members.select("node", "copies", "tile"), store(meetings)
 
 
 def _verify(
-    texts: DataFrame, members: DataFrame, meetings: DataFrame, similarity: Similarity, store: Store
+    texts: DataFrame,
+    members: DataFrame,
+    meetings: DataFrame,
+    similarity: Similarity,
+    tile_grams: int,
+    store: Store,
 ) -> DataFrame:
     """For each meeting and linked `node`: its `links` there, and the least node that it reaches."""
     gathered = (
@@ -162,16 +162,16 @@ def _verify(
         .groupBy("tile")
         .agg(F.collect_list(F.struct("node", "copies", "text")).alias("members"))
     )
-    schema = f"tile bigint, n_grams bigint, sets {from_arrow_type(TILE_TYPE).simpleString()}"
+    schema = f"tile bigint, sets {from_arrow_type(TILE_TYPE).simpleString()}"
     tiles = store(gathered.mapInArrow(partial(_gram_sets, similarity.width), schema))
-    visits = meetings.select("tile").union(tiles.select("tile")).join(tiles, "tile")
-    work = 2 * (visits.agg(F.sum("n_grams")).first()[0] or 0)
-    tasks = shard_count(texts.sparkSession, work, _VERIFIED_GRAMS_PER_TASK)
-    others = tiles.select(F.col("tile").alias("other"), F.col("sets").alias("other_sets"))
-    across = meetings.join(tiles, "tile").join(others, "other")
+    work = 2 * tile_grams * meetings.count()
+    across = (
+        meetings.join(tiles, "tile")
+        .join(tiles.toDF("other", "other_sets"), "other")
+        .repartition(math.ceil(work / _VERIFIED_GRAMS_PER_TASK) or 1, "tile", "other")
+    )
     return (
-        tiles.unionByName(across, allowMissingColumns=True)
-        .repartition(tasks, "tile", "other")
+        stacked([tiles, across])
         .select("sets", "other_sets")
         .mapInArrow(partial(_links, similarity.threshold), "node bigint, links bigint, root bigint")
     )
@@ -184,9 +184,7 @@ def _gram_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             nodes, copies, texts = members.values.flatten()
             tile = Tile.of(nodes.to_numpy(), copies.to_numpy(), Texts.of(texts), width)
             tiles.append(tile.to_row())
-        n_grams = [int(tile["sizes"].sum()) for tile in tiles]
-        sets = pa.array(tiles, TILE_TYPE)
-        yield pa.record_batch({"tile": batch["tile"], "n_grams": n_grams, "sets": sets})
+        yield pa.record_batch({"tile": batch["tile"], "sets": pa.array(tiles, TILE_TYPE)})
 
 
 def _links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
