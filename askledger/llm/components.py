@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askledger.llm.frames import broadcast_if_small
 from askledger.llm.staging import Store
+from askledger.operators.reshaping import broadcast_if_small
 
 
 def component_roots(links: DataFrame, store: Store) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql.types import IntegralType, StructType
 
 from askledger.llm.shards import shard_count
 from askledger.llm.staging import Store, stored
+from askledger.operators.reshaping import broadcast_if_small
 
-BROADCAST_ROWS = 2_000_000
 ROWS_PER_RANGE = 2_000_000
 
 
@@ -68,11 +68,6 @@ def numbered(documents: DataFrame) -> DataFrame:
     return stored(ordered.drop("origin").withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Hint a broadcast of fixed-width rows if there are few enough; else a join will shuffle."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
-
-
 def with_total_before(
     rows: DataFrame, order: Sequence[str], weights: Mapping[str, Column], store: Store
 ) -> DataFrame:

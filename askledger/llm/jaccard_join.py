@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from askledger.llm.components import component_roots
-from askledger.llm.frames import broadcast_if_small, numbered, unwrapped
+from askledger.llm.frames import numbered, unwrapped
 from askledger.llm.minhash import Banding, word_grams
 from askledger.llm.staging import Store, stored, temporary_store
 from askledger.llm.texts import Texts, blocks
 from askledger.llm.tiles import TILE_TYPE, Tile, meet
-from askledger.operators.reshaping import stacked
+from askledger.operators.reshaping import broadcast_if_small, stacked
 
 # A tile holds about this many n-grams. A document counts as at least 1/512 of them.
 TILE_GRAMS = 1 << 18

@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from askledger.llm.frames import broadcast_if_small, carrying, unwrapped
+from askledger.llm.frames import carrying, unwrapped
 from askledger.llm.packing_plan import Pattern, plan_packing
 from askledger.llm.shards import shuffle_partitions
 from askledger.llm.staging import stored
+from askledger.operators.reshaping import broadcast_if_small
 
 PIECES_PER_LOT = 20_000
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askledger.llm.arrays import bounds_of, owners, runs
-from askledger.llm.frames import broadcast_if_small, numbered, total_bytes, unwrapped
+from askledger.llm.frames import numbered, total_bytes, unwrapped
 from askledger.llm.kneser_ney import UNITS_PER_NAT, LanguageModel
 from askledger.llm.shards import (
     PARCELS,
@@ -34,6 +34,7 @@ from askledger.llm.shards import (
 from askledger.llm.staging import stored, temporary_store
 from askledger.llm.texts import Texts, blocks
 from askledger.llm.vocabulary import UNKNOWN, Vocabulary
+from askledger.operators.reshaping import broadcast_if_small
 
 COMMON_GRAMS = 400_000
 # A prime, so that the remainder spreads n-grams evenly. The bitmap takes 8 MB.

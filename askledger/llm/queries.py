@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.llm.decontamination import find_contamination
-from askledger.llm.frames import broadcast_if_small, text_bytes
+from askledger.llm.frames import text_bytes
 from askledger.llm.hilbert import assign_shards, text_size
 from askledger.llm.html_extraction import extract_main_text
 from askledger.llm.jaccard_join import similarity_classes
@@ -23,6 +23,7 @@ from askledger.llm.suffix_dedup import remove_repeated_bytes
 from askledger.llm.tokens import token_pieces
 from askledger.llm.top_k import exact_top_k, quantised
 from askledger.llm.toxicity import Lexicon, score_toxicity
+from askledger.operators.reshaping import broadcast_if_small
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
