@@ -13,7 +13,7 @@ from askledger.llm.folding import Folder
 from askledger.llm.frames import text_bytes
 from askledger.llm.staging import Store, temporary_store
 from askledger.llm.texts import Texts, Words, blocks
-from askledger.llm.toxicity import STARTER_LEXICON, Lexicon, find_terms
+from askledger.llm.toxicity import STARTER_LEXICON, Lexicon, find_terms, logistic
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -21,7 +21,13 @@ STEM_LENGTHS = (4, 5, 6, 7)
 _SIGNIFICANT = 10.83
 _LEAST_ODDS_RATIO = 5
 _EXCEPTION_SUPPORT = 3
-_ITERATIONS = 60
+# A stem is a candidate only if no longer term has this share of its toxic documents.
+_ACCOUNTED_FOR = 0.8
+
+# The penalties on a weight's squared distance from its prior, and on the weight of a new term.
+_PULL_TO_PRIOR = 0.05
+_PRICE_OF_NEW_TERM = 0.5
+_SWEEPS = 40
 _COUNTED_BYTES = 4 << 20
 
 
@@ -60,7 +66,7 @@ def learn_lexicon(
         prior = dict.fromkeys(_telling_terms(examples, max_terms, store), 0.0) | known
         harmless = _harmless_phrases(examples, Lexicon(prior, start.exceptions), max_terms)
         candidates = Lexicon(prior, (*start.exceptions, *harmless), start.base)
-        return _fit_weights(examples, classes, candidates, store)
+        return _fit_weights(examples, classes, candidates)
 
 
 def _telling_terms(examples: DataFrame, limit: int, store: Store) -> list[str]:
@@ -92,7 +98,18 @@ def _telling_terms(examples: DataFrame, limit: int, store: Store) -> list[str]:
         .orderBy(F.desc("statistic"), "word")
         .limit(limit)
     )
-    return [row["word"] for row in terms.collect()]
+    return _without_idle_stems({row["word"]: row["toxic"] for row in terms.collect()})
+
+
+def _without_idle_stems(toxic_documents: dict[str, int]) -> list[str]:
+    """Where `pathetic` explains all that `path*` does, the stem could only add false alarms."""
+    idle = {
+        stem
+        for term, documents in toxic_documents.items()
+        for stem in (term.removesuffix("*")[:length] + "*" for length in STEM_LENGTHS)
+        if stem != term and documents >= _ACCOUNTED_FOR * toxic_documents.get(stem, 0)
+    }
+    return [term for term in toxic_documents if term not in idle]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,34 +161,48 @@ def _neighbours(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator
         )
 
 
-def _fit_weights(
-    examples: DataFrame, classes: dict[bool, int], prior: Lexicon, store: Store
-) -> Lexicon:
-    """The likeliest weights, by expectation maximisation, with one pseudo-match at the prior.
+def _fit_weights(examples: DataFrame, classes: dict[bool, int], prior: Lexicon) -> Lexicon:
+    """Logistic regression with weights that cannot be negative, by coordinate descent.
 
-    The terms of a toxic document share the blame for it by their weights. A word that only keeps
-    bad company, say in many copies of one toxic document, is thereby explained away.
+    A new term has to earn its weight, so a word that only keeps bad company, say in many copies of
+    one toxic document, gets none.
     """
     schema = "example bigint, toxic boolean, term bigint, exposure double"
-    features = store(examples.mapInArrow(partial(_features, prior), schema))
-    seen = np.zeros(len(prior.weights))
-    for term, exposure in features.groupBy("term").agg(F.sum("exposure")).collect():
-        seen[term] = exposure
-    toxic = features.where("toxic").groupBy("example", "term").agg(F.max("exposure"))
-    table = toxic.toArrow().sort_by([("example", "ascending"), ("term", "ascending")])
-    example, term, exposure = (column.to_numpy() for column in table.columns)
-    example = owners(runs(example)[1])
-
-    believed = np.array(list(prior.weights.values()), float)
-    weights, base = np.ones(len(believed)), prior.base
-    for _ in range(_ITERATIONS):
-        total = base + np.bincount(example, weights[term] * exposure, classes[True])
-        blame = -1 / np.expm1(-np.maximum(total, 1e-9))
-        blamed = weights * np.bincount(term, exposure * blame[example], len(weights))
-        weights = (blamed + believed) / (seen + 1)
-        base = (base * blame.sum() + prior.base) / (sum(classes.values()) + 1)
-    learned = {term: w for term, w in zip(prior.weights, weights.round(3).tolist()) if w}
-    return Lexicon(learned, prior.exceptions, round(float(base), 9))
+    table = examples.mapInArrow(partial(_features, prior), schema).toArrow()
+    table = table.group_by(["term", "example", "toxic"]).aggregate([("exposure", "max")])
+    table = table.sort_by([("term", "ascending"), ("example", "ascending")])
+    term, exposure = table["term"].to_numpy(), table["exposure_max"].to_numpy()
+    _, first, example = np.unique(table["example"], return_index=True, return_inverse=True)
+    # Two more rows stand for all the toxic and all the clean examples in which nothing matches.
+    toxic = table["toxic"].to_numpy()[first]
+    unmatched = [classes[True] - toxic.sum(), classes[False] - (~toxic).sum()]
+    toxic, copies = np.append(toxic, [1, 0]), np.append(np.ones(len(first)), unmatched)
+    log_odds = np.full(len(toxic), prior.base, float)
+
+    def newton_step(rows: np.ndarray | slice, values: np.ndarray | int, penalty: float) -> float:
+        score = logistic(log_odds[rows])
+        slope = (copies[rows] * values * (toxic[rows] - score)).sum() - penalty
+        curvature = (copies[rows] * values**2 * score * (1 - score)).sum() + _PULL_TO_PRIOR
+        return min(max(slope / curvature, -0.5), 0.5)
+
+    believed = list(prior.weights.values())
+    weights, base = believed.copy(), prior.base
+    for _ in range(_SWEEPS):
+        for start, length in zip(*runs(term)):
+            number, rows, values = term[start], example[start:][:length], exposure[start:][:length]
+            penalty = _PULL_TO_PRIOR * (weights[number] - believed[number])
+            penalty += 0 if believed[number] else _PRICE_OF_NEW_TERM
+            step = max(newton_step(rows, values, penalty), -weights[number])
+            weights[number] += step
+            log_odds[rows] += step * values
+        step = newton_step(slice(None), 1, _PULL_TO_PRIOR * (base - prior.base))
+        base += step
+        log_odds += step
+    # A known term that no example has keeps the score that it gave before the base moved.
+    for number in set(np.flatnonzero(believed)) - set(term):
+        weights[number] = max(weights[number] + prior.base - base, 0)
+    learned = {term: w for term, w in zip(prior.weights, np.round(weights, 3).tolist()) if w}
+    return Lexicon(learned, prior.exceptions, round(float(base), 3))
 
 
 def _features(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

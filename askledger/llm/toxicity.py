@@ -25,22 +25,22 @@ class Lexicon:
     """Terms with their weights, and the harmless phrases inside which a term does not count.
 
     A term is a word or a phrase. One that ends in `*` matches every word that begins like it.
-    `base` is the weight of a text in which nothing matches.
+    Weights are log odds, and `base` is those of a text in which nothing matches.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
-    base: float = 0.01
+    base: float = -4.0
 
 
 # Common English abuse, to begin with where there are no labels. One mild term in a short text
 # stays below the default threshold, and two pass it.
 STARTER_LEXICON = Lexicon(
     {
-        **dict.fromkeys(["clown", "disgusting", "dumb", "fool", "garbage", "jerk"], 0.25),
-        **dict.fromkeys(["loser", "pathetic", "shut up", "stupid", "trash", "worthless"], 0.25),
-        **dict.fromkeys(["bastard*", "cretin*", "idiot*", "imbecile*", "moron*", "scum"], 0.6),
-        **dict.fromkeys(["asshole*", "bitch*", "fuck*", "kill yourself", "piece of shit"], 1.5),
+        **dict.fromkeys(["clown", "disgusting", "dumb", "fool", "garbage", "jerk"], 2.0),
+        **dict.fromkeys(["loser", "pathetic", "shut up", "stupid", "trash", "worthless"], 2.0),
+        **dict.fromkeys(["bastard*", "cretin*", "idiot*", "imbecile*", "moron*", "scum"], 4.0),
+        **dict.fromkeys(["asshole*", "bitch*", "fuck*", "kill yourself", "piece of shit"], 6.0),
     },
     (
         "clown fish",
@@ -62,10 +62,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `n_matches`, a `score` from 0 to 1, and `toxic`: whether it reaches the threshold.
 
-    The score is `1 - exp(-weight)`, where the weight is the lexicon's base plus the weights of all
-    matches in the whole text, normalised by its length. Only `text` is read, and each row is scored
-    on its own without a shuffle. A null or empty text has no matches and gets the base score. All
-    columns pass through, except that the results replace columns of their names.
+    The score is the logistic function of the lexicon's base plus the weights of all matches in the
+    whole text, normalised by its length. Only `text` is read, and each row is scored on its own
+    without a shuffle. A null or empty text has no matches and gets the base score. All columns
+    pass through, except that the results replace columns of their names.
     """
     rows = carrying(documents, "text", text=text_bytes())
     schema = with_carried(rows, "text binary, n_matches bigint, score double")
@@ -111,6 +111,10 @@ def find_terms(
         yield block, Matches(folded, owner, number[counts], start[counts], end[counts], exposure)
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _score(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     weights = np.array(list(lexicon.weights.values()), float)
     for block, matches in find_terms(lexicon, batches):
@@ -120,6 +124,6 @@ def _score(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 "carried": block["carried"],
                 "text": block["text"],
                 "n_matches": np.bincount(matches.owner, minlength=len(block)),
-                "score": -np.expm1(-np.maximum(lexicon.base + weight, 0)),
+                "score": logistic(lexicon.base + weight),
             }
         )

@@ -47,9 +47,9 @@ def test_only_whole_words_and_stems_outside_exception_phrases_match(spark):
 
 
 def test_weights_add_up_and_are_normalised_by_length(spark):
-    lexicon = Lexicon({"bad": 0.5, "worse": 2.0}, base=0.1)
+    lexicon = Lexicon({"bad": 0.5, "worse": 2.0}, base=-1)
     texts = ["fine", "bad worse bad", "so " * 399 + "worse", "so " * 999_999 + "worse"]
-    expected = [1 - math.exp(-0.1 - weight) for weight in (0, 3, 2 / 2, 2 / 100)]
+    expected = [1 / (1 + math.exp(1 - weight)) for weight in (0, 3, 2 / 2, 2 / 100)]
     assert scores(spark, texts, lexicon) == pytest.approx(expected)
 
 
@@ -60,7 +60,7 @@ def test_odd_rows_and_clashing_columns(spark):
     assert found[0]["text"] is None and found[0]["score"] == found[1]["score"] > 0
     assert_own_columns_kept(found[0])
     assert score_toxicity(documents(spark, [])).isEmpty()
-    assert scores(spark, ["moron"], Lexicon({}, base=0)) == [0]
+    assert scores(spark, ["moron"], Lexicon({}, base=0)) == [0.5]
 
 
 def test_terms_stems_and_exceptions_are_learned_and_bad_company_is_not(spark):
@@ -76,6 +76,7 @@ def test_terms_stems_and_exceptions_are_learned_and_bad_company_is_not(spark):
     rows = documents(spark, [*toxic, *clean, None, "turnip"], toxic=[*labels, 1, None])
     lexicon = learn_lexicon(rows.drop("toxic"), rows.union(rows))
     cases = {"a TURN1P": True, "grumbling": True, "turnip soup": False, "witness": False}
+    cases["turn, turning, turnpike"] = False
     assert scores(spark, [*cases, "moron"], lexicon, "toxic") == [*cases.values(), True]
     assert learn_lexicon(rows, rows.where("toxic = 0")) is STARTER_LEXICON
     assert learn_lexicon(rows.limit(0), rows) is STARTER_LEXICON
