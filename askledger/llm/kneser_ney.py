@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from askledger.llm.frames import text_bytes, total_bytes
 from askledger.llm.shards import (
     PARCELS,
-    by_shard,
     deal,
+    deliver,
     pack,
     records,
     shard_count,
@@ -114,7 +114,7 @@ def _count_levels(
     with temporary_store(spark) as brief:
         for length in range(order, -1, -1):
             schema = "parcel binary, histogram array<bigint>"
-            summed = brief(by_shard(parcels, shards).mapInArrow(partial(_sum, layout), schema))
+            summed = brief(deliver(parcels, shards, partial(_sum, layout), schema))
             histogram = summed.select(F.posexplode("histogram")).groupBy("pos").sum("col")
             own = discounts(dict(histogram.collect()))
             own = (1.0, *own[1:]) if prune and length > 1 else own

@@ -24,8 +24,8 @@ from askledger.llm.kneser_ney import UNITS_PER_NAT, LanguageModel
 from askledger.llm.shards import (
     PARCELS,
     broadcast,
-    by_shard,
     deal,
+    deliver,
     records,
     shard_count,
     sum_parcels,
@@ -52,7 +52,6 @@ _WEIGHT = np.dtype([("gram", "i8"), ("weight", "i4")])
 _LOOKUP = np.dtype([("gram", "i8"), ("row_id", "i8")])
 _SUM = np.dtype([("row_id", "i8"), ("weight", "i8"), ("n_tokens", "i4"), ("n_unknown", "i4")])
 _WEIGHTS, _LOOKUPS, _SUMS = range(3)
-_KINDS = f"{PARCELS}, kind bigint"
 
 
 def classify_quality(documents: DataFrame, model: LanguageModel, keep: float = 0.9) -> DataFrame:
@@ -103,16 +102,12 @@ def perplexities(
         shard_count(spark, model.weights.count(), GRAMS_PER_SHARD),
     )
     summary = broadcast(spark, _summarise(texts, size, model, common_grams))
-    weights = model.weights.mapInArrow(partial(_send_weights, shards), _KINDS)
+    weights = model.weights.mapInArrow(partial(_send_weights, shards), PARCELS)
     ask = partial(_ask, model.vocabulary, model.order, summary, shards)
-    answered = (
-        by_shard(weights.union(texts.mapInArrow(ask, _KINDS)), shards)
-        .sortWithinPartitions("kind")
-        .mapInArrow(partial(_answer, shards), PARCELS)
-    )
-    sums = by_shard(answered, shards).mapInArrow(
-        _add_up, "row_id bigint, weight bigint, n_tokens int, n_unknown int"
-    )
+    both = weights.union(texts.mapInArrow(ask, PARCELS))
+    answered = deliver(both, shards, partial(_answer, shards), PARCELS, "kind")
+    schema = "row_id bigint, weight bigint, n_tokens int, n_unknown int"
+    sums = deliver(answered, shards, _add_up, schema)
     unknown_cost = F.col("n_unknown") * math.log1p(model.vocabulary.n_unknown)
     per_token = (F.col("weight") / UNITS_PER_NAT - unknown_cost) / F.col("n_tokens")
     perplexity = F.when(F.col("n_tokens") > 1, F.exp(-per_token - model.base_log_probability))
@@ -171,20 +166,16 @@ def _recurring(
             yield pa.record_batch({"gram": grams, "n": counts})
 
 
-def _of_kind(kind: int, parcels: pa.RecordBatch) -> pa.RecordBatch:
-    return parcels.append_column("kind", pa.repeat(kind, len(parcels)))
-
-
-def _deal_in_bulk(parts: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
+def _deal_in_bulk(parts: Iterator[np.ndarray], shards: int, kind: int) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
         size += len(part)
         if size >= _RECORDS_PER_DEAL:
-            yield deal(np.concatenate(waiting), shards)
+            yield deal(np.concatenate(waiting), shards, kind)
             waiting, size = [], 0
     if waiting:
-        yield deal(np.concatenate(waiting), shards)
+        yield deal(np.concatenate(waiting), shards, kind)
 
 
 def _send_weights(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +183,7 @@ def _send_weights(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         records(_WEIGHT, gram=batch["gram"].to_numpy(), weight=batch["weight"].to_numpy())
         for batch in batches
     )
-    return (_of_kind(_WEIGHTS, parcels) for parcels in _deal_in_bulk(parts, shards))
+    return _deal_in_bulk(parts, shards, _WEIGHTS)
 
 
 def _ask(
@@ -224,12 +215,12 @@ def _ask(
         lookups = np.concatenate(lookups)
         lookups = lookups.take(np.argsort(lookups["row_id"], kind="stable"))
         sums = records(_SUM, row_id=row_id, weight=weight, n_tokens=n_tokens, n_unknown=n_unknown)
-        yield _of_kind(_LOOKUPS, deal(lookups, shards))
-        yield _of_kind(_SUMS, deal(sums, shards))
+        yield deal(lookups, shards, _LOOKUPS)
+        yield deal(sums, shards, _SUMS)
 
 
 def _answer(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _deal_in_bulk(_joined(batches), shards)
+    return _deal_in_bulk(_joined(batches), shards, _SUMS)
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -1,21 +1,33 @@
 """Shuffling billions of tiny records as a few compressed parcels.
 
 A Spark row costs more than the dozen bytes that an n-gram and its position take. A task therefore
-groups its records by shard and sends each group as one row, and every shard is one partition.
+groups its records by shard and sends each group as one row. Shards are small enough for a Python
+worker, so a large corpus has millions. Parcels then travel in several hops, which keeps them large,
+and a task works through many shards in turn, which keeps the partitions few.
 """
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askledger.llm.arrays import runs, scramble
 
-PARCELS = "shard int, parcel binary"
+# `kind` tells apart the sorts of records that share a shuffle.
+PARCELS = "shard int, kind int, parcel binary"
+
+FAN_OUT = 1024
+MAX_PARTITIONS = 20_000
+
+Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def shard_count(spark: SparkSession, size: int, size_per_shard: int) -> int:
@@ -27,9 +39,59 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def by_shard(rows: DataFrame, shards: int) -> DataFrame:
-    """One partition for each value of the column `shard`."""
-    return rows.repartitionById(shards, "shard")
+def per_shard(rows: DataFrame, shards: int, work: Work, schema: str, *order: str) -> DataFrame:
+    """Call `work` with the batches of each `shard` that has rows, sorted by the columns `order`."""
+    partitions = min(shards, max(MAX_PARTITIONS, shuffle_partitions(rows.sparkSession)))
+    rows = rows.repartitionById(partitions, F.col("shard") % partitions)
+    if order or shards > partitions:
+        rows = rows.sortWithinPartitions("shard", *order)
+    return rows.mapInArrow(partial(_in_turn, work), schema)
+
+
+def deliver(parcels: DataFrame, shards: int, work: Work, schema: str, *order: str) -> DataFrame:
+    """`per_shard` for the parcels that `deal` has made."""
+    span = _first_span(shards)
+    while span > 1:
+        # Any shard of a parcel's span will do to take it further.
+        choices = F.least(F.lit(span), shards - F.col("shard"))
+        spread = parcels.withColumn("shard", F.col("shard") + F.pmod(F.hash("parcel"), choices))
+        span //= FAN_OUT
+        parcels = per_shard(spread, shards, partial(_deal_further, shards, span), PARCELS)
+    return per_shard(parcels, shards, work, schema, *order)
+
+
+def _in_turn(work: Work, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (
+        batch.slice(start, length)
+        for batch in batches
+        for start, length in zip(*runs(batch["shard"].to_numpy()))
+    )
+    for _, of_shard in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+        yield from work(of_shard)
+
+
+def _first_span(shards: int) -> int:
+    """How many shards a parcel is bound for on its first hop."""
+    span = 1
+    while span * FAN_OUT < shards:
+        span *= FAN_OUT
+    return span
+
+
+def _deal_further(
+    shards: int, span: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for kind, parcels in by_kind(batches).items():
+        layout = np.dtype([("key", "u8"), ("rest", f"V{parcels[0][0] - 8}")])
+        yield deal(unpack(parcels, layout), shards, kind, span)
+
+
+def by_kind(batches: Iterable[pa.RecordBatch]) -> dict[int, list[bytes]]:
+    parcels = defaultdict(list)
+    for batch in batches:
+        for kind, parcel in zip(batch["kind"].to_pylist(), batch["parcel"].to_pylist()):
+            parcels[kind].append(parcel)
+    return parcels
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
@@ -54,30 +116,35 @@ def records(layout: np.dtype, **columns: np.ndarray) -> np.ndarray:
 
 
 def pack(rows: np.ndarray) -> bytes:
-    """Compress records byte plane by byte plane, so that small and similar numbers shrink."""
+    """The size of a record, then the records by byte plane, in which similar numbers compress."""
     planes = np.ascontiguousarray(rows).view(np.uint8).reshape(-1, rows.itemsize).T
-    return zstandard.compress(np.ascontiguousarray(planes).reshape(-1), 1)
+    return bytes([rows.itemsize]) + zstandard.compress(np.ascontiguousarray(planes).reshape(-1), 1)
 
 
 def unpack(parcels: Iterable[bytes], layout: np.dtype) -> np.ndarray:
     """The records of some parcels, end to end."""
     parts = [np.empty((0, layout.itemsize), np.uint8)]
     for parcel in parcels:
-        planes = np.frombuffer(zstandard.decompress(parcel), np.uint8)
+        planes = np.frombuffer(zstandard.decompress(memoryview(parcel)[1:]), np.uint8)
         parts.append(np.ascontiguousarray(planes.reshape(layout.itemsize, -1).T))
     return np.concatenate(parts).reshape(-1).view(layout)
 
 
-def deal(rows: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Records as `PARCELS`, those that agree in their first field going to the same shard."""
-    shard = (scramble(rows[rows.dtype.names[0]]) >> 32) * shards >> 32
+def deal(rows: np.ndarray, shards: int, kind: int = 0, span: int | None = None) -> pa.RecordBatch:
+    """Records as `PARCELS`; those that agree in their first field, of 64 bits, share a shard."""
+    span = span or _first_span(shards)
+    shard = ((scramble(rows[rows.dtype.names[0]]) >> 32) * shards >> 32) // span * span
     shard = shard.astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     shard, rows = shard[order], rows.take(order)
     starts, lengths = runs(shard)
     parcels = [pack(rows[start : start + length]) for start, length in zip(starts, lengths)]
     return pa.record_batch(
-        {"shard": shard[starts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
+        {
+            "shard": shard[starts].astype(np.int32),
+            "kind": np.full(len(starts), kind, np.int32),
+            "parcel": pa.array(parcels, pa.binary()),
+        }
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from askledger.llm.arrays import runs
 from askledger.llm.frames import numbered, total_bytes, unwrapped, with_carried
-from askledger.llm.shards import PARCELS, by_shard, deal, records, shard_count, unpack
+from askledger.llm.shards import PARCELS, by_kind, deal, deliver, records, shard_count, unpack
 from askledger.llm.staging import Store, stored, temporary_store
 from askledger.llm.texts import SPANS_TYPE, Spans, Texts, Words, blocks
 
@@ -35,6 +35,7 @@ _EDGE = np.dtype([("fingerprint", "u8"), ("row_id", "i8"), ("position", "i4")])
 _STEP = np.dtype([("row_id", "i8"), ("position", "i4"), ("source_id", "i8"), ("shift", "i4")])
 _STEPS = "row_id bigint, position int, source_id bigint, shift int"
 _EDGE_BLOCK_BYTES = 4 << 20
+_SETTLED, _UNSETTLED = range(2)
 
 # Paths are verified in stretches that end at multiples of this many edges of the source. However
 # many documents copy from a source, it is then asked for at most 64 stretches per word.
@@ -78,10 +79,9 @@ def repeated_steps(texts: DataFrame, window: int) -> DataFrame:
     """
     shards = shard_count(texts.sparkSession, total_bytes(texts), TEXT_BYTES_PER_SHARD)
     # In a fixed order, a task that is run again forms the same blocks and sends the same parcels.
-    parcels = texts.sortWithinPartitions("row_id").mapInArrow(
-        partial(_send_edges, window, shards), f"{PARCELS}, settled boolean"
-    )
-    return by_shard(parcels, shards).mapInArrow(_settle_edges, _STEPS)
+    ordered = texts.sortWithinPartitions("row_id")
+    parcels = ordered.mapInArrow(partial(_send_edges, window, shards), PARCELS)
+    return deliver(parcels, shards, _settle_edges, _STEPS)
 
 
 def compact_paths(steps: DataFrame) -> DataFrame:
@@ -165,18 +165,14 @@ def _send_edges(
         repeated, steps = _find_sources(edges)
         unsettled = np.ones(len(edges), bool)
         unsettled[repeated] = False
-        for rows, settled in ((steps, True), (edges.compress(unsettled), False)):
-            parcels = deal(rows, shards)
-            yield parcels.append_column("settled", pa.repeat(settled, len(parcels)))
+        yield deal(steps, shards, _SETTLED)
+        yield deal(edges.compress(unsettled), shards, _UNSETTLED)
 
 
 def _settle_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels: dict[bool, list[bytes]] = {True: [], False: []}
-    for batch in batches:
-        for settled, parcel in zip(batch["settled"].to_pylist(), batch["parcel"].to_pylist()):
-            parcels[settled].append(parcel)
-    _, found = _find_sources(unpack(parcels.pop(False), _EDGE))
-    steps = np.concatenate([unpack(parcels[True], _STEP), found])
+    parcels = by_kind(batches)
+    _, found = _find_sources(unpack(parcels.pop(_UNSETTLED, []), _EDGE))
+    steps = np.concatenate([unpack(parcels[_SETTLED], _STEP), found])
     steps = steps.take(np.argsort(steps["row_id"]))
     yield pa.record_batch({name: steps[name] for name in _STEP.names})
 

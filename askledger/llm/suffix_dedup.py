@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from askledger.llm.arrays import ranges, runs, scramble, window_hashes, window_minima
 from askledger.llm.frames import numbered, unwrapped, with_carried
-from askledger.llm.shards import by_shard, shard_count
+from askledger.llm.shards import per_shard, shard_count
 from askledger.llm.staging import Store, stored, temporary_store
 from askledger.llm.suffix_sort import deep_shallow_sort, padded
 from askledger.llm.texts import SPANS_TYPE, Spans, Texts, blocks
@@ -103,7 +103,7 @@ def _repeated_spans(
                 "in_parts": parts > 1,
             }
         )
-        result = store(by_shard(dealt, shards).mapInArrow(partial(_sort_shard, shape), _SORTED))
+        result = store(per_shard(dealt, shards, partial(_sort_shard, shape), _SORTED))
         yield result.where(F.col("content").isNull()).select("row_id", "start", "end")
         unsettled = result.where(F.col("content").isNotNull())
         if unsettled.isEmpty():
@@ -197,9 +197,7 @@ def _split(segments: DataFrame, shape: _Shape, width: int) -> DataFrame:
 
 def _sort_shard(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's repeated spans, and then, with their content, the segments to sort again."""
-    if not (batches := list(batches)):
-        return
-    shard = pa.concat_batches(batches)
+    shard = pa.concat_batches(list(batches))
     row_id, start, lead, repeats = (
         shard[name].to_numpy().astype(np.int64) for name in ("row_id", "start", "lead", "repeats")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askledger.llm.arrays import bounds_of, owners, ranges, runs
-from askledger.llm.shards import by_shard
+from askledger.llm.shards import per_shard
 
 COMPONENTS_PER_BLOCK = 1 << 20
 
@@ -64,9 +64,8 @@ def exact_top_k(
     grid = queries.withColumns({"is_query": F.lit(True), "shard": F.explode(in_row)}).union(
         candidates.withColumns({"is_query": F.lit(False), "shard": F.explode(in_column)})
     )
-    winners = by_shard(grid, height * width).mapInArrow(
-        partial(_search_block, k), "query_id bigint, vec_id bigint, score bigint"
-    )
+    schema = "query_id bigint, vec_id bigint, score bigint"
+    winners = per_shard(grid, height * width, partial(_search_block, k), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
@@ -107,9 +106,7 @@ class _SparseRows:
 
 
 def _search_block(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    rows = pa.concat_batches(batches)
+    rows = pa.concat_batches(list(batches))
     queries = _SparseRows(rows.filter(rows["is_query"]))
     candidates = _SparseRows(rows.filter(pc.invert(rows["is_query"])))
     # No partial sum exceeds the product of the norms, which picks the narrowest exact type.

@@ -10,9 +10,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from askledger.llm import shards
 from askledger.llm.arrays import merge_spans, window_hashes, window_minima
 from askledger.llm.frames import numbered, with_total_before
-from askledger.llm.shards import deal, records, sum_parcels, unpack
+from askledger.llm.shards import PARCELS, deal, deliver, records, sum_parcels, unpack
 from askledger.llm.staging import in_stages, stored, temporary_store
 from askledger.llm.texts import Texts, Words, blocks
 from askledger.sources.scratch import shared_folder
@@ -65,15 +66,33 @@ def test_blocks_keep_all_rows_and_split_no_text():
 def test_parcels_bring_equal_keys_together_and_lose_nothing(pairs):
     keys, counts = np.array(pairs, np.int64).reshape(-1, 2).T
     dealt = deal(records(PAIR, key=keys, n=counts), 300)
-    shards = [unpack([parcel], PAIR).tolist() for parcel in dealt["parcel"].to_pylist()]
-    assert sorted(pair for shard in shards for pair in shard) == sorted(pairs)
-    assert sum(len({key for key, _ in shard}) for shard in shards) == len(set(keys))
+    groups = [unpack([parcel], PAIR).tolist() for parcel in dealt["parcel"].to_pylist()]
+    assert sorted(pair for group in groups for pair in group) == sorted(pairs)
+    assert sum(len({key for key, _ in group}) for group in groups) == len(set(keys))
     totals = Counter()
     for key, count in pairs * 2:
         totals[key] += count
     assert sum_parcels([dealt, dealt], PAIR, backlog=3).tolist() == sorted(totals.items())
 
 
+def test_many_shards_are_reached_in_hops_and_share_partitions(spark, monkeypatch):
+    monkeypatch.setattr(shards, "FAN_OUT", 3)
+    monkeypatch.setattr(shards, "MAX_PARTITIONS", 2)
+
+    def send(batches):
+        for batch in batches:
+            yield deal(records(PAIR, key=batch["id"].to_numpy() % 200 - 100, n=1), 20)
+
+    def add_up(batches):
+        sums = sum_parcels(batches, PAIR)
+        yield pa.record_batch({"keys": [sums["key"].tolist()], "least": [int(sums["n"].min())]})
+
+    parcels = spark.range(0, 1000, 1, 2).mapInArrow(send, PARCELS)
+    found = deliver(parcels, 20, add_up, "keys array<bigint>, least bigint").collect()
+    assert parcels.count() == 6 and len(found) == 20 and {row.least for row in found} == {5}
+    assert sorted(key for row in found for key in row["keys"]) == list(range(-100, 100))
+
+
 def test_every_row_gets_its_own_number_in_the_order_of_ids(spark):
     rows = rows_of(numbered(documents(spark, list("abbcd"), [7, 3, 3, None, -1])).orderBy("row_id"))
     assert [row["text"] for row in rows] == [b"d", b"b", b"b", b"a", b"c"]
