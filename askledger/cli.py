@@ -21,7 +21,7 @@ from askledger.plans.erasure import erase_users
 from askledger.plans.exports import export_conversations, export_masked_activity
 from askledger.plans.summaries import summarise_days
 from askledger.plans.training import train_classifiers
-from askledger.plans.views import publish_views
+from askledger.plans.views import publish_views, view_session
 from askledger.queries.catalog import all_queries
 from askledger.schemas import APP_SETTINGS, LABEL_FIELDS, LOG_DATE, MODEL_RULE
 from askledger.session import session_builder
@@ -186,9 +186,7 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over a private copy of the dashboard's views."""
     with scratch_database(spark) as database:
         _publish(spark, args, database)
-        reader = spark.newSession()
-        reader.catalog.setCurrentDatabase(database)
-        _deliver(reader.sql(args.statement), args)
+        _deliver(view_session(spark, database).sql(args.statement), args)
 
 
 @_command(f"name data_dir {_RESULT}")

@@ -98,7 +98,7 @@ def publish_views(
         statements |= {"label_source": _table_sql(labels), **LABEL_VIEW_SQL}
 
     set_read_time(spark, as_of, database)
-    publisher = _publisher(spark, database)
+    publisher = view_session(spark, database)
     for name, statement in statements.items():
         _define(publisher, name, statement)
     for name in {"label_source", *LABEL_VIEWS} - statements.keys():
@@ -111,7 +111,7 @@ def set_read_time(
 ) -> None:
     """Fix the time from which a database's views count their window; None follows the clock."""
     time = f"TIMESTAMP '{as_utc(moment).isoformat()}'" if moment else "current_timestamp()"
-    _define(_publisher(spark, database), "dashboard_clock", f"SELECT {time} AS read_time")
+    _define(view_session(spark, database), "dashboard_clock", f"SELECT {time} AS read_time")
 
 
 def _define(publisher: SparkSession, name: str, statement: str) -> None:
@@ -121,10 +121,16 @@ def _define(publisher: SparkSession, name: str, statement: str) -> None:
         publisher.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{digest}' AS {statement}")
 
 
-def _publisher(spark: SparkSession, database: str | None) -> SparkSession:
-    """A session in UTC. A view keeps the time zone of the session that created it."""
+def view_session(spark: SparkSession, database: str | None = None) -> SparkSession:
+    """A new session for a database's views.
+
+    It is in UTC, as a view keeps the time zone in which it was created, and it lists folders with
+    one task per core instead of one per day.
+    """
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "UTC")
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     session.catalog.setCurrentDatabase(database or spark.catalog.currentDatabase())
     return session
 

@@ -20,7 +20,7 @@ from askledger.plans.controls import (
 )
 from askledger.plans.dashboard import DashboardSettings, refresh_dashboard
 from askledger.plans.typed_tables import store_typed_rows
-from askledger.plans.views import publish_views, set_read_time, view_row_counts
+from askledger.plans.views import publish_views, set_read_time, view_row_counts, view_session
 from askledger.queries.snapshot import Snapshot
 from askledger.sources.scratch import scratch_database
 from askledger.sources.tables import ARCHIVE, LABELS, Table
@@ -84,7 +84,7 @@ def shared_views_moving_window(
 
     The tables begin with the rows from before the first reading, and get the others after it.
     """
-    snapshot, reader, readings = Snapshot(spark, data_dir), spark.newSession(), []
+    snapshot, reader, readings = Snapshot(spark, data_dir), view_session(spark), []
     specs = {"log_archive": ARCHIVE, "content_topics": LABELS}
     paths = {name: snapshot.new_path(name) for name in specs}
 

@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
         # A stream writes files for each of its partitions in every batch.
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.driver.memory", "2g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
