@@ -13,7 +13,7 @@ from askledger.llm.folding import Folder
 from askledger.llm.frames import text_bytes
 from askledger.llm.staging import Store, temporary_store
 from askledger.llm.texts import Texts, Words, blocks
-from askledger.llm.toxicity import STARTER_LEXICON, Lexicon, find_terms, logistic
+from askledger.llm.toxicity import FOLDED_BYTES, STARTER_LEXICON, Lexicon, find_terms, logistic
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -116,7 +116,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each folded word of a block, the toxic and the clean documents that have it."""
     folder = Folder()
     for block in blocks(batches, _COUNTED_BYTES):
-        folded, _, _ = folder.fold_all(Texts.of(block["text"]).decoded())
+        parts = (Texts.of(part["text"]).decoded() for part in blocks([block], FOLDED_BYTES))
+        folded = "".join(folder.fold_all(texts)[0] for texts in parts)
         words = Words(Texts.of(pa.array(folded.split("\n")[:-1])))
         coded = words.as_texts().to_arrow().dictionary_encode()
         pairs = np.sort(owners(words.counts) << 32 | coded.indices.to_numpy())

@@ -18,6 +18,8 @@ _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch on its way to Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

@@ -34,7 +34,7 @@ TEXT_BYTES_PER_SHARD = 8 << 20
 _EDGE = np.dtype([("fingerprint", "u8"), ("row_id", "i8"), ("position", "i4")])
 _STEP = np.dtype([("row_id", "i8"), ("position", "i4"), ("source_id", "i8"), ("shift", "i4")])
 _STEPS = "row_id bigint, position int, source_id bigint, shift int"
-_EDGE_BLOCK_BYTES = 4 << 20
+_EDGE_BLOCK_BYTES = 2 << 20
 _SETTLED, _UNSETTLED = range(2)
 
 # Paths are verified in stretches that end at multiples of this many edges of the source. However

@@ -35,6 +35,8 @@ def blocks(
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, rows in zip(*runs(bounds_of(lengths)[:-1] // size)):
             yield batch.slice(start, rows)
+        # Arrow keeps freed memory for itself, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,8 @@ from askledger.llm.texts import Texts, blocks
 # A match counts in full in a text of up to this many words, and by the inverse root beyond.
 FULL_WEIGHT_WORDS = 100
 
-_BLOCK_BYTES = 1 << 17
+# Folding takes dozens of bytes for each character, so it is done in small blocks.
+FOLDED_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ def find_terms(
             pattern = line.rstrip() if phrase.endswith("*") else line
             automaton.add_word(pattern, (number, len(pattern)))
     automaton.make_automaton()
-    for block in blocks(batches, _BLOCK_BYTES):
+    for block in blocks(batches, FOLDED_BYTES):
         folded, bounds, words = folder.fold_all(Texts.of(block["text"]).decoded())
         hits = automaton.iter(folded) if len(automaton) else ()
         found = sorted((last + 1 - length, last + 1, number) for last, (number, length) in hits)
