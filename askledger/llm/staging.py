@@ -49,12 +49,15 @@ def in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]
 
 def _through(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    before = {key: spark.conf.get(key) for key in _WHILE_WRITING}
+    before = {key: spark.conf.get(key, None) for key in _WHILE_WRITING}
     try:
         for key, value in _WHILE_WRITING.items():
             spark.conf.set(key, value)
         rows.write.parquet(path, compression="zstd")
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(rows.schema).parquet(path)
