@@ -3,9 +3,12 @@
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -16,11 +19,16 @@ from askledger.llm.shards import broadcast
 from askledger.llm.texts import Texts, Words, blocks
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
+CACHE_BYTES = 24 << 20
 
-_BLOCK_BYTES = 4 << 20
-_WORDS_PER_CALL = 500
-_LONGEST_CACHED_WORD = 64
+_BLOCK_BYTES = 2 << 20
+_WORDS_PER_CALL = 5000
+
+_LETTER, _MARK = 1, 2
+_KINDS = bytes(
+    _LETTER * (chr(code) in ascii_letters) + _MARK * (chr(code) in punctuation)
+    for code in range(256)
+)
 
 
 def token_pieces(
@@ -48,53 +56,99 @@ class Encoder:
     """A tokenizer that remembers words, if its tokens neither hold nor depend on white space.
 
     Nearly every word of a corpus has been seen before, and looking it up is far cheaper than
-    merging its letters again. A Python worker keeps its copy from one task to the next.
+    merging its letters again. A Python worker keeps its copy from one task to the next. If the
+    tokenizer also ignores case and ends a word at a punctuation mark, `Word,` is known by `word`.
+    Both are found out by trying.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        sample = "It's  a\ttest,\n\nof the\r\n12 \x0bwhite\x0cspace. "
-        self.by_word = self._ids(sample) == [i for word in sample.split() for i in self._ids(word)]
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode().lower() for token in added]
+        self._letters = self._plain_letters()
+        self._known = self._spell(pa.array([], pa.binary()))
+        spaced = "It's  a\ttest,\n\nof the\r\n12 \x0bwhite\x0cspace. "
+        self.by_word = self._adds_up(spaced, spaced.split()) and all(
+            token.split() == [token] for token in self._added
+        )
+        self._by_bare_word = all(
+            self._adds_up(f"{ascii_letters}{mark}S", [ascii_letters.lower(), f"{mark}s"])
+            for mark in punctuation
+        )
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds among them."""
         if not self.by_word:
             encoded = [np.array(self._ids(text), ID_TYPE) for text in texts.decoded()]
             return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
-        words = Words(texts)
-        coded = words.as_texts().to_arrow().dictionary_encode()
-        spelled = pa.array(self._word_ids(coded.dictionary.to_numpy(False)), pa.large_binary())
-        ids = Texts.of(spelled.take(coded.indices))
-        return np.frombuffer(ids.data, ID_TYPE), ids.bounds[words.bounds] // ID_TYPE.itemsize
+        words, bounds = self._words(texts)
+        coded = words.to_arrow().dictionary_encode()
+        ids = Texts.of(self._word_ids(coded.dictionary).take(coded.indices))
+        return np.frombuffer(ids.data, ID_TYPE), ids.bounds[bounds] // ID_TYPE.itemsize
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_ids(self, words: np.ndarray) -> list[bytes]:
-        result = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(result) if ids is None]
-        if len(self._known) + len(missing) > CACHED_WORDS:
-            # The newest entries go: common words were among the first to be seen.
-            for _ in range(len(self._known) // 8):
-                self._known.popitem()
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            indices = missing[first : first + _WORDS_PER_CALL]
-            new = words[indices].tolist()
-            for index, word, ids in zip(indices, new, self._spell(new)):
-                result[index] = ids
-                if len(word) <= _LONGEST_CACHED_WORD and len(self._known) < CACHED_WORDS:
-                    self._known[word] = ids
-        return result
-
-    def _spell(self, words: list[bytes]) -> list[bytes]:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        return Texts(ids, bounds_of(counts * ID_TYPE.itemsize)).to_list()
+    def _adds_up(self, text: str, parts: list[str]) -> bool:
+        return self._ids(text) == [token for part in parts for token in self._ids(part)]
+
+    def _words(self, texts: Texts) -> tuple[Texts, np.ndarray]:
+        """The pieces that are encoded on their own, and each text's bounds among them."""
+        lowered = texts.lower_ascii()
+        # A special token is matched in the text as it is, marks and case included.
+        bare = self._by_bare_word and not any(token in lowered.data for token in self._added)
+        words = Words(lowered if bare else texts)
+        pieces = words.as_texts()
+        if not bare:
+            return pieces, words.bounds
+        kinds = np.frombuffer(pieces.data.translate(_KINDS), np.uint8)
+        begins = np.zeros(len(kinds) + 1, bool)
+        begins[1:-1] = (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+        begins[pieces.bounds] = True
+        bounds = np.flatnonzero(begins)
+        return Texts(pieces.data, bounds), np.searchsorted(bounds, pieces.bounds[words.bounds])
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        asked = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        place = np.full(len(words), -1)
+        place[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._known) + np.arange(len(new))
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        known = self._known = pa.concat_batches([self._known, *map(self._spell, calls)])
+        if known.nbytes > CACHE_BYTES:
+            # The words in use stay, and so do the oldest, as common words are seen early.
+            self._known = known.take(np.union1d(place, np.arange(len(known) // 2)))
+        return known["ids"].take(place)
+
+    def _spell(self, words: pa.Array) -> pa.RecordBatch:
+        """Words of plain letters go straight to the model, at a quarter of the cost."""
+        tokenize, plain = self._tokenizer.model.tokenize, set(map(chr, self._letters))
+        spelled = [
+            [token.id for token in tokenize(word.translate(self._letters))]
+            if plain.issuperset(word)
+            else self._ids(word)
+            for word in Texts.of(words).decoded()
+        ]
+        ids = np.fromiter(chain.from_iterable(spelled), ID_TYPE).tobytes()
+        bounds = bounds_of(list(map(len, spelled))) * ID_TYPE.itemsize
+        return pa.record_batch({"word": words, "ids": Texts(ids, bounds).to_arrow()})
+
+    def _plain_letters(self) -> dict[int, str]:
+        """How the model sees each small Latin letter that stays inside a word as one piece."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if None in (normalizer, splitter) or any(t.decode().isalpha() for t in self._added):
+            return {}
+
+        def prepared(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        letters = [chr(code) for code in range(0x180) if chr(code).islower()]
+        seen_as = [(letter, "".join(prepared(letter))) for letter in letters]
+        return {ord(one): seen for one, seen in seen_as if prepared(f"a{one}a") == [f"a{seen}a"]}
 
 
 def _cut_into_pieces(

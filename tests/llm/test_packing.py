@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -40,6 +40,11 @@ def tokenizer():
     return Tokenizer.from_file(queries.tokenizer_file())
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return Encoder(tokenizer)
+
+
 def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -98,7 +103,7 @@ def test_a_plan_is_at_least_as_tight_as_best_fit(median):
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_remembering_words_changes_no_id(name, by_word, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 10)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 100)
     tokenizer = Tokenizer.from_file(queries.tokenizer_file().replace("word_bpe_49k", name))
     encoder = Encoder(tokenizer)
     assert encoder.by_word == by_word
@@ -108,6 +113,15 @@ def test_remembering_words_changes_no_id(name, by_word, monkeypatch):
         assert found == [ids_of(tokenizer, text) for text in AWKWARD]
 
 
+@settings(max_examples=300)
+@given(st.lists(st.text("aSt'.,<|>1é\u0301\u0338ΣK \n", max_size=30), min_size=1, max_size=4))
+def test_case_and_marks_are_split_off_without_changing_an_id(tokenizer, encoder, texts):
+    for block in (texts, [*texts, "<|ENDOFTEXT|>"]):
+        ids, bounds = encoder.encode(Texts.of(pa.array(block)))
+        found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+        assert found == [ids_of(tokenizer, text) for text in block]
+
+
 def test_every_document_can_be_read_back_from_the_sequences(spark, tokenizer):
     chance = random.Random(1)
     texts = [None, *AWKWARD, "a " * 31, "a " * 32, prose(chance, 3000), *["same text"] * 60]
