@@ -11,7 +11,7 @@ Replaced files leave the table. Those that this run made are deleted. All others
 
 import json
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from threading import Event, Thread
 
@@ -60,20 +60,24 @@ def has_unfinished_move(root: Location) -> bool:
     return bool(root.names(f"{_STAGING}-*/{_REPLACED}"))
 
 
-@contextmanager
-def staged_change(root: Location, token: Location, replaced: Iterable[str]) -> Iterator[Location]:
-    """A new path for partition folders, whose files then take the place of the `replaced` ones."""
+def change_files(
+    root: Location, token: Location, write: Callable[[Location], None], replaced: Iterable[str]
+) -> list[str]:
+    """Have `write` fill a new path with partition folders, whose files replace the given ones.
+
+    `token` is what `write_lock` yields. Returns the new files; all names are relative to `root`.
+    """
     staging = root.new_child(_STAGING)
     try:
-        yield staging / "rows"
         (staging / "_note").write_text(json.dumps(list(replaced)))
+        write(staging / "rows")
         if not token.exists():
             raise RuntimeError(f"the lock on {root.path} ran out; nothing was changed")
         (staging / "_note").move_to(staging / _REPLACED)
     except BaseException:
         staging.remove()
         raise
-    _finish(root, staging)
+    return _finish(root, staging)
 
 
 def _try_lock(root: Location) -> Location | None:
@@ -95,15 +99,15 @@ def _try_lock(root: Location) -> Location | None:
     return token if token.exists() else None
 
 
-def _finish(root: Location, staging: Location) -> None:
+def _finish(root: Location, staging: Location) -> list[str]:
     """Move the new files in and then the old ones out, so that no row is ever missing."""
+    added = []
     if (staging / _REPLACED).exists():
         for partition in (staging / "rows").names("*=*"):
-            staged, target = staging / f"rows/{partition}", root / partition
-            target.make_folder()
-            for folder in [staged / name for name in staged.names("*=*")] or [staged]:
-                for name in folder.names(VISIBLE):
-                    (folder / name).move_to(target / f"{own_name('part')}.parquet")
+            (root / partition).make_folder()
+            for file in _data_files(staging / f"rows/{partition}"):
+                added.append(f"{partition}/{own_name('part')}.parquet")
+                file.move_to(root / added[-1])
         replaced = json.loads((staging / _REPLACED).read_text())
         for file in replaced:
             if (root / file).exists():
@@ -112,6 +116,12 @@ def _finish(root: Location, staging: Location) -> None:
             if (root / partition).exists() and not (root / partition).names(VISIBLE):
                 _retire(root, root / partition, "emptied")
     _retire(root, staging, "staged")
+    return added
+
+
+def _data_files(folder: Location) -> Iterator[Location]:
+    for name in folder.names(VISIBLE):
+        yield from _data_files(folder / name) if "=" in name else [folder / name]
 
 
 def _retire(root: Location, old: Location, group: str) -> None:

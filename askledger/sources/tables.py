@@ -9,7 +9,7 @@ lies. `askledger.sources.commits` makes the writes safe.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, StructType
 from askledger.functions.times import EPOCH, utc_date, utc_month
 from askledger.periods import ALL_TIME, Period
 from askledger.schemas import LABEL, LOG_DATE, LOG_ENTRY
-from askledger.sources.commits import VISIBLE, has_unfinished_move, staged_change, write_lock
+from askledger.sources.commits import VISIBLE, change_files, has_unfinished_move, write_lock
 from askledger.sources.files import Location
 from askledger.sources.layout import FILE, FilePlan
 
@@ -157,13 +157,15 @@ class Table:
             if clash := {column.lower(), FILE} & {name.lower() for name in schema.names}:
                 raise ValueError(f"rename the column {clash.pop()}; the table's folders use it")
             replaced = self._among(stored, partitions)
-            with staged_change(self.root, self._token, list(self._files(column, replaced))) as new:
-                days = self._write(rows if arranged else self._arranged(rows), new, column)
-                if not days and len(replaced) == len(stored):
+
+            def write(folder: Location) -> None:
+                has_rows = self._write(rows if arranged else self._arranged(rows), folder, column)
+                if not has_rows and len(replaced) == len(stored):
                     # One file without rows lets any Parquet reader open the empty table.
-                    no_rows(self.spark, schema).write.parquet(f"{new.path}/{column}={EPOCH.date()}")
-                earlier = set(self._files(column, set(days) & set(stored) - set(replaced)))
-            written = [file for file in self._files(column, days) if file not in earlier]
+                    empty = no_rows(self.spark, schema)
+                    empty.write.parquet(f"{folder.path}/{column}={EPOCH.date()}")
+
+            written = change_files(self.root, self._token, write, self._files(column, replaced))
         return self._scan(written, schema, column)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
@@ -175,8 +177,8 @@ class Table:
             return dated.hint("rebalance", column).sortWithinPartitions(column, self.spec.dated_by)
         return dated
 
-    def _write(self, rows: DataFrame, folder: Location, column: str) -> list[date]:
-        """Write the rows by date and return their dates."""
+    def _write(self, rows: DataFrame, folder: Location, column: str) -> bool:
+        """Write the rows by date, and say whether there were any."""
         if self.spec.partition_column not in rows.columns:
             rows = rows.withColumn(self.spec.partition_column, self.spec.partition())
         writer = rows.withColumnRenamed(self.spec.partition_column, column).write
@@ -184,7 +186,7 @@ class Table:
         found = [_PARTITION.fullmatch(name) for name in folder.names(VISIBLE)]
         if not all(found):
             raise ValueError(f"every row needs a {self.spec.dated_by} within the calendar")
-        return [date.fromisoformat(match[2]) for match in found]
+        return bool(found)
 
     def _children(self) -> list[str]:
         if not self._token and has_unfinished_move(self.root):
@@ -205,7 +207,7 @@ class Table:
             return [month for month in days if first <= month <= last]
         return [day for day in days if day in wanted]
 
-    def _files(self, column: str, days: Iterator[date] | Collection[date]) -> Iterator[str]:
+    def _files(self, column: str, days: Iterable[date]) -> Iterator[str]:
         for day in days:
             for name in (self.root / f"{column}={day}").names(VISIBLE):
                 if "=" in name:
