@@ -1,14 +1,16 @@
 """Joining a corpus with itself on the Jaccard similarity of word n-grams, by MinHash banding.
 
 1. Exact copies are folded into one *node*, which is hashed into one bucket per band.
-2. Nodes that share a bucket are gathered into *tiles* of bounded size, near copies mostly into
-   the same one. Two tiles meet if a bucket has members in both.
-3. Where tiles meet, their full n-gram sets are compared. Only link counts and a spanning forest
+2. In crowded buckets, the bounds of `askledger.llm.crowds` find the cliques, whose links need
+   only be counted, and the strays, which have no links there.
+3. Nodes that share a bucket are gathered into *tiles* of bounded size, near copies mostly into
+   the same one. Two tiles meet if a bucket has members in both, unless they are of one clique.
+4. Where tiles meet, their full n-gram sets are compared. Only link counts and a spanning forest
    leave the task, never the pairs of a large group.
-4. The connected components of the forest are the classes.
+5. The connected components of the forest are the classes.
 
-A text is shuffled once rather than once per candidate, no bucket is capped, and a large group of
-near copies is spread over many tasks. Counting all links of such a group is quadratic work.
+A text is shuffled once or twice rather than once per candidate, and no bucket is capped. Work is
+quadratic only in those members of a crowd that neither bound settles, and is spread over tasks.
 """
 
 import math
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from askledger.llm.components import component_roots
+from askledger.llm.crowds import cliques_and_strays
 from askledger.llm.frames import numbered, unwrapped
 from askledger.llm.minhash import Banding, word_grams
 from askledger.llm.staging import Store, stored, temporary_store
@@ -33,6 +36,8 @@ from askledger.operators.reshaping import broadcast_if_small, stacked
 
 # A tile holds about this many n-grams. A document counts as at least 1/512 of them.
 TILE_GRAMS = 1 << 18
+# A bucket is crowded if its members fill more tiles than this.
+CROWD_TILES = 4
 
 _TILE_DOCUMENTS = 512
 _SIGNED_BYTES = 1 << 18
@@ -81,8 +86,7 @@ def similarity_classes(
         signed = store(texts.mapInArrow(sign, _SIGNATURES))
         copies = [F.min("row_id").alias("node"), F.count("*").alias("copies")]
         nodes = store(signed.groupBy("digest", "n_grams", "buckets").agg(*copies))
-        members, meetings = _tiles(nodes, tile_grams, store)
-        found = store(_verify(texts, members, meetings, similarity, tile_grams, store))
+        found = store(_find_links(texts, nodes, similarity, tile_grams, store))
         roots = component_roots(found.where("root < node").select("node", "root"), store)
         exact = nodes.where("copies > 1").select("node", (F.col("copies") - 1).alias("links"))
         class_id = F.coalesce(F.min("root"), "node").alias("class_id")
@@ -122,48 +126,117 @@ def _sign(
         )
 
 
-def _tiles(nodes: DataFrame, tile_grams: int, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The `tile` of each node that shares a bucket, and the different tiles that must meet.
+def _find_links(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, tile_grams: int, store: Store
+) -> DataFrame:
+    """Rows of a `node`, some of its `links` to other nodes, and a `root` that it reaches."""
+    sharing = store(_sharing(nodes, tile_grams, store))
+    sharing = _with_crowds_settled(texts, sharing, similarity, tile_grams, store)
+    members = _tiled(sharing, tile_grams, store)
+    in_cliques = members.where("clique IS NOT NULL")
+    sizes = [F.sum("copies").alias("in_tile"), F.min("node").alias("least")]
+    clique_tiles = store(in_cliques.groupBy("clique", "tile").agg(*sizes))
+    meetings = store(_meetings(members, clique_tiles))
+    tiles = store(_gathered(texts, members, similarity.width, "tile"))
+    verified = _verify(tiles, meetings, similarity.threshold, tile_grams)
+    return stacked([verified, _links_across_cliques(in_cliques, clique_tiles)])
 
-    A node's `home` is the least member of its largest bucket, and a large home is split by hash.
-    """
+
+def _sharing(nodes: DataFrame, tile_grams: int, store: Store) -> DataFrame:
+    """The nodes that have `shared` buckets, with the `size` and the `least` member of each."""
     weight = F.greatest(F.col("n_grams"), F.lit(tile_grams // _TILE_DOCUMENTS)).alias("weight")
     banded = nodes.select("node", "copies", weight, F.explode("buckets").alias("bucket"))
-    crowds = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("home"))
-    sharing = banded.join(broadcast_if_small(store(crowds.where("size > 1"))), "bucket")
-    home = F.max(F.struct("size", "home"))["home"].alias("home")
-    shared = F.collect_list("bucket").alias("shared")
-    homed = store(sharing.groupBy("node", "copies", "weight").agg(home, shared))
+    size, least = F.sum("weight").alias("size"), F.min("node").alias("least")
+    buckets = banded.groupBy("bucket").agg(size, least, F.count("*").alias("members"))
+    shared = store(buckets.where("members > 1").drop("members"))
+    return (
+        banded.join(broadcast_if_small(shared), "bucket")
+        .groupBy("node", "copies", "weight")
+        .agg(F.collect_list(F.struct("size", "least", "bucket")).alias("shared"))
+        .withColumn("clique", F.lit(None).cast("long"))
+    )
+
+
+def _with_crowds_settled(
+    texts: DataFrame, sharing: DataFrame, similarity: Similarity, tile_grams: int, store: Store
+) -> DataFrame:
+    """Fill in the `clique` of the nodes that have one, and take strays out of crowded buckets."""
+    limit = CROWD_TILES * tile_grams
+    crowded = sharing.where(F.array_max("shared.size") > limit)
+    n_grams = crowded.agg(F.sum("weight")).first()[0]
+    if not n_grams:
+        return sharing
+    with temporary_store(texts.sparkSession) as brief:
+        members = _tiled(crowded, tile_grams, brief)
+        tiles = brief(_gathered(texts, members, similarity.width, "home", "part"))
+        settled = store(cliques_and_strays(tiles, n_grams, similarity.threshold))
+    uncrowded = F.filter("shared", lambda bucket: bucket["size"] <= limit)
+    return store(
+        sharing.drop("clique")
+        .join(broadcast_if_small(settled), "node", "left")
+        .withColumn("shared", F.when(F.col("is_stray"), uncrowded).otherwise(F.col("shared")))
+        .where(F.size("shared") > 0)
+        .drop("is_stray")
+    )
+
+
+def _tiled(sharing: DataFrame, tile_grams: int, store: Store) -> DataFrame:
+    """Add each node's `tile`, which is one `part` of its `home`.
+
+    The home is the node's clique, or else the least member of its largest bucket. A large home is
+    split by hash.
+    """
+    homed = sharing.withColumn("home", F.coalesce("clique", F.array_max("shared")["least"]))
     homes = homed.groupBy("home").agg(F.ceil(F.sum("weight") / tile_grams).alias("parts"))
-    members = homed.join(broadcast_if_small(store(homes.where("parts > 1"))), "home", "left")
-    members = members.withColumn("tile", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")))
-    present = members.select(F.explode("shared").alias("bucket"), "tile").distinct()
+    return (
+        homed.join(broadcast_if_small(store(homes.where("parts > 1"))), "home", "left")
+        .withColumn("part", F.coalesce(F.pmod(F.xxhash64("node"), "parts"), F.lit(0)))
+        .withColumn("tile", F.xxhash64("home", "part"))
+    )
+
+
+def _meetings(members: DataFrame, clique_tiles: DataFrame) -> DataFrame:
+    """Each `tile` and `other` tile that must meet. In a bucket, a whole clique is one party."""
+    party = F.coalesce("clique", "tile").alias("tile")
+    present = members.select(F.explode("shared.bucket").alias("bucket"), party).distinct()
     meetings = (
         present.join(present.withColumnRenamed("tile", "other"), "bucket")
         .where("tile < other")
         .select("tile", "other")
         .distinct()
     )
-    return members.select("node", "copies", "tile"), store(meetings)
+    parties = broadcast_if_small(clique_tiles.select("clique", "tile"))
+    for side in ("tile", "other"):
+        spread = meetings.join(parties.toDF(side, "of_clique"), side, "left")
+        meetings = spread.withColumn(side, F.coalesce("of_clique", side)).drop("of_clique")
+    return meetings
 
 
-def _verify(
-    texts: DataFrame,
-    members: DataFrame,
-    meetings: DataFrame,
-    similarity: Similarity,
-    tile_grams: int,
-    store: Store,
-) -> DataFrame:
-    """For each meeting and linked `node`: its `links` there, and the least node that it reaches."""
-    gathered = (
+def _links_across_cliques(members: DataFrame, clique_tiles: DataFrame) -> DataFrame:
+    """A clique's member is linked to everything in the clique's other tiles."""
+    totals = clique_tiles.groupBy("clique").agg(
+        F.sum("in_tile").alias("in_clique"), F.min("least").alias("root")
+    )
+    links = (F.col("in_clique") - F.col("in_tile")).alias("links")
+    per_tile = clique_tiles.join(totals, "clique").select("tile", links, "root")
+    return members.join(broadcast_if_small(per_tile), "tile").select("node", "links", "root")
+
+
+def _gathered(texts: DataFrame, members: DataFrame, width: int, *key: str) -> DataFrame:
+    """One row per tile, with the `key` that names it and the n-gram `sets` of its members."""
+    members = broadcast_if_small(members.select("node", "copies", *key))
+    schema = members.select(*key).schema.add("sets", from_arrow_type(TILE_TYPE))
+    return (
         texts.withColumnRenamed("row_id", "node")
-        .join(broadcast_if_small(members), "node")
-        .groupBy("tile")
+        .join(members, "node")
+        .groupBy(*key)
         .agg(F.collect_list(F.struct("node", "copies", "text")).alias("members"))
+        .mapInArrow(partial(_gram_sets, width), schema)
     )
-    schema = f"tile bigint, sets {from_arrow_type(TILE_TYPE).simpleString()}"
-    tiles = store(gathered.mapInArrow(partial(_gram_sets, similarity.width), schema))
+
+
+def _verify(tiles: DataFrame, meetings: DataFrame, threshold: float, tile_grams: int) -> DataFrame:
+    """For each meeting and linked `node`: its `links` there, and the least node that it reaches."""
     work = 2 * tile_grams * meetings.count()
     across = (
         meetings.join(tiles, "tile")
@@ -173,7 +246,7 @@ def _verify(
     return (
         stacked([tiles, across])
         .select("sets", "other_sets")
-        .mapInArrow(partial(_links, similarity.threshold), "node bigint, links bigint, root bigint")
+        .mapInArrow(partial(_links, threshold), "node bigint, links bigint, root bigint")
     )
 
 
@@ -184,7 +257,7 @@ def _gram_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             nodes, copies, texts = members.values.flatten()
             tile = Tile.of(nodes.to_numpy(), copies.to_numpy(), Texts.of(texts), width)
             tiles.append(tile.to_row())
-        yield pa.record_batch({"tile": batch["tile"], "sets": pa.array(tiles, TILE_TYPE)})
+        yield batch.drop_columns("members").append_column("sets", pa.array(tiles, TILE_TYPE))
 
 
 def _links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

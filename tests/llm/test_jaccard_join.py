@@ -4,15 +4,18 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from askledger.llm import queries
+from askledger.llm import jaccard_join, queries
 from askledger.llm.components import component_roots
+from askledger.llm.crowds import centre_of, in_clique
 from askledger.llm.jaccard_join import Similarity, similarity_classes
 from askledger.llm.minhash import Banding, word_grams
 from askledger.llm.staging import stored
 from askledger.llm.texts import Texts
+from askledger.llm.tiles import Tile
 from tests.llm.corpus import (
     assert_own_columns_kept,
     by_id,
@@ -36,8 +39,9 @@ def all_pairs(texts, width=5, threshold=0.8):
         shared = len(sets[a] & sets[b])
         if shared / (len(sets[a]) + len(sets[b]) - shared) >= threshold:
             links.update((a, b))
-            merged = classes[a] | classes[b]
-            classes.update(dict.fromkeys(merged, merged))
+            if b not in classes[a]:
+                merged = classes[a] | classes[b]
+                classes.update(dict.fromkeys(merged, merged))
     return {doc_id: (min(classes[doc_id]), links[doc_id]) for doc_id in texts}
 
 
@@ -45,6 +49,19 @@ def classes_of(result):
     return {doc_id: (row["class_id"], row["n_links"]) for doc_id, row in by_id(result).items()}
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """How many pairs of different tiles each join of the test has compared."""
+    counts, verify = [], jaccard_join._verify
+
+    def counting(tiles, pairs, *settings):
+        counts.append(pairs.count())
+        return verify(tiles, pairs, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    return counts
+
+
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():
     banding = Banding.for_recall(0.8, 0.9999, 192)
     assert banding == Banding(bands=31, rows=6)
@@ -84,6 +101,44 @@ def test_a_crowd_of_copies_is_split_into_tiles_and_loses_no_link(spark):
     assert classes_of(found) == all_pairs(dict(enumerate(texts)), 3, 0.6)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_all_members_of_a_clique_are_linked(threshold):
+    chance = random.Random(5)
+    words = prose(chance, 94).split()
+    texts = [" ".join(words)] * 60 + [" ".join(words[:length]) for length in range(60, 94)]
+    texts += [edited(chance, texts[0], chance.randrange(8)) for _ in range(60)]
+    ids = np.arange(len(texts))
+    tile = Tile.of(ids, np.ones_like(ids), Texts.of(pa.array(texts)), 5)
+    clique = {n: texts[n] for n in ids[in_clique(tile, centre_of(tile), threshold)]}
+    assert 60 <= len(clique) < len(texts)
+    assert set(all_pairs(clique, 5, threshold).values()) == {(0, len(clique) - 1)}
+
+
+def test_variants_of_one_text_are_counted_without_comparing_their_tiles(spark, meetings):
+    chance = random.Random(6)
+    original = prose(chance, 104)
+    texts = [edited(chance, original, 1) for _ in range(1000)]
+    texts += texts[:30] + [edited(chance, original, edits) for edits in (2, 2, 3)]
+    found = similarity_classes(documents(spark, texts), tile_grams=1000)
+    assert classes_of(found) == all_pairs(dict(enumerate(texts)))
+    # The 100 tiles have 4,950 pairs.
+    assert meetings[0] < 700
+
+
+def test_texts_that_only_share_boilerplate_are_not_compared(spark, meetings):
+    chance = random.Random(7)
+    boilerplate = prose(chance, 74)
+    texts = [f"{boilerplate} {prose(chance, 30)}" for _ in range(600)]
+    texts += [edited(chance, text, 1) for text in texts[:5]]
+    texts += [boilerplate, *(f"{boilerplate} {prose(chance, more)}" for more in (17, 18))]
+    found = similarity_classes(documents(spark, texts), tile_grams=300)
+    expected = all_pairs(dict(enumerate(texts)))
+    assert [expected[number][1] for number in (605, 606, 607)] == [1, 1, 0]
+    assert classes_of(found) == expected
+    # The 200 tiles have 19,900 pairs.
+    assert meetings[0] < 200
+
+
 def test_a_long_shuffled_chain_and_a_star_are_two_components(spark):
     chain = random.Random(4).sample(range(60), 60)
     links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(99, n) for n in range(70, 99)]
