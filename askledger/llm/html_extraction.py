@@ -6,6 +6,7 @@ mark the page's content regions, of which the article is the first substantial o
 headline. It is taken whole, so that headings and short paragraphs stay with it.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,11 +18,18 @@ from pyspark.sql import functions as F
 
 from askledger.llm.arrays import bounds_of
 from askledger.llm.frames import carrying, unwrapped, with_carried
-from askledger.llm.html_lines import CONTAINERS, Element, Line, read_lines
+from askledger.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_lines
 from askledger.llm.texts import Texts, blocks
 
 # A region with this share of the dense text of the richest one is substantial.
 _SUBSTANTIAL = 0.25
+# This many links with nothing but headings between them are a menu.
+_MENU_LINKS = 3
+# The usual headings of readers' comments in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -45,7 +53,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     prose = np.array([len(line.text) - line.linked for line in lines])
     headlines = _lines_of([e for e in elements if e.tag == "h1"], len(lines))
-    eligible = ~_in_furniture(elements, prose, headlines)
+    eligible = ~_in_furniture(lines, elements, prose, headlines)
     prose *= eligible
     ratios = prose / np.array([max(line.tags, 1) for line in lines])
     dense = high_cluster(np.sqrt(smooth(ratios, sigma))) & (prose > 0)
@@ -77,34 +85,60 @@ def _lines_of(elements: list[Element], size: int) -> np.ndarray:
     """Which lines lie in any of the elements."""
     inside = np.zeros(size, bool)
     for element in elements:
-        inside[element.first : element.end] = True
+        inside[element.lines] = True
     return inside
 
 
-def _in_furniture(elements: list[Element], prose: np.ndarray, headlines: np.ndarray) -> np.ndarray:
+def _story(elements: list[Element], headlines: np.ndarray) -> Element | None:
+    """The article element that holds the page's only headline, and more than that."""
+    if headlines.sum() != 1:
+        return None
+    headline = headlines.argmax()
+    holders = (e for e in elements if e.is_article and e.first <= headline < e.end and e.size > 1)
+    return next(holders, None)
+
+
+def _in_furniture(
+    lines: list[Line], elements: list[Element], prose: np.ndarray, headlines: np.ndarray
+) -> np.ndarray:
     """The lines whose markup says that they are no article, and whose text thus counts as none.
 
-    An article's own headline is no furniture. Nor is a container that wraps the headline and most
-    of the text, such as a form around a whole page.
+    Menus and readers' comments are also known by their form. An article's own headline is no
+    furniture. Nor is a container that wraps the article, such as a form around a whole page.
     """
-    size, total = len(prose), bounds_of(prose)
-    articles = _lines_of([e for e in elements if e.is_article and not e.is_furniture], size)
+    size, total, story = len(prose), bounds_of(prose), _story(elements, headlines)
+    links = bounds_of([line.is_link for line in lines])
+    body = bounds_of([not line.is_link and line.block not in HEADINGS for line in lines])
+    has_heading = any(line.block in HEADINGS for line in lines)
 
     def is_wrapper(e: Element) -> bool:
-        holds_most = 2 * (total[e.end] - total[e.first]) > total[-1]
-        return e.tag in CONTAINERS and holds_most and headlines[e.first : e.end].any()
-
-    furniture = _lines_of([e for e in elements if e.is_furniture and not is_wrapper(e)], size)
-    return furniture & ~(headlines & articles)
+        if story and e.first <= story.first and story.end <= e.end:
+            return True
+        if e.size == size and has_heading:
+            return True
+        return 2 * (total[e.end] - total[e.first]) > total[-1] and headlines[e.lines].any()
+
+    def is_furniture(e: Element) -> bool:
+        if e.tag not in CONTAINERS:
+            return e.is_furniture
+        opening = lines[e.first]
+        is_menu = links[e.end] - links[e.first] >= _MENU_LINKS and body[e.end] == body[e.first]
+        is_talk = opening.block in HEADINGS and _COMMENTS_HEADING.fullmatch(opening.text)
+        return is_menu or (bool(e.is_furniture or is_talk) and not is_wrapper(e))
+
+    content = [e for e in elements if e.is_content or (e.is_article and not is_furniture(e))]
+    own_headlines = headlines & _lines_of(content, size)
+    own_headlines &= own_headlines.cumsum() == 1
+    return _lines_of([e for e in elements if is_furniture(e)], size) & ~own_headlines
 
 
 @dataclass
 class _Region:
-    """Lines `first` to before `end`, their own dense text, and where their parent begins."""
+    """Lines `first` to before `end`, the container around them, and their own dense text."""
 
     first: int
     end: int
-    parent_first: int
+    parent: Element
     dense_text: float = 0
 
 
@@ -118,13 +152,13 @@ def _regions(elements: list[Element], dense_text: np.ndarray) -> list[_Region]:
     for e in reversed(elements):
         parent = innermost[e.first]
         if e.tag in CONTAINERS and 1 < e.size < containers[parent].size:
-            innermost[e.first : e.end] = len(containers)
+            innermost[e.lines] = len(containers)
             containers.append(e)
             parents.append(parent)
     regions, own_text = {}, np.bincount(innermost, dense_text, len(containers))
     for e, parent, own in zip(containers, parents, own_text):
         key = (parent, e.tag, e.classes) if e.classes or e.tag == "section" else (e.first, e.end)
-        region = regions.setdefault(key, _Region(e.first, e.end, containers[parent].first))
+        region = regions.setdefault(key, _Region(e.first, e.end, containers[parent]))
         region.first = e.first
         region.dense_text += own
     return sorted(regions.values(), key=lambda region: region.first)
@@ -141,16 +175,32 @@ def _article(
     for e in elements:
         if e.is_article and e.first <= region.first and region.end <= e.end:
             return _lines_of([e], len(lines))
-    has_headline = headlines.any() and region.parent_first <= headline
-    first = min(region.first, headline) if has_headline else region.first
+    # However long the talk under a short article is, it is not the article.
+    if (story := _story(elements, headlines)) and story.end <= region.first:
+        return _lines_of([story], len(lines))
+    first, end = region.first, region.end
+    if headlines.any() and region.parent.first <= headline < first:
+        first, end = headline, _end_of_body(lines, region, substantial)
     # Without markup to vouch for them, lines of links count only between the dense ones.
-    chosen = np.array([2 * line.linked <= len(line.text) for line in lines])
-    dense = region.first + np.flatnonzero(dense_text[region.first : region.end])
+    chosen = np.array([not line.is_link for line in lines])
+    dense = region.first + np.flatnonzero(dense_text[region.first : end])
     chosen[dense[0] : dense[-1]] = True
-    chosen[:first] = chosen[region.end :] = False
+    chosen[:first] = chosen[end:] = False
     return chosen
 
 
+def _end_of_body(lines: list[Line], region: _Region, substantial: list[_Region]) -> int:
+    """Under one headline, a body goes on through the siblings that open with a paragraph."""
+    end = region.end
+    if region.parent.size < len(lines):
+        for sibling in substantial:
+            if sibling.first >= end:
+                if sibling.parent is not region.parent or lines[sibling.first].block != "p":
+                    break
+                end = sibling.end
+    return end
+
+
 def _extract(sigma: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, column="html"):
         texts = [main_text(html, sigma) for html in Texts.of(block["html"]).decoded()]

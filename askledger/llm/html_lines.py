@@ -12,6 +12,7 @@ BLOCKS = frozenset(
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 CONTAINERS = frozenset("article body center div form html main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset(
     "audio button canvas datalist iframe noframes noscript object script select style svg "
@@ -22,12 +23,14 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search toolbar".split()
 )
-# Words with which sites commonly name the class or id of what surrounds an article.
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+# Words with which sites commonly name the class or id of an article, and of what surrounds it.
+CONTENT_NAMES = frozenset("article entry post story".split())
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising".split())
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
+    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
 
 # The open elements that a start tag ends when it meets one, as their end tags are optional.
@@ -46,12 +49,17 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 @dataclass
 class Line:
-    """A block's text, the tags opened since the line before, and its characters inside links."""
+    """The text of a `block`, the tags opened since the line before, and its linked characters."""
 
     text: str
+    block: str
     tags: int
     linked: int
 
+    @property
+    def is_link(self) -> bool:
+        return 2 * self.linked > len(self.text)
+
 
 @dataclass
 class Element:
@@ -63,12 +71,17 @@ class Element:
     is_unread: bool = False
     is_furniture: bool = False
     is_article: bool = False
+    is_content: bool = False
     classes: str = ""
 
     @property
     def size(self) -> int:
         return self.end - self.first
 
+    @property
+    def lines(self) -> slice:
+        return slice(self.first, self.end)
+
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's visible lines, and the block elements that hold any, each before its parent."""
@@ -106,7 +119,8 @@ class _LineReader(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         self._tags += 1
-        if tag in EMPTY:
+        # An anchor without a target is no link, and is often left open.
+        if tag in EMPTY or (tag == "a" and all(name != "href" for name, _ in attrs)):
             return
         element = _describe(tag, attrs, len(self.lines))
         if is_block:
@@ -147,31 +161,45 @@ class _LineReader(HTMLParser):
             self._unread -= element.is_unread
             if element.tag in BLOCKS:
                 self._block_depths.pop()
-                self._end_line()
+                self._end_line(element.tag)
                 element.end = len(self.lines)
                 if element.end > element.first:
                     self.elements.append(element)
 
-    def _end_line(self) -> None:
+    def _end_line(self, block: str = "") -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, self._tags, min(self._linked, len(text))))
+                if not block and self._block_depths:
+                    block = self._open[self._block_depths[-1]].tag
+                self.lines.append(Line(text, block, self._tags, min(self._linked, len(text))))
                 self._tags = 0
             self._pieces, self._linked = [], 0
 
 
 def _describe(tag: str, attrs: list[tuple[str, str | None]], first: int) -> Element:
     element = Element(tag, first, 0, tag in UNREAD, tag in FURNITURE, tag == "article")
+    element.is_content = tag == "main"
     if not attrs or tag in ("html", "body"):
         return element
     attributes = dict(attrs)
     role, style = attributes.get("role"), attributes.get("style")
     if "hidden" in attributes or (style and _INVISIBLE_STYLE.search(style)):
         element.is_unread = True
+    element.classes = attributes.get("class") or ""
     if tag in BLOCKS:
-        element.classes = attributes.get("class") or ""
-        label = _STATE_NAME.sub("", f"{element.classes} {attributes.get('id') or ''}")
-        names = {name.lower() for name in _NAME_PARTS.findall(label)}
+        # The id of a heading repeats its words, and says nothing of its part in the page.
+        names = _names(element.classes if tag in HEADINGS else _label(attributes))
         element.is_furniture |= role in FURNITURE_ROLES or not names.isdisjoint(FURNITURE_NAMES)
         element.is_article |= role == "article" or attributes.get("itemprop") == "articleBody"
+        element.is_content |= role == "main" or not names.isdisjoint(CONTENT_NAMES)
+    elif element.classes:
+        element.is_unread |= not _names(element.classes).isdisjoint(ADVERT_NAMES)
     return element
+
+
+def _label(attributes: dict[str, str | None]) -> str:
+    return f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+
+
+def _names(label: str) -> set[str]:
+    return {name.lower() for name in _NAME_PARTS.findall(_STATE_NAME.sub("", label))}

@@ -17,6 +17,8 @@ BLOCKS = ["Flood", LONG, "It fell.", LONG, "The end."]
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 TALK = f"<p>I disagree. {LONG * 5}</p>"
+HEADLINE, BODY = STORY[: STORY.index("<p>")], STORY[STORY.index("<p>") :]
+MINOR_STORY = STORY.replace("h1>", "h2>")
 
 LAYOUTS = {
     "semantic": f"<header>Daily</header><nav>{LINKS}</nav><main><article>{STORY}</article>"
@@ -38,6 +40,19 @@ LAYOUTS = {
     "wrapped": f'<form><div class="sidebar-layout"><nav>Home</nav><div>{STORY}</div></div></form>',
     "unclosed": f"<title>Flood</title><div>{LINKS}</div><article>{STORY.replace('</p>', '<b>')}",
     "bare": STORY + LINKS,
+    "body in two parts": f'{LINKS}<div>{HEADLINE}<div class="lead">'
+    + BODY.replace("fell.</p>", 'fell.</p></div><div class="ad">Buy</div><div>')
+    + f"</div><div><b>Reader</b><p>{LONG}</div></div>",
+    "site name as headline": f"<div><h1>Daily</h1>{LINKS}</div><p>Log in<div>{MINOR_STORY}</div>",
+    "wrapped without headline": f"<form><div>{LINKS}</div><div>{MINOR_STORY}</div></form>",
+    "named by its state": f'<article class="comments-open">{STORY}</article><div>{TALK * 2}</div>',
+    "comments by their heading": f"<article>{STORY}<section><h3>2 Comments</h3>{TALK * 2}",
+    "unnamed links": f"<article>{STORY}<div><h3>Read on</h3>{LINKS}</div></article>",
+    "inline advert": "<article>" + STORY.replace("It fell", 'It <span class="ad">Buy</span>fell'),
+    "header of a post": f'<div><div class="entry-header">{HEADLINE}</div><div>{BODY}</div></div>',
+    "header of main": f"<header><h1>Daily</h1></header><main><header>{HEADLINE}</header>{BODY}",
+    "open anchor": f'<div><a name="top">{STORY}</div>',
+    "heading with an id": STORY.replace("<p>It fell.</p>", '<h2 id="social">It fell.</h2>'),
 }
 
 
@@ -46,6 +61,11 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+def test_a_short_article_is_not_outweighed_by_its_comments():
+    page = f"<article>{HEADLINE}<p>It fell.</article><div><b>Reader</b>{TALK}</div>"
+    assert main_text(page) == "Flood\n\nIt fell."
+
+
 def test_references_white_space_and_what_is_never_shown():
     page = """<style>p{}</style><article><p> Fish\n &amp;\tchi<b>ps</b>&nbsp;&#x1F600; &lt;p&gt;
         <script>say("</p>")</script><!-- no --><span hidden>no</span> a<br>b<br> <br>c
