@@ -169,10 +169,11 @@ def _fit_weights(examples: DataFrame, classes: dict[bool, int], prior: Lexicon)
     one toxic document, gets none.
     """
     schema = "example bigint, toxic boolean, term bigint, exposure double"
-    table = examples.mapInArrow(partial(_features, prior), schema).toArrow()
-    table = table.group_by(["term", "example", "toxic"]).aggregate([("exposure", "max")])
-    table = table.sort_by([("term", "ascending"), ("example", "ascending")])
-    term, exposure = table["term"].to_numpy(), table["exposure_max"].to_numpy()
+    features = examples.mapInArrow(partial(_features, prior), schema)
+    # Any number of rows may share an id, so they are merged before they are collected.
+    features = features.groupBy("term", "example", "toxic").agg(F.max("exposure").alias("exposure"))
+    table = features.toArrow().sort_by([("term", "ascending"), ("example", "ascending")])
+    term, exposure = table["term"].to_numpy(), table["exposure"].to_numpy()
     _, first, example = np.unique(table["example"], return_index=True, return_inverse=True)
     # Two more rows stand for all the toxic and all the clean examples in which nothing matches.
     toxic = table["toxic"].to_numpy()[first]
