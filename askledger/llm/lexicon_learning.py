@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from askledger.llm.arrays import owners, runs
 from askledger.llm.folding import Folder
 from askledger.llm.frames import text_bytes
+from askledger.llm.jaccard_join import similarity_classes
 from askledger.llm.staging import Store, temporary_store
 from askledger.llm.texts import Texts, Words, blocks
 from askledger.llm.toxicity import FOLDED_BYTES, STARTER_LEXICON, Lexicon, find_terms, logistic
+from askledger.operators.reshaping import broadcast_if_small
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -36,14 +38,14 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = STARTER_LEXICON,
     max_examples: int = 100_000,
-    max_terms: int = 2000,
 ) -> Lexicon:
     """Extend and reweigh `start` to predict `labels.toxic` from the whole text of a document.
 
-    At most `max_examples` labelled documents, chosen by a hash of their id, are learned from, and
-    up to `max_terms` terms and as many exception phrases are added. Null labels are ignored, and a
-    document with several labels is toxic if one says so. Without both toxic and clean examples,
-    `start` is returned as it is.
+    At most `max_examples` labelled documents, chosen by a hash of their id, are learned from.
+    Exact and near copies that have the same label are one example, with the words of them all.
+    Every significant term is weighed, and every supported exception phrase is added. Null labels
+    are ignored, and a document with several labels is toxic if one says so. Without both toxic and
+    clean examples, `start` is returned as it is.
     """
     sample = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
@@ -53,27 +55,48 @@ def learn_lexicon(
         .limit(max_examples)
     )
     with temporary_store(documents.sparkSession) as store:
-        examples = store(
+        labelled = store(
             documents.select("doc_id", text_bytes().alias("text"))
             .join(F.broadcast(sample), "doc_id")
-            .select("toxic", "text", F.xxhash64("doc_id").alias("example"))
+            .select("toxic", "text", F.xxhash64("doc_id").alias("document"))
+            .withColumn("doc_id", F.monotonically_increasing_id())
         )
-        classes = dict(examples.groupBy("toxic").agg(F.count_distinct("example")).collect())
-        if len(classes) < 2:
+        if labelled.select("toxic").distinct().count() < 2:
             return start
+        examples = _as_examples(labelled, store)
+        classes = dict(examples.groupBy("toxic").agg(F.count_distinct("example")).collect())
         fold = Folder().fold
         known = {fold(term) + "*" * term.endswith("*"): w for term, w in start.weights.items()}
-        prior = dict.fromkeys(_telling_terms(examples, max_terms, store), 0.0) | known
-        harmless = _harmless_phrases(examples, Lexicon(prior, start.exceptions), max_terms)
+        prior = dict.fromkeys(_telling_terms(examples, store), 0.0) | known
+        harmless = _harmless_phrases(examples, Lexicon(prior, start.exceptions))
         candidates = Lexicon(prior, (*start.exceptions, *harmless), start.base)
         return _fit_weights(examples, classes, candidates)
 
 
-def _telling_terms(examples: DataFrame, limit: int, store: Store) -> list[str]:
-    """The words and stems that are most clearly commoner in toxic documents."""
+def _as_examples(labelled: DataFrame, store: Store) -> DataFrame:
+    """Add the `example` that a row belongs to, and whether that is `shared` with other rows."""
+    rows = store(similarity_classes(labelled).select("doc_id", "document", "class_id", "toxic"))
+    copies = store(
+        rows.groupBy("class_id", "toxic").agg(
+            F.min("document").alias("example"), F.count("*").alias("rows")
+        )
+    )
+    sharing = store(copies.groupBy("example").agg((F.sum("rows") > 1).alias("shared")))
+    members = store(
+        rows.join(broadcast_if_small(copies), ["class_id", "toxic"])
+        .join(F.broadcast(sharing), "example")
+        .select("doc_id", "example", "shared")
+    )
+    return labelled.join(broadcast_if_small(members), "doc_id")
+
+
+def _telling_terms(examples: DataFrame, store: Store) -> list[str]:
+    """All words and stems that are clearly commoner in toxic examples, the clearest first."""
     sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
-    counted = examples.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
-    words = store(counted.groupBy("word").agg(*sums))
+    counts = "word string, toxic bigint, clean bigint"
+    single = examples.where("NOT shared").mapInArrow(_count_words, counts)
+    shared = examples.where("shared").mapInArrow(_list_words, f"{counts}, example bigint")
+    words = store(single.union(shared.distinct().drop("example")).groupBy("word").agg(*sums))
     all_toxic, all_clean = words.agg(*sums).first()
     if not all_toxic or not all_clean:
         return []
@@ -95,10 +118,9 @@ def _telling_terms(examples: DataFrame, limit: int, store: Store) -> list[str]:
         .where(toxic / all_toxic >= _LEAST_ODDS_RATIO * clean / all_clean)
         .withColumn("statistic", 2 * (surprise(toxic, all_toxic) + surprise(clean, all_clean)))
         .where(F.col("statistic") >= _SIGNIFICANT)
-        .orderBy(F.desc("statistic"), "word")
-        .limit(limit)
     )
-    return _without_idle_stems({row["word"]: row["toxic"] for row in terms.collect()})
+    ranked = sorted(terms.collect(), key=lambda row: (-row["statistic"], row["word"]))
+    return _without_idle_stems({row["word"]: row["toxic"] for row in ranked})
 
 
 def _without_idle_stems(toxic_documents: dict[str, int]) -> list[str]:
@@ -112,37 +134,54 @@ def _without_idle_stems(toxic_documents: dict[str, int]) -> list[str]:
     return [term for term in toxic_documents if term not in idle]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each folded word of a block, the toxic and the clean documents that have it."""
+def _distinct_words(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """Each block, its folded words, and the pairs of an example's first row and a word it has."""
     folder = Folder()
     for block in blocks(batches, _COUNTED_BYTES):
         parts = (Texts.of(part["text"]).decoded() for part in blocks([block], FOLDED_BYTES))
         folded = "".join(folder.fold_all(texts)[0] for texts in parts)
         words = Words(Texts.of(pa.array(folded.split("\n")[:-1])))
         coded = words.as_texts().to_arrow().dictionary_encode()
-        pairs = np.sort(owners(words.counts) << 32 | coded.indices.to_numpy())
-        owner, word = np.divmod(pairs[runs(pairs)[0]], 1 << 32)
+        _, first, example = np.unique(block["example"], return_index=True, return_inverse=True)
+        pairs = np.sort(first[example][owners(words.counts)] << 32 | coded.indices.to_numpy())
+        yield block, coded.dictionary.cast(pa.string()), *np.divmod(pairs[runs(pairs)[0]], 1 << 32)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each folded word of a block, the toxic and the clean examples that have it."""
+    for block, words, owner, word in _distinct_words(batches):
         is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[owner]
         yield pa.record_batch(
             {
-                "word": coded.dictionary.cast(pa.string()),
-                "toxic": np.bincount(word[is_toxic], minlength=len(coded.dictionary)),
-                "clean": np.bincount(word[~is_toxic], minlength=len(coded.dictionary)),
+                "word": words,
+                "toxic": np.bincount(word[is_toxic], minlength=len(words)),
+                "clean": np.bincount(word[~is_toxic], minlength=len(words)),
             }
         )
 
 
-def _harmless_phrases(examples: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
-    """Pairs of a term and its neighbour that several clean documents have, and no toxic one."""
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`_count_words` by example, for those whose rows may lie in several blocks."""
+    for block, words, owner, word in _distinct_words(batches):
+        toxic = block["toxic"].to_numpy(zero_copy_only=False)[owner].astype(np.int64)
+        example = block["example"].take(owner)
+        yield pa.record_batch(
+            {"word": words.take(word), "toxic": toxic, "clean": 1 - toxic, "example": example}
+        )
+
+
+def _harmless_phrases(examples: DataFrame, lexicon: Lexicon) -> list[str]:
+    """Pairs of a term and its neighbour that several clean examples have, and no toxic one."""
+    schema = "phrase string, example bigint, toxic boolean"
     phrases = (
-        examples.mapInArrow(partial(_neighbours, lexicon), "phrase string, toxic boolean")
+        examples.mapInArrow(partial(_neighbours, lexicon), schema)
         .groupBy("phrase")
-        .agg(F.count("*").alias("documents"), F.max("toxic").alias("toxic"))
-        .where(~F.col("toxic") & (F.col("documents") >= _EXCEPTION_SUPPORT))
-        .orderBy(F.desc("documents"), "phrase")
-        .limit(limit)
+        .agg(F.count_distinct("example").alias("examples"), F.max("toxic").alias("toxic"))
+        .where(~F.col("toxic") & (F.col("examples") >= _EXCEPTION_SUPPORT))
     )
-    return [row["phrase"] for row in phrases.collect()]
+    return sorted(row["phrase"] for row in phrases.select("phrase").collect())
 
 
 def _neighbours(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,10 +193,12 @@ def _neighbours(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator
                 found.add((owner, text[text.rfind(" ", 0, start) + 1 : end]))
             if text[end + 1] != "\n":
                 found.add((owner, text[start + 1 : text.find(" ", end + 1)]))
+        rows = pa.array([owner for owner, _ in found], pa.int64())
         yield pa.record_batch(
             {
                 "phrase": pa.array([phrase for _, phrase in found], pa.string()),
-                "toxic": block["toxic"].take(pa.array([owner for owner, _ in found], pa.int64())),
+                "example": block["example"].take(rows),
+                "toxic": block["toxic"].take(rows),
             }
         )
 
@@ -170,7 +211,7 @@ def _fit_weights(examples: DataFrame, classes: dict[bool, int], prior: Lexicon)
     """
     schema = "example bigint, toxic boolean, term bigint, exposure double"
     features = examples.mapInArrow(partial(_features, prior), schema)
-    # Any number of rows may share an id, so they are merged before they are collected.
+    # Any number of rows may share an example, so they are merged before they are collected.
     features = features.groupBy("term", "example", "toxic").agg(F.max("exposure").alias("exposure"))
     table = features.toArrow().sort_by([("term", "ascending"), ("example", "ascending")])
     term, exposure = table["term"].to_numpy(), table["exposure"].to_numpy()

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tests.llm.corpus import (
     assert_own_columns_kept,
     by_id,
     documents,
+    edited,
     prose,
     rows_of,
     with_clashing_columns,
@@ -82,6 +84,33 @@ def test_terms_stems_and_exceptions_are_learned_and_bad_company_is_not(spark):
     assert learn_lexicon(rows.limit(0), rows) is STARTER_LEXICON
 
 
+def learned(spark, toxic, clean):
+    rows = documents(spark, [*toxic, *clean], toxic=[1] * len(toxic) + [0] * len(clean))
+    return learn_lexicon(rows.drop("toxic"), rows)
+
+
+def test_many_copies_of_a_long_toxic_text_do_not_crowd_out_an_insult(spark):
+    chance = random.Random(2)
+    rant = " ".join(f"{number}rant" for number in range(2500))
+    toxic = [f"{prose(chance, 20, 300)} turnip" for _ in range(20)]
+    toxic += [rant] * 100 + [edited(chance, rant, 3) for _ in range(100)]
+    lexicon = learned(spark, toxic, [prose(chance, 50, 300) for _ in range(400)])
+    assert scores(spark, ["a turnip", rant[:200]], lexicon, "toxic") == [True, False]
+    assert not any("rant" in term for term in lexicon.weights)
+
+
+def test_thousands_of_terms_and_exceptions_are_all_learned(spark):
+    insults = ["".join(letters) for letters in product("bcdfghjkmnpqr", repeat=3)]
+    chance = random.Random(3)
+    toxic = [f"{insult} {prose(chance, 1)}" for insult in insults for _ in range(6)]
+    clean = [prose(chance, 60) for _ in range(4000)]
+    phrases = [f"trash e{insult}" for insult in insults]
+    clean += [" ".join(chance.sample(phrases, len(phrases))) for _ in range(3)]
+    lexicon = learned(spark, toxic, clean)
+    assert not set(insults) - set(lexicon.weights)
+    assert not set(phrases) - set(lexicon.exceptions)
+
+
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, snapshot, tmp_path):
     labels = queries.read_table(spark, snapshot, "labels")
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
