@@ -1,6 +1,6 @@
 """Training an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) on all trusted text.
 
-Counts are made from the longest n-grams down, each level sharded by n-gram. A distinct n-gram adds
+Counts are made from the longest n-grams down, each level grouped by n-gram. A distinct n-gram adds
 one to the continuation count of its ending, and its count to the totals of its context. Joins of
 these tables then give
 
@@ -19,41 +19,23 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askledger.llm.frames import text_bytes, total_bytes
-from askledger.llm.shards import (
-    PARCELS,
-    deal,
-    deliver,
-    pack,
-    records,
-    shard_count,
-    sum_by_key,
-    sum_parcels,
-    unpack,
-)
+from askledger.llm.frames import text_bytes
 from askledger.llm.staging import Store, stored, temporary_store
 from askledger.llm.texts import Texts, blocks
-from askledger.llm.vocabulary import Vocabulary, commonest_words
+from askledger.llm.vocabulary import MAX_ORDER, gram_key, gram_keys, gram_words
 
 # Weights are whole numbers of this many per nat, so that their sums do not depend on the order.
 UNITS_PER_NAT = 1 << 16
-TEXT_BYTES_PER_SHARD = 6 << 20
 
 # For counts of one, two and more, where too little text gives no estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# An n-gram's own count and, as a context, its followers' total and how many have each count.
-_RAW_COUNTS = np.dtype([("gram", "i8"), ("count", "i8")])
-_COUNTS = np.dtype(
-    [*_RAW_COUNTS.descr, ("total", "i8"), ("once", "i4"), ("twice", "i4"), ("more", "i4")]
-)
-_COUNT_ROWS = "gram bigint, count bigint, total bigint, once int, twice int, more int"
 _BLOCK_BYTES = 4 << 20
-_RECORDS_PER_PARCEL = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -61,36 +43,42 @@ class LanguageModel:
     """A table of `gram` and `weight`, and the log probability that every word starts from."""
 
     order: int
-    vocabulary: Vocabulary
     weights: DataFrame
     base_log_probability: float
 
 
 def train_language_model(
-    trusted: DataFrame, order: int = 3, vocabulary_size: int = 65_000, prune: bool = True
+    trusted: DataFrame, order: int = 3, *, prune: bool = True
 ) -> LanguageModel:
     """A word model of the `text` of every row; null texts are left out, and repeated rows count.
 
-    Words beyond the `vocabulary_size` commonest are one unknown word, whose probability is shared
-    equally among them. With `prune`, n-grams of several words that have a count of one hand their
-    probability to the back-off after all counts and discounts are made. That is most of a model's
-    size and little of its knowledge. Without any text, all words are equally likely.
+    Every word of the text is in the model, and only words that it never has are unknown. With
+    `prune`, n-grams of several words that have a count of one hand their probability to the
+    back-off after all counts and discounts are made. Without any text, all words are equally
+    likely.
     """
-    spark = trusted.sparkSession
-    with temporary_store(spark) as store:
-        with temporary_store(spark) as brief:
-            texts = brief(trusted.select(text_bytes().alias("text")).dropna())
-            vocabulary = commonest_words(texts, vocabulary_size)
-            if not 1 <= order * vocabulary.bits <= 63:
-                raise ValueError(f"this vocabulary allows orders 1 to {63 // vocabulary.bits}")
-            levels = _count_levels(texts, vocabulary, order, prune, store)
-        total, backoff = levels[0].select("total", "backoff").first() or (1, 1.0)
-        uniform = backoff / vocabulary.outcomes
-        parts = [
-            stored(_weights(levels, length, vocabulary, total, uniform))
-            for length in range(order, 0, -1)
-        ]
-    return LanguageModel(order, vocabulary, reduce(DataFrame.union, parts), math.log(uniform))
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"order must be from 1 to {MAX_ORDER}")
+    with temporary_store(trusted.sparkSession) as store:
+        levels = _count_levels(trusted.select(text_bytes().alias("text")).dropna(), order, store)
+        taken = _level_discounts(levels[1], prune=False)
+        total, backoff = levels[1].agg(*_as_context(taken)).first()
+        # What can come next is a counted word, the end of the text, or an unknown word.
+        uniform = (backoff or 1.0) / (max(levels[1].count(), 1) + 1)
+        grams = levels[1].select(
+            gram_key(_words(1)).alias("gram"),
+            (_discounted(taken) / (total or 1)).alias("share"),
+            F.lit(uniform).alias("backed_off"),
+        )
+        parts = []
+        for length in range(2, order + 1):
+            taken = _level_discounts(levels[length], prune)
+            by_context = levels[length].groupBy(gram_key(_words(length)[:-1]).alias("gram"))
+            grams, contexts = store(grams), store(by_context.agg(*_as_context(taken)))
+            parts.append(stored(_weights(grams.join(contexts, "gram", "full"))))
+            grams = _interpolated(levels[length], length, taken, contexts, grams)
+        parts.append(stored(_weights(grams.withColumn("backoff", F.lit(1.0)))))
+    return LanguageModel(order, reduce(DataFrame.union, parts), math.log(uniform))
 
 
 def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
@@ -103,112 +91,71 @@ def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _count_levels(
-    texts: DataFrame, vocabulary: Vocabulary, order: int, prune: bool, store: Store
-) -> dict[int, DataFrame]:
-    """For each length: `gram`, its `discounted` count and, as a context, `total` and `backoff`."""
-    spark = texts.sparkSession
-    shards = shard_count(spark, total_bytes(texts), TEXT_BYTES_PER_SHARD)
-    parcels = texts.mapInArrow(partial(_count_grams, vocabulary, order, shards), PARCELS)
-    levels, layout, longer = {}, _RAW_COUNTS, FALLBACK_DISCOUNTS
-    with temporary_store(spark) as brief:
-        for length in range(order, -1, -1):
-            schema = "parcel binary, histogram array<bigint>"
-            summed = brief(deliver(parcels, shards, partial(_sum, layout), schema))
-            histogram = summed.select(F.posexplode("histogram")).groupBy("pos").sum("col")
-            own = discounts(dict(histogram.collect()))
-            own = (1.0, *own[1:]) if prune and length > 1 else own
-            counts = summed.mapInArrow(partial(_needed, layout, own[0], longer[0]), _COUNT_ROWS)
-            levels[length] = _discounted(store(counts), own, longer)
-            shards = shards if length > 1 else 1
-            shorten = partial(_shorten, layout, vocabulary.bits, length, shards)
-            parcels, layout, longer = summed.mapInArrow(shorten, PARCELS), _COUNTS, own
+def _words(length: int) -> list[str]:
+    """The columns of an n-gram's words, numbered from its end so that an ending keeps its names."""
+    return [f"word{place}" for place in range(length, 0, -1)]
+
+
+def _count_levels(texts: DataFrame, order: int, store: Store) -> dict[int, DataFrame]:
+    """For each length, the words of each n-gram and its `count`, of continuations below `order`."""
+    schema = ", ".join(f"{name} bigint" for name in (*_words(order), "count"))
+    counted = texts.mapInArrow(partial(_count_grams, order), schema)
+    levels = {order: store(counted.groupBy(_words(order)).agg(F.sum("count").alias("count")))}
+    for length in range(order - 1, 0, -1):
+        levels[length] = store(levels[length + 1].groupBy(_words(length)).count())
     return levels
 
 
-def _count_grams(
-    vocabulary: Vocabulary, order: int, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, _BLOCK_BYTES):
-        grams, _ = vocabulary.grams(Texts.of(block["text"]), order)
-        grams, counts = np.unique(grams, return_counts=True)
-        yield deal(records(_RAW_COUNTS, gram=grams, count=counts), shards)
-
-
-def _sum(layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = sum_parcels(batches, layout)
-    for first in range(0, len(counts), _RECORDS_PER_PARCEL):
-        part = counts[first : first + _RECORDS_PER_PARCEL]
-        histogram = np.bincount(np.minimum(part["count"], 5))
-        yield pa.record_batch({"parcel": [pack(part)], "histogram": [histogram]})
-
-
-def _unpacked(layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (unpack([parcel.as_py()], layout) for batch in batches for parcel in batch["parcel"])
-
-
-def _shorten(
-    layout: np.dtype, bits: int, length: int, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """What n-grams of `length` words add to their endings and to their contexts."""
-    for counts in _unpacked(layout, batches):
-        gram, count = (counts[name][counts["count"] > 0] for name in ("gram", "count"))
-        endings, continuations = np.unique(gram % (1 << bits * (length - 1)), return_counts=True)
-        as_context = {"total": count, "once": count == 1, "twice": count == 2, "more": count > 2}
-        yield deal(records(_COUNTS, gram=endings, count=continuations), shards)
-        yield deal(sum_by_key(records(_COUNTS, gram=gram >> bits, **as_context)), shards)
-
-
-def _needed(
-    layout: np.dtype, own_discount: float, longer_discount: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """As rows, the n-grams that keep part of their count, or have a follower that does."""
-    for counts in _unpacked(layout, batches):
-        counts = records(_COUNTS, **{name: counts[name] for name in layout.names})
-        has_followers = counts["total"] > longer_discount * counts["once"]
-        needed = counts.compress((counts["count"] > own_discount) | has_followers)
-        yield pa.record_batch({name: needed[name].copy() for name in _COUNTS.names})
-
-
-def _discounted(counts: DataFrame, own: tuple[float, ...], longer: tuple[float, ...]) -> DataFrame:
-    discount = F.get(F.lit([0.0, *own]), F.least("count", F.lit(3)).cast("int"))
-    freed = sum(F.col(name) * each for name, each in zip(("once", "twice", "more"), longer))
-    return counts.select(
-        "gram",
-        (F.col("count") - discount).alias("discounted"),
-        "total",
-        F.coalesce(F.try_divide(freed, "total"), F.lit(1.0)).alias("backoff"),
-    )
+        words, _ = gram_words(Texts.of(block["text"]), order)
+        codes, distinct = pd.factorize(gram_keys(words))
+        places = np.empty(len(distinct), np.int64)
+        places[codes] = np.arange(len(codes))
+        columns = {name: word[places] for name, word in zip(_words(order), words)}
+        yield pa.record_batch(columns | {"count": np.bincount(codes)})
+
+
+def _level_discounts(level: DataFrame, prune: bool) -> tuple[float, ...]:
+    histogram = level.where(F.col("count") < 5).groupBy(F.col("count").alias("times")).count()
+    once, twice, more = discounts(dict(histogram.collect()))
+    return 1.0 if prune else once, twice, more
+
 
+def _discounted(taken: tuple[float, ...]) -> Column:
+    count = F.col("count")
+    return count - F.when(count == 1, taken[0]).when(count == 2, taken[1]).otherwise(taken[2])
 
-def _weights(
-    levels: dict[int, DataFrame], length: int, vocabulary: Vocabulary, total: int, uniform: float
+
+def _as_context(taken: tuple[float, ...]) -> tuple[Column, Column]:
+    """The `total` count of a context's followers, and the share of it that goes to `backoff`."""
+    count = F.col("count")
+    followers = (F.count_if(count == 1), F.count_if(count == 2), F.count_if(count > 2))
+    freed = sum(number * each for number, each in zip(followers, taken))
+    return F.sum(count).alias("total"), (freed / F.sum(count)).alias("backoff")
+
+
+def _interpolated(
+    level: DataFrame, length: int, taken: tuple[float, ...], contexts: DataFrame, shorter: DataFrame
 ) -> DataFrame:
-    """The weights of the n-grams of one length, interpolating from their last word upwards."""
-
-    def joined(rows: DataFrame, size: int, key: Column, present: Column, *names: str) -> DataFrame:
-        table = levels[size].where(present).select(F.col("gram").alias("key"), *names)
-        # There is at most one single-word row for each word of the vocabulary.
-        table = F.broadcast(table) if size == 1 else table
-        return rows.drop(*names).withColumn("key", key).join(table, "key", "left")
-
-    rows = levels[length].select(
-        "gram",
-        F.col("discounted").alias("own_count"),
-        F.col("backoff").alias("own_backoff"),
-        F.lit(total).alias("total"),
-        F.lit(uniform).alias("backed_off"),
+    """The two parts of each `gram`'s probability: its own `share`, and what is `backed_off`."""
+    words = _words(length)
+    lower = (F.col("share") + F.col("backed_off")).alias("lower")
+    endings = shorter.select(F.col("gram").alias("ending"), lower)
+    return (
+        level.join(contexts, gram_key(words[:-1]) == F.col("gram"))
+        .drop("gram")
+        .join(endings, gram_key(words[1:]) == F.col("ending"))
+        .select(
+            gram_key(words).alias("gram"),
+            (_discounted(taken) / F.col("total")).alias("share"),
+            (F.col("backoff") * F.col("lower")).alias("backed_off"),
+        )
     )
-    for size in range(1, length + 1):
-        ending = F.col("gram").bitwiseAND(vocabulary.mask(size))
-        if size > 1:
-            context = F.shiftright(ending, vocabulary.bits)
-            rows = joined(rows, size - 1, context, F.col("backoff") < 1, "total", "backoff")
-            rows = rows.withColumn("backed_off", F.expr("nvl(backoff, 1) * probability"))
-        if size < length:
-            rows = joined(rows, size, ending, F.col("discounted") > 0, "discounted")
-        count = "discounted" if size < length else "own_count"
-        rows = rows.withColumn("probability", F.expr(f"nvl({count} / total, 0) + backed_off"))
-    nats = F.log(F.col("probability") / F.col("backed_off") * F.col("own_backoff"))
-    weights = rows.select("gram", F.rint(nats * UNITS_PER_NAT).cast("int").alias("weight"))
-    return weights.sortWithinPartitions("gram")
+
+
+def _weights(grams: DataFrame) -> DataFrame:
+    """The weights that are not zero. A `gram` may be only a context, or never one."""
+    nats = F.expr("nvl(log1p(share / backed_off), 0) + nvl(log(backoff), 0)")
+    weights = grams.select("gram", F.rint(nats * UNITS_PER_NAT).cast("int").alias("weight"))
+    return weights.where(F.col("weight") != 0)

@@ -6,7 +6,6 @@ a bitmap of the model's n-grams stops most lookups that would find nothing. Neit
 result.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -33,7 +32,7 @@ from askledger.llm.shards import (
 )
 from askledger.llm.staging import stored, temporary_store
 from askledger.llm.texts import Texts, blocks
-from askledger.llm.vocabulary import UNKNOWN, Vocabulary
+from askledger.llm.vocabulary import gram_keys, gram_words
 from askledger.operators.reshaping import broadcast_if_small
 
 COMMON_GRAMS = 400_000
@@ -50,7 +49,7 @@ _RECORDS_PER_DEAL = 1 << 19
 
 _WEIGHT = np.dtype([("gram", "i8"), ("weight", "i4")])
 _LOOKUP = np.dtype([("gram", "i8"), ("row_id", "i8")])
-_SUM = np.dtype([("row_id", "i8"), ("weight", "i8"), ("n_tokens", "i4"), ("n_unknown", "i4")])
+_SUM = np.dtype([("row_id", "i8"), ("weight", "i8"), ("n_tokens", "i4")])
 _WEIGHTS, _LOOKUPS, _SUMS = range(3)
 
 
@@ -103,13 +102,11 @@ def perplexities(
     )
     summary = broadcast(spark, _summarise(texts, size, model, common_grams))
     weights = model.weights.mapInArrow(partial(_send_weights, shards), PARCELS)
-    ask = partial(_ask, model.vocabulary, model.order, summary, shards)
+    ask = partial(_ask, model.order, summary, shards)
     both = weights.union(texts.mapInArrow(ask, PARCELS))
     answered = deliver(both, shards, partial(_answer, shards), PARCELS, "kind")
-    schema = "row_id bigint, weight bigint, n_tokens int, n_unknown int"
-    sums = deliver(answered, shards, _add_up, schema)
-    unknown_cost = F.col("n_unknown") * math.log1p(model.vocabulary.n_unknown)
-    per_token = (F.col("weight") / UNITS_PER_NAT - unknown_cost) / F.col("n_tokens")
+    sums = deliver(answered, shards, _add_up, "row_id bigint, weight bigint, n_tokens int")
+    per_token = F.col("weight") / UNITS_PER_NAT / F.col("n_tokens")
     perplexity = F.when(F.col("n_tokens") > 1, F.exp(-per_token - model.base_log_probability))
     return sums.select("row_id", F.col("n_tokens").cast("long"), perplexity.alias("perplexity"))
 
@@ -131,7 +128,7 @@ def _summarise(texts: DataFrame, size: int, model: LanguageModel, common_grams:
     """A sample only tells which n-grams are common. Their weights come from the whole model."""
     sample = texts.sample(min(1.0, _SAMPLED_BYTES / max(size, 1)), seed=0)
     common = (
-        sample.mapInArrow(partial(_recurring, model.vocabulary, model.order), "gram long, n long")
+        sample.mapInArrow(partial(_recurring, model.order), "gram long, n long")
         .groupBy("gram")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "gram")
@@ -145,7 +142,7 @@ def _summarise(texts: DataFrame, size: int, model: LanguageModel, common_grams:
     weights = np.zeros(len(index) + 1, np.int64)
     weights[index.get_indexer(known["gram"].to_numpy())] = known["weight"].to_numpy()
 
-    bit = f"gram % {BITMAP_BITS}"
+    bit = f"pmod(gram, {BITMAP_BITS})"
     filled = (
         model.weights.groupBy(F.expr(f"({bit}) div 64").alias("word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64)))").alias("bits"))
@@ -156,13 +153,11 @@ def _summarise(texts: DataFrame, size: int, model: LanguageModel, common_grams:
     return _Summary(index, weights, bitmap)
 
 
-def _recurring(
-    vocabulary: Vocabulary, order: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _recurring(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, _BLOCK_BYTES):
-        longest, _ = vocabulary.grams(Texts.of(block["text"]), order)
+        words, _ = gram_words(Texts.of(block["text"]), order)
         for length in range(1, order + 1):
-            grams, counts = np.unique(longest & vocabulary.mask(length), return_counts=True)
+            grams, counts = np.unique(gram_keys(words[-length:]), return_counts=True)
             yield pa.record_batch({"gram": grams, "n": counts})
 
 
@@ -187,25 +182,20 @@ def _send_weights(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _ask(
-    words: Vocabulary,
-    order: int,
-    summary: Broadcast,
-    shards: int,
-    batches: Iterator[pa.RecordBatch],
+    order: int, summary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Sum each text's common n-grams on the spot, and send the others to the model's shards."""
     known = summary.value
     for block in blocks(batches, _BLOCK_BYTES):
         row_id = block["row_id"].to_numpy()
-        longest, n_tokens = words.grams(Texts.of(block["text"]), order)
+        longest, n_tokens = gram_words(Texts.of(block["text"]), order)
         owner, firsts = owners(n_tokens), bounds_of(n_tokens)[:-1]
-        n_unknown = np.bincount(owner[(longest & words.mask(1)) == UNKNOWN], minlength=len(block))
         # A text's n-grams end at its tokens, but for the contexts of its first word.
-        openings = (longest[firsts] >> words.bits, np.arange(len(block)), order - 1)
+        openings = ([word[firsts] for word in longest[:-1]], np.arange(len(block)), order - 1)
         weight, lookups = np.zeros(len(block)), []
         for ends, texts, lengths in (openings, (longest, owner, order)):
             for length in range(1, lengths + 1):
-                grams = ends & words.mask(length)
+                grams = gram_keys(ends[-length:])
                 possible = np.flatnonzero(known.may_know(grams))
                 grams, asking = grams[possible], texts[possible]
                 place = known.common.get_indexer(grams)
@@ -214,7 +204,7 @@ def _ask(
                 lookups.append(records(_LOOKUP, gram=grams[rare], row_id=row_id[asking[rare]]))
         lookups = np.concatenate(lookups)
         lookups = lookups.take(np.argsort(lookups["row_id"], kind="stable"))
-        sums = records(_SUM, row_id=row_id, weight=weight, n_tokens=n_tokens, n_unknown=n_unknown)
+        sums = records(_SUM, row_id=row_id, weight=weight, n_tokens=n_tokens)
         yield deal(lookups, shards, _LOOKUPS)
         yield deal(sums, shards, _SUMS)
 

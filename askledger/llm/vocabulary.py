@@ -1,75 +1,49 @@
-"""A closed vocabulary, which lets an n-gram of words be one 64-bit number."""
+"""An open vocabulary: a word is its 64-bit hash, and an n-gram's key is made of those hashes."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from askledger.llm.arrays import bounds_of, ranges
-from askledger.llm.staging import temporary_store
-from askledger.llm.texts import Texts, Words, blocks
+from askledger.llm.arrays import bounds_of, ranges, scramble
+from askledger.llm.texts import Texts, Words
 
-# No id is zero, so n-grams of different lengths are different numbers.
-START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
+START, END = scramble(np.array([1, 2]))
 
-_BLOCK_BYTES = 16 << 20
+# Odd, so that each of up to 64 places in an n-gram turns its word by another amount.
+_TURN = 21
+MAX_ORDER = 63
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the commonest words, and how many other words were seen."""
+def gram_words(texts: Texts, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-gram that ends at each word and at the end of each text, and their number per text.
 
-    words: pd.Index
-    n_unknown: int
+    There is one array for each place in the n-grams. START stands before the beginning of a text,
+    and case and punctuation count.
+    """
+    words = Words(texts)
+    bounds = bounds_of(words.counts + order)
+    hashes = np.full(bounds[-1], START, np.uint64)
+    hashes[ranges(bounds[:-1] + order - 1, words.counts)] = words.hashes()
+    hashes[bounds[1:] - 1] = END
+    firsts = ranges(bounds[:-1], words.counts + 1)
+    return [hashes.view(np.int64)[place:][firsts] for place in range(order)], words.counts + 1
 
-    @property
-    def outcomes(self) -> int:
-        """How many ids can come next: every word, the unknown word and the end."""
-        return len(self.words) + 2
 
-    @property
-    def bits(self) -> int:
-        return (FIRST_WORD + len(self.words) - 1).bit_length()
+def gram_keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    """The 64-bit key of each n-gram."""
+    key = words[0].view(np.uint64)
+    for word in words[1:]:
+        key = (key << _TURN | key >> 64 - _TURN) ^ word.view(np.uint64)
+    return key.view(np.int64)
 
-    def ids(self, words: Words) -> np.ndarray:
-        # A word that is not in the index is at place -1, which becomes UNKNOWN.
-        return self.words.get_indexer(words.hashes().view(np.int64)) + FIRST_WORD
 
-    def grams(self, texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at the end of each text, and their number per text.
-
-        The last word is in the lowest bits, and START stands before the beginning of a text.
-        """
-        words = Words(texts)
-        bounds = bounds_of(words.counts + order)
-        ids = np.full(bounds[-1], START, np.int64)
-        ids[ranges(bounds[:-1] + order - 1, words.counts)] = self.ids(words)
-        ids[bounds[1:] - 1] = END
-        grams = ids
-        for length in range(1, order):
-            grams = grams[:-1] << self.bits | ids[length:]
-        return grams[ranges(bounds[:-1], words.counts + 1)], words.counts + 1
-
-    def mask(self, length: int) -> int:
-        """The bits of an n-gram's last `length` words."""
-        return (1 << self.bits * length) - 1
-
-
-def commonest_words(texts: DataFrame, size: int) -> Vocabulary:
-    """The `size` commonest words of the binary column `text`; case and punctuation count."""
-    with temporary_store(texts.sparkSession) as store:
-        counted = texts.mapInArrow(_count_words, "word bigint, count bigint")
-        counts = store(counted.groupBy("word").agg(F.sum("count").alias("count")))
-        commonest = counts.orderBy(F.desc("count"), "word").limit(size).toArrow()
-        return Vocabulary(pd.Index(commonest["word"].to_numpy()), counts.count() - len(commonest))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, _BLOCK_BYTES):
-        hashes = [Words(Texts.of(part["text"])).hashes() for part in blocks([block])]
-        codes, words = pd.factorize(np.concatenate(hashes).view(np.int64))
-        yield pa.record_batch({"word": words, "count": np.bincount(codes)})
+def gram_key(words: Sequence[str]) -> Column:
+    """`gram_keys` for the columns of these names."""
+    key = F.col(words[-1])
+    for turns, word in enumerate(reversed(words[:-1]), 1):
+        bits = turns * _TURN % 64
+        turned = F.shiftleft(word, bits).bitwiseOR(F.shiftrightunsigned(word, 64 - bits))
+        key = key.bitwiseXOR(turned)
+    return key

@@ -75,18 +75,29 @@ def test_perplexities_are_those_of_the_textbook_model(spark, order, prune):
     chance = random.Random(order)
     trusted = [chain(chance, chance.randrange(60)) for _ in range(120)] + ["w1 w9 w4 w4"] * 3
     texts = [*trusted[-8:], "w3", "never seen", "w7 " * 50, chain(chance, 5000)]
-    known = {f"w{number}" for number in range(30)}
+    known = {word for text in trusted for word in text.split()}
     textbook = Textbook(trusted, order, known, prune)
     context = textbook.grams("w1 w9 w4")[-1][:-1]
     outcomes = [*known, "<unk>", "</s>"]
     assert sum(textbook.probability((*context, word)) for word in outcomes) == pytest.approx(1)
 
-    model = train_language_model(documents(spark, [*trusted, None]), order, 30, prune)
+    model = train_language_model(documents(spark, [*trusted, None]), order, prune=prune)
     scored = by_id(perplexities(numbered(documents(spark, texts)), model, 10), "row_id")
     found = [scored[number]["perplexity"] for number in range(len(texts))]
     assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-4)
 
 
+def test_the_rarest_of_many_trusted_words_is_likelier_than_an_unseen_one(spark):
+    common = " ".join(f"w{number}" for number in range(70_000))
+    trusted, texts = [common, common, "w1 seldom w2"], ["seldom", "unseen"]
+    model = train_language_model(documents(spark, trusted), 1)
+    scored = by_id(perplexities(numbered(documents(spark, texts)), model), "row_id")
+    found = [scored[number]["perplexity"] for number in range(len(texts))]
+    textbook = Textbook(trusted, 1, {*common.split(), "seldom"}, prune=False)
+    assert found[0] < found[1]
+    assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-4)
+
+
 def test_each_language_has_its_own_threshold_and_odd_rows_have_a_result(spark):
     model = train_language_model(documents(spark, ["a b c d"] * 5 + ["d c", "b a"]), 2)
     worse_and_worse = [" ".join(["a b c d", *"?" * junk]) for junk in range(8)]
