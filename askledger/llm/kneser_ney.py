@@ -48,13 +48,13 @@ class LanguageModel:
 
 
 def train_language_model(
-    trusted: DataFrame, order: int = 3, *, prune: bool = True
+    trusted: DataFrame, order: int = 3, *, prune: bool = False
 ) -> LanguageModel:
     """A word model of the `text` of every row; null texts are left out, and repeated rows count.
 
-    Every word of the text is in the model, and only words that it never has are unknown. With
-    `prune`, n-grams of several words that have a count of one hand their probability to the
-    back-off after all counts and discounts are made. Without any text, all words are equally
+    Every word and n-gram of the text is in the model, and only words that it never has are unknown.
+    `prune` gives a smaller model with other perplexities, in which n-grams of several words with a
+    count of one hand their probability to the back-off. Without any text, all words are equally
     likely.
     """
     if not 1 <= order <= MAX_ORDER:

@@ -131,6 +131,18 @@ def test_rejected_documents_of_a_stored_corpus_are_junk_by_held_out_labels(spark
     assert quality[False] < 0.2 and quality[True] > 0.9
 
 
+def test_the_report_uses_the_n_grams_that_were_seen_once(spark, tmp_path):
+    chance = random.Random(5)
+    texts = [chain(chance, 40) for _ in range(60)]
+    rows = documents(spark, texts, lang=["en"] * 60, quality=[1] * 50 + [0] * 10)
+    rows.drop("quality").write.parquet(str(tmp_path / "documents.parquet"))
+    rows.select("doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    textbook = Textbook(texts[:50], 3, set(" ".join(texts[:50]).split()), prune=False)
+    report = by_id(queries.perplexity_quality(spark, str(tmp_path)))
+    found = [report[number]["perplexity"] for number in range(len(texts))]
+    assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-4)
+
+
 def test_the_report_keeps_nine_tenths_of_each_language(spark, small_snapshot, stored_texts):
     report = by_id(queries.perplexity_quality(spark, small_snapshot))
     assert report.keys() == stored_texts.keys()
