@@ -2,8 +2,9 @@
 
 An article is a stretch of lines with much text and few tags. Each line's ratio is smoothed with a
 Gaussian, and the values are clustered into a high and a low class. The lines of the high class
-mark the page's content regions, of which the article is the first substantial one after the
-headline. It is taken whole, so that headings and short paragraphs stay with it.
+mark the page's content regions. The article begins with the first substantial one after the
+headline and goes on through the sections that follow it. They are taken whole, so that headings
+and short paragraphs stay with them.
 """
 
 import re
@@ -56,10 +57,15 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     eligible = ~_in_furniture(lines, elements, prose, headlines)
     prose *= eligible
     ratios = prose / np.array([max(line.tags, 1) for line in lines])
-    dense = high_cluster(np.sqrt(smooth(ratios, sigma))) & (prose > 0)
+    smoothed = smooth(ratios, sigma)
+    high = high_cluster(np.sqrt(smoothed))
+    dense = high & (prose > 0)
     if not dense.any():
         return ""
-    chosen = _article(lines, elements, prose * dense, headlines & eligible) & eligible
+    # Smoothing also lifts the line after an article, which is no reason for the article to go on.
+    solid = dense & (ratios > smoothed[~high].max(initial=0))
+    chosen = _article(lines, elements, prose * dense, headlines & eligible, solid, eligible)
+    chosen &= eligible
     return "\n\n".join([line.text for line, is_chosen in zip(lines, chosen.tolist()) if is_chosen])
 
 
@@ -165,7 +171,12 @@ def _regions(elements: list[Element], dense_text: np.ndarray) -> list[_Region]:
 
 
 def _article(
-    lines: list[Line], elements: list[Element], dense_text: np.ndarray, headlines: np.ndarray
+    lines: list[Line],
+    elements: list[Element],
+    dense_text: np.ndarray,
+    headlines: np.ndarray,
+    solid: np.ndarray,
+    eligible: np.ndarray,
 ) -> np.ndarray:
     """The article's lines. Notices come before the headline, and comments after the article."""
     regions, headline = _regions(elements, dense_text), headlines.argmax()
@@ -178,27 +189,51 @@ def _article(
     # However long the talk under a short article is, it is not the article.
     if (story := _story(elements, headlines)) and story.end <= region.first:
         return _lines_of([story], len(lines))
-    first, end = region.first, region.end
-    if headlines.any() and region.parent.first <= headline < first:
-        first, end = headline, _end_of_body(lines, region, substantial)
+    first, body = region.first, region.parent
+    if headlines.any() and headline < first:
+        # A section may wrap the paragraphs under its heading, so its siblings are further out.
+        if headline < body.first < first and lines[body.first].block in HEADINGS:
+            around = (e for e in elements if e.first <= headline and body.end <= e.end)
+            body = next(around, Element("html", 0, len(lines)))
+        if body.first <= headline:
+            first = headline
+    end, talk = _rest_of_body(lines, elements, region.end, body.end, solid, eligible)
     # Without markup to vouch for them, lines of links count only between the dense ones.
     chosen = np.array([not line.is_link for line in lines])
     dense = region.first + np.flatnonzero(dense_text[region.first : end])
     chosen[dense[0] : dense[-1]] = True
     chosen[:first] = chosen[end:] = False
-    return chosen
-
-
-def _end_of_body(lines: list[Line], region: _Region, substantial: list[_Region]) -> int:
-    """Under one headline, a body goes on through the siblings that open with a paragraph."""
-    end = region.end
-    if region.parent.size < len(lines):
-        for sibling in substantial:
-            if sibling.first >= end:
-                if sibling.parent is not region.parent or lines[sibling.first].block != "p":
-                    break
-                end = sibling.end
-    return end
+    return chosen & ~talk
+
+
+def _rest_of_body(
+    lines: list[Line],
+    elements: list[Element],
+    start: int,
+    limit: int,
+    solid: np.ndarray,
+    eligible: np.ndarray,
+) -> tuple[int, np.ndarray]:
+    """The end of the last section with a `solid` line from `start` to `limit`, and the talk there.
+
+    Sections open with a paragraph, a heading, a list or the like. An unmarked comment opens with
+    bare text that is too short to be solid: its writer's name.
+    """
+    siblings, before = [], limit
+    for e in reversed(elements):
+        if start <= e.first and e.end <= before:
+            siblings.append(e)
+            before = e.first
+    end, talk = start, np.zeros(len(lines), bool)
+    for e in reversed(siblings):
+        if e.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(lines[e.first].text):
+            break
+        opening = e.first + eligible[e.lines].argmax()
+        if e.size > 1 and lines[opening].block in CONTAINERS and not solid[opening]:
+            talk[e.lines] = True
+        elif solid[e.lines].any():
+            end = e.end
+    return end, talk
 
 
 def _extract(sigma: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,6 +61,23 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("page", ["{}", "<div>{}</div>", LINKS + "<div>{}</div><p>Imprint"])
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<div><h2>{}</h2>{}</div>",
+        "<div><ul><li>{}</ul>{}</div>",
+        "<div><h2>{}</h2><div>{}</div></div>",
+    ],
+)
+def test_every_section_is_kept_without_an_article_element(page, section):
+    sections = [section.format(name, f"<p>{LONG}</p>" * 2) for name in "ABC"]
+    body = HEADLINE + f'<div class="ad">{LONG}</div>'.join(sections)
+    body += f"<div><h3>Comments</h3>{TALK}</div><div><b>Reader</b><p>{LONG}</div>"
+    expected = ["Flood", *(block for name in "ABC" for block in (name, LONG, LONG))]
+    assert main_text(page.format(body)).split("\n\n") == expected
+
+
 def test_a_short_article_is_not_outweighed_by_its_comments():
     page = f"<article>{HEADLINE}<p>It fell.</article><div><b>Reader</b>{TALK}</div>"
     assert main_text(page) == "Flood\n\nIt fell."
