@@ -45,3 +45,10 @@ def test_a_run_of_many_slices_broadcasts_only_its_pending_times(tables, broadcas
     added = label_questions(tables.read("live_logs"), tables.copy_labels(), IN_SLICES)
     assert added.count() == 12 and len(added.inputFiles()) > 1
     assert broadcasts() == 1
+
+
+def test_streamed_labels_are_told_from_earlier_ones_without_a_broadcast(spark, tables, capsys):
+    added = question_labelling_stream(spark, tables.data_dir)
+    added.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert added.count() == 12
