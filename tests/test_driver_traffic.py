@@ -52,3 +52,11 @@ def test_streamed_labels_are_told_from_earlier_ones_without_a_broadcast(spark, t
     added.explain()
     assert "BroadcastExchange" not in capsys.readouterr().out
     assert added.count() == 12
+
+
+def test_a_refresh_does_not_broadcast_the_stored_labels(tables, archive, broadcasts):
+    settings = DashboardSettings(
+        archive, tables.copy_labels(), MON, labelling=True, labeller=IN_SLICES
+    )
+    assert refresh_dashboard(tables.read("live_logs"), settings).first()["queries"] == 20
+    assert broadcasts() == 1
