@@ -57,3 +57,8 @@ def test_long_payloads_make_more_files(spark, tmp_path, monkeypatch):
     write_file(tmp_path / "live_logs.parquet", [search(MON, "q" * 5000) for _ in range(100)])
     archived = archiving.archive_backfill(spark, str(tmp_path))
     assert archived.count() == 100 and len(archived.inputFiles()) == 6
+
+
+def test_a_merge_gives_each_full_day_a_task(spark, tables, task_rows):
+    assert archiving.archive_incremental_merge(spark, tables).count() == 21 * DAYS
+    assert max(task_rows) <= ROWS_PER_FILE
