@@ -62,3 +62,9 @@ def test_long_payloads_make_more_files(spark, tmp_path, monkeypatch):
 def test_a_merge_gives_each_full_day_a_task(spark, tables, task_rows):
     assert archiving.archive_incremental_merge(spark, tables).count() == 21 * DAYS
     assert max(task_rows) <= ROWS_PER_FILE
+
+
+def test_a_run_after_an_outage_gives_each_full_day_a_task(spark, tables, task_rows):
+    run_times = [MON + timedelta(days=DAYS + 1), MON + timedelta(days=2 * DAYS)]
+    assert archiving.archive_scheduled_runs(spark, tables, run_times).count() == 10 * DAYS
+    assert max(task_rows) <= ROWS_PER_FILE
