@@ -68,3 +68,9 @@ def test_a_run_after_an_outage_gives_each_full_day_a_task(spark, tables, task_ro
     run_times = [MON + timedelta(days=DAYS + 1), MON + timedelta(days=2 * DAYS)]
     assert archiving.archive_scheduled_runs(spark, tables, run_times).count() == 10 * DAYS
     assert max(task_rows) <= ROWS_PER_FILE
+
+
+def test_a_purge_gives_each_full_day_a_task(spark, tables, task_rows):
+    report = maintenance.archive_self_traffic_purge(spark, tables)
+    assert report.agg(F.sum("kept"), F.sum("removed")).first() == (10 * DAYS, DAYS)
+    assert max(task_rows) <= ROWS_PER_FILE
