@@ -74,3 +74,8 @@ def test_a_purge_gives_each_full_day_a_task(spark, tables, task_rows):
     report = maintenance.archive_self_traffic_purge(spark, tables)
     assert report.agg(F.sum("kept"), F.sum("removed")).first() == (10 * DAYS, DAYS)
     assert max(task_rows) <= ROWS_PER_FILE
+
+
+def test_a_stream_gives_each_full_day_a_task(spark, tables, task_rows):
+    assert archiving.archive_stream(spark, tables).count() == 21 * DAYS
+    assert max(task_rows) <= ROWS_PER_FILE
