@@ -79,3 +79,10 @@ def test_a_purge_gives_each_full_day_a_task(spark, tables, task_rows):
 def test_a_stream_gives_each_full_day_a_task(spark, tables, task_rows):
     assert archiving.archive_stream(spark, tables).count() == 21 * DAYS
     assert max(task_rows) <= ROWS_PER_FILE
+
+
+def test_an_adopted_table_is_rewritten_with_a_task_for_each_full_day(spark, tables, task_rows):
+    readings = maintenance.existing_archive_takeover(spark, tables)
+    rows = dict(readings.groupBy("stage").sum("row_count").collect())
+    assert rows == {"adopted": 11 * DAYS, "merged": 21 * DAYS, "purged": 20 * DAYS}
+    assert max(task_rows) <= ROWS_PER_FILE
