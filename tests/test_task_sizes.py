@@ -86,3 +86,9 @@ def test_an_adopted_table_is_rewritten_with_a_task_for_each_full_day(spark, tabl
     rows = dict(readings.groupBy("stage").sum("row_count").collect())
     assert rows == {"adopted": 11 * DAYS, "merged": 21 * DAYS, "purged": 20 * DAYS}
     assert max(task_rows) <= ROWS_PER_FILE
+
+
+def test_an_erasure_gives_each_full_day_a_task(spark, tables, task_rows):
+    report = maintenance.user_erasure(spark, tables, ["bob"])
+    assert report.agg(F.sum("kept"), F.sum("removed")).first() == (10 * DAYS, DAYS)
+    assert max(task_rows) <= ROWS_PER_FILE
