@@ -92,3 +92,14 @@ def test_an_erasure_gives_each_full_day_a_task(spark, tables, task_rows):
     report = maintenance.user_erasure(spark, tables, ["bob"])
     assert report.agg(F.sum("kept"), F.sum("removed")).first() == (10 * DAYS, DAYS)
     assert max(task_rows) <= ROWS_PER_FILE
+
+
+def test_loading_files_gives_each_full_day_a_task(spark, tmp_path, task_rows):
+    lines = [
+        {"line_id": n, "file_name": "logs", "raw_line": json.dumps(one, default=datetime.isoformat)}
+        for n, one in enumerate(busy_days(0))
+    ]
+    write_file(tmp_path / "log_file_lines.parquet", lines, schemas.FILE_LINE)
+    report = archiving.log_files_ingest(spark, str(tmp_path))
+    assert report.where("status = 'ok'").count() == 11 * DAYS
+    assert max(task_rows) <= ROWS_PER_FILE
