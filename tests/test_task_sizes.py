@@ -4,11 +4,14 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from askledger import schemas
 from askledger.queries import archiving, maintenance
 from askledger.sources import layout
+from askledger.streaming.batches import for_each_batch
+from askledger.streaming.replay import replay_logs
 from tests.builders import inspection, search, write_file
 from tests.two_days import MON
 
@@ -47,6 +50,19 @@ def task_rows(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of every Parquet write."""
+    write, frames = DataFrameWriter.parquet, []
+
+    def noting(writer, *arguments):
+        frames.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return frames
+
+
 def test_compaction_gives_each_full_day_a_task(spark, tables, task_rows):
     assert maintenance.archive_compaction(spark, tables).count() == 11 * DAYS
     assert max(task_rows) <= ROWS_PER_FILE
@@ -105,3 +121,17 @@ def test_loading_files_gives_each_full_day_a_task(spark, tmp_path, task_rows):
     report = archiving.log_files_ingest(spark, str(tmp_path))
     assert report.where("status = 'ok'").count() == 11 * DAYS
     assert max(task_rows) <= ROWS_PER_FILE
+
+
+def test_a_replay_copies_each_delivery_straight_from_the_scan(spark, tables, written, capsys):
+    logs, seen = spark.read.parquet(f"{tables}/log_archive.parquet"), []
+
+    def start(stream, checkpoint):
+        return for_each_batch(stream, lambda batch, _: seen.append(batch.count()), checkpoint, None)
+
+    # The middle one of the three deliveries is empty.
+    replay_logs(logs.where(logs.timestamp.isin(MON, MON + timedelta(days=DAYS - 1))), start)
+    assert seen == [rows.count() for rows in written] == [11, 11]
+    for rows in written:
+        rows.explain()
+    assert "Sort" not in capsys.readouterr().out
