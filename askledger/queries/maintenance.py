@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.functions.ratios import total
-from askledger.functions.times import HOUR, floor_to, utc_date, utc_day
+from askledger.functions.times import HOUR, floor_to, utc_day
 from askledger.operators.reshaping import stacked
 from askledger.plans.archiving import archive_logs
 from askledger.plans.erasure import erase_users
@@ -21,8 +21,8 @@ from askledger.plans.maintenance import (
     purge_self_traffic,
 )
 from askledger.queries.snapshot import Snapshot
-from askledger.schemas import IDENTITY
-from askledger.sources.layout import FILE
+from askledger.schemas import IDENTITY, LOG_DATE
+from askledger.sources.layout import FILE, FilePlan
 from askledger.sources.logs import read_archive
 from askledger.sources.scratch import staged
 from askledger.sources.tables import ARCHIVE, Table
@@ -46,8 +46,9 @@ def existing_archive_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a plain reader finds in an ordinary table once it is adopted, merged into and purged."""
     snapshot = Snapshot(spark, data_dir)
     archive = snapshot.new_path("log_archive")
-    by_day = snapshot.read("log_archive").withColumn("dt", utc_date("timestamp"))
-    by_day.hint("rebalance", "dt").write.partitionBy("dt").parquet(archive)
+    entries = snapshot.read("log_archive")
+    by_day = FilePlan(entries).arrange(entries).drop(FILE).withColumnRenamed(LOG_DATE, "dt")
+    by_day.write.partitionBy("dt").parquet(archive)
     stages = {
         "adopted": lambda: adopt_archive(spark, archive),
         "merged": lambda: archive_logs(snapshot.read("live_logs"), archive),

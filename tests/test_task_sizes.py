@@ -135,3 +135,17 @@ def test_a_replay_copies_each_delivery_straight_from_the_scan(spark, tables, wri
     for rows in written:
         rows.explain()
     assert "Sort" not in capsys.readouterr().out
+
+
+def test_the_table_to_adopt_is_written_with_a_task_for_each_full_day(
+    spark, tables, task_rows, monkeypatch
+):
+    adopt, found = maintenance.adopt_archive, []
+
+    def noting(session, path):
+        found.append((list(task_rows), session.read.parquet(path).columns))
+        return adopt(session, path)
+
+    monkeypatch.setattr(maintenance, "adopt_archive", noting)
+    maintenance.existing_archive_takeover(spark, tables)
+    assert found == [([11] * DAYS, [*schemas.LOG_ENTRY.names, "dt"])]
