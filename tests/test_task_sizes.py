@@ -149,3 +149,19 @@ def test_the_table_to_adopt_is_written_with_a_task_for_each_full_day(
     monkeypatch.setattr(maintenance, "adopt_archive", noting)
     maintenance.existing_archive_takeover(spark, tables)
     assert found == [([11] * DAYS, [*schemas.LOG_ENTRY.names, "dt"])]
+
+
+@pytest.mark.parametrize(
+    "long", [{"labels": {"note": "n" * 5000}}, {"resource": {"labels": {"note": "n" * 5000}}}]
+)
+def test_long_text_beside_the_payloads_is_spread_over_tasks_too(
+    spark, tmp_path, task_rows, monkeypatch, long
+):
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 1_000_000)
+    monkeypatch.setattr(layout, "PAYLOAD_BYTES_PER_FILE", 100_000)
+    texts = [json.dumps(search(MON) | long, default=datetime.isoformat) for _ in range(100)]
+    lines = [{"line_id": n, "file_name": "logs", "raw_line": text} for n, text in enumerate(texts)]
+    write_file(tmp_path / "log_file_lines.parquet", lines, schemas.FILE_LINE)
+    report = archiving.log_files_ingest(spark, str(tmp_path))
+    assert report.where("status = 'ok'").count() == 100
+    assert len(task_rows) == 6
