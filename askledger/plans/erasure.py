@@ -74,7 +74,8 @@ def _link(*columns: str) -> Column:
 
 def _delete(table: Table, links_of_call: list[Column], own_link: Column, calls: DataFrame) -> None:
     """Rewrite the dates that hold a row whose own link is among those of the calls."""
-    links = broadcast_if_small(calls.select(F.explode(F.array(*links_of_call))).distinct())
-    links, is_linked = links.toDF("_link"), own_link == F.col("_link")
+    links = calls.select(F.explode(F.array(*links_of_call)).alias("_link")).distinct()
+    # A merge join would sort the table's whole rows; a hash join holds only a share of the links.
+    links, is_linked = broadcast_if_small(links, "shuffle_hash"), own_link == F.col("_link")
     if days := table.partitions_of(table.read().join(links, is_linked, "left_semi")):
         table.replace(table.read_all_columns(days).join(links, is_linked, "left_anti"), days)

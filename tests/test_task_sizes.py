@@ -165,3 +165,16 @@ def test_long_text_beside_the_payloads_is_spread_over_tasks_too(
     report = archiving.log_files_ingest(spark, str(tmp_path))
     assert report.where("status = 'ok'").count() == 100
     assert len(task_rows) == 6
+
+
+def test_an_erasure_too_large_to_broadcast_sorts_no_rows_for_its_join(
+    spark, tables, written, configure, monkeypatch, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("askledger.operators.reshaping.BROADCAST_ROWS", 1)
+    report = maintenance.user_erasure(spark, tables, ["bob"])
+    assert report.agg(F.sum("kept"), F.sum("removed")).first() == (10 * DAYS, DAYS)
+    for rows in written:
+        rows.explain()
+    plans = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plans and "SortMergeJoin" not in plans
