@@ -63,6 +63,20 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def looked_up(spark, monkeypatch):
+    """The number of keys that each join looks for."""
+    frame = type(spark.range(0))
+    join, sizes = frame.join, []
+
+    def noting(rows, keys, *arguments):
+        sizes.append(keys.count())
+        return join(rows, keys, *arguments)
+
+    monkeypatch.setattr(frame, "join", noting)
+    return sizes
+
+
 def test_compaction_gives_each_full_day_a_task(spark, tables, task_rows):
     assert maintenance.archive_compaction(spark, tables).count() == 11 * DAYS
     assert max(task_rows) <= ROWS_PER_FILE
@@ -178,3 +192,12 @@ def test_an_erasure_too_large_to_broadcast_sorts_no_rows_for_its_join(
         rows.explain()
     plans = capsys.readouterr().out
     assert "ShuffledHashJoin" in plans and "SortMergeJoin" not in plans
+
+
+def test_a_merge_looks_up_only_the_entries_of_stored_days(spark, tables, tmp_path, looked_up):
+    stored = busy_days(0)
+    again = [entry for entry in stored if entry["timestamp"] == MON + timedelta(days=DAYS - 1)]
+    write_file(tmp_path / "log_archive.parquet", stored)
+    write_file(tmp_path / "live_logs.parquet", again + busy_days(DAYS))
+    assert archiving.archive_incremental_merge(spark, tables).count() == 21 * DAYS
+    assert looked_up == [10]
