@@ -201,3 +201,9 @@ def test_a_merge_looks_up_only_the_entries_of_stored_days(spark, tables, tmp_pat
     write_file(tmp_path / "live_logs.parquet", again + busy_days(DAYS))
     assert archiving.archive_incremental_merge(spark, tables).count() == 21 * DAYS
     assert looked_up == [10]
+
+
+def test_a_run_after_an_outage_does_not_look_up_its_backlog(spark, tables, looked_up):
+    run_times = [MON + timedelta(days=DAYS + 1), MON + timedelta(days=2 * DAYS)]
+    assert archiving.archive_scheduled_runs(spark, tables, run_times).count() == 10 * DAYS
+    assert looked_up == [10]
