@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from askledger import schemas
 from askledger.queries import archiving, maintenance
-from askledger.sources import layout
+from askledger.sources import layout, merge
 from askledger.streaming.batches import for_each_batch
 from askledger.streaming.replay import replay_logs
 from tests.builders import inspection, search, write_file
@@ -207,3 +207,24 @@ def test_a_run_after_an_outage_does_not_look_up_its_backlog(spark, tables, looke
     run_times = [MON + timedelta(days=DAYS + 1), MON + timedelta(days=2 * DAYS)]
     assert archiving.archive_scheduled_runs(spark, tables, run_times).count() == 10 * DAYS
     assert looked_up == [10]
+
+
+def test_a_flood_of_one_entry_does_not_sort_the_backlog_with_it(
+    spark, tables, tmp_path, task_rows, monkeypatch
+):
+    first_per_key, thinned = merge.first_per_key, []
+
+    def noting(rows, key, order):
+        if key == schemas.IDENTITY:
+            thinned.append(rows.count())
+        return first_per_key(rows, key, order)
+
+    monkeypatch.setattr(merge, "first_per_key", noting)
+    day = MON + timedelta(days=2 * DAYS)
+    entry = search(day)
+    flood = [entry | {"receive_timestamp": day + timedelta(seconds=50 - n)} for n in range(50)]
+    write_file(tmp_path / "live_logs.parquet", busy_days(DAYS) + flood)
+    inserted = archiving.archive_scheduled_runs(spark, tables, [day + timedelta(days=1)])
+    assert inserted.count() == 10 * DAYS + 1
+    assert inserted.where(F.col("receive_timestamp") == day + timedelta(seconds=1)).count() == 1
+    assert thinned == [50] and max(task_rows) <= ROWS_PER_FILE
