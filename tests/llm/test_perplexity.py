@@ -3,11 +3,13 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from askledger.llm import queries
+from askledger.llm import gram_shards, perplexity, queries
 from askledger.llm.frames import numbered
 from askledger.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_language_model
 from askledger.llm.perplexity import classify_quality, perplexities
@@ -149,3 +151,46 @@ def test_the_report_keeps_nine_tenths_of_each_language(spark, small_snapshot, st
     for lang, size in Counter(row["lang"] for row in report.values()).items():
         kept = sum(row["keep"] for row in report.values() if row["lang"] == lang)
         assert 0.9 * size <= kept <= 0.9 * size + 3
+
+
+def test_training_and_scoring_write_less_than_the_text_takes(spark, monkeypatch):
+    write, sizes = DataFrameWriter.parquet, []
+
+    def noting(writer, path, **options):
+        write(writer, path, **options)
+        sizes.extend(file.stat().st_size for file in Path(path).glob("*.parquet"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    chance = random.Random(6)
+    texts = [" ".join(f"word{chance.randrange(2000)}" for _ in range(1000)) for _ in range(100)]
+    rows = documents(spark, texts)
+    assert perplexities(numbered(rows), train_language_model(rows)).count() == 100
+    assert 0 < sum(sizes) < sum(map(len, texts))
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_passes_split_words_and_copied_shards_change_no_perplexity(
+    spark, configure, monkeypatch, order
+):
+    chance = random.Random(order)
+    trusted = [chain(chance, chance.randrange(5)).replace(" ", " the ") for _ in range(600)]
+    texts = [*filter(None, trusted[:200]), "the unseen the", *["w7 " * 30] * 20, chain(chance, 300)]
+    per_shard, shuffled = perplexity.per_shard, []
+
+    def noting(rows, tasks, *arguments):
+        shuffled.append(tasks)
+        return per_shard(rows, tasks, *arguments)
+
+    configure({"spark.sql.shuffle.partitions": "8"})
+    monkeypatch.setattr(gram_shards, "TEXT_BYTES_PER_PASS", 6000)
+    monkeypatch.setattr(perplexity, "TEXT_BYTES_PER_SHARD", 1200)
+    monkeypatch.setattr(perplexity, "per_shard", noting)
+    model = train_language_model(documents(spark, trusted), order)
+    scored = by_id(perplexities(numbered(documents(spark, texts)), model, 10), "row_id")
+    # Both "the" and the start of a text are too common for one shard.
+    assert len(model.smoothing.split) == 2 and len(shuffled) > 1 and sum(shuffled) > 8
+
+    textbook = Textbook(trusted, order, set(" ".join(trusted).split()), prune=False)
+    for number, text in enumerate(texts):
+        assert scored[number]["n_tokens"] == len(text.split()) + 1
+        assert scored[number]["perplexity"] == pytest.approx(textbook.perplexity(text), rel=1e-4)
