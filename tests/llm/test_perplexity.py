@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -194,3 +195,21 @@ def test_passes_split_words_and_copied_shards_change_no_perplexity(
     for number, text in enumerate(texts):
         assert scored[number]["n_tokens"] == len(text.split()) + 1
         assert scored[number]["perplexity"] == pytest.approx(textbook.perplexity(text), rel=1e-4)
+
+
+@pytest.mark.parametrize("distinct", [1, 255, 256, 257, 65_535, 65_536, 70_000])
+def test_packing_loses_nothing_and_writes_a_repeated_word_once(distinct):
+    chance = np.random.default_rng(distinct)
+    values = np.tile(chance.integers(-(2**63), 2**63, distinct), 4)
+    *words, numbers = (chance.permutation(values) for _ in range(4))
+    packed = gram_shards.Grams(words, numbers).packed()
+    found = gram_shards.Grams.unpacked(packed, 3)
+    assert np.array_equal([*found.words, found.numbers], [*words, numbers])
+    assert len(packed) < 4 * values.nbytes / 2
+
+
+@pytest.mark.parametrize(("shards", "expected"), [(1, 1), (60, 4), (500, 6), (10_000, 8)])
+def test_passes_cover_every_shard_and_at_most_double(shards, expected):
+    found = gram_shards.passes(np.full(shards, 16 << 20), 4)
+    assert len(found) == expected
+    assert [shard for wanted in found for shard in wanted] == list(range(shards))
