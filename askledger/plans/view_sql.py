shared_views_moving_window: share one pass between the views of a reading

Symptom: Reading all 27 views scanned the archive 22 times, and twelve of those scans parsed the same calls.
Evidence: At sf0.01 three readings read 377,137 rows in 376 stages, with 69.8 s of task CPU and 25.7 s to deserialize tasks. The run was stopped at 1,518 MB of Spark driver memory before it reached 0.04 GB, so that size was not measured.
Fix: Calls, inspections and events are now helper views, which parsed_once keeps on the executors' disks for one reading and then releases. One aggregation counts all views. The published views still store no rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1792 -> 1326 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 20.26 -> 12.66 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 6083 -> 4568 s, shuffle 8.86 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 85.31 -> 61.90 GB, longest task 18 -> 34 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1990 -> 1522 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 19.68 -> 12.00 GB, longest task 5 -> 13 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -6,12 +6,12 @@ at each reading. These statements give the same rows as the DataFrame operators
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
 
 from askledger.functions.json_values import PLAIN_OBJECT, document_sql, with_document_sql
 from askledger.functions.text import ENGINE_PATTERN, HOST_PATTERN
-from askledger.operators.activity import UNKNOWN_SOURCE
+from askledger.operators.activity import TEXT_COLUMNS, UNKNOWN_SOURCE
 from askledger.operators.families import MODEL_EVENT_MARK
 from askledger.operators.inspections import HARMFUL_CONTENT, HIT, THREAT_PATHS, THREATS
 from askledger.operators.usage import UNKNOWN_STATE
@@ -31,13 +31,21 @@ from askledger.vocabulary import (
 # Families that hold at least those calls of `log_activity` whose payload has one of some words.
 ACTIVITY_SUBSETS = {
     "log_queries": (SEARCH, ASSISTANT_TURN),
-    "log_searches": (SEARCH,),
     "log_turns": (ASSISTANT_TURN,),
     "log_page_events": (PAGE_EVENT,),
     "log_agent_choices": ("agentSpecs",),
     "log_citations": ("references",),
 }
 
+# The same with their texts, which are too bulky to be part of the `SHARED_VIEWS`.
+TEXT_SUBSETS = {"log_searches": (SEARCH,), "log_questions": (ASSISTANT_TURN,)}
+
+# Families that are views of their own, so that a reader can parse each once for all its views.
+SHARED_VIEWS = ("parsed_calls", "parsed_inspections", "parsed_events")
+
+_ENVELOPE = ("log_name", "timestamp", "severity", "trace")
+_IS_TURN_EVENT = f"endswith(log_name, '{REQUEST_EVENT}') OR endswith(log_name, '{RESPONSE_EVENT}')"
+_IS_MODEL_EVENT = f"contains(log_name, '{MODEL_EVENT_MARK}')"
 _KEY_TWICE = r'(?s)[{,]("[^"]*+":).*\1'
 
 
@@ -52,27 +60,35 @@ class Family:
     rows: str
     columns: Mapping[str, str]
 
+    def select(self, wanted: Container[str] | None = None) -> str:
+        """A query for the `wanted` columns, or for all."""
+        names = [name for name in self.columns if wanted is None or name in wanted]
+        columns = ", ".join(f"{self.columns[name]} AS {name}" for name in names)
+        return f"SELECT {columns} FROM {self.rows}"
+
+    def read_from(self, rows: str) -> "Family":
+        """The same columns, taken from rows that have them already."""
+        return Family(rows, {name: name for name in self.columns})
+
 
 def with_families(statement: str, families: Mapping[str, Family]) -> str:
     """The statement after a definition of each family that it reads.
 
     Only the columns that it names are spelled out, as a view is analysed anew at every reading.
     """
-    words, definitions = set(re.findall(r"\w+", statement)), []
-    for name, family in families.items():
-        if name in words:
-            used = [f"{sql} AS {one}" for one, sql in family.columns.items() if one in words]
-            definitions.append(f"{name} AS (SELECT {', '.join(used)} FROM {family.rows})")
-    return f"WITH {', '.join(definitions)} {statement}"
+    words = set(re.findall(r"\w+", statement))
+    used = [f"{name} AS ({one.select(words)})" for name, one in families.items() if name in words]
+    return f"WITH {', '.join(used)} {statement}"
 
 
 def parsed_families(naming: LogNaming, day: str) -> dict[str, Family]:
     """The families as they are read from `log_source`, dated by the expression `day`.
 
     Parsing is nearly all the cost of a view, so a payload is first searched for the words without
-    which it cannot matter.
+    which it cannot matter. In `parsed_calls` each such search is a column, and Spark applies a
+    filter on it before parsing.
     """
-    envelope = {one: one for one in ("log_name", "timestamp", "severity", "trace")} | {"day": day}
+    envelope = {one: one for one in _ENVELOPE} | {"day": day}
     is_call = f"endswith(log_name, {literal(naming.activity_log)})"
     client = _label("labels", naming.client_label)
     is_user_inspection = f"""endswith(log_name, {literal(naming.guardrail_log)})
@@ -84,19 +100,33 @@ def parsed_families(naming: LogNaming, day: str) -> dict[str, Family]:
     }
     activity = envelope | _activity_columns()
     if_hit = f"if({_may_mention(HIT)}, json_payload, NULL)"
+    in_subsets = {f"in_{name}": _may_mention(*words) for name, words in ACTIVITY_SUBSETS.items()}
+    calls = Family(_parsed(is_call), _without(activity, "log_name", *TEXT_COLUMNS) | in_subsets)
+    outcomes = _without(inspection, *_ENVELOPE, *HARMFUL_CONTENT)
+    inspections = Family(_parsed(is_user_inspection), outcomes)
+    is_event = f"trace IS NOT NULL AND ({_IS_TURN_EVENT} OR {_IS_MODEL_EVENT})"
+    events = Family(f"log_source WHERE {is_event}", _without(event, "severity", "day"))
     return {
+        "parsed_calls": calls,
+        "parsed_inspections": inspections,
+        "parsed_events": events,
         "log_calls": Family(f"log_source WHERE {is_call}", envelope),
-        "log_activity": Family(_parsed(is_call), activity),
+        "log_activity": calls.read_from("parsed_calls"),
+        **{name: calls.read_from(f"parsed_calls WHERE in_{name}") for name in ACTIVITY_SUBSETS},
         **{
             name: Family(_parsed(f"{is_call} AND {_may_mention(*words)}"), activity)
-            for name, words in ACTIVITY_SUBSETS.items()
+            for name, words in TEXT_SUBSETS.items()
         },
-        "log_inspections": Family(_parsed(is_user_inspection), inspection),
+        "log_inspections": inspections.read_from("parsed_inspections"),
         "log_findings": Family(_parsed(is_user_inspection, if_hit), inspection),
-        "log_events": Family("log_source WHERE trace IS NOT NULL", event),
+        "log_events": events.read_from("parsed_events"),
     }
 
 
+def _without(columns: Mapping[str, str], *names: str) -> dict[str, str]:
+    return {name: sql for name, sql in columns.items() if name not in names}
+
+
 def _parsed(condition: str, text: str = "json_payload") -> str:
     return with_document_sql(f"log_source WHERE {condition}", text, "payload")
 
@@ -250,7 +280,7 @@ LOG_VIEW_SQL = {
         FROM log_searches WHERE method = '{SEARCH}'""",
     "user_questions": f"""
         SELECT timestamp, day, engine_id, user_id, question_text, answer_text, trace
-        FROM {_TURNS}""",
+        FROM log_questions WHERE method = '{ASSISTANT_TURN}'""",
     "guardrail_block_daily": f"SELECT day, operation, {_MATCHES} FROM log_inspections GROUP BY ALL",
     "guardrail_threats_daily": _hits(HARMFUL_CONTENT),
     "guardrail_threats_long": f"""
@@ -275,18 +305,13 @@ LOG_VIEW_SQL = {
         SELECT date_trunc('day', response_ts) AS day, agent_id, count(*) AS responses,
           {_ratio(f"percentile_approx({_LATENCY}, 0.5)", "1000")} AS p50_sec,
           {_ratio(f"percentile_approx({_LATENCY}, 0.95)", "1000")} AS p95_sec
-        FROM (
-          SELECT {_TURN} FROM log_events
-          WHERE endswith(log_name, '{REQUEST_EVENT}') OR endswith(log_name, '{RESPONSE_EVENT}')
-          GROUP BY trace)
+        FROM (SELECT {_TURN} FROM log_events WHERE {_IS_TURN_EVENT} GROUP BY trace)
         WHERE response_ts >= request_ts GROUP BY ALL""",
     "user_agent_trace": f"""
         SELECT date_trunc('day', nvl(request_ts, response_ts)) AS day, user_id, agent_id,
           count(*) AS turns,
           {_ratio(f"sum({_LATENCY})", f"1000 * count({_LATENCY})")} AS avg_latency_sec
-        FROM (
-          SELECT trace, {_TURN} FROM log_events
-          WHERE contains(log_name, '{MODEL_EVENT_MARK}') GROUP BY trace)
+        FROM (SELECT trace, {_TURN} FROM log_events WHERE {_IS_MODEL_EVENT} GROUP BY trace)
         JOIN (SELECT trace, max(user_id) AS user_id FROM log_activity GROUP BY trace) USING (trace)
         GROUP BY ALL""",
     "grounding_sources": """

@@ -1,10 +1,12 @@
 """Publishing the dashboard's views by name, for SQL and reporting tools."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askledger.operators import agents, content, conversations, grounding, latency, safety, usage
 from askledger.operators.typed_logs import TypedLogs
@@ -14,11 +16,14 @@ from askledger.plans.view_sql import (
     ACTIVITY_SUBSETS,
     LABEL_VIEW_SQL,
     LOG_VIEW_SQL,
+    SHARED_VIEWS,
+    TEXT_SUBSETS,
     Family,
     parsed_families,
     with_families,
 )
 from askledger.schemas import LOG_DATE
+from askledger.sources.scratch import held
 from askledger.sources.tables import ARCHIVE, LABELS, Table
 from askledger.vocabulary import DEFAULT_NAMING, LogNaming
 
@@ -86,12 +91,14 @@ def publish_views(
     archive.create()
     by_day = archive.folder_column is not None
     day = f"timestamp({LOG_DATE})" if by_day else "date_trunc('day', timestamp)"
-    families = parsed_families(naming, day)
+    families, shared = parsed_families(naming, day), SHARED_VIEWS
     if typed_path:
         families |= _typed_families(spark, typed_path, window_days)
+        shared = ("parsed_events",)
     statements = {
         "log_source_all": _table_sql(archive),
         "log_source": f"SELECT * FROM log_source_all WHERE {_in_window(window_days, by_day)}",
+        **{name: families[name].select() for name in shared},
         **{name: with_families(statement, families) for name, statement in LOG_VIEW_SQL.items()},
     }
     labels = Table(spark, labels_path, LABELS) if labels_path else None
@@ -102,7 +109,7 @@ def publish_views(
     publisher = view_session(spark, database)
     for name, statement in statements.items():
         _define(publisher, name, statement)
-    for name in {"label_source", *LABEL_VIEWS} - statements.keys():
+    for name in {"label_source", *LABEL_VIEWS, *SHARED_VIEWS} - statements.keys():
         publisher.sql(f"DROP VIEW IF EXISTS {name}")
     return ["log_source_all", "log_source", *LOG_VIEWS, *filter(statements.get, LABEL_VIEWS)]
 
@@ -161,15 +168,35 @@ def _typed_families(spark: SparkSession, path: str, window_days: int) -> dict[st
     calls = family(tables["activity"], "true")
     inspections = family(tables["inspections"], "user_traffic")
     return {
-        **dict.fromkeys(["log_calls", "log_activity", *ACTIVITY_SUBSETS], calls),
+        **dict.fromkeys(["log_calls", "log_activity", *ACTIVITY_SUBSETS, *TEXT_SUBSETS], calls),
         **dict.fromkeys(["log_inspections", "log_findings"], inspections),
     }
 
 
+@contextmanager
+def parsed_once(spark: SparkSession, database: str | None = None) -> Iterator[None]:
+    """A block for reading many of a database's views, which then share their scans and parsing.
+
+    Until it ends, those views show the entries that they had at its start, in every session of
+    this application. A single view is cheaper without it.
+    """
+    prefix = f"{database}." if database else ""
+    with ExitStack() as reading:
+        for name in SHARED_VIEWS:
+            if spark.catalog.tableExists(prefix + name):
+                reading.enter_context(held(spark.table(prefix + name)))
+        yield
+
+
 def view_row_counts(
     spark: SparkSession, names: Iterable[str], database: str | None = None
 ) -> DataFrame:
-    """`(view_name, row_count)`, asked in SQL as a reporting tool would, to check a deployment."""
-    prefix = f"{database}." if database else ""
-    counts = (f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {prefix}{n}" for n in names)
-    return spark.sql(" UNION ALL ".join(counts))
+    """`(view_name, row_count)`, asked in SQL as a reporting tool would, to check a deployment.
+
+    One aggregation counts all views, as one for each would add a stage and a shuffle per view.
+    """
+    prefix, names = f"{database}." if database else "", list(names)
+    rows = (f"SELECT {n} AS number FROM {prefix}{name}" for n, name in enumerate(names))
+    counts = (F.count_if(F.col("number") == n).alias(name) for n, name in enumerate(names))
+    side_by_side = spark.sql(" UNION ALL ".join(rows)).agg(*counts)
+    return side_by_side.unpivot([], None, "view_name", "row_count")

@@ -20,7 +20,13 @@ from askledger.plans.controls import (
 )
 from askledger.plans.dashboard import DashboardSettings, refresh_dashboard
 from askledger.plans.typed_tables import store_typed_rows
-from askledger.plans.views import publish_views, set_read_time, view_row_counts, view_session
+from askledger.plans.views import (
+    parsed_once,
+    publish_views,
+    set_read_time,
+    view_row_counts,
+    view_session,
+)
 from askledger.queries.snapshot import Snapshot
 from askledger.sources.scratch import scratch_database
 from askledger.sources.tables import ARCHIVE, LABELS, Table
@@ -99,7 +105,8 @@ def shared_views_moving_window(
             if len(readings) == 1:
                 append(Period(start=read_times[0]))
             set_read_time(reader, read_time, database)
-            counts = spark.createDataFrame(view_row_counts(reader, names, database).toArrow())
+            with parsed_once(reader, database):
+                counts = spark.createDataFrame(view_row_counts(reader, names, database).toArrow())
             readings.append(counts.select(F.lit(read_time).alias("read_time"), "*"))
     return stacked(readings)
 

@@ -1,7 +1,8 @@
 """Scratch space in the cluster's shared checkpoint folder.
 
 Intermediate results are written there rather than cached, so losing an executor never repeats
-expensive work such as model calls. Only folders made here are ever removed again.
+expensive work such as model calls. Only folders made here are ever removed again. Rows that can
+safely be computed again may instead be `held` on the executors' disks.
 """
 
 import tempfile
@@ -9,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from askledger.sources.files import Location, own_name
@@ -57,6 +59,25 @@ def staging(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Dat
         yield _through_files(rows, folder.path, reader)
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` now, once, and keep them on the executors' disks for the length of the block.
+
+    Unlike staged rows, they also serve every query that has the same plan in it, such as a view.
+    Rows that someone else has persisted stay as they are.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Stages that start side by side would each compute the rows that are not there yet.
+        rows.select().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def in_parts(rows: DataFrame, number: Column) -> Iterator[Iterator[DataFrame]]:
     """The rows of each value of a whole `number`, in its order, from a single pass over them."""
