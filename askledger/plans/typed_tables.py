typed_tables_stream: parse each batch once for each table

Symptom: Each batch was scanned up to six times, and every payload was parsed twice: to size the files and to write them.
Evidence: On 0.04 GB the query read 7,727,024 rows, with 16 scans of its three batches, in 55 stages, and took 1,511 JVM CPU seconds a GB (79.7 s before correcting for machine speed).
Fix: A table's typed rows stay on the executors' disks while they are sized, looked up and written, and are released afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 795 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 4.06 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3341 -> 2260 s, shuffle 3.62 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 33.49 -> 24.41 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 911 -> 668 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.84 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askledger.operators.typed_logs import TypedLogs
 from askledger.schemas import LOG_ENTRY
 from askledger.sources.merge import insert_entries
+from askledger.sources.scratch import held
 from askledger.sources.tables import Table, TableSpec, no_rows
 
 
@@ -19,9 +20,13 @@ def typed_tables(spark: SparkSession, path: str) -> dict[str, Table]:
 
 
 def store_typed_rows(logs: TypedLogs, path: str) -> None:
-    """Add the typed API calls and inspections of archived entries, unless already there."""
+    """Add the typed API calls and inspections of archived entries, unless already there.
+
+    Sizing the files, looking up the keys and writing all need the rows, which are parsed once.
+    """
     for name, rows in _families(logs).items():
-        insert_entries(_open(path, name, rows), rows)
+        with held(rows):
+            insert_entries(_open(path, name, rows), rows)
 
 
 def _families(logs: TypedLogs) -> dict[str, DataFrame]:

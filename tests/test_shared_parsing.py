@@ -1,11 +1,15 @@
 """Work that needs the same parsed entries several times parses them once. All are made up."""
 
+from datetime import timedelta
+
 import pytest
 
 from askledger.operators.typed_logs import TypedLogs
+from askledger.plans import typed_tables
 from askledger.plans.views import LOG_VIEWS, parsed_once, publish_views, view_row_counts
-from askledger.queries import dashboard
+from askledger.queries import dashboard, streams
 from askledger.schemas import LABEL
+from askledger.sources.merge import insert_entries
 from askledger.sources.scratch import held
 from askledger.sources.tables import ARCHIVE, Table
 from tests.builders import (
@@ -15,6 +19,7 @@ from tests.builders import (
     label,
     logs_frame,
     page_view,
+    redelivered,
     reply,
     request,
     response,
@@ -98,3 +103,29 @@ def test_held_rows_are_released_by_whoever_holds_them_even_after_a_failure(spark
         assert rows.storageLevel.useDisk and not rows.storageLevel.useMemory
         raise InterruptedError
     assert nothing_is_held(spark)
+
+
+def test_a_batch_is_parsed_once_for_each_typed_table(spark, tables, tmp_path, monkeypatch):
+    reads = []
+
+    def noting(table, rows):
+        reads.append(source_reads(rows.select("*"), "json_payload"))
+        return insert_entries(table, rows)
+
+    monkeypatch.setattr(typed_tables, "insert_entries", noting)
+    again = [redelivered(one, timedelta(hours=1), json_payload="{}") for one in ODD]
+    write_file(tmp_path / "log_archive.parquet", ODD + again)
+    stored = streams.typed_tables_stream(spark, tables)
+    assert reads == [0] * 4 and nothing_is_held(spark)
+    assert_rows(
+        stored.select("table_name", "method", "question_text", "user_traffic", "csam"),
+        [
+            ("activity", "StreamAssist", "why?", None, None),
+            ("activity", "Search", None, None, None),
+            ("activity", "WriteUserEvent", None, None, None),
+            *[("activity", None, None, None, None)] * 2,
+            ("inspections", None, None, True, True),
+            ("inspections", None, None, True, False),
+            ("inspections", None, None, False, False),
+        ],
+    )
