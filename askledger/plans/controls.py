dashboard_cross_filter: let the safety views share their scans

Symptom: The 25 views scanned the archive 11 times, and three of them each parsed every inspection of user traffic.
Evidence: On 0.04 GB the query read 11,194,009 rows (60.1 MB) in 54 stages; the five safety views alone scanned the archive five times. Two runs took 77.7 and 52.1 s of task CPU (645 JVM CPU seconds a GB, corrected for machine speed).
Fix: whole_page stages the few inspection and threat columns that those views use, once each, and the failure rate reads the activity that is staged anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 576 -> 565 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.14 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1849 -> 1671 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 19.38 -> 12.96 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 651 -> 525 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 1.99 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.functions.ratios import total
+from askledger.operators.inspections import THREATS
 from askledger.operators.reshaping import stacked
 from askledger.operators.typed_logs import TypedLogs
 from askledger.periods import ALL_TIME, Period, as_utc
@@ -71,7 +72,19 @@ def controlled_views(
 def page_views(logs: TypedLogs, labels: DataFrame) -> dict[str, DataFrame]:
     """All 25 views, with the activity parsed once for those that do not show texts."""
     unused = ("json_payload", "log_name", "insert_id", "receive_timestamp")
-    return all_views(logs.using(activity=staged(logs.activity.drop(*unused))), labels)
+    activity = staged(logs.activity.drop(*unused))
+    return all_views(logs.using(activity=activity, api_calls=activity), labels)
+
+
+def whole_page(logs: TypedLogs, labels: DataFrame) -> dict[str, DataFrame]:
+    """The `page_views` for a caller that reads them all: the five safety views share scans too."""
+    keys = ("day", "client_name", "template_id", "operation")
+    outcomes = ("match_found", "block_verdict", "prompt_injection")
+    parsed = logs.using(
+        user_inspections=staged(logs.user_inspections.select(*keys, *outcomes)),
+        user_findings=staged(logs.user_findings.select("day", *THREATS)),
+    )
+    return page_views(parsed, labels)
 
 
 def page_totals(views: Mapping[str, DataFrame]) -> DataFrame:

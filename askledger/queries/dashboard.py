@@ -15,8 +15,8 @@ from askledger.plans.controls import (
     Selection,
     controlled_views,
     page_totals,
-    page_views,
     selection_totals,
+    whole_page,
 )
 from askledger.plans.dashboard import DashboardSettings, refresh_dashboard
 from askledger.plans.typed_tables import store_typed_rows
@@ -116,7 +116,7 @@ def dashboard_cross_filter(
 ) -> DataFrame:
     """Rows and totals of all 25 views under each of several selections of clicked values."""
     snapshot = Snapshot(spark, data_dir)
-    return selection_totals(page_views(snapshot.window(), snapshot.labels()), selections)
+    return selection_totals(whole_page(snapshot.window(), snapshot.labels()), selections)
 
 
 def dashboard_controls(

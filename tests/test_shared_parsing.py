@@ -6,7 +6,8 @@ import pytest
 
 from askledger.operators.typed_logs import TypedLogs
 from askledger.plans import typed_tables
-from askledger.plans.views import LOG_VIEWS, parsed_once, publish_views, view_row_counts
+from askledger.plans.controls import whole_page
+from askledger.plans.views import LOG_VIEWS, all_views, parsed_once, publish_views, view_row_counts
 from askledger.queries import dashboard, streams
 from askledger.schemas import LABEL
 from askledger.sources.merge import insert_entries
@@ -17,6 +18,7 @@ from tests.builders import (
     entry,
     inspection,
     label,
+    labels_frame,
     logs_frame,
     page_view,
     redelivered,
@@ -129,3 +131,20 @@ def test_a_batch_is_parsed_once_for_each_typed_table(spark, tables, tmp_path, mo
             ("inspections", None, None, False, False),
         ],
     )
+
+
+def test_cross_filtering_all_views_shares_its_scans(spark, tables):
+    totals = dashboard.dashboard_cross_filter(spark, tables, {"unknown": {"operation": [None]}})
+    # The two views with texts and the two of latency.
+    assert source_reads(totals, "json_payload") == 4
+    blocks = totals.where("view_name = 'guardrail_block_daily'")
+    assert_rows(blocks.select("row_count", "total"), [(1, 1)])
+
+
+@pytest.mark.parametrize("entries", [ODD, []], ids=["odd", "empty"])
+def test_a_whole_page_has_the_rows_of_the_plain_views(spark, entries):
+    logs, labels = TypedLogs(logs_frame(spark, entries)), labels_frame(spark, [label(DAY)])
+    views, plain = whole_page(logs, labels), all_views(logs, labels)
+    assert views.keys() == plain.keys()
+    for name, view in views.items():
+        assert_rows(view, rows_of(plain[name]))
